@@ -20,6 +20,62 @@ from skein.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+# Reference SQL (DuckDB dialect, input tables as views under their own names)
+# stating what the catalogue queries return; the tests compare each query with it.
+
+# A raw line split quote-blind: trailing commas removed, then split at commas.
+_QUOTE_BLIND_FIELDS = "string_split(regexp_replace(value, ',+$', ''), ',')"
+_KEPT = "(len(f) >= 6 AND regexp_full_match(f[1], '[+-]?[0-9]+') AND try_cast(f[1] AS INTEGER) IS NOT NULL)"
+
+DISTINCT_GENRES_PER_PUBLISHER_SQL = """
+SELECT publisher, count(DISTINCT genre) AS genres
+FROM game_catalogue
+GROUP BY publisher
+"""
+
+NAMED_GAMES_PER_PUBLISHER_GENRE_SQL = """
+SELECT publisher, genre, count(name) AS games
+FROM game_catalogue
+GROUP BY publisher, genre
+ORDER BY publisher NULLS FIRST, games NULLS FIRST, genre NULLS FIRST
+"""
+
+ROWS_PER_PUBLISHER_SQL = """
+SELECT publisher, count(*) AS games
+FROM game_catalogue
+GROUP BY publisher
+"""
+
+QUOTE_BLIND_GAMES_SQL = f"""
+SELECT try_cast(f[1] AS INTEGER) AS rank, f[2] AS name, f[6] AS publisher, f[5] AS genre
+FROM (SELECT {_QUOTE_BLIND_FIELDS} AS f FROM catalogue_lines)
+WHERE {_KEPT}
+"""
+
+QUOTE_BLIND_FIELDS_SQL = f"""
+SELECT unnest({_QUOTE_BLIND_FIELDS}) AS field
+FROM catalogue_lines
+WHERE regexp_replace(value, ',+$', '') <> ''
+"""
+
+PARSED_LINES_PER_PUBLISHER_SQL = f"""
+SELECT f[6] AS publisher, count(*) AS games
+FROM (SELECT {_QUOTE_BLIND_FIELDS} AS f FROM catalogue_lines)
+WHERE {_KEPT}
+GROUP BY f[6]
+"""
+
+LINES_KEPT_PER_FILE_SQL = f"""
+SELECT file_name,
+       count(*) AS lines,
+       count(*) FILTER (WHERE kept) AS parsed,
+       count(*) FILTER (WHERE NOT kept) AS rejected,
+       count(*) FILTER (WHERE NOT kept) = 1 AS clean
+FROM (SELECT file_name, {_KEPT} AS kept
+      FROM (SELECT file_name, {_QUOTE_BLIND_FIELDS} AS f FROM catalogue_lines))
+GROUP BY file_name
+"""
+
 
 def genres_per_publisher(spark: SparkSession, root: str) -> DataFrame:
     """Flagship report: distinct genres per publisher, from the catalogue as CSV.

@@ -22,6 +22,51 @@ log = logging.getLogger(__name__)
 # The word job's default stop list for probe CSV lines.
 PROBE_STOP_WORDS = ["dependency", "dependencies"]
 
+# Reference SQL (DuckDB dialect, input tables as views under their own names)
+# stating what the text queries return; the tests compare each query with it.
+_TOKENS = """
+SELECT word FROM (
+  SELECT unnest(regexp_split_to_array(value, '--|[ =<>"''./?!{}$,|:]')) AS word
+  FROM sms_lines WHERE value <> '')
+WHERE word <> ''
+"""
+
+SMS_TOKENS_SQL = _TOKENS
+
+SMS_TOKENS_WITHOUT_STOP_WORDS_SQL = f"""
+SELECT word FROM ({_TOKENS}) WHERE word NOT IN (SELECT word FROM stop_words)
+"""
+
+SMS_WORD_COUNTERS_SQL = f"""
+SELECT (SELECT count(*) FROM sms_lines) AS lines,
+       (SELECT count(*) FROM sms_lines WHERE value = '') AS empty_lines,
+       (SELECT count(*) FROM ({_TOKENS})) AS tokens,
+       (SELECT count(*) FROM ({_TOKENS}) WHERE word IN (SELECT word FROM stop_words)) AS removed
+"""
+
+SMS_WORD_FREQUENCIES_SQL = f"""
+SELECT word, count(*) AS count
+FROM ({_TOKENS}) WHERE word NOT IN (SELECT word FROM stop_words)
+GROUP BY word
+"""
+
+# Spark lower-cases with the full Unicode mapping, where capital I with dot
+# above (U+0130) becomes 'i' followed by a combining dot above (U+0307).
+SMS_LOWER_LINES_SQL = "SELECT lower(replace(value, chr(304), 'i' || chr(775))) AS value FROM sms_lines"
+
+SMS_LINES_PER_INITIAL_SQL = """
+SELECT substring(lower(value), 1, 1) AS initial, count(*) AS lines
+FROM sms_lines GROUP BY 1
+"""
+
+SMS_HELLO_LINES_SQL = "SELECT value FROM sms_lines WHERE starts_with(value, 'Hello')"
+
+SMS_NON_EMPTY_LINES_SQL = "SELECT value FROM sms_lines WHERE length(value) > 0"
+
+SMS_DISTINCT_LINES_SQL = "SELECT DISTINCT value FROM sms_lines"
+
+SMS_LINE_VALUES_SQL = "SELECT value FROM sms_lines"
+
 
 def export_sms_files(spark: SparkSession, root: str) -> str:
     """Write each SMS file's lines, in order, as one text file; return the folder."""

@@ -25,6 +25,92 @@ DEFAULT_BATCH = 100
 WINDOW_START = dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc)
 WINDOW_LENGTH = dt.timedelta(days=14)
 
+# Reference SQL (DuckDB dialect, input tables as views under their own names)
+# stating what the topic queries return with their default parameters; the
+# tests compare each query with it.
+_CURRENT_POSITIONS = """
+SELECT group_id, topic, "partition", next_offset FROM (
+  SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition"
+                               ORDER BY committed_at DESC, next_offset DESC) AS rn
+  FROM group_offsets)
+WHERE rn = 1
+"""
+
+DECODED_RECORDS_SQL = """
+SELECT topic, decode(key) AS key, decode(value) AS value, "partition", "offset",
+       "timestamp", timestamp_type AS timestampType
+FROM topic_records
+"""
+
+FIRST_100_SMS_RECORDS_SQL = """
+SELECT decode(key) AS key, decode(value) AS value, "partition", "offset"
+FROM topic_records WHERE topic = 'sms.inbound'
+ORDER BY "offset", "partition" LIMIT 100
+"""
+
+SMS_RECORDS_FIRST_HALF_OF_APRIL_SQL = """
+SELECT decode(key) AS key, decode(value) AS value, "partition", "offset", "timestamp"
+FROM topic_records
+WHERE topic = 'sms.inbound'
+  AND "timestamp" >= TIMESTAMPTZ '2025-04-01 00:00:00+00'
+  AND "timestamp" < TIMESTAMPTZ '2025-04-15 00:00:00+00'
+"""
+
+VISIBLE_TOPICS_SQL = "SELECT DISTINCT topic FROM topic_records WHERE NOT starts_with(topic, '_')"
+
+PARTITION_END_OFFSETS_SQL = """
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") + 1 AS end_offset,
+       count(*) AS records
+FROM topic_records GROUP BY topic, "partition"
+"""
+
+SMS_TOPIC_WORDS_SQL = """
+SELECT "partition", "offset", word FROM (
+  SELECT "partition", "offset",
+         unnest(regexp_split_to_array(decode(value), '--|[ =<>"''./?!{}$,|:]')) AS word
+  FROM topic_records WHERE topic = 'sms.inbound' AND decode(value) <> '')
+WHERE word <> '' AND word NOT IN (SELECT word FROM stop_words)
+"""
+
+CURRENT_POSITIONS_SQL = _CURRENT_POSITIONS
+
+POSITION_LAG_SQL = f"""
+SELECT p.group_id, p.topic, p."partition", p.next_offset,
+       (SELECT count(*) FROM topic_records r
+        WHERE r.topic = p.topic AND r."partition" = p."partition"
+          AND r."offset" >= p.next_offset) AS lag
+FROM ({_CURRENT_POSITIONS}) p
+"""
+
+_SMS_STARTS = f"""
+SELECT e."partition", coalesce(p.next_offset, e.first_offset) AS start
+FROM (SELECT "partition", min("offset") AS first_offset FROM topic_records
+      WHERE topic = 'sms.inbound' GROUP BY 1) e
+LEFT JOIN (SELECT * FROM ({_CURRENT_POSITIONS})
+           WHERE group_id = 'catalogue-sync' AND topic = 'sms.inbound') p
+  ON p."partition" = e."partition"
+"""
+
+SMS_BATCH_RESUMED_BY_CATALOGUE_SYNC_SQL = f"""
+SELECT decode(r.key) AS key, decode(r.value) AS value, r."partition", r."offset"
+FROM topic_records r JOIN ({_SMS_STARTS}) s ON r."partition" = s."partition"
+WHERE r.topic = 'sms.inbound' AND r."offset" >= s.start
+ORDER BY r."offset", r."partition" LIMIT 100
+"""
+
+SMS_POSITIONS_BEFORE_AND_AFTER_REPLAY_SQL = f"""
+WITH before AS (
+  SELECT "partition", next_offset AS before_offset FROM ({_CURRENT_POSITIONS})
+  WHERE group_id = 'catalogue-sync' AND topic = 'sms.inbound'),
+replay AS (
+  SELECT "partition", "offset" FROM topic_records WHERE topic = 'sms.inbound'
+  ORDER BY "offset", "partition" LIMIT 100),
+after AS (SELECT "partition", max("offset") + 1 AS after_offset FROM replay GROUP BY 1)
+SELECT 'sms.inbound' AS topic, coalesce(b."partition", a."partition") AS "partition",
+       b.before_offset, a.after_offset
+FROM before b FULL OUTER JOIN after a ON b."partition" = a."partition"
+"""
+
 
 def records(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "topic_records")
