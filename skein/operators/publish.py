@@ -22,6 +22,19 @@ from skein.sources.stores import TopicStore
 CREATE_TIME = 0
 
 
+def format_messages(spark, fmt: str, start: int, stop: int, step: int = 1) -> DataFrame:
+    """Messages formatted from the numbers of ``[start, stop)`` by ``step``.
+
+    ``fmt`` is a Java format string such as ``Message-%05d``.  The numbers come
+    from ``spark.range``, so a long range is generated in parallel; ``msg_id``
+    is the number itself, which gives the publishing order.
+    """
+    if step <= 0:
+        raise ValueError("step must be positive")
+    numbers = spark.range(start, stop, step)
+    return numbers.select(F.col("id").alias("msg_id"), F.format_string(fmt, F.col("id")).alias("value"))
+
+
 def assign_offsets(messages: DataFrame, records: DataFrame) -> DataFrame:
     """Record rows (plus ``msg_id``) for messages ``topic, partition, msg_id, key, value``.
 

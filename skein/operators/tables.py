@@ -10,7 +10,17 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BinaryType,
+    BooleanType,
+    DataType,
+    DateType,
+    NumericType,
+    StringType,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 
 def _ship_by_value(*fns: Callable) -> None:
@@ -36,17 +46,39 @@ def with_declared_schema(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _placeholder(data_type: DataType) -> Column:
+    """A non-null literal of ``data_type``."""
+    if isinstance(data_type, NumericType):
+        return F.lit(0).cast(data_type)
+    if isinstance(data_type, StringType):
+        return F.lit("")
+    if isinstance(data_type, BooleanType):
+        return F.lit(False)
+    if isinstance(data_type, BinaryType):
+        return F.lit(b"")
+    if isinstance(data_type, (TimestampType, TimestampNTZType, DateType)):
+        return F.lit(0).cast("timestamp").cast(data_type)
+    raise TypeError(f"no placeholder for required field type {data_type.simpleString()}")
+
+
 def split_required(df: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected) rows for a schema whose non-nullable fields are required.
 
-    Accepted rows have every required field set; Catalyst then knows those
-    columns cannot be null.  Rejected rows are returned unchanged.  Empty or
-    blank strings are values, not nulls.
+    Accepted rows have every required field set and carry the declared
+    non-nullable schema: each required column is wrapped in a coalesce whose
+    placeholder can never be taken, since the filter already removed nulls.
+    Rejected rows are returned unchanged.  Empty or blank strings are values,
+    not nulls.
     """
-    required = [f.name for f in schema.fields if not f.nullable]
     typed = with_declared_schema(df, schema)
-    ok = required_ok(required)
-    return typed.where(ok), typed.where(~ok)
+    ok = required_ok([f.name for f in schema.fields if not f.nullable])
+    accepted = typed.where(ok).select(
+        *[
+            F.col(f.name) if f.nullable else F.coalesce(F.col(f.name), _placeholder(f.dataType)).alias(f.name)
+            for f in schema.fields
+        ]
+    )
+    return accepted, typed.where(~ok)
 
 
 def spread_rows(df: DataFrame, n: int) -> DataFrame:
