@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skein.functions.sizing import broadcast_if_small
+from skein.functions.sizing import bounded_values, broadcast_if_small
 from skein.functions.text import utf8_bytes
 from skein.operators.numbering import number_within
 from skein.operators.records import RECORD_COLUMNS
@@ -70,5 +70,11 @@ def publish(store: TopicStore, outbox: DataFrame, keyed: bool = True) -> DataFra
         (utf8_bytes("key") if keyed else F.lit(None).cast("binary")).alias("key"),
         utf8_bytes("value").alias("value"),
     )
-    segment = store.append(assign_offsets(messages, store.records()))
+    records = store.records()
+    topics = bounded_values(outbox, "topic")
+    if topics is not None:
+        # Only the target topics' end offsets are needed: the filter reaches the
+        # scan (and prunes topic directories in a partitioned store).
+        records = records.where(F.col("topic").isin(topics))
+    segment = store.append(assign_offsets(messages, records))
     return store.segment(segment).select(*RECORD_COLUMNS)

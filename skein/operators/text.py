@@ -54,13 +54,18 @@ def text_counters(
     sizes of per-line token arrays, so nothing is exploded.
     """
     value = F.col(value_col)
-    tokens = split_tokens(value, pattern)
     values = bounded_values(stop_words, stop_col)
     if values is not None:
+        # Split each line once; both token counters read the same array.
+        per_line = lines.select(
+            (value == F.lit("")).alias("empty"),
+            split_tokens(value, pattern).alias("tokens"),
+        )
+        tokens = F.col("tokens")
         removed = F.size(F.filter(tokens, lambda t: t.isin(values))) if values else F.lit(0)
-        return lines.agg(
+        return per_line.agg(
             F.count(F.lit(1)).alias("lines"),
-            F.count_if(value == F.lit("")).alias("empty_lines"),
+            F.count_if(F.col("empty")).alias("empty_lines"),
             F.coalesce(F.sum(F.size(tokens)), F.lit(0)).cast("bigint").alias("tokens"),
             F.coalesce(F.sum(removed), F.lit(0)).cast("bigint").alias("removed"),
         )
@@ -69,7 +74,7 @@ def text_counters(
     lookup = stop_words.select(F.col(stop_col).alias("word")).where(F.col("word").isNotNull()).distinct()
     exploded = lines.select(
         (value == F.lit("")).alias("empty"),
-        F.posexplode_outer(tokens).alias("pos", "word"),
+        F.posexplode_outer(split_tokens(value, pattern)).alias("pos", "word"),
     )
     marked = exploded.join(lookup.withColumn("stop", F.lit(True)), on="word", how="left")
     first = F.col("pos").isNull() | (F.col("pos") == F.lit(0))

@@ -9,6 +9,7 @@ caller passes them in to resume, and every query is stopped in ``finally``.
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -144,10 +145,18 @@ def stream_start_position(store: TopicStore, topic: str, policy: str, state_path
     return collect_stream(start_stream(store, topic, policy, state_path))
 
 
-def stream_console(store: TopicStore, topic: str, seconds: float = 5.0, rows: int = 50) -> DataFrame:
+def stream_console(
+    store: TopicStore,
+    topic: str,
+    seconds: float = 5.0,
+    rows: int = 50,
+    stop_when_drained: bool = True,
+) -> DataFrame:
     """Print a topic stream's micro-batches for ``seconds``: update mode, untruncated.
 
-    Returns one row per micro-batch that ran: its id and input row count.
+    With ``stop_when_drained`` the query also stops as soon as it has caught up
+    with its source.  Returns one row per micro-batch that ran: its id and
+    input row count.
     """
     spark = store.spark
     query = (
@@ -160,14 +169,27 @@ def stream_console(store: TopicStore, topic: str, seconds: float = 5.0, rows: in
         .trigger(processingTime="0 seconds")
         .start()
     )
+    deadline = time.monotonic() + seconds
     try:
-        query.awaitTermination(seconds)
+        while time.monotonic() < deadline and query.isActive:
+            if stop_when_drained and _caught_up(query):
+                break
+            query.awaitTermination(0.2)
     finally:
         query.stop()
+    error = query.exception()
+    if error is not None:
+        raise RuntimeError(f"console stream on {topic!r} failed: {error}")
     progress = [(int(p["batchId"]), int(p["numInputRows"])) for p in query.recentProgress]
     return spark.createDataFrame(progress, "batch_id bigint, input_rows bigint")
 
 
+def _caught_up(query: StreamingQuery) -> bool:
+    """True once a batch has run and the source reports nothing more to read."""
+    status = query.status
+    return bool(query.recentProgress) and not status["isDataAvailable"] and not status["isTriggerActive"]
+
+
 def stream_restart_resume(store: TopicStore, topic: str, append: Callable[[], object]) -> DataFrame:
     """Stream ``topic`` into a table, stop, ``append()`` records, restart, stop.
 
