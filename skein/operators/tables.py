@@ -110,6 +110,20 @@ def query_view(spark: SparkSession, df: DataFrame, view: str) -> DataFrame:
     return spark.sql(f"SELECT * FROM {quoted}")
 
 
+def join_on(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "inner") -> DataFrame:
+    """Equi-join on differently named keys; both key columns stay in the result."""
+    return left.join(right, left[left_key] == right[right_key], how)
+
+
+def register_increment(spark: SparkSession, name: str) -> None:
+    """Register a SQL function ``name(x BIGINT) -> x + 1``; null gives null.
+
+    A SQL-bodied function is inlined by the analyzer, so it runs as generated
+    JVM code with no Python worker; overflow raises under ANSI arithmetic.
+    """
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {quote_identifier(name)}(x BIGINT) RETURNS BIGINT RETURN x + 1")
+
+
 def map_rows(df: DataFrame, fn: Callable[[dict], Iterable[tuple]], schema: StructType | str) -> DataFrame:
     """Apply ``fn`` to every row; it yields zero, one or many output tuples.
 

@@ -80,6 +80,22 @@ def stream_restart_resume(spark: SparkSession, root: str, topic: str = DEFAULT_T
     return st.stream_restart_resume(store, topic, lambda: publish(store, outbox, keyed=True))
 
 
+def publish_stream_roundtrip(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Publish a topic's outbox messages to a fresh store and stream them back.
+
+    Streams keep their progress in checkpoints only, so the reader-group
+    positions of the stored commit log are the same before and after.
+    """
+    from skein.operators.positions import current_positions
+
+    store = TopicStore(spark, scratch_path(spark, "roundtrip-store"))
+    outbox = read_table(spark, root, "outbox_messages")
+    commits = read_table(spark, root, "group_offsets")
+    return st.publish_stream_roundtrip(
+        store, outbox, topic, "earliest", positions=lambda: current_positions(commits).where(F.col("topic") == topic)
+    )
+
+
 def stream_extract_words(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Words minus stop words of a topic read as a stream."""
     store = topic_backlog(spark, root, topic)

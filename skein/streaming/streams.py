@@ -210,3 +210,31 @@ def stream_extract_words(store: TopicStore, topic: str, stop_words: DataFrame) -
     """Words minus stop words of a topic read as a stream, written to a table."""
     words = record_words(store.stream(topic), stop_words)
     return collect_stream(words)
+
+
+def publish_stream_roundtrip(
+    store: TopicStore,
+    outbox: DataFrame,
+    topic: str,
+    policy: str = "earliest",
+    positions: Callable[[], DataFrame] | None = None,
+) -> DataFrame:
+    """Publish messages to ``topic``, then stream the topic back from ``policy``.
+
+    The start policy is resolved after publishing, so 'earliest' returns every
+    published record and 'latest' none.  ``positions``, when given, reports the
+    reader-group positions before and after; a stream commits none, so both
+    reports stay as they were.
+    """
+    from skein.operators.publish import publish
+
+    before = positions().collect() if positions else None
+    publish(store, outbox.where(F.col("topic") == F.lit(topic)), keyed=True)
+    state = scratch_path(store.spark, "roundtrip-start")
+    rows = collect_stream(start_stream(store, topic, policy, state))
+    if positions:
+        after = positions().collect()
+        log.info("positions before=%d after=%d", len(before), len(after))
+        if sorted(map(tuple, before)) != sorted(map(tuple, after)):
+            raise AssertionError("a stream changed reader-group positions")
+    return rows

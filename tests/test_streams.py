@@ -82,3 +82,27 @@ def test_kafka_option_mapping():
     with pytest.raises(NoPositionError):
         kafka.source_options("h:9092", "t", policy="none")
     assert kafka.sink_options("h:9092")["kafka.acks"] == "all"
+
+
+def test_roundtrip_of_nine_messages(spark, tmp_path):
+    from skein.operators.publish import format_messages
+    from skein.sources.stores import TopicStore
+
+    outbox = format_messages(spark, "Message-%05d", 1, 10).select(
+        "msg_id",
+        F.lit("first-case").alias("topic"),
+        F.lit(0).alias("partition"),
+        F.lit(None).cast("string").alias("key"),
+        "value",
+    )
+    earliest = st.publish_stream_roundtrip(TopicStore(spark, str(tmp_path / "a")), outbox, "first-case", "earliest")
+    got = sorted((r.offset, r.value, r.key, r.partition) for r in earliest.collect())
+    assert got == [(i, f"Message-{i + 1:05d}", None, 0) for i in range(9)]
+    latest = st.publish_stream_roundtrip(TopicStore(spark, str(tmp_path / "b")), outbox, "first-case", "latest")
+    assert latest.count() == 0
+
+
+def test_roundtrip_job_leaves_positions(spark, small_root):
+    got = plans.publish_stream_roundtrip(spark, small_root)
+    outbox = read_table(spark, small_root, "outbox_messages").where(F.col("topic") == TOPIC)
+    assert rows(got.select("value")) == rows(outbox.select("value"))
