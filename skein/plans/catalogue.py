@@ -20,7 +20,7 @@ from skein.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-# Reference SQL (DuckDB dialect, input tables as views under their own names)
+# Expected-result SQL (DuckDB dialect, input tables as views under their own names)
 # stating what the catalogue queries return; the tests compare each query with it.
 
 # A raw line split quote-blind: trailing commas removed, then split at commas.

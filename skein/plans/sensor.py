@@ -30,7 +30,7 @@ IDENTITY_COLUMNS = ["user_id", "uuid", "version", "time_stemp"]
 IDENTITY_SCHEMA = "user_id string, uuid bigint, version string, time_stemp timestamp"
 REQUIRED_FIELDS = ("uuid", "user_id", "time_stemp")
 
-# Reference SQL (DuckDB dialect, input tables as views under their own names)
+# Expected-result SQL (DuckDB dialect, input tables as views under their own names)
 # stating what the probe queries return; the tests compare each query with it.
 PROBE_ROWS_WITHOUT_CORES_SQL = """
 SELECT uuid, user_id, version, time_stemp, received_at, cpu_total, battery_level, battery_temp,

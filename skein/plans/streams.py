@@ -20,7 +20,7 @@ from skein.streaming import streams as st
 
 DEFAULT_TOPIC = "sms.inbound"
 
-# Reference SQL (DuckDB dialect, input tables as views under their own names)
+# Expected-result SQL (DuckDB dialect, input tables as views under their own names)
 # for the drained streams on the default topic; the tests compare with it.
 SMS_TOPIC_DECODED_SQL = """
 SELECT decode(key) AS key, decode(value) AS value, "partition", "offset", "timestamp",

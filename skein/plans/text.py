@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 # The word job's default stop list for probe CSV lines.
 PROBE_STOP_WORDS = ["dependency", "dependencies"]
 
-# Reference SQL (DuckDB dialect, input tables as views under their own names)
+# Expected-result SQL (DuckDB dialect, input tables as views under their own names)
 # stating what the text queries return; the tests compare each query with it.
 _TOKENS = """
 SELECT word FROM (

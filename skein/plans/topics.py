@@ -25,7 +25,7 @@ DEFAULT_BATCH = 100
 WINDOW_START = dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc)
 WINDOW_LENGTH = dt.timedelta(days=14)
 
-# Reference SQL (DuckDB dialect, input tables as views under their own names)
+# Expected-result SQL (DuckDB dialect, input tables as views under their own names)
 # stating what the topic queries return with their default parameters; the
 # tests compare each query with it.
 _CURRENT_POSITIONS = """

@@ -1,4 +1,4 @@
-"""Every job with reference SQL equals that SQL (run by DuckDB) on two table sets."""
+"""Every job with expected-result SQL equals that SQL (run by DuckDB) on two table sets."""
 
 from __future__ import annotations
 
@@ -44,7 +44,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_equals_reference_sql(spark, job, sql, scale):
+def test_job_equals_expected_sql(spark, job, sql, scale):
     root = data_root(scale)
     assert_same_rows(job(spark, root), sql, root)
 
