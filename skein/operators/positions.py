@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skein.functions.sizing import broadcast_if_small
-from skein.operators.records import decoded_messages, first_n, of_topic, topic_end_offsets
+from skein.operators.records import decoded_messages, of_topic, take_first, topic_end_offsets
 from skein.sources.stores import CommitLog
 
 POLICIES = ("earliest", "latest", "none")
@@ -153,10 +153,8 @@ def consume_resume(
     start_offsets(records, current_positions(log.commits()), group, topic, policy).write.parquet(starts_path)
     starts = spark.read.parquet(starts_path)
 
-    candidates = of_topic(records, topic).join(
-        broadcast_if_small(starts.select("partition", "start")), on="partition", how="inner"
-    ).where(F.col("offset") >= F.col("start"))
-    first_n(decoded_messages(candidates), n).write.parquet(f"{out_path}/records")
+    taken_rows = take_first(of_topic(records, topic), n, starts.select("partition", "start"))
+    decoded_messages(taken_rows).write.parquet(f"{out_path}/records")
     taken = spark.read.parquet(f"{out_path}/records")
 
     moved = taken.groupBy("partition").agg((F.max("offset") + F.lit(1)).alias("next_offset"))

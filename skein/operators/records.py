@@ -9,13 +9,20 @@ operator filters on ``topic`` first, so the predicate reaches the Parquet scan
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skein.functions.sizing import broadcast_if_small
 from skein.functions.text import TOKEN_DELIMITERS, split_tokens, utf8_text
 from skein.operators.text import remove_words
 
+# Most partitions whose offset ranges are written into the scan filter as
+# literals (so Parquet row-group statistics skip everything outside them);
+# a topic with more partitions is cut with a broadcast join instead.
+MAX_RANGE_FILTERS = 1_000
+
 RECORD_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp", "timestamp_type"]
 RECORD_DDL = (
     "topic string, partition int, offset bigint, key binary, value binary, "
@@ -64,9 +71,48 @@ def first_n(candidates: DataFrame, n: int) -> DataFrame:
     return candidates.orderBy(F.col("offset").asc(), F.col("partition").asc()).limit(n)
 
 
+def take_first(candidates: DataFrame, n: int, starts: DataFrame | None = None) -> DataFrame:
+    """The first ``n`` records by (offset, partition), reading payloads only for them.
+
+    ``candidates`` are one topic's records; ``starts`` (partition, start), when
+    given, drops records before each partition's start.  Step one ranks only
+    the (partition, offset) columns and keeps, per partition, the last offset
+    taken - at most one small row per partition.  Step two reads full records
+    only inside those offset ranges, so key and value bytes outside them are
+    never read.
+    """
+    if n < 0:
+        raise ValueError("n must be >= 0")
+    keys = candidates.select("partition", "offset")
+    if starts is not None:
+        keys = keys.join(broadcast_if_small(starts.select("partition", "start")), "partition").where(
+            F.col("offset") >= F.col("start")
+        )
+    cut = first_n(keys, n).groupBy("partition").agg(F.max("offset").alias("last"))
+    if starts is not None:
+        cut = cut.join(starts.select("partition", "start"), "partition")
+    else:
+        cut = cut.withColumn("start", F.lit(None).cast("bigint"))
+    ranges = cut.limit(MAX_RANGE_FILTERS + 1).collect()
+    if not ranges:
+        return candidates.where(F.lit(False))
+    if len(ranges) <= MAX_RANGE_FILTERS:
+        def one(r):
+            cond = (F.col("partition") == F.lit(r["partition"])) & (F.col("offset") <= F.lit(r["last"]))
+            return cond if r["start"] is None else cond & (F.col("offset") >= F.lit(r["start"]))
+
+        chosen = candidates.where(reduce(lambda a, b: a | b, (one(r) for r in ranges)))
+    else:
+        bounds = broadcast_if_small(cut)
+        chosen = candidates.join(bounds, "partition").where(
+            (F.col("offset") <= F.col("last")) & (F.col("start").isNull() | (F.col("offset") >= F.col("start")))
+        ).drop("last", "start")
+    return first_n(chosen, n)
+
+
 def consume_first_n(records: DataFrame, topic: str, n: int) -> DataFrame:
     """The first ``n`` records of a topic from its beginning, with no reader group."""
-    return decoded_messages(first_n(of_topic(records, topic), n))
+    return decoded_messages(take_first(of_topic(records, topic), n))
 
 
 def consume_for(records: DataFrame, topic: str, start: dt.datetime, duration: dt.timedelta) -> DataFrame:

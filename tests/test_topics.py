@@ -183,3 +183,19 @@ def test_consume_first_n_takes_a_prefix_of_every_partition(spark, small_root):
         first = sorted(r.offset for r in topic.where(F.col("partition") == part).collect())[: len(taken)]
         assert taken == first
     assert rec.consume_first_n(records, "sms.inbound", 0).count() == 0
+
+
+@pytest.mark.parametrize("limit", [1, 1000])
+def test_take_first_with_and_without_range_filters(spark, small_root, monkeypatch, limit):
+    monkeypatch.setattr(rec, "MAX_RANGE_FILTERS", limit)
+    records = rec.of_topic(read_table(spark, small_root, "topic_records"), "sms.inbound")
+    starts = spark.createDataFrame([(0, 5), (1, 0), (2, 10**9)], "partition int, start bigint")
+    got = [(r.offset, r.partition) for r in rec.take_first(records, 25, starts).collect()]
+    start_of = {0: 5, 1: 0, 2: 10**9}
+    want = sorted(
+        (r.offset, r.partition)
+        for r in records.select("partition", "offset").collect()
+        if r.partition in start_of and r.offset >= start_of[r.partition]
+    )[:25]
+    assert got == want
+    assert rec.take_first(records, 0).count() == 0
