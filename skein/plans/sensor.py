@@ -110,18 +110,20 @@ def declared_sensor_schema(stored: StructType, required=REQUIRED_FIELDS) -> Stru
 def validate_required_fields(spark: SparkSession, root: str) -> DataFrame:
     """Rows whose identity fields are all set; the rest go to a quarantine table.
 
-    One pass writes the quarantine, one aggregate reports both counts; the
-    accepted rows are returned.
+    One pass over the probe table writes both outcomes as the two partitions of
+    one Parquet table (``valid=true`` and the quarantine, ``valid=false``); the
+    two counts come from the Parquet footers, and the accepted rows are read
+    back under the declared schema.
     """
     rows = sensor(spark, root)
-    accepted, rejected = tb.split_required(rows, declared_sensor_schema(rows.schema))
-    quarantine = scratch_path(spark, "sensor-quarantine")
-    rejected.write.parquet(quarantine)
-    counts = rows.agg(
-        F.count_if(tb.required_ok(REQUIRED_FIELDS)).alias("accepted"),
-        F.count_if(~tb.required_ok(REQUIRED_FIELDS)).alias("rejected"),
-    ).first()
-    log.info("required fields: accepted=%d rejected=%d quarantine=%s", counts.accepted, counts.rejected, quarantine)
+    declared = declared_sensor_schema(rows.schema)
+    path = scratch_path(spark, "sensor-validation")
+    tb.write_validated(rows, declared, path)
+    accepted, quarantine = tb.read_validated(spark, path, declared)
+    log.info(
+        "required fields: accepted=%d rejected=%d quarantine=%s/valid=false",
+        accepted.count(), quarantine.count(), path,
+    )
     return accepted
 
 
