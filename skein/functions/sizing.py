@@ -9,16 +9,20 @@ from pyspark.sql import functions as F
 # into a hash-set lookup).  Larger lists are joined instead.
 MAX_INLINE_VALUES = 10_000
 
-# Largest row count handed to a broadcast hash join without a shuffle.
+# Largest row count handed to a broadcast hash join without a shuffle.  The
+# frames checked this way are narrow (a few key and offset columns), so the
+# bound keeps a broadcast to tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def bounded_values(df: DataFrame, column: str, limit: int = MAX_INLINE_VALUES) -> list | None:
+def bounded_values(df: DataFrame, column: str, limit: int | None = None) -> list | None:
     """The distinct non-null values of ``column`` if there are at most ``limit``.
 
     Returns None when the column holds more, so the caller can fall back to a
-    join.  At most ``limit + 1`` values ever reach the driver.
+    join.  At most ``limit + 1`` values (default MAX_INLINE_VALUES) ever reach
+    the driver.
     """
+    limit = MAX_INLINE_VALUES if limit is None else limit
     rows = (
         df.select(F.col(column).alias("v"))
         .where(F.col("v").isNotNull())
@@ -31,11 +35,12 @@ def bounded_values(df: DataFrame, column: str, limit: int = MAX_INLINE_VALUES) -
     return [r["v"] for r in rows]
 
 
-def broadcast_if_small(df: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, limit: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it has at most ``limit`` rows.
 
     Above the bound the frame is returned unmarked and the planner picks a
     shuffle join (adaptive execution may still broadcast it at run time).
     """
+    limit = MAX_BROADCAST_ROWS if limit is None else limit
     n = df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df

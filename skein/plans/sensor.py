@@ -8,7 +8,6 @@ import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from skein.functions.text import TOKEN_DELIMITERS

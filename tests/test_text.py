@@ -42,7 +42,6 @@ def test_word_job_fixture(spark):
 
 def test_large_stop_list_takes_the_join_path(spark, monkeypatch, small_root):
     monkeypatch.setattr(sizing, "MAX_INLINE_VALUES", 1)
-    monkeypatch.setattr(tx, "bounded_values", lambda df, col: sizing.bounded_values(df, col, 1))
     lines, stops = lines_df(spark, FIXTURE_LINES), words_df(spark, ["dependency", "it", "it"])
     got = [r.word for r in tx.extract_words(lines, stops).collect()]
     assert Counter(got) == Counter(["a-b", "c", "Dependency", "s", "x;y"])
