@@ -31,15 +31,14 @@ class NoPositionError(RuntimeError):
 def current_positions(commits: DataFrame) -> DataFrame:
     """Each group's current next offset per topic and partition.
 
-    One aggregate: the struct maximum picks the latest commit and, on equal
-    times, the larger offset, with partial aggregation before the shuffle.
+    Two hash aggregates, each with map-side partial aggregation: the largest
+    offset per (position, commit time), then the offset of the latest commit
+    time.  Commit times are unique per position after the first step, so the
+    pick is exact; a deletion (null offset) wins only when it is the latest.
     """
-    latest = commits.groupBy(*POSITION_KEY).agg(
-        F.max(F.struct("committed_at", "next_offset")).alias("latest")
-    )
-    return latest.select(*POSITION_KEY, F.col("latest.next_offset").alias("next_offset")).where(
-        F.col("next_offset").isNotNull()
-    )
+    per_time = commits.groupBy(*POSITION_KEY, "committed_at").agg(F.max("next_offset").alias("next_offset"))
+    latest = per_time.groupBy(*POSITION_KEY).agg(F.max_by("next_offset", "committed_at").alias("next_offset"))
+    return latest.where(F.col("next_offset").isNotNull())
 
 
 def _block(column: str) -> F.Column:

@@ -118,3 +118,25 @@ def test_sensor_line_words_drop_only_the_probe_stop_words(spark, small_root):
     assert words.where(F.col("word").isin("dependency", "dependencies")).count() == 0
     assert words.where(F.col("word") == "").count() == 0
     assert words.where(F.col("word") == "uuid").count() == 1
+
+
+def test_exported_files_keep_line_order(spark, small_root):
+    import glob
+    import os
+    from urllib.parse import unquote
+
+    from skein.sources.tables import read_table
+
+    dest = plans.export_sms_files(spark, small_root)
+    local = dest.removeprefix("file:")
+    stored = read_table(spark, small_root, "sms_lines").orderBy("file_name", "line_no").collect()
+    want: dict[str, list[str]] = {}
+    for r in stored:
+        want.setdefault(r.file_name, []).append(r.value)
+    got = {}
+    for folder in glob.glob(os.path.join(local, "file_name=*")):
+        files = [f for f in glob.glob(os.path.join(folder, "part-*")) if not f.endswith(".crc")]
+        assert len(files) == 1
+        with open(files[0], encoding="utf-8", newline="") as fh:
+            got[unquote(os.path.basename(folder).split("=", 1)[1])] = fh.read().split("\n")[:-1]
+    assert got == want
