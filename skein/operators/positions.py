@@ -8,7 +8,7 @@ commit with a null ``next_offset`` is a deletion.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.functions.sizing import broadcast_if_small
@@ -49,26 +49,26 @@ def _block(column: str) -> F.Column:
 def group_lag(positions: DataFrame, records: DataFrame) -> DataFrame:
     """Records not yet read per position: those at or after ``next_offset``.
 
-    Records are counted per (topic, partition, block) with map-side partial
-    counts; a position adds the counts of the blocks above its own, and only
-    inside its own block are single records compared with it.  No position is
-    ever paired with a whole partition, however large the partition is.
+    Records are counted per (topic, partition, offset block) with map-side
+    partial counts.  A running sum over that small block table, from the top
+    block down, gives the records in all blocks above each position's block;
+    single records are compared with a position only inside its own block, so
+    no position is ever paired with a whole partition.
     """
+    block_key = ["topic", "partition", "block"]
     pos = positions.select(*POSITION_KEY, "next_offset", _block("next_offset").alias("block"))
     recs = records.select("topic", "partition", "offset", _block("offset").alias("block"))
-    blocks = recs.groupBy("topic", "partition", "block").agg(F.count(F.lit(1)).alias("n"))
-
-    p, b = pos.alias("p"), blocks.alias("b")
-    above = (
-        p.join(
-            b,
-            (F.col("p.topic") == F.col("b.topic"))
-            & (F.col("p.partition") == F.col("b.partition"))
-            & (F.col("b.block") > F.col("p.block")),
-        )
-        .groupBy(*[F.col(f"p.{k}") for k in POSITION_KEY])
-        .agg(F.sum("b.n").alias("above"))
+    counts = recs.groupBy(*block_key).agg(F.count(F.lit(1)).alias("n"))
+
+    # Every block holding records or a position, with its record count (0 for
+    # position-only blocks), and the records in the blocks strictly above it.
+    blocks = counts.unionByName(pos.select(*block_key, F.lit(0).cast("bigint").alias("n"))).groupBy(*block_key).agg(
+        F.sum("n").alias("n")
+    )
+    downward = Window.partitionBy("topic", "partition").orderBy(F.col("block").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
+    above = blocks.select(*block_key, (F.sum("n").over(downward) - F.col("n")).alias("above"))
 
     r = recs.alias("r")
     inside = (
@@ -83,8 +83,7 @@ def group_lag(positions: DataFrame, records: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("inside"))
     )
     return (
-        positions.select(*POSITION_KEY, "next_offset")
-        .join(above, on=POSITION_KEY, how="left")
+        pos.join(above, on=block_key, how="left")
         .join(inside, on=POSITION_KEY, how="left")
         .select(
             *POSITION_KEY,
