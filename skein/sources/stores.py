@@ -78,9 +78,18 @@ class TopicStore:
         """Copy existing records (no message id) into the folder as a segment."""
         return self.append(records.select(*RECORD_COLUMNS).withColumn("msg_id", F.lit(None).cast("bigint")))
 
-    def stream(self, topic: str | None = None) -> DataFrame:
-        """The appended records as a stream, one micro-batch per group of new files."""
-        stream = self.spark.readStream.schema(self.schema).parquet(self.path)
+    def stream(self, topic: str | None = None, max_files_per_batch: int = 1000) -> DataFrame:
+        """The appended records as a stream.
+
+        Each micro-batch takes at most ``max_files_per_batch`` new files, so a
+        large backlog is drained in bounded batches (also under
+        ``availableNow``), each committed to the checkpoint on its own.
+        """
+        stream = (
+            self.spark.readStream.schema(self.schema)
+            .option("maxFilesPerTrigger", max_files_per_batch)
+            .parquet(self.path)
+        )
         if topic is not None:
             stream = stream.where(F.col("topic") == F.lit(topic))
         return stream.select(*RECORD_COLUMNS)
@@ -94,7 +103,7 @@ class CommitLog:
         self.path = path
         self.base = base
         self.schema = StructType.fromDDL(COMMIT_DDL)
-        self._last_time: dt.datetime | None = None
+        self._last_micros: int | None = None
 
     def commits(self) -> DataFrame:
         added = (
@@ -106,13 +115,17 @@ class CommitLog:
             return added
         return self.base.select(*COMMIT_COLUMNS).unionByName(added)
 
-    def _commit_time(self) -> dt.datetime:
-        """Wall-clock time, strictly increasing across this log's appends."""
-        now = dt.datetime.now(dt.timezone.utc)
-        if self._last_time is not None and now <= self._last_time:
-            now = self._last_time + dt.timedelta(microseconds=1)
-        self._last_time = now
-        return now
+    def _commit_micros(self) -> int:
+        """Commit time in microseconds since the epoch, later than every logged commit.
+
+        Wall-clock time, raised past the log's latest ``committed_at`` when the
+        log holds later times, so the newest commit always wins.
+        """
+        now = int(dt.datetime.now(dt.timezone.utc).timestamp() * 1_000_000)
+        latest = self.commits().agg(F.max(F.unix_micros("committed_at"))).first()[0]
+        floor = max(latest or 0, self._last_micros or 0) + 1
+        self._last_micros = max(now, floor)
+        return self._last_micros
 
     def append(self, positions: DataFrame, metadata: str | None = None) -> None:
         """Append commits: ``group_id, topic, partition, next_offset`` rows."""
@@ -122,7 +135,7 @@ class CommitLog:
                 "topic",
                 F.col("partition").cast("int"),
                 F.col("next_offset").cast("bigint"),
-                F.lit(self._commit_time()).cast("timestamp").alias("committed_at"),
+                F.timestamp_micros(F.lit(self._commit_micros())).alias("committed_at"),
                 F.lit(metadata).cast("string").alias("metadata"),
             )
             .write.mode("append")

@@ -199,3 +199,14 @@ def test_take_first_with_and_without_range_filters(spark, small_root, monkeypatc
     )[:25]
     assert got == want
     assert rec.take_first(records, 0).count() == 0
+
+
+def test_new_commits_win_over_future_dated_ones(spark, tmp_path):
+    future = dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
+    base = spark.createDataFrame(
+        [("g", "t", 0, 50, future, None)],
+        "group_id string, topic string, partition int, next_offset bigint, committed_at timestamp, metadata string",
+    )
+    log = CommitLog(spark, str(tmp_path / "commits"), base=base)
+    log.append(spark.createDataFrame([("g", "t", 0, 7)], "group_id string, topic string, partition int, next_offset bigint"))
+    assert [r.next_offset for r in pos.current_positions(log.commits()).collect()] == [7]
