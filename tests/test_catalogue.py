@@ -18,6 +18,7 @@ def lines_df(spark, values):
 
 
 def test_quote_blind_parser_cases(spark):
+    # Catalogue lines made up for the test, one per parsing rule.
     cases = {
         "1,A,x,y,G,P,9": (1, "A", "P", "G"),
         "Rank,Name,x,y,Genre,Publisher": None,
@@ -48,6 +49,7 @@ def test_explode_fields_keeps_inner_empties_and_drops_trailing(spark):
 
 
 def test_games_by_publisher_fixture(spark):
+    # Game rows made up for the test.
     games = spark.createDataFrame(
         [(1, "AAA", "EA", "Sport"), (1, "BBB", "EA", "Sport"), (1, "CCC", "EA", "Sport"), (1, "DDD", "Cybercraft", "Sport")],
         "rank int, name string, publisher string, genre string",

@@ -10,6 +10,7 @@ from skein.operators import tables as tb
 
 def test_rows_under_a_non_null_schema_reject_nulls(spark):
     schema = "Name string not null, Age int not null"
+    # Names and ages made up for the test.
     people = spark.createDataFrame([("A", 32), ("F G", 58), ("B", 35), ("H", 34), ("HI", 34)], schema)
     assert people.count() == 5 and not people.schema["Name"].nullable
     with pytest.raises(Exception):

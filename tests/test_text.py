@@ -11,6 +11,7 @@ from skein.functions import sizing
 from skein.operators import text as tx
 from skein.plans import text as plans
 
+# Lines made up for the test: tags, an empty and a blank line, a contraction.
 FIXTURE_LINES = ["<dependency>a-b--c</dependency>", "", " ", "Dependency it's x;y"]
 
 

@@ -83,6 +83,7 @@ def test_repeated_runs_return_every_record_once(spark, small_root, tmp_path):
 
 
 def test_positions_pick_latest_commit_then_largest_offset(spark):
+    # Commit rows made up for the test.
     commits = spark.createDataFrame(
         [
             ("g", "t", 0, 5, T0, None),
