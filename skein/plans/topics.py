@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skein.operators import positions as pos
 from skein.operators import records as rec
+from skein.operators import tables as tb
 from skein.operators.publish import publish
 from skein.session import scratch_path
 from skein.sources.stores import CommitLog, TopicStore
@@ -74,6 +75,11 @@ WHERE word <> '' AND word NOT IN (SELECT word FROM stop_words)
 
 CURRENT_POSITIONS_SQL = _CURRENT_POSITIONS
 
+PARTITION_END_OFFSETS_BY_SQL_FUNCTION_SQL = """
+SELECT topic, "partition", max("offset") + 1 AS end_offset
+FROM topic_records GROUP BY topic, "partition"
+"""
+
 POSITION_LAG_SQL = f"""
 SELECT p.group_id, p.topic, p."partition", p.next_offset,
        (SELECT count(*) FROM topic_records r
@@ -166,6 +172,20 @@ def topic_word_extraction(spark: SparkSession, root: str, topic: str = DEFAULT_T
     return rec.topic_words(records(spark, root), read_table(spark, root, "stop_words"), topic)
 
 
+def scalar_udf(spark: SparkSession, root: str, function: str = "plus_one", view: str = "records") -> DataFrame:
+    """End offset per topic partition, computed in SQL with a registered function.
+
+    ``function(x)`` is a typed SQL function returning ``x + 1`` (null stays
+    null); the records are exposed under the session view ``view``.
+    """
+    tb.register_increment(spark, function)
+    records(spark, root).select("topic", "partition", "offset").createOrReplaceTempView(tb.quote_identifier(view))
+    return spark.sql(
+        f"SELECT topic, partition, {tb.quote_identifier(function)}(max(offset)) AS end_offset "
+        f"FROM {tb.quote_identifier(view)} GROUP BY topic, partition"
+    )
+
+
 def group_positions(spark: SparkSession, root: str) -> DataFrame:
     """Each group's current position per topic partition, from the commit log."""
     return pos.current_positions(commits(spark, root))

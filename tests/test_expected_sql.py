@@ -24,6 +24,7 @@ CASES = [
     (topics.consume_resume, topics.SMS_BATCH_RESUMED_BY_CATALOGUE_SYNC_SQL),
     (topics.reset_and_replay, topics.SMS_POSITIONS_BEFORE_AND_AFTER_REPLAY_SQL),
     (topics.group_lag, topics.POSITION_LAG_SQL),
+    (topics.scalar_udf, topics.PARTITION_END_OFFSETS_BY_SQL_FUNCTION_SQL),
     (streams.stream_collect, streams.SMS_TOPIC_DECODED_SQL),
     (streams.stream_start_position, streams.SMS_TOPIC_DECODED_SQL),
     (sensor.sensor_snapshot_roundtrip, sensor.PROBE_IDENTITY_SQL),
