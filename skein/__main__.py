@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import logging
 
 from skein.session import build_session
 
@@ -25,6 +26,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=None, help="print at most this many rows")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default: from spark-submit")
     args = parser.parse_args(argv)
+    logging.basicConfig(level=logging.WARNING, format="%(asctime)s %(name)s %(message)s")
+    logging.getLogger("skein").setLevel(logging.INFO)
 
     module_name, _, function_name = args.job.rpartition(".")
     job = getattr(importlib.import_module(f"skein.plans.{module_name}"), function_name)
