@@ -54,13 +54,13 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
-    Read from the session.  When it is unset and the master is local, a private
-    temporary folder is created and registered; on a cluster an unset value is
-    an error, since a machine-local folder is not visible to the executors.
+    Read from the session: ``spark.checkpoint.dir`` (fixed when the context
+    starts), else the context's checkpoint folder.  When neither is set and the
+    master is local, a private temporary folder becomes the context's
+    checkpoint folder; on a cluster that is an error, since a machine-local
+    folder is not visible to the executors.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master or ""
@@ -69,10 +69,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             f"{CHECKPOINT_KEY} is not set; point it at a shared folder such as an "
             "HDFS or object-store path before running jobs that write scratch data"
         )
-    root = tempfile.mkdtemp(prefix="skein-checkpoints-")
-    spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="skein-checkpoints-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -37,10 +37,8 @@ def spark():
         master="local[8]",
         shuffle_partitions=8,
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="skein-test-checkpoints-")
-        session.conf.set("spark.checkpoint.dir", root)
-        session.sparkContext.setCheckpointDir(root)
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="skein-test-checkpoints-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -10,14 +10,3 @@ def test_scratch_paths_are_fresh_and_under_the_checkpoint_folder(spark):
     a, b = scratch_path(spark, "x"), scratch_path(spark, "x")
     assert a != b and a.startswith(root + "/") and b.startswith(root + "/")
     assert not path_exists(spark, a)
-
-
-def test_configured_folder_wins(spark, tmp_path):
-    before = spark.conf.get("spark.checkpoint.dir")
-    spark.conf.set("spark.checkpoint.dir", str(tmp_path))
-    try:
-        assert checkpoint_root(spark) == str(tmp_path)
-        spark.range(3).write.parquet(scratch_path(spark, "probe"))
-        assert len(list((tmp_path / "skein").iterdir())) == 1
-    finally:
-        spark.conf.set("spark.checkpoint.dir", before)
