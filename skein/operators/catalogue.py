@@ -140,9 +140,12 @@ def line_counts(lines: DataFrame, value_col: str = "value") -> DataFrame:
 # Options for reading catalogue exports: RFC 4180 quoting ("" inside quotes is
 # one quote), no trimming, records with the wrong field count dropped.  The
 # null marker is a character that cannot occur in text, so empty fields stay
-# empty strings until the rules below decide.
+# empty strings until the rules below decide.  Header lines are removed by
+# content (every record equal to the header), not by position, because an
+# export may be stored as several ordered part files and may repeat its
+# header mid-file.
 CATALOGUE_CSV_OPTIONS = {
-    "header": "true",
+    "header": "false",
     "sep": ",",
     "quote": '"',
     "escape": '"',
@@ -158,13 +161,18 @@ _RAW_SCHEMA = StructType([StructField(c, StringType()) for c in CATALOGUE_COLUMN
 
 
 def read_catalogue_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Raw string records of the catalogue CSV files under ``path``."""
-    return (
+    """Raw string records of the catalogue CSV files under ``path``, headers removed."""
+    raw = (
         spark.read.options(**CATALOGUE_CSV_OPTIONS)
         .option("recursiveFileLookup", "true")
         .schema(_RAW_SCHEMA)
         .csv(path)
     )
+    header_fields = CATALOGUE_HEADER.split(",")
+    is_header = F.lit(True)
+    for column, text in zip(CATALOGUE_COLUMNS, header_fields):
+        is_header = is_header & (F.col(column) == F.lit(text))
+    return raw.where(~F.coalesce(is_header, F.lit(False)))
 
 
 def validate_catalogue_records(raw: DataFrame) -> DataFrame:

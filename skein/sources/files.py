@@ -30,17 +30,21 @@ def write_grouped_lines(
     group_col: str = "file_name",
     order_col: str = "line_no",
     value_col: str = "value",
+    slices: int | None = None,
 ) -> None:
-    """Write each group's lines, in order, as one text file under ``dest``.
-
-    Rows are hash-partitioned on the group, sorted by (group, order) inside each
-    task, and written with one directory per group, so a group never spans two
-    files and its lines keep their order.  The sort spills to disk, so a group
-    far larger than memory is still written, by a single task.
+    """Write each group's lines, in order, as one text file (a folder) under ``dest``.
+
+    Rows are range-partitioned on (group, order) into ``slices`` tasks
+    (default: the session's shuffle partitions) and sorted inside each task, so
+    every task writes one contiguous, ordered run of a group's lines.  A small
+    group lands in one part file; a group holding a large share of all lines
+    is cut into several ordered part files in its folder (named in line order)
+    instead of being written by a single task.
     """
+    n = slices or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         lines.select(group_col, order_col, value_col)
-        .repartition(group_col)
+        .repartitionByRange(n, F.col(group_col), F.col(order_col))
         .sortWithinPartitions(group_col, order_col)
         .drop(order_col)
         .write.mode("errorifexists")
@@ -124,13 +128,3 @@ def schema_rows(spark: SparkSession, df: DataFrame) -> DataFrame:
         for i, f in enumerate(df.schema.fields)
     ]
     return spark.createDataFrame(rows, "position int, name string, type string, nullable boolean")
-
-
-def file_count(spark: SparkSession, path: str) -> int:
-    """Number of data files a scan of ``path`` reads (from the file listing)."""
-    return len(spark.read.parquet(path).inputFiles())
-
-
-def with_source_file(df: DataFrame, column: str = "source_file") -> DataFrame:
-    """Attach the path of the file each row was read from."""
-    return df.withColumn(column, F.col("_metadata.file_path"))
