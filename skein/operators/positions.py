@@ -8,6 +8,8 @@ commit with a null ``next_offset`` is a deletion.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -93,6 +95,55 @@ def group_lag(positions: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def next_records(positions: DataFrame, records: DataFrame, max_filters: int = 1_000) -> DataFrame:
+    """The record each position reads next: positions joined on ``next_offset = offset``.
+
+    An inner equi-join on (topic, partition) and the differently named offset
+    keys; both ``next_offset`` and ``offset`` stay in the result.  Offsets are
+    unique per partition, so each position meets at most one record.  When the
+    positions are few, their exact (topic, partition, offset) keys are also
+    pushed into the record scan as literals, so Parquet statistics skip the
+    row groups that hold none of them.
+    """
+    wanted = positions.select(*POSITION_KEY, "next_offset")
+    keys = wanted.select("topic", "partition", "next_offset").distinct().limit(max_filters + 1).collect()
+    recs = records
+    if len(keys) <= max_filters:
+        if not keys:
+            recs = records.where(F.lit(False))
+        else:
+            recs = records.where(
+                reduce(
+                    lambda a, b: a | b,
+                    (
+                        (F.col("topic") == F.lit(k["topic"]))
+                        & (F.col("partition") == F.lit(k["partition"]))
+                        & (F.col("offset") == F.lit(k["next_offset"]))
+                        for k in keys
+                    ),
+                )
+            )
+    r = recs.select("topic", "partition", "offset", "key", "value", "timestamp").alias("r")
+    p = broadcast_if_small(wanted).alias("p")
+    joined = r.join(
+        p,
+        (F.col("r.topic") == F.col("p.topic"))
+        & (F.col("r.partition") == F.col("p.partition"))
+        & (F.col("r.offset") == F.col("p.next_offset")),
+        "inner",
+    )
+    return joined.select(
+        "p.group_id",
+        "p.topic",
+        "p.partition",
+        "p.next_offset",
+        "r.offset",
+        F.col("r.key").cast("string").alias("key"),
+        F.col("r.value").cast("string").alias("value"),
+        "r.timestamp",
+    )
+
+
 def start_offsets(
     records: DataFrame,
     positions: DataFrame,

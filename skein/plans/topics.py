@@ -75,6 +75,14 @@ WHERE word <> '' AND word NOT IN (SELECT word FROM stop_words)
 
 CURRENT_POSITIONS_SQL = _CURRENT_POSITIONS
 
+NEXT_RECORD_PER_POSITION_SQL = f"""
+SELECT p.group_id, p.topic, p."partition", p.next_offset, r."offset",
+       decode(r.key) AS key, decode(r.value) AS value, r."timestamp"
+FROM ({_CURRENT_POSITIONS}) p
+JOIN topic_records r
+  ON r.topic = p.topic AND r."partition" = p."partition" AND r."offset" = p.next_offset
+"""
+
 PARTITION_END_OFFSETS_BY_SQL_FUNCTION_SQL = """
 SELECT topic, "partition", max("offset") + 1 AS end_offset
 FROM topic_records GROUP BY topic, "partition"
@@ -172,6 +180,11 @@ def topic_word_extraction(spark: SparkSession, root: str, topic: str = DEFAULT_T
     return rec.topic_words(records(spark, root), read_table(spark, root, "stop_words"), topic)
 
 
+def next_record_per_position(spark: SparkSession, root: str) -> DataFrame:
+    """For every reader-group position, the record it will read next, if stored."""
+    return pos.next_records(pos.current_positions(commits(spark, root)), records(spark, root))
+
+
 def scalar_udf(spark: SparkSession, root: str, function: str = "plus_one", view: str = "records") -> DataFrame:
     """End offset per topic partition, computed in SQL with a registered function.
 

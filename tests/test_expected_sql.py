@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, data_root
+from helpers import assert_same_rows, data_root
 
 from skein.plans import catalogue, sensor, streams, text, topics
 
@@ -25,6 +25,7 @@ CASES = [
     (topics.reset_and_replay, topics.SMS_POSITIONS_BEFORE_AND_AFTER_REPLAY_SQL),
     (topics.group_lag, topics.POSITION_LAG_SQL),
     (topics.scalar_udf, topics.PARTITION_END_OFFSETS_BY_SQL_FUNCTION_SQL),
+    (topics.next_record_per_position, topics.NEXT_RECORD_PER_POSITION_SQL),
     (streams.stream_collect, streams.SMS_TOPIC_DECODED_SQL),
     (streams.stream_start_position, streams.SMS_TOPIC_DECODED_SQL),
     (sensor.sensor_snapshot_roundtrip, sensor.PROBE_IDENTITY_SQL),

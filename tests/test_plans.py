@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 
 import pytest
-from conftest import data_root
+from helpers import data_root
 
 from skein.plans import catalogue, sensor, streams, text, topics
 

@@ -211,3 +211,19 @@ def test_new_commits_win_over_future_dated_ones(spark, tmp_path):
     log = CommitLog(spark, str(tmp_path / "commits"), base=base)
     log.append(spark.createDataFrame([("g", "t", 0, 7)], "group_id string, topic string, partition int, next_offset bigint"))
     assert [r.next_offset for r in pos.current_positions(log.commits()).collect()] == [7]
+
+
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_next_records_with_and_without_literal_filters(spark, odd_root, limit):
+    records = read_table(spark, odd_root, "topic_records")
+    positions = pos.current_positions(read_table(spark, odd_root, "group_offsets"))
+    got = pos.next_records(positions, records, max_filters=limit)
+    stored = {(r.topic, r.partition, r.offset) for r in records.select("topic", "partition", "offset").collect()}
+    want = {
+        (p.group_id, p.topic, p.partition)
+        for p in positions.collect()
+        if (p.topic, p.partition, p.next_offset) in stored
+    }
+    rows = got.collect()
+    assert {(r.group_id, r.topic, r.partition) for r in rows} == want and len(rows) == len(want)
+    assert all(r.offset == r.next_offset for r in rows)
