@@ -21,14 +21,15 @@ from skein.session import checkpoint_root
 def number_within(
     df: DataFrame,
     keys: list[str],
-    order: str,
+    order: str | list[str],
     out_col: str = "seq",
     slices: int | None = None,
 ) -> DataFrame:
     """Add ``out_col``: 0, 1, 2, ... per ``keys`` group, ascending by ``order``.
 
-    ``order`` must be unique within each group so the numbering is repeatable,
-    and key values must not be null.
+    ``order`` (one column or several) must be unique within each group so the
+    numbering is repeatable, and key values must not be null.  With no keys
+    the whole frame is numbered.
     The sliced rows are checkpointed (reliably, to the session's checkpoint
     folder) so that every later use sees the same slices and positions, even
     when executors are lost and tasks rerun.
@@ -36,9 +37,10 @@ def number_within(
     spark = df.sparkSession
     checkpoint_root(spark)
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    orders = [order] if isinstance(order, str) else list(order)
     sliced = (
-        df.repartitionByRange(n, *[F.col(k) for k in keys], F.col(order))
-        .sortWithinPartitions(*keys, order)
+        df.repartitionByRange(n, *[F.col(k) for k in keys + orders])
+        .sortWithinPartitions(*keys, *orders)
         .withColumn("_slice", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
         .checkpoint(eager=True)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from skein.functions.sizing import broadcast_if_small
 from skein.functions.text import TOKEN_DELIMITERS, split_tokens, utf8_text
+from skein.operators.numbering import number_within
 from skein.operators.text import remove_words
 
 # Most partitions whose offset ranges are written into the scan filter as
@@ -23,6 +24,10 @@ from skein.operators.text import remove_words
 # a topic with more partitions is cut with a broadcast join instead.
 MAX_RANGE_FILTERS = 1_000
 
+# Largest n taken with a per-task top-n; above it the (offset, partition) keys
+# are ranked with range-partitioned numbering, so no task holds n rows.
+MAX_TOP_N = 100_000
+
 RECORD_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp", "timestamp_type"]
 RECORD_DDL = (
     "topic string, partition int, offset bigint, key binary, value binary, "
@@ -88,7 +93,11 @@ def take_first(candidates: DataFrame, n: int, starts: DataFrame | None = None) -
         keys = keys.join(broadcast_if_small(starts.select("partition", "start")), "partition").where(
             F.col("offset") >= F.col("start")
         )
-    cut = first_n(keys, n).groupBy("partition").agg(F.max("offset").alias("last"))
+    if n <= MAX_TOP_N:
+        taken = first_n(keys, n)
+    else:
+        taken = number_within(keys, [], ["offset", "partition"], "rank").where(F.col("rank") < F.lit(n))
+    cut = taken.groupBy("partition").agg(F.max("offset").alias("last"))
     if starts is not None:
         cut = cut.join(starts.select("partition", "start"), "partition")
     else:
@@ -107,7 +116,9 @@ def take_first(candidates: DataFrame, n: int, starts: DataFrame | None = None) -
         chosen = candidates.join(bounds, "partition").where(
             (F.col("offset") <= F.col("last")) & (F.col("start").isNull() | (F.col("offset") >= F.col("start")))
         ).drop("last", "start")
-    return first_n(chosen, n)
+    if n <= MAX_TOP_N:
+        return first_n(chosen, n)
+    return chosen.orderBy(F.col("offset").asc(), F.col("partition").asc())
 
 
 def consume_first_n(records: DataFrame, topic: str, n: int) -> DataFrame:
