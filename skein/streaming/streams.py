@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skein.functions.sizing import broadcast_if_small
 from skein.operators.positions import NoPositionError
+from skein.operators.publish import publish
 from skein.operators.records import decode_records, of_topic, record_words, topic_end_offsets
 from skein.session import path_exists, scratch_path
 from skein.sources.stores import TopicStore
@@ -226,15 +227,16 @@ def publish_stream_roundtrip(
     reader-group positions before and after; a stream commits none, so both
     reports stay as they were.
     """
-    from skein.operators.publish import publish
-
-    before = positions().collect() if positions else None
+    spark = store.spark
+    before_path = scratch_path(spark, "roundtrip-positions")
+    if positions:
+        positions().write.parquet(before_path)
     publish(store, outbox.where(F.col("topic") == F.lit(topic)), keyed=True)
-    state = scratch_path(store.spark, "roundtrip-start")
+    state = scratch_path(spark, "roundtrip-start")
     rows = collect_stream(start_stream(store, topic, policy, state))
     if positions:
-        after = positions().collect()
-        log.info("positions before=%d after=%d", len(before), len(after))
-        if sorted(map(tuple, before)) != sorted(map(tuple, after)):
+        before, after = spark.read.parquet(before_path), positions()
+        changed = before.exceptAll(after).unionByName(after.exceptAll(before)).limit(1).count()
+        if changed:
             raise AssertionError("a stream changed reader-group positions")
     return rows
