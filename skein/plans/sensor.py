@@ -8,6 +8,7 @@ import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from skein.functions.text import TOKEN_DELIMITERS
@@ -119,9 +120,10 @@ def validate_required_fields(spark: SparkSession, root: str) -> DataFrame:
     path = scratch_path(spark, "sensor-validation")
     tb.write_validated(rows, declared, path)
     accepted, quarantine = tb.read_validated(spark, path, declared)
+    counts = {r["valid"]: r["rows"] for r in spark.read.parquet(path).groupBy("valid").agg(F.count(F.lit(1)).alias("rows")).collect()}
     log.info(
         "required fields: accepted=%d rejected=%d quarantine=%s/valid=false",
-        accepted.count(), quarantine.count(), path,
+        counts.get(True, 0), counts.get(False, 0), path,
     )
     return accepted
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from skein.operators import text as tx
@@ -91,15 +90,17 @@ def tokenize(spark: SparkSession, root: str) -> DataFrame:
 def extract_words(spark: SparkSession, root: str) -> DataFrame:
     """Whole word job on the SMS files: tokens minus stop words, with counters.
 
-    The tokens are persisted for their two uses, a full count and a preview of
-    20; the four counters come from one aggregate over the same lines and are
-    checked against the count.
+    The tokens are kept as a written table for their two uses, a preview of 20
+    and a full count (read from the Parquet footers); the four counters come
+    from one aggregate over the same lines and are checked against the count.
     """
     lines = read_lines(spark, export_sms_files(spark, root))
     stops = stop_words(spark, root)
-    words = tx.extract_words(lines, stops).persist(StorageLevel.MEMORY_AND_DISK)
-    kept = words.count()
+    kept_path = scratch_path(spark, "sms-words")
+    tx.extract_words(lines, stops).write.parquet(kept_path)
+    words = spark.read.parquet(kept_path)
     words.show(20, truncate=False)
+    kept = words.count()
     counters = tx.text_counters(lines, stops).first()
     log.info(
         "word job: lines=%d empty=%d tokens=%d removed=%d kept=%d",
@@ -128,11 +129,14 @@ def lowercase_lines(spark: SparkSession, root: str) -> DataFrame:
 def sms_initial_report(spark: SparkSession, root: str) -> DataFrame:
     """Lower-cased SMS file lines counted per first character, with the total.
 
-    The lower-cased lines are persisted for reuse by the total count and the
-    per-initial report, whose sum is checked against the total.
+    The lower-cased lines are kept as a written table, reused by the total
+    count (from the Parquet footers) and the per-initial report, whose sum is
+    checked against the total.
     """
     lines = read_lines(spark, export_sms_files(spark, root))
-    lowered = tx.lowercase_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    lowered_path = scratch_path(spark, "sms-lowercase")
+    tx.lowercase_lines(lines).write.parquet(lowered_path)
+    lowered = spark.read.parquet(lowered_path)
     total = lowered.count()
     report = tx.lines_by_initial(lowered)
     summed = report.agg({"lines": "sum"}).first()[0] or 0
