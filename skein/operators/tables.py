@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -34,6 +35,20 @@ def _ship_by_value(*fns: Callable) -> None:
             cloudpickle.register_pickle_by_value(module)
 
 
+@contextmanager
+def persisted(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Iterator[DataFrame]:
+    """Keep ``df`` for the actions run inside the block, then release it.
+
+    Blocks that spill to disk under memory pressure; blocks on a lost executor
+    are recomputed from the plan.
+    """
+    kept = df.persist(level)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def required_ok(required: Iterable[str]) -> Column:
     """True when every required column is non-null (never null itself)."""
     ok = F.lit(True)

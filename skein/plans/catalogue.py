@@ -14,6 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from skein.operators import catalogue as cat
+from skein.operators.tables import persisted
 from skein.session import scratch_path
 from skein.sources.files import read_csv, read_lines, write_csv, write_grouped_lines, write_parquet
 from skein.sources.tables import read_table
@@ -126,18 +127,19 @@ def catalogue_line_report(spark: SparkSession, root: str) -> DataFrame:
     """Whole line job: text files to quote-blind games, counted per publisher.
 
     Also reports raw, parsed and rejected line counts and checks that the games
-    counted equal raw lines minus rejected lines.
+    counted equal raw lines minus rejected lines; the lines are kept in memory
+    for the two counting actions and released afterwards.
     """
-    lines = read_lines(spark, export_catalogue_files(spark, root))
-    report = cat.games_by_publisher(cat.parse_game_lines(lines))
-    counts = cat.line_counts(lines).first()
-    parsed = report.agg({"games": "sum"}).first()[0] or 0
+    files = export_catalogue_files(spark, root)
+    with persisted(read_lines(spark, files)) as lines:
+        counts = cat.line_counts(lines).first()
+        parsed = cat.games_by_publisher(cat.parse_game_lines(lines)).agg({"games": "sum"}).first()[0] or 0
     log.info("catalogue lines: raw=%d parsed=%d rejected=%d", counts.raw, counts.parsed, counts.rejected)
     if parsed != counts.raw - counts.rejected:
         raise AssertionError(
             f"parsed games {parsed} != raw lines {counts.raw} - rejected {counts.rejected}"
         )
-    return report
+    return cat.games_by_publisher(cat.parse_game_lines(read_lines(spark, files)))
 
 
 def catalogue_line_reconciliation(spark: SparkSession, root: str) -> DataFrame:

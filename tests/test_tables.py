@@ -41,3 +41,11 @@ def test_view_query_uses_a_quoted_name(spark):
     assert tb.quote_identifier("a`b") == "`a``b`"
     with pytest.raises(ValueError):
         tb.query_view(spark, spark.range(1), "")
+
+
+def test_persisted_releases_the_cache(spark):
+    df = spark.range(100)
+    with tb.persisted(df) as kept:
+        assert kept.count() == 100
+        assert kept.storageLevel.useMemory
+    assert not df.storageLevel.useMemory and not df.storageLevel.useDisk
