@@ -10,7 +10,7 @@ twice and skips nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.functions.sizing import bounded_values, broadcast_if_small
@@ -22,7 +22,7 @@ from skein.sources.stores import TopicStore
 CREATE_TIME = 0
 
 
-def format_messages(spark, fmt: str, start: int, stop: int, step: int = 1) -> DataFrame:
+def format_messages(spark: SparkSession, fmt: str, start: int, stop: int, step: int = 1) -> DataFrame:
     """Messages formatted from the numbers of ``[start, stop)`` by ``step``.
 
     ``fmt`` is a Java format string such as ``Message-%05d``.  The numbers come

@@ -117,7 +117,7 @@ def explode_fields(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_catalogue_files(spark: SparkSession, root: str) -> str:
-    """Write each catalogue export's lines, in order, as one file; return the folder."""
+    """Write each catalogue export's lines, in order, as one file (a folder of ordered parts)."""
     dest = scratch_path(spark, "catalogue-files")
     write_grouped_lines(read_table(spark, root, "catalogue_lines"), dest)
     return dest

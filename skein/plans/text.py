@@ -68,7 +68,7 @@ SMS_LINE_VALUES_SQL = "SELECT value FROM sms_lines"
 
 
 def export_sms_files(spark: SparkSession, root: str) -> str:
-    """Write each SMS file's lines, in order, as one text file; return the folder."""
+    """Write each SMS file's lines, in order, as one text file (a folder of ordered parts)."""
     dest = scratch_path(spark, "sms-files")
     write_grouped_lines(read_table(spark, root, "sms_lines"), dest)
     return dest
