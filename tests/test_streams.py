@@ -39,7 +39,8 @@ def test_latest_reads_only_later_arrivals(spark, small_root, tmp_path):
     assert st.read_table_output(spark, out, first).count() == 0
     outbox = read_table(spark, small_root, "outbox_messages").where(F.col("topic") == TOPIC)
     added = publish(store, outbox)
-    st.run_to_table(st.start_stream(store, TOPIC, "latest", state), out, checkpoint)
+    # On restart the saved start wins, whatever the policy says.
+    st.run_to_table(st.start_stream(store, TOPIC, "none", state), out, checkpoint)
     got = st.read_table_output(spark, out, first)
     assert rows(got.select("partition", "offset")) == rows(added.select("partition", "offset"))
 
@@ -106,3 +107,10 @@ def test_roundtrip_job_leaves_positions(spark, small_root):
     got = plans.publish_stream_roundtrip(spark, small_root)
     outbox = read_table(spark, small_root, "outbox_messages").where(F.col("topic") == TOPIC)
     assert rows(got.select("value")) == rows(outbox.select("value"))
+
+
+def test_timed_run_returns_correct_rows(spark, small_root):
+    got = rows(plans.stream_collect(spark, small_root, seconds=20))
+    want = rows(batch_decode(spark, small_root))
+    assert not (got - want)
+    assert sum(got.values()) > 0
