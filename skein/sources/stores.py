@@ -7,9 +7,10 @@ tombstones (commits with a null ``next_offset``).  Every append is one Spark
 write job, which either commits all its files or none, so a lost executor
 causes a task retry, not a half-written segment.
 
-The topic store is partitioned by ``segment`` and ``topic``: a reader of one
-topic lists only that topic's directories, and a file-source stream over the
-folder picks up each new segment exactly once.
+The topic store is partitioned by ``segment`` and ``topic``: a batch reader of
+one topic prunes the other topics' directories, a stream of one topic lists
+only that topic's directories, and a file-source stream picks up each new
+segment exactly once.
 """
 
 from __future__ import annotations
@@ -25,6 +26,19 @@ from skein.operators.records import RECORD_COLUMNS, RECORD_DDL
 from skein.session import path_exists
 
 STORED_RECORD_DDL = RECORD_DDL + ", msg_id bigint, segment string"
+
+# Characters Spark escapes as %XX in partition directory names: the control
+# characters U+0001 to U+001F and U+007F, and " # % ' * / : = ? \ { [ ] ^
+_ESCAPED_IN_PATHS = {chr(c) for c in range(0x01, 0x20)} | {chr(0x7F)} | set("\"#%'*/:=?\\{[]^")
+# Characters with a meaning in Hadoop path globs.
+_GLOB_CHARS = set("*?[]{}\\")
+
+
+def partition_dir_name(value: str) -> str:
+    """``value`` escaped the way Spark names a partition directory."""
+    return "".join(f"%{ord(c):02X}" if c in _ESCAPED_IN_PATHS else c for c in value)
+
+
 COMMIT_COLUMNS = ["group_id", "topic", "partition", "next_offset", "committed_at", "metadata"]
 COMMIT_DDL = (
     "group_id string, topic string, partition int, next_offset bigint, "
@@ -85,11 +99,17 @@ class TopicStore:
         large backlog is drained in bounded batches (also under
         ``availableNow``), each committed to the checkpoint on its own.
         """
-        stream = (
+        reader = (
             self.spark.readStream.schema(self.schema)
             .option("maxFilesPerTrigger", max_files_per_batch)
-            .parquet(self.path)
+            .option("basePath", self.path)
         )
+        folder = partition_dir_name(topic) if topic is not None else None
+        if folder is not None and not (_GLOB_CHARS & set(folder)):
+            # List only this topic's directories in every segment.
+            stream = reader.parquet(f"{self.path}/segment=*/topic={folder}")
+        else:
+            stream = reader.parquet(self.path)
         if topic is not None:
             stream = stream.where(F.col("topic") == F.lit(topic))
         return stream.select(*RECORD_COLUMNS)

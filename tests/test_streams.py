@@ -114,3 +114,21 @@ def test_timed_run_returns_correct_rows(spark, small_root):
     want = rows(batch_decode(spark, small_root))
     assert not (got - want)
     assert sum(got.values()) > 0
+
+
+def test_topic_directory_names_follow_spark(spark, tmp_path):
+    from skein.sources.stores import TopicStore, partition_dir_name
+
+    # Topic names made up for the test, with characters Spark escapes.
+    names = ["a/b", "x=y", "c:d", "sms.inbound", "odd}name"]
+    store = TopicStore(spark, str(tmp_path / "store"))
+    rows = spark.createDataFrame(
+        [(n, 0, 0, None, b"v", None, 0) for n in names],
+        "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp, timestamp_type int",
+    )
+    store.import_records(rows)
+    segment = next(p for p in (tmp_path / "store").iterdir() if p.name.startswith("segment="))
+    assert sorted(p.name for p in segment.iterdir()) == sorted(f"topic={partition_dir_name(n)}" for n in names)
+    for name in names:
+        got = st.collect_stream(st.decoded_stream(store, name))
+        assert got.count() == 1
