@@ -62,7 +62,15 @@ def publish(store: TopicStore, outbox: DataFrame, keyed: bool = True) -> DataFra
     With ``keyed`` the message key becomes the record key (null stays null);
     without it every record has a null key.
     """
-    new = outbox.join(store.appended().select("msg_id").where(F.col("msg_id").isNotNull()), on="msg_id", how="left_anti")
+    topics = bounded_values(outbox, "topic")
+    published = store.appended().select("topic", "msg_id").where(F.col("msg_id").isNotNull())
+    records = store.records()
+    if topics is not None:
+        # Only the target topics matter, both for messages already published
+        # and for end offsets: the filter prunes the other topics' directories.
+        published = published.where(F.col("topic").isin(topics))
+        records = records.where(F.col("topic").isin(topics))
+    new = outbox.join(published.select("msg_id"), on="msg_id", how="left_anti")
     messages = new.select(
         "topic",
         F.col("partition").cast("int").alias("partition"),
@@ -70,11 +78,5 @@ def publish(store: TopicStore, outbox: DataFrame, keyed: bool = True) -> DataFra
         (utf8_bytes("key") if keyed else F.lit(None).cast("binary")).alias("key"),
         utf8_bytes("value").alias("value"),
     )
-    records = store.records()
-    topics = bounded_values(outbox, "topic")
-    if topics is not None:
-        # Only the target topics' end offsets are needed: the filter reaches the
-        # scan (and prunes topic directories in a partitioned store).
-        records = records.where(F.col("topic").isin(topics))
     segment = store.append(assign_offsets(messages, records))
     return store.segment(segment).select(*RECORD_COLUMNS)
