@@ -159,3 +159,30 @@ def test_a_large_file_is_split_into_ordered_parts(spark, tmp_path):
     text = "".join(open(p, encoding="utf-8").read() for p in parts)
     assert text.split("\n")[:-1] == [f"b{i}" for i in range(3000)]
     assert Counter(r.value for r in read_lines(spark, dest).collect()) == Counter(r[2] for r in rows)
+
+
+def test_probe_csv_words_match_python(spark, tmp_path):
+    import glob
+    import re
+
+    from skein.functions.text import TOKEN_DELIMITERS
+    from skein.sources.files import read_lines, write_csv
+
+    # Probe rows made up for the test: a stop word, a null, blanks and a quote.
+    rows = [
+        (1, "ab12", "dependency check", None),
+        (2, None, "  spaced  ", 'say "hi", dependencies'),
+        (3, "cd34", "", "Dependency x;y"),
+    ]
+    probes = spark.createDataFrame(rows, "uuid bigint, user_id string, version string, app_label string")
+    dest = str(tmp_path / "csv")
+    write_csv(probes, dest)
+    got = Counter(r.word for r in tx.extract_words(read_lines(spark, dest), words_df(spark, plans.PROBE_STOP_WORDS)).collect())
+    text_lines = []
+    for part in glob.glob(dest + "/part-*.csv"):
+        with open(part, encoding="utf-8", newline="") as fh:
+            text_lines += fh.read().split("\n")[:-1]
+    want = Counter(
+        t for line in text_lines if line for t in re.split(TOKEN_DELIMITERS, line) if t and t not in plans.PROBE_STOP_WORDS
+    )
+    assert got == want and got["Dependency"] == 1 and "dependency" not in got
