@@ -52,9 +52,15 @@ def stream_read(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC) -> D
     return st.stream_read(topic_backlog(spark, root, topic), topic)
 
 
-def stream_collect(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC, seconds: float | None = None) -> DataFrame:
+def stream_collect(
+    spark: SparkSession,
+    root: str,
+    topic: str = DEFAULT_TOPIC,
+    seconds: float | None = None,
+    label: str = "collect",
+) -> DataFrame:
     """A topic stream run for ``seconds`` (None: until drained), stopped, collected."""
-    return st.stream_read(topic_backlog(spark, root, topic), topic, seconds)
+    return st.stream_read(topic_backlog(spark, root, topic), topic, seconds, label=label)
 
 
 def stream_map(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC) -> DataFrame:

@@ -9,6 +9,7 @@ caller passes them in to resume, and every query is stopped in ``finally``.
 from __future__ import annotations
 
 import logging
+import re
 import time
 from collections.abc import Callable
 
@@ -78,22 +79,29 @@ def collect_stream(
     seconds: float | None = None,
     out_path: str | None = None,
     checkpoint: str | None = None,
+    label: str = "stream",
 ) -> DataFrame:
-    """Run a stream into a fresh table (or the given one) and return its rows."""
+    """Run a stream into a fresh table (or the given one) and return its rows.
+
+    ``label`` only names the run's scratch folders (any text works; characters
+    other than letters, digits, '-' and '_' are replaced), so it never reaches
+    SQL or a query name.
+    """
     spark = stream.sparkSession
-    out_path = out_path or scratch_path(spark, "stream-out")
-    checkpoint = checkpoint or scratch_path(spark, "stream-checkpoint")
+    tag = re.sub(r"[^A-Za-z0-9_-]", "_", label) or "stream"
+    out_path = out_path or scratch_path(spark, f"{tag}-out")
+    checkpoint = checkpoint or scratch_path(spark, f"{tag}-checkpoint")
     run_to_table(stream, out_path, checkpoint, seconds)
     return read_table_output(spark, out_path, stream)
 
 
-def stream_read(store: TopicStore, topic: str, seconds: float | None = None) -> DataFrame:
+def stream_read(store: TopicStore, topic: str, seconds: float | None = None, label: str = "stream") -> DataFrame:
     """All records of ``topic`` read as a stream from the earliest offset.
 
     The store keeps no reader-group positions for streams: progress lives only
     in the stream's checkpoint.
     """
-    return collect_stream(decoded_stream(store, topic), seconds)
+    return collect_stream(decoded_stream(store, topic), seconds, label=label)
 
 
 def stream_map(

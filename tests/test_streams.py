@@ -110,7 +110,7 @@ def test_roundtrip_job_leaves_positions(spark, small_root):
 
 
 def test_timed_run_returns_correct_rows(spark, small_root):
-    got = rows(plans.stream_collect(spark, small_root, seconds=20))
+    got = rows(plans.stream_collect(spark, small_root, seconds=20, label="first-case; DROP"))
     want = rows(batch_decode(spark, small_root))
     assert not (got - want)
     assert sum(got.values()) > 0
