@@ -120,7 +120,8 @@ def validate_required_fields(spark: SparkSession, root: str) -> DataFrame:
     path = scratch_path(spark, "sensor-validation")
     tb.write_validated(rows, declared, path)
     accepted, quarantine = tb.read_validated(spark, path, declared)
-    counts = {r["valid"]: r["rows"] for r in spark.read.parquet(path).groupBy("valid").agg(F.count(F.lit(1)).alias("rows")).collect()}
+    per_outcome = spark.read.parquet(path).groupBy("valid").agg(F.count(F.lit(1)).alias("rows"))
+    counts = {r["valid"]: r["rows"] for r in per_outcome.collect()}
     log.info(
         "required fields: accepted=%d rejected=%d quarantine=%s/valid=false",
         counts.get(True, 0), counts.get(False, 0), path,

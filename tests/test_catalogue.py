@@ -51,7 +51,12 @@ def test_explode_fields_keeps_inner_empties_and_drops_trailing(spark):
 def test_games_by_publisher_fixture(spark):
     # Game rows made up for the test.
     games = spark.createDataFrame(
-        [(1, "AAA", "EA", "Sport"), (1, "BBB", "EA", "Sport"), (1, "CCC", "EA", "Sport"), (1, "DDD", "Cybercraft", "Sport")],
+        [
+            (1, "AAA", "EA", "Sport"),
+            (1, "BBB", "EA", "Sport"),
+            (1, "CCC", "EA", "Sport"),
+            (1, "DDD", "Cybercraft", "Sport"),
+        ],
         "rank int, name string, publisher string, genre string",
     )
     got = {r.publisher: r.games for r in cat.games_by_publisher(games).collect()}

@@ -53,6 +53,5 @@ def test_job_equals_expected_sql(spark, job, sql, scale):
 
 def test_publisher_genre_report_order_equals_sql(spark):
     root = data_root("sf0.001")
-    assert_same_rows(
-        catalogue.games_by_publisher_genre(spark, root), catalogue.NAMED_GAMES_PER_PUBLISHER_GENRE_SQL, root, ordered=True
-    )
+    report = catalogue.games_by_publisher_genre(spark, root)
+    assert_same_rows(report, catalogue.NAMED_GAMES_PER_PUBLISHER_GENRE_SQL, root, ordered=True)

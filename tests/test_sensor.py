@@ -43,8 +43,13 @@ def test_view_names_are_identifiers(spark, small_root):
 
 def test_schema_report(spark, small_root):
     got = [tuple(r) for r in plans.schema_report(spark, small_root).collect()]
-    names = "uuid user_id version time_stemp received_at cpu_total battery_level battery_temp memory_free screen_on traffic_rx wifi_ssid app_label core_freqs".split()
-    types = "bigint string string timestamp timestamp double int double bigint boolean bigint string string array<int>".split()
+    names = (
+        "uuid user_id version time_stemp received_at cpu_total battery_level battery_temp "
+        "memory_free screen_on traffic_rx wifi_ssid app_label core_freqs"
+    ).split()
+    types = (
+        "bigint string string timestamp timestamp double int double bigint boolean bigint string string array<int>"
+    ).split()
     assert got == [(i + 1, n, t, True) for i, (n, t) in enumerate(zip(names, types))]
 
 

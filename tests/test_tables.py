@@ -18,7 +18,9 @@ def test_rows_under_a_non_null_schema_reject_nulls(spark):
 
 
 def test_join_on_differently_named_keys_keeps_both(spark):
-    left = spark.range(1, 11).select(F.col("id").alias("col_a"), (-F.col("id")).alias("col_b"), F.lit("Hello dudes").alias("col_e"))
+    left = spark.range(1, 11).select(
+        F.col("id").alias("col_a"), (-F.col("id")).alias("col_b"), F.lit("Hello dudes").alias("col_e")
+    )
     right = spark.range(11, 20, 2).select(F.col("id").alias("col_c"), (F.col("id") - 7).alias("col_d"))
     joined = tb.join_on(left, right, "col_a", "col_c")
     assert joined.columns == ["col_a", "col_b", "col_e", "col_c", "col_d"]

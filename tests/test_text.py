@@ -177,12 +177,12 @@ def test_probe_csv_words_match_python(spark, tmp_path):
     probes = spark.createDataFrame(rows, "uuid bigint, user_id string, version string, app_label string")
     dest = str(tmp_path / "csv")
     write_csv(probes, dest)
-    got = Counter(r.word for r in tx.extract_words(read_lines(spark, dest), words_df(spark, plans.PROBE_STOP_WORDS)).collect())
+    stops = words_df(spark, plans.PROBE_STOP_WORDS)
+    got = Counter(r.word for r in tx.extract_words(read_lines(spark, dest), stops).collect())
     text_lines = []
     for part in glob.glob(dest + "/part-*.csv"):
         with open(part, encoding="utf-8", newline="") as fh:
             text_lines += fh.read().split("\n")[:-1]
-    want = Counter(
-        t for line in text_lines if line for t in re.split(TOKEN_DELIMITERS, line) if t and t not in plans.PROBE_STOP_WORDS
-    )
+    tokens = [t for line in text_lines if line for t in re.split(TOKEN_DELIMITERS, line) if t]
+    want = Counter(t for t in tokens if t not in plans.PROBE_STOP_WORDS)
     assert got == want and got["Dependency"] == 1 and "dependency" not in got

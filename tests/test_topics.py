@@ -130,7 +130,8 @@ def test_publish_continues_offsets_and_is_idempotent(spark, small_root, tmp_path
     assert added.count() == outbox.count()
     ends = {(r.topic, r.partition): r.end_offset for r in rec.topic_end_offsets(records).collect()}
     by_part: dict[tuple, list] = {}
-    for r in added.join(store.appended().select("topic", "partition", "offset", "msg_id"), ["topic", "partition", "offset"]).collect():
+    ids = store.appended().select("topic", "partition", "offset", "msg_id")
+    for r in added.join(ids, ["topic", "partition", "offset"]).collect():
         by_part.setdefault((r.topic, r.partition), []).append((r.offset, r.msg_id))
     for key, items in by_part.items():
         items.sort()
@@ -210,7 +211,9 @@ def test_new_commits_win_over_future_dated_ones(spark, tmp_path):
         "group_id string, topic string, partition int, next_offset bigint, committed_at timestamp, metadata string",
     )
     log = CommitLog(spark, str(tmp_path / "commits"), base=base)
-    log.append(spark.createDataFrame([("g", "t", 0, 7)], "group_id string, topic string, partition int, next_offset bigint"))
+    position_ddl = "group_id string, topic string, partition int, next_offset bigint"
+    commit = spark.createDataFrame([("g", "t", 0, 7)], position_ddl)
+    log.append(commit)
     assert [r.next_offset for r in pos.current_positions(log.commits()).collect()] == [7]
 
 
