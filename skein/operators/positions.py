@@ -8,8 +8,6 @@ commit with a null ``next_offset`` is a deletion.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,28 +99,21 @@ def next_records(positions: DataFrame, records: DataFrame, max_filters: int = 1_
     An inner equi-join on (topic, partition) and the differently named offset
     keys; both ``next_offset`` and ``offset`` stay in the result.  Offsets are
     unique per partition, so each position meets at most one record.  When the
-    positions are few, their exact (topic, partition, offset) keys are also
-    pushed into the record scan as literals, so Parquet statistics skip the
-    row groups that hold none of them.
+    positions are few, their topics, partitions and offsets are also pushed
+    into the record scan as literal sets, so Parquet statistics skip row groups
+    outside them; the join then keeps the exact matches.
     """
     wanted = positions.select(*POSITION_KEY, "next_offset")
     keys = wanted.select("topic", "partition", "next_offset").distinct().limit(max_filters + 1).collect()
     recs = records
     if len(keys) <= max_filters:
-        if not keys:
-            recs = records.where(F.lit(False))
-        else:
-            recs = records.where(
-                reduce(
-                    lambda a, b: a | b,
-                    (
-                        (F.col("topic") == F.lit(k["topic"]))
-                        & (F.col("partition") == F.lit(k["partition"]))
-                        & (F.col("offset") == F.lit(k["next_offset"]))
-                        for k in keys
-                    ),
-                )
-            )
+        # Compact literal sets: Catalyst evaluates them as hash-set lookups and
+        # the Parquet scan receives the topic values and the offset range.
+        recs = records.where(
+            F.col("topic").isin(sorted({k["topic"] for k in keys}))
+            & F.col("partition").isin(sorted({k["partition"] for k in keys}))
+            & F.col("offset").isin(sorted({k["next_offset"] for k in keys}))
+        )
     r = recs.select("topic", "partition", "offset", "key", "value", "timestamp").alias("r")
     p = broadcast_if_small(wanted).alias("p")
     joined = r.join(

@@ -19,10 +19,11 @@ from skein.functions.text import TOKEN_DELIMITERS, split_tokens, utf8_text
 from skein.operators.numbering import number_within
 from skein.operators.text import remove_words
 
-# Most partitions whose offset ranges are written into the scan filter as
-# literals (so Parquet row-group statistics skip everything outside them);
-# a topic with more partitions is cut with a broadcast join instead.
-MAX_RANGE_FILTERS = 1_000
+# Most partitions whose offset ranges are written into the scan filter one by
+# one (so Parquet row-group statistics skip everything outside them).  Above
+# it the filter keeps only one overall offset range, which is cheap to plan,
+# and a broadcast join applies the exact per-partition ranges.
+MAX_RANGE_FILTERS = 32
 
 # Largest n taken with a per-task top-n; above it the (offset, partition) keys
 # are ranked with range-partitioned numbering, so no task holds n rows.
@@ -112,8 +113,13 @@ def take_first(candidates: DataFrame, n: int, starts: DataFrame | None = None) -
 
         chosen = candidates.where(reduce(lambda a, b: a | b, (one(r) for r in ranges)))
     else:
+        low = min((r["start"] for r in ranges if r["start"] is not None), default=None)
+        high = max(r["last"] for r in ranges)
+        coarse = candidates.where(F.col("offset") <= F.lit(high))
+        if low is not None and all(r["start"] is not None for r in ranges):
+            coarse = coarse.where(F.col("offset") >= F.lit(low))
         bounds = broadcast_if_small(cut)
-        chosen = candidates.join(bounds, "partition").where(
+        chosen = coarse.join(bounds, "partition").where(
             (F.col("offset") <= F.col("last")) & (F.col("start").isNull() | (F.col("offset") >= F.col("start")))
         ).drop("last", "start")
     if n <= MAX_TOP_N:
