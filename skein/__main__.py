@@ -15,10 +15,13 @@ import argparse
 import importlib
 import logging
 
+from pyspark.sql import SparkSession
+
 from skein.session import build_session
 
 
-def main(argv: list[str] | None = None) -> None:
+def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one job; a session passed in is used as is and left running."""
     parser = argparse.ArgumentParser(prog="python -m skein", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="module.function under skein.plans, e.g. catalogue.genres_per_publisher")
     parser.add_argument("root", help="folder holding the input tables as <name>.parquet")
@@ -31,7 +34,9 @@ def main(argv: list[str] | None = None) -> None:
 
     module_name, _, function_name = args.job.rpartition(".")
     job = getattr(importlib.import_module(f"skein.plans.{module_name}"), function_name)
-    spark = build_session(app_name=f"skein {args.job}", master=args.master)
+    owned = spark is None
+    if owned:
+        spark = build_session(app_name=f"skein {args.job}", master=args.master)
     result = job(spark, args.root)
     if args.output:
         result.write.parquet(args.output)
@@ -41,7 +46,8 @@ def main(argv: list[str] | None = None) -> None:
         print("\t".join(result.columns))
         for row in result.toLocalIterator():
             print("\t".join("" if v is None else str(v) for v in row))
-    spark.stop()
+    if owned:
+        spark.stop()
 
 
 if __name__ == "__main__":

@@ -51,3 +51,18 @@ def test_persisted_releases_the_cache(spark):
         assert kept.count() == 100
         assert kept.storageLevel.useMemory
     assert not df.storageLevel.useMemory and not df.storageLevel.useDisk
+
+
+def test_rows_from_typed_records(spark):
+    from dataclasses import astuple, dataclass
+
+    @dataclass
+    class Person:
+        name: str
+        age: int
+
+    # People made up for the test, with a repeated name.
+    people = [Person("A", 32), Person("B", 35), Person("A", 31), Person("F G", 58)]
+    df = spark.createDataFrame([astuple(p) for p in people], "name string, age int")
+    assert [tuple(r) for r in df.collect()] == [astuple(p) for p in people]
+    assert df.schema.simpleString() == "struct<name:string,age:int>"
