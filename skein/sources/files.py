@@ -24,29 +24,36 @@ LOSSLESS_CSV = {
 }
 
 
+# Most lines of one group written by a single task (one part file).
+LINES_PER_PART = 1_000_000
+
+
 def write_grouped_lines(
     lines: DataFrame,
     dest: str,
     group_col: str = "file_name",
     order_col: str = "line_no",
     value_col: str = "value",
+    lines_per_part: int = LINES_PER_PART,
     slices: int | None = None,
 ) -> None:
     """Write each group's lines, in order, as one text file (a folder) under ``dest``.
 
-    Rows are range-partitioned on (group, order) into ``slices`` tasks
-    (default: the session's shuffle partitions) and sorted inside each task, so
-    every task writes one contiguous, ordered run of a group's lines.  A small
-    group lands in one part file; a group holding a large share of all lines
-    is cut into several ordered part files in its folder (named in line order)
-    instead of being written by a single task.
+    Lines are cut into chunks of ``lines_per_part`` consecutive line numbers
+    and range-partitioned on (group, chunk) over ``slices`` tasks (default: the
+    session's shuffle partitions).  Range partitioning never splits a chunk,
+    so a group of ordinary size is written whole, as one part file; a group
+    holding a large share of all lines becomes several ordered part files in
+    its folder, written in parallel, whose names follow the line order.
     """
     n = slices or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunk = F.floor(F.col(order_col) / F.lit(lines_per_part)).cast("long")
     (
         lines.select(group_col, order_col, value_col)
-        .repartitionByRange(n, F.col(group_col), F.col(order_col))
+        .withColumn("_chunk", chunk)
+        .repartitionByRange(n, F.col(group_col), F.col("_chunk"))
         .sortWithinPartitions(group_col, order_col)
-        .drop(order_col)
+        .drop(order_col, "_chunk")
         .write.mode("errorifexists")
         .partitionBy(group_col)
         .text(dest)

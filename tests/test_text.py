@@ -137,7 +137,9 @@ def test_exported_files_keep_line_order(spark, small_root):
     got = {}
     for folder in glob.glob(os.path.join(local, "file_name=*")):
         lines: list[str] = []
-        for part in sorted(f for f in glob.glob(os.path.join(folder, "part-*")) if not f.endswith(".crc")):
+        parts = sorted(f for f in glob.glob(os.path.join(folder, "part-*")) if not f.endswith(".crc"))
+        assert len(parts) == 1
+        for part in parts:
             with open(part, encoding="utf-8", newline="") as fh:
                 lines += fh.read().split("\n")[:-1]
         got[unquote(os.path.basename(folder).split("=", 1)[1])] = lines
@@ -153,9 +155,11 @@ def test_a_large_file_is_split_into_ordered_parts(spark, tmp_path):
     rows = [("big", i, f"b{i}") for i in range(3000)] + [("s1", i, f"x{i}") for i in range(5)] + [("s2", 0, "")]
     df = spark.createDataFrame(rows, "file_name string, line_no int, value string")
     dest = str(tmp_path / "files")
-    write_grouped_lines(df, dest, slices=6)
+    write_grouped_lines(df, dest, lines_per_part=500, slices=6)
     parts = sorted(f for f in glob.glob(dest + "/file_name=big/part-*") if not f.endswith(".crc"))
     assert len(parts) > 1
+    for small in ("s1", "s2"):
+        assert len([f for f in glob.glob(f"{dest}/file_name={small}/part-*") if not f.endswith(".crc")]) == 1
     text = "".join(open(p, encoding="utf-8").read() for p in parts)
     assert text.split("\n")[:-1] == [f"b{i}" for i in range(3000)]
     assert Counter(r.value for r in read_lines(spark, dest).collect()) == Counter(r[2] for r in rows)
