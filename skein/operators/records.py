@@ -25,9 +25,11 @@ from skein.operators.text import remove_words
 # and a broadcast join applies the exact per-partition ranges.
 MAX_RANGE_FILTERS = 32
 
-# Largest n taken with a per-task top-n; above it the (offset, partition) keys
-# are ranked with range-partitioned numbering, so no task holds n rows.
-MAX_TOP_N = 100_000
+# A per-task top-n sends n rows from every scan task to one merging task.  It
+# is used while n times the number of scan tasks stays within this many rows;
+# beyond that the (offset, partition) keys are ranked with range-partitioned
+# numbering, so no task receives more than its slice.
+MAX_TOP_N_MERGE = 5_000_000
 
 RECORD_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp", "timestamp_type"]
 RECORD_DDL = (
@@ -94,7 +96,8 @@ def take_first(candidates: DataFrame, n: int, starts: DataFrame | None = None) -
         keys = keys.join(broadcast_if_small(starts.select("partition", "start")), "partition").where(
             F.col("offset") >= F.col("start")
         )
-    if n <= MAX_TOP_N:
+    top_n = n * max(1, candidates.rdd.getNumPartitions()) <= MAX_TOP_N_MERGE
+    if top_n:
         taken = first_n(keys, n)
     else:
         taken = number_within(keys, [], ["offset", "partition"], "rank").where(F.col("rank") < F.lit(n))
@@ -122,7 +125,7 @@ def take_first(candidates: DataFrame, n: int, starts: DataFrame | None = None) -
         chosen = coarse.join(bounds, "partition").where(
             (F.col("offset") <= F.col("last")) & (F.col("start").isNull() | (F.col("offset") >= F.col("start")))
         ).drop("last", "start")
-    if n <= MAX_TOP_N:
+    if top_n:
         return first_n(chosen, n)
     return chosen.orderBy(F.col("offset").asc(), F.col("partition").asc())
 

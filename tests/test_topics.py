@@ -187,10 +187,10 @@ def test_consume_first_n_takes_a_prefix_of_every_partition(spark, small_root):
     assert rec.consume_first_n(records, "sms.inbound", 0).count() == 0
 
 
-@pytest.mark.parametrize("limit,top_n", [(1, 100_000), (1000, 100_000), (1000, 10)])
-def test_take_first_with_and_without_range_filters(spark, small_root, monkeypatch, limit, top_n):
+@pytest.mark.parametrize("limit,merge", [(1, 5_000_000), (1000, 5_000_000), (1000, 10)])
+def test_take_first_with_and_without_range_filters(spark, small_root, monkeypatch, limit, merge):
     monkeypatch.setattr(rec, "MAX_RANGE_FILTERS", limit)
-    monkeypatch.setattr(rec, "MAX_TOP_N", top_n)
+    monkeypatch.setattr(rec, "MAX_TOP_N_MERGE", merge)
     records = rec.of_topic(read_table(spark, small_root, "topic_records"), "sms.inbound")
     starts = spark.createDataFrame([(0, 5), (1, 0), (2, 10**9)], "partition int, start bigint")
     got = [(r.offset, r.partition) for r in rec.take_first(records, 25, starts).collect()]
