@@ -181,7 +181,8 @@ def validate_catalogue_records(raw: DataFrame) -> DataFrame:
     Kept: rank a strict 32-bit integer, year digits or 'N/A' (null), every
     sales field a decimal number.  A record equal to the header is dropped with
     the rest because its rank is not a number.  Empty name, genre or publisher
-    become null.
+    become null; every other text field keeps its text, an empty one staying
+    the empty string (Spark's CSV reader returns null for an empty field).
     """
     rank = strict_int("rank")
     year_ok = (F.col("year") == F.lit("N/A")) | F.col("year").rlike(YEAR_DIGITS)
@@ -193,7 +194,7 @@ def validate_catalogue_records(raw: DataFrame) -> DataFrame:
     return raw.where(valid).select(
         rank.alias("rank"),
         F.nullif(F.col("name"), F.lit("")).alias("name"),
-        F.col("platform"),
+        F.coalesce(F.col("platform"), F.lit("")).alias("platform"),
         year.alias("year"),
         F.nullif(F.col("genre"), F.lit("")).alias("genre"),
         F.nullif(F.col("publisher"), F.lit("")).alias("publisher"),

@@ -92,10 +92,12 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files with a header line.
 
-    With a schema the data is read in one pass; without one, types are
-    inferred, which costs an extra pass over the files.
+    Quoted values may span lines (a text value holding a line break), so each
+    file is parsed whole by one task; exports written by ``write_csv`` are many
+    part files, so the read stays parallel.  With a schema the data is read in
+    one pass; without one, types are inferred, which costs an extra pass.
     """
-    reader = spark.read.options(**{**LOSSLESS_CSV, **(options or {})})
+    reader = spark.read.options(**{**LOSSLESS_CSV, "multiLine": "true", **(options or {})})
     if schema is not None:
         reader = reader.schema(schema)
     else:

@@ -71,3 +71,45 @@ def test_counters_match_python(spark, values, stops):
         len(tokens),
         removed,
     )
+
+
+NAME_CHARS = list("ab Z,\"'éß名-")
+record = st.tuples(
+    st.one_of(st.integers(-(2**31), 2**31 - 1).map(str), st.sampled_from(["+7", " 12", "8.0", "2147483648", "x"])),
+    st.text(alphabet=NAME_CHARS, max_size=8),
+    st.sampled_from(["PCX", "NX2", ""]),
+    st.sampled_from(["1999", "N/A", "19x9", ""]),
+    st.text(alphabet=NAME_CHARS, max_size=5),
+    st.text(alphabet=NAME_CHARS, max_size=5),
+    st.lists(st.sampled_from(["0.10", "1", ".5", "2.", "x", ""]), min_size=5, max_size=5),
+)
+
+
+@SETTINGS
+@given(
+    records=st.lists(record, max_size=15),
+    extra=st.lists(st.sampled_from(["", "1,a,b", "header"]), max_size=3),
+)
+def test_catalogue_csv_matches_python_csv(spark, tmp_path_factory, records, extra):
+    import csv
+    import io
+
+    from test_catalogue import _python_csv_games
+
+    from skein.sources.files import write_grouped_lines
+
+    def line(fields):
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(fields)
+        return buf.getvalue()
+
+    # Catalogue records made up for the test, with stray lines mixed in.
+    body = [line([r[0], r[1], r[2], r[3], r[4], r[5], *r[6]]) for r in records]
+    body += [cat.CATALOGUE_HEADER if e == "header" else e for e in extra]
+    values = [cat.CATALOGUE_HEADER, *body]
+    lines_ddl = "file_name string, line_no int, value string"
+    df = spark.createDataFrame([("f.csv", i + 1, v) for i, v in enumerate(values)], lines_ddl)
+    dest = str(tmp_path_factory.mktemp("csv") / "files")
+    write_grouped_lines(df, dest)
+    got = Counter(tuple(r) for r in cat.parse_catalogue_csv(spark, dest).collect())
+    assert got == Counter(_python_csv_games({"f.csv": values}))

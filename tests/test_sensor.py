@@ -89,3 +89,19 @@ def test_map_partitions_sets_up_once_per_partition(spark, small_root):
     got = tb.map_partitions(lines, setup, plans.count_tokens, "line_id bigint, tokens bigint")
     assert got.count() == lines.count()
     assert calls.value == 4
+
+
+def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
+    from skein.sources.files import read_csv, write_csv
+
+    # Values made up for the test: line breaks, quotes, separators, blanks, nulls.
+    rows = [
+        (1, "line one\nline two", ' "quoted", ', None),
+        (2, "", "   ", "tab\there"),
+        (3, None, "carriage\r\nreturn", "ünï, 名"),
+    ]
+    df = spark.createDataFrame(rows, "id bigint, a string, b string, c string")
+    dest = str(tmp_path / "csv")
+    write_csv(df, dest, files=2)
+    back = read_csv(spark, dest, schema=df.schema)
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
