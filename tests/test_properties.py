@@ -113,3 +113,74 @@ def test_catalogue_csv_matches_python_csv(spark, tmp_path_factory, records, extr
     write_grouped_lines(df, dest)
     got = Counter(tuple(r) for r in cat.parse_catalogue_csv(spark, dest).collect())
     assert got == Counter(_python_csv_games({"f.csv": values}))
+
+
+def model_runs(records, commits, runs, policy):
+    """Plain-Python model of consecutive resumable reads of one topic by one group."""
+    first, end = {}, {}
+    for p, o in records:
+        first[p] = min(first.get(p, o), o)
+        end[p] = max(end.get(p, o + 1), o + 1)
+    latest = {}
+    for p, o, t in commits:
+        if p not in latest or (t, o) > latest[p]:
+            latest[p] = (t, o)
+    position = {p: o for p, (t, o) in latest.items()}
+    out = []
+    for n in runs:
+        if policy == "none" and any(p not in position for p in first):
+            out.append(None)
+            break
+        start = {p: position[p] if p in position else (first[p] if policy == "earliest" else end[p]) for p in first}
+        taken = sorted((o, p) for p, o in records if o >= start[p])[:n]
+        out.append(sorted((p, o) for o, p in taken))
+        moved = {}
+        for o, p in taken:
+            moved[p] = max(moved.get(p, -1), o + 1)
+        if policy == "latest":
+            for p in first:
+                if p not in position and p not in moved:
+                    moved[p] = end[p]
+        position.update(moved)
+    return out
+
+
+offsets = st.lists(st.integers(0, 40), min_size=1, max_size=12, unique=True)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    part0=offsets,
+    part1=offsets,
+    commits=st.lists(st.tuples(st.integers(0, 1), st.integers(0, 45), st.integers(0, 3)), max_size=4),
+    runs=st.lists(st.integers(0, 6), min_size=1, max_size=3),
+    policy=st.sampled_from(["earliest", "latest", "none"]),
+)
+def test_resume_matches_model(spark, tmp_path_factory, part0, part1, commits, runs, policy):
+    import datetime as dt
+
+    from skein.operators import positions as pos
+    from skein.sources.stores import CommitLog
+
+    # Records and commits made up for the test: two partitions with offset gaps.
+    records = [(0, o) for o in part0] + [(1, o) for o in part1]
+    t0 = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+    rec_df = spark.createDataFrame(
+        [("t", p, o, None, b"v", t0, 0) for p, o in records],
+        "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp, timestamp_type int",
+    )
+    base = spark.createDataFrame(
+        [("g", "t", p, o, t0 + dt.timedelta(hours=t), None) for p, o, t in commits],
+        "group_id string, topic string, partition int, next_offset bigint, committed_at timestamp, metadata string",
+    )
+    folder = tmp_path_factory.mktemp("resume")
+    log = CommitLog(spark, str(folder / "commits"), base=base)
+    got = []
+    for i, n in enumerate(runs):
+        try:
+            taken = pos.consume_resume(rec_df, log, "g", "t", n, policy, str(folder / f"run{i}"))
+        except pos.NoPositionError:
+            got.append(None)
+            break
+        got.append(sorted((r.partition, r.offset) for r in taken.collect()))
+    assert got == model_runs(records, commits, runs, policy)
