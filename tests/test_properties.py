@@ -184,3 +184,39 @@ def test_resume_matches_model(spark, tmp_path_factory, part0, part1, commits, ru
             break
         got.append(sorted((r.partition, r.offset) for r in taken.collect()))
     assert got == model_runs(records, commits, runs, policy)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    existing=st.dictionaries(st.sampled_from([("a", 0), ("a", 1), ("b", 0)]), st.integers(0, 30), max_size=3),
+    outbox=st.lists(
+        st.tuples(st.integers(1, 10_000), st.sampled_from([("a", 0), ("a", 1), ("b", 0), ("c", 2)])),
+        max_size=40,
+        unique_by=lambda m: m[0],
+    ),
+)
+def test_publish_offsets_match_model(spark, tmp_path_factory, existing, outbox):
+    import datetime as dt
+
+    from skein.operators.publish import publish
+    from skein.sources.stores import TopicStore
+
+    # Topics, partitions and message ids made up for the test.
+    t0 = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+    base = spark.createDataFrame(
+        [(t, p, last, None, b"x", t0, 0) for (t, p), last in existing.items()],
+        "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp, timestamp_type int",
+    )
+    messages = spark.createDataFrame(
+        [(m, t, p, None, f"m{m}", t0) for m, (t, p) in outbox],
+        "msg_id bigint, topic string, partition int, key string, value string, created_at timestamp",
+    )
+    store = TopicStore(spark, str(tmp_path_factory.mktemp("publish") / "store"), base=base)
+    added = publish(store, messages)
+    got = {(r.topic, r.partition, r.offset): r.value.decode() for r in added.collect()}
+    want = {}
+    for (t, p) in {target for _, target in outbox}:
+        ids = sorted(m for m, target in outbox if target == (t, p))
+        start = existing[(t, p)] + 1 if (t, p) in existing else 0
+        want.update({(t, p, start + i): f"m{m}" for i, m in enumerate(ids)})
+    assert got == want
