@@ -1,0 +1 @@
+"""Whole jobs taking (spark, root), where root holds the input tables as <name>.parquet."""

@@ -1,0 +1 @@
+"""Structured Streaming runners over the topic store."""
