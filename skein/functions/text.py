@@ -72,6 +72,24 @@ def first_char(text: str | Column) -> Column:
     return F.substring(_col(text), 1, 1)
 
 
+# The only letters whose lower case depends on the JVM's default locale in
+# Java's String.toLowerCase (Turkish, Azeri and Lithuanian rules), and their
+# lower case in every other locale.  Capital I with dot above maps to plain i,
+# its simple (single code point) lower case.
+LOCALE_SENSITIVE_UPPER = "IJĮÌÍĨİ"
+LOCALE_NEUTRAL_LOWER = "ijįìíĩi"
+
+
+def lowercase(text: str | Column) -> Column:
+    """Unicode lower case that does not depend on the executors' default locale.
+
+    Spark's ``lower`` follows the JVM default locale, so a Turkish locale turns
+    'I' into a dotless 'ı'.  The locale-sensitive capitals are translated first,
+    which leaves ``lower`` nothing locale-dependent to do.
+    """
+    return F.lower(F.translate(_col(text), LOCALE_SENSITIVE_UPPER, LOCALE_NEUTRAL_LOWER))
+
+
 def utf8_text(raw: str | Column) -> Column:
     """Bytes read as UTF-8 text; null stays null."""
     return _col(raw).cast("string")

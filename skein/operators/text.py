@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skein.functions.sizing import bounded_values
-from skein.functions.text import TOKEN_DELIMITERS, first_char, split_tokens
+from skein.functions.text import TOKEN_DELIMITERS, first_char, lowercase, split_tokens
 
 
 def tokenize(lines: DataFrame, value_col: str = "value", pattern: str = TOKEN_DELIMITERS) -> DataFrame:
@@ -93,7 +93,7 @@ def word_frequencies(words: DataFrame, word_col: str = "word") -> DataFrame:
 
 def lowercase_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Each line lower-cased by Unicode rules, independent of locale."""
-    return lines.select(F.lower(F.col(value_col)).alias("value"))
+    return lines.select(lowercase(value_col).alias("value"))
 
 
 def lines_by_initial(lines: DataFrame, value_col: str = "value") -> DataFrame:

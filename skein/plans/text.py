@@ -49,9 +49,7 @@ FROM ({_TOKENS}) WHERE word NOT IN (SELECT word FROM stop_words)
 GROUP BY word
 """
 
-# Spark lower-cases with the full Unicode mapping, where capital I with dot
-# above (U+0130) becomes 'i' followed by a combining dot above (U+0307).
-SMS_LOWER_LINES_SQL = "SELECT lower(replace(value, chr(304), 'i' || chr(775))) AS value FROM sms_lines"
+SMS_LOWER_LINES_SQL = "SELECT lower(value) AS value FROM sms_lines"
 
 SMS_LINES_PER_INITIAL_SQL = """
 SELECT substring(lower(value), 1, 1) AS initial, count(*) AS lines

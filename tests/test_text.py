@@ -190,3 +190,8 @@ def test_probe_csv_words_match_python(spark, tmp_path):
     tokens = [t for line in text_lines if line for t in re.split(TOKEN_DELIMITERS, line) if t]
     want = Counter(t for t in tokens if t not in plans.PROBE_STOP_WORDS)
     assert got == want and got["Dependency"] == 1 and "dependency" not in got
+
+
+def test_lowercase_ignores_locale_sensitive_rules(spark):
+    got = tx.lowercase_lines(lines_df(spark, ["TITLE İ I JĮÌÍĨ É"])).first().value
+    assert got == "title i i jįìíĩ é"
