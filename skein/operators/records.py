@@ -169,6 +169,47 @@ def topic_end_offsets(records: DataFrame) -> DataFrame:
     )
 
 
+def retry_duplicates(records: DataFrame) -> DataFrame:
+    """Records that repeat the key and value of the record just before them.
+
+    A producer retry writes the same key (null included) and value again at
+    the next offset of the same partition.  Each record is matched with the
+    record at ``offset - 1`` of its topic partition; offset gaps break the
+    pairing.  Only a 64-bit hash of key and value travels through the shuffle;
+    the payload bytes are then compared for the candidate pairs alone (a
+    size-checked broadcast that the records stream past), so a hash collision
+    never reports a false repeat.
+    """
+    key = ["topic", "partition", "offset"]
+    hashed = records.select(*key, F.xxhash64("key", "value").alias("h"))
+    following = hashed.select(*key, "h")
+    previous = hashed.select(
+        "topic", "partition", (F.col("offset") + F.lit(1)).alias("offset"), F.col("h").alias("h_prev")
+    )
+    candidates = broadcast_if_small(
+        following.join(previous, on=key).where(F.col("h") == F.col("h_prev")).select(*key)
+    )
+    cur = records.select(*key, "key", "value").join(candidates, on=key)
+    prev = records.select(
+        "topic",
+        "partition",
+        (F.col("offset") + F.lit(1)).alias("offset"),
+        F.col("key").alias("prev_key"),
+        F.col("value").alias("prev_value"),
+    ).join(candidates, on=key)
+    same = cur.join(prev, on=key).where(
+        F.col("key").eqNullSafe(F.col("prev_key")) & (F.col("value") == F.col("prev_value"))
+    )
+    return same.select(
+        "topic",
+        "partition",
+        "offset",
+        (F.col("offset") - F.lit(1)).alias("repeats_offset"),
+        utf8_text("key").alias("key"),
+        utf8_text("value").alias("value"),
+    )
+
+
 def record_words(
     records: DataFrame,
     stop_words: DataFrame,

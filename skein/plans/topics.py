@@ -83,6 +83,15 @@ JOIN topic_records r
   ON r.topic = p.topic AND r."partition" = p."partition" AND r."offset" = p.next_offset
 """
 
+RETRY_DUPLICATES_SQL = """
+SELECT a.topic, a."partition", a."offset", b."offset" AS repeats_offset,
+       decode(a.key) AS key, decode(a.value) AS value
+FROM topic_records a
+JOIN topic_records b
+  ON a.topic = b.topic AND a."partition" = b."partition" AND b."offset" = a."offset" - 1
+ AND a.key IS NOT DISTINCT FROM b.key AND a.value = b.value
+"""
+
 PARTITION_END_OFFSETS_BY_SQL_FUNCTION_SQL = """
 SELECT topic, "partition", max("offset") + 1 AS end_offset
 FROM topic_records GROUP BY topic, "partition"
@@ -185,6 +194,11 @@ def next_record_per_position(spark: SparkSession, root: str) -> DataFrame:
     return pos.next_records(pos.current_positions(commits(spark, root)), records(spark, root))
 
 
+def retry_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Records repeating the key and value of the previous offset: producer retries."""
+    return rec.retry_duplicates(records(spark, root))
+
+
 def scalar_udf(spark: SparkSession, root: str, function: str = "plus_one", view: str = "records") -> DataFrame:
     """End offset per topic partition, computed in SQL with a registered function.
 

@@ -26,6 +26,7 @@ CASES = [
     (topics.group_lag, topics.POSITION_LAG_SQL),
     (topics.scalar_udf, topics.PARTITION_END_OFFSETS_BY_SQL_FUNCTION_SQL),
     (topics.next_record_per_position, topics.NEXT_RECORD_PER_POSITION_SQL),
+    (topics.retry_duplicates, topics.RETRY_DUPLICATES_SQL),
     (streams.stream_collect, streams.SMS_TOPIC_DECODED_SQL),
     (streams.stream_start_position, streams.SMS_TOPIC_DECODED_SQL),
     (sensor.sensor_snapshot_roundtrip, sensor.PROBE_IDENTITY_SQL),

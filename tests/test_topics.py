@@ -231,3 +231,22 @@ def test_next_records_with_and_without_literal_filters(spark, odd_root, limit):
     rows = got.collect()
     assert {(r.group_id, r.topic, r.partition) for r in rows} == want and len(rows) == len(want)
     assert all(r.offset == r.next_offset for r in rows)
+
+
+def test_retry_duplicates_need_adjacent_equal_records(spark):
+    # Records made up for the test: a retry, a repeat across a gap, null keys,
+    # equal values under different keys, and a repeat in another partition.
+    rows = [
+        ("t", 0, 0, b"k", b"v"),
+        ("t", 0, 1, b"k", b"v"),
+        ("t", 0, 3, b"k", b"v"),
+        ("t", 0, 4, None, b"w"),
+        ("t", 0, 5, None, b"w"),
+        ("t", 0, 6, b"x", b"w"),
+        ("t", 1, 7, b"x", b"w"),
+        ("u", 0, 2, b"k", b"v"),
+    ]
+    t0 = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+    records = spark.createDataFrame([(*r[:3], r[3], r[4], t0, 0) for r in rows], rec.RECORD_DDL)
+    got = sorted((r.topic, r.partition, r.offset, r.repeats_offset) for r in rec.retry_duplicates(records).collect())
+    assert got == [("t", 0, 1, 0), ("t", 0, 5, 4)]
