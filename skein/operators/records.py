@@ -1,4 +1,4 @@
-"""Topic records: decoding, bounded reads, topic listings and end offsets.
+"""Topic records: decoding, bounded reads, listings, end offsets and retry repeats.
 
 A record table has one row per message: ``topic, partition, offset, key,
 value, timestamp, timestamp_type``, with key and value as bytes.  Every

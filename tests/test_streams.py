@@ -132,3 +132,21 @@ def test_topic_directory_names_follow_spark(spark, tmp_path):
     for name in names:
         got = st.collect_stream(st.decoded_stream(store, name))
         assert got.count() == 1
+
+
+def test_kafka_rows_map_to_record_columns(spark):
+    import datetime as dt
+
+    from skein.operators.records import RECORD_COLUMNS
+    from skein.sources import kafka
+
+    # A frame shaped like the Kafka source's output, made up for the test.
+    t0 = dt.datetime(2025, 3, 1)
+    rows = spark.createDataFrame(
+        [(b"k", b"v", "t", 0, 5, t0, 0), (None, b"w", "t", 1, 7, t0, 1)],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int",
+    )
+    records = kafka.as_record_table(rows)
+    assert records.columns == RECORD_COLUMNS
+    decoded = rec.decode_records(records).orderBy("offset").collect()
+    assert [(r.key, r.value, r.timestampType) for r in decoded] == [("k", "v", 0), (None, "w", 1)]
