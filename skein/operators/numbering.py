@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.functions.sizing import broadcast_if_small
-from skein.session import checkpoint_root
+from skein.session import scratch_path
 
 
 def number_within(
@@ -30,21 +30,22 @@ def number_within(
     ``order`` (one column or several) must be unique within each group so the
     numbering is repeatable, and key values must not be null.  With no keys
     the whole frame is numbered.
-    The sliced rows are checkpointed (reliably, to the session's checkpoint
-    folder) so that every later use sees the same slices and positions, even
-    when executors are lost and tasks rerun.
+    The sliced rows are written once as a Parquet table in the session's
+    checkpoint folder and read back, so every later use sees the same slices
+    and positions, even when executors are lost and tasks rerun.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     orders = [order] if isinstance(order, str) else list(order)
-    sliced = (
+    path = scratch_path(spark, "numbering")
+    (
         df.repartitionByRange(n, *[F.col(k) for k in keys + orders])
         .sortWithinPartitions(*keys, *orders)
         .withColumn("_slice", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .write.parquet(path)
     )
+    sliced = spark.read.parquet(path)
     sizes = sliced.groupBy(*keys, "_slice").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("_pos").alias("_first"),
