@@ -18,6 +18,7 @@ from skein.functions.sizing import broadcast_if_small
 from skein.functions.text import TOKEN_DELIMITERS, split_tokens, utf8_text
 from skein.operators.numbering import number_within
 from skein.operators.text import remove_words
+from skein.session import scratch_path
 
 # Most partitions whose offset ranges are written into the scan filter one by
 # one (so Parquet row-group statistics skip everything outside them).  Above
@@ -176,9 +177,9 @@ def retry_duplicates(records: DataFrame) -> DataFrame:
     the next offset of the same partition.  Each record is matched with the
     record at ``offset - 1`` of its topic partition; offset gaps break the
     pairing.  Only a 64-bit hash of key and value travels through the shuffle;
-    the payload bytes are then compared for the candidate pairs alone (a
-    size-checked broadcast that the records stream past), so a hash collision
-    never reports a false repeat.
+    the candidate pairs are written once under the checkpoint folder, and the
+    payload bytes are compared for them alone (a size-checked broadcast that
+    the records stream past), so a hash collision never reports a false repeat.
     """
     key = ["topic", "partition", "offset"]
     hashed = records.select(*key, F.xxhash64("key", "value").alias("h"))
@@ -186,9 +187,10 @@ def retry_duplicates(records: DataFrame) -> DataFrame:
     previous = hashed.select(
         "topic", "partition", (F.col("offset") + F.lit(1)).alias("offset"), F.col("h").alias("h_prev")
     )
-    candidates = broadcast_if_small(
-        following.join(previous, on=key).where(F.col("h") == F.col("h_prev")).select(*key)
-    )
+    spark = records.sparkSession
+    pairs_path = scratch_path(spark, "retry-candidates")
+    following.join(previous, on=key).where(F.col("h") == F.col("h_prev")).select(*key).write.parquet(pairs_path)
+    candidates = broadcast_if_small(spark.read.parquet(pairs_path))
     cur = records.select(*key, "key", "value").join(candidates, on=key)
     prev = records.select(
         "topic",
