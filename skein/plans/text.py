@@ -12,6 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from skein.operators import text as tx
+from skein.operators.tables import persisted
 from skein.session import scratch_path
 from skein.sources.files import copy_text, read_lines, write_csv, write_grouped_lines
 from skein.sources.tables import read_table
@@ -127,16 +128,17 @@ def lowercase_lines(spark: SparkSession, root: str) -> DataFrame:
 def sms_initial_report(spark: SparkSession, root: str) -> DataFrame:
     """Lower-cased SMS file lines counted per first character, with the total.
 
-    The lower-cased lines are kept as a written table, reused by the total
-    count (from the Parquet footers) and the per-initial report, whose sum is
-    checked against the total.
+    The lower-cased lines are kept (persisted, then released) for their two
+    uses, the total count and the per-initial report; the small report is
+    written under the checkpoint folder and its sum is checked against the
+    total.
     """
     lines = read_lines(spark, export_sms_files(spark, root))
-    lowered_path = scratch_path(spark, "sms-lowercase")
-    tx.lowercase_lines(lines).write.parquet(lowered_path)
-    lowered = spark.read.parquet(lowered_path)
-    total = lowered.count()
-    report = tx.lines_by_initial(lowered)
+    report_path = scratch_path(spark, "sms-initials")
+    with persisted(tx.lowercase_lines(lines)) as lowered:
+        total = lowered.count()
+        tx.lines_by_initial(lowered).write.parquet(report_path)
+    report = spark.read.parquet(report_path)
     summed = report.agg({"lines": "sum"}).first()[0] or 0
     log.info("sms lines: total=%d", total)
     if summed != total:
