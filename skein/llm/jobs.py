@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.llm import mixing, quality, sharding, simhash, warc
+from skein.llm import benchmarks, line_overlap, mixing, quality, repeats, secrets, sharding, simhash, warc
 from skein.llm.storage import written
 from skein.session import scratch_path
 from skein.sources.tables import read_table
@@ -59,3 +59,38 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     return responses.select("*", F.lit("response").alias("record_type"), F.lit(None).cast("long").alias("refers_to")).union(
         revisits.select("page_id", "payload_bytes", "payload_digest", F.lit("revisit"), "refers_to")
     )
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """The benchmark passages every document quotes, as counts and item ids."""
+    docs, benchmark = read_table(spark, root, "documents"), read_table(spark, root, "benchmark")
+    return benchmarks.contamination_report(docs, benchmark).drop("matches")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the passages of earlier documents."""
+    return repeats.remove_repeats(read_table(spark, root, "documents")).drop("kept")
+
+
+def overlapping_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The lines each document repeats in blocks from an earlier document."""
+    return line_overlap.line_report(read_table(spark, root, "documents"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document: counts and places, scanned into a fresh ledger."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    scanned = secrets.scan_versions(docs, scratch_path(spark, "secret-ledger"))
+
+    def count(kind: str):
+        return F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long")
+
+    base = F.filter("findings", lambda f: f["kind"].isin("assign", "access", "hex"))
+    return scanned.select(
+        "doc_id",
+        count("assign").alias("n_assign"),
+        count("access").alias("n_access"),
+        count("hex").alias("n_hex"),
+        F.sha2(secrets.spans_text(base), 256).alias("base_sha256"),
+        secrets.spans_text(F.col("findings")).alias("spans"),
+    )

@@ -29,15 +29,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skein.llm.storage import written
+from skein.llm.storage import map_buckets, written
 from skein.llm.suffix_array import repeats_previous, suffix_array
 
 MATCH = 50
 GRAM = 25
 # Texts are hashed in pieces that fit a processor's cache and settled in larger slices.
 HASHED_BYTES, SLICE_BYTES = 128 << 10, 4 << 20
-ANCHORS_PER_BUCKET = 1 << 22
-CONTEXT_BYTES_PER_SHARD = 4 << 20
+ANCHORS_PER_BUCKET = 1 << 20
+CONTEXT_BYTES_PER_SHARD = 2 << 20
 BROADCAST_BYTES = 32 << 20
 
 _BASE = 0x5851F42D4C957F2D
@@ -71,15 +71,15 @@ class _Hasher:
 
 
 def _anchors(hashes: np.ndarray, width: int) -> np.ndarray:
-    """Positions that are the first smallest of some ``width`` consecutive hashes."""
-    best, at = hashes, np.arange(len(hashes), dtype=np.int32)
+    """Positions that are the first smallest of some ``width`` consecutive hashes (by their upper halves)."""
+    best = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
     covered = 1
     while covered < width:
         step = min(covered, width - covered)
-        take = best[step:] < best[:-step]
-        best, at = np.where(take, best[step:], best[:-step]), np.where(take, at[step:], at[:-step])
+        best = np.minimum(best[step:], best[:-step])
         covered += step
-    return np.unique(at)
+    at = (best & np.uint64(0xFFFFFFFF)).astype(np.int64)  # never falls from window to window
+    return at[np.r_[True, at[1:] != at[:-1]]]
 
 
 def _text_anchors(texts: list[bytes], ranks: np.ndarray, keys: np.ndarray, hasher: _Hasher) -> np.ndarray:
@@ -126,10 +126,14 @@ def _merged(spans: np.ndarray) -> np.ndarray:
 
 def _settle(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(anchors of the earliest document of each context, spans that repeat one)."""
-    anchors = anchors[np.lexsort((anchors["rank"], anchors["context"], anchors["gram"]))]
-    new = np.r_[True, (anchors["context"][1:] != anchors["context"][:-1]) | (anchors["gram"][1:] != anchors["gram"][:-1])]
-    earliest = anchors["rank"][np.flatnonzero(new)][np.cumsum(new) - 1]
-    later = anchors["rank"] > earliest
+    if not len(anchors):
+        return anchors, np.empty(0, _SPAN)
+    order = np.argsort(anchors["context"])
+    context, ranks = anchors["context"][order], anchors["rank"][order]
+    first = np.flatnonzero(np.r_[True, context[1:] != context[:-1]])
+    earliest = np.repeat(np.minimum.reduceat(ranks, first), np.diff(np.r_[first, len(order)]))
+    later = np.empty(len(order), bool)
+    later[order] = ranks > earliest
     return anchors[~later], _merged(_context_spans(anchors[later]))
 
 
@@ -226,7 +230,7 @@ def _shared_anchors(texts: DataFrame) -> DataFrame:
                 found = [_text_anchors(whole[c:d], ranks[c:d], keys[c:d], hasher) for c, d in pieces]
                 rows, spans = _settle(np.concatenate(found))
                 home = (rows["gram"].astype(np.uint64) * np.uint64(buckets)) >> np.uint64(32)
-                order = np.lexsort((rows["at"], rows["key"], rows["rank"], home))
+                order = np.argsort(home, kind="stable")
                 home, rows = home[order], rows[order]
                 cuts = np.flatnonzero(home[1:] != home[:-1]) + 1
                 parts = np.split(rows, cuts)
@@ -245,7 +249,7 @@ def _shared_anchors(texts: DataFrame) -> DataFrame:
         return _marks(rows[differ], np.concatenate([spans, _gather(table["spans"].to_pylist(), _SPAN)]))
 
     blobs = texts.mapInArrow(scatter, "bucket long, anchors binary, spans binary")
-    return blobs.groupBy("bucket").applyInArrow(compare, _MARKS)
+    return map_buckets(blobs, buckets, compare, _MARKS)
 
 
 def _with_marks(texts: DataFrame, marks: DataFrame, column: str, how: str) -> DataFrame:
@@ -309,7 +313,7 @@ def _compared_contexts(texts: DataFrame, marks: DataFrame) -> DataFrame:
 
     checked = _with_marks(texts, marks.where(F.octet_length("checks") > 0), "checks", "inner")
     contexts = checked.mapInArrow(cut, "shard long, spans binary, contexts binary")
-    return contexts.groupBy("shard").applyInArrow(sort, _MARKS)
+    return map_buckets(contexts, shards, sort, _MARKS)
 
 
 def _per_text(marks: DataFrame) -> DataFrame:

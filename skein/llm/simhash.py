@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skein.llm.components import connected_components
-from skein.llm.storage import without_ids, written
+from skein.llm.storage import map_buckets, without_ids, written
 
 SEED = 42
 MAX_DISTANCE = 3
@@ -44,7 +44,7 @@ _CODES = np.array([t * 65 + b for t, own in enumerate(_THIRDS) for b in range(65
 _FLIPS = np.append(_BITS, np.uint64(0))
 
 _FINGERPRINTS_PER_CHUNK = 1 << 15
-_VARIANTS_PER_BUCKET = 1 << 22
+_VARIANTS_PER_BUCKET = 1 << 20
 _MEMBERS_PER_SLICE = 1 << 15
 
 
@@ -178,7 +178,7 @@ def near_links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     blobs = prints.select(prints.columns[0]).mapInArrow(scatter, "bucket long, prints binary, codes binary")
-    return blobs.groupBy("bucket").applyInArrow(link, "a long, b long")
+    return map_buckets(blobs, buckets, link, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = MAX_DISTANCE) -> DataFrame:

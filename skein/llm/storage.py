@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skein.functions.sizing import broadcast_if_small
 from skein.session import scratch_path
 
+ROWS_PER_BATCH = 10_000
+
 
 def written(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to the session's shared checkpoint folder and read it back.
@@ -20,6 +25,19 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def map_buckets(blobs: DataFrame, buckets: int, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """``work`` applied to all rows of each bucket; the first column numbers the buckets from 0.
+
+    Every bucket is one task, however few bytes its packed rows have.
+    """
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if gathered := list(batches):
+            yield from work(pa.Table.from_batches(gathered)).to_batches(max_chunksize=ROWS_PER_BATCH)
+
+    return blobs.repartitionById(buckets, F.col(blobs.columns[0]).cast("int")).mapInArrow(whole, schema)
+
+
 def without_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """``docs`` except rows whose id is in ``ids``; rows with a null id stay.
 
