@@ -35,9 +35,9 @@ from skein.llm.suffix_array import repeats_previous, suffix_array
 MATCH = 50
 GRAM = 25
 # Texts are hashed in pieces that fit a processor's cache and settled in larger slices.
-HASHED_BYTES, SLICE_BYTES = 128 << 10, 4 << 20
-ANCHORS_PER_BUCKET = 1 << 20
-CONTEXT_BYTES_PER_SHARD = 2 << 20
+HASHED_BYTES, SLICE_BYTES = 128 << 10, 2 << 20
+ANCHORS_PER_BUCKET = 1 << 19
+CONTEXT_BYTES_PER_SHARD = 1 << 20
 BROADCAST_BYTES = 32 << 20
 
 _BASE = 0x5851F42D4C957F2D
@@ -188,7 +188,7 @@ def _slices(sizes: list[int], most: int = SLICE_BYTES) -> Iterator[tuple[int, in
 
 
 def _texts_of(batch: pa.RecordBatch) -> list[bytes]:
-    return batch.column("text").cast(pa.binary()).to_pylist()
+    return batch.column("text").view(pa.binary()).to_pylist()
 
 
 def _marks(rows: np.ndarray, spans: np.ndarray) -> pa.Table:
