@@ -82,6 +82,11 @@ def _anchors(hashes: np.ndarray, width: int) -> np.ndarray:
     return at[np.r_[True, at[1:] != at[:-1]]]
 
 
+def _spread(hashes: np.ndarray) -> np.ndarray:
+    """32 even bits per anchor: anchors are the smallest hashes around, so their own bits are not even."""
+    return (hashes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
+
+
 def _text_anchors(texts: list[bytes], ranks: np.ndarray, keys: np.ndarray, hasher: _Hasher) -> np.ndarray:
     """Anchors of some texts, each at least MATCH bytes long."""
     raw = np.frombuffer(b"".join(texts), np.uint8)
@@ -93,7 +98,7 @@ def _text_anchors(texts: list[bytes], ranks: np.ndarray, keys: np.ndarray, hashe
         at = _anchors(grams[a : b - GRAM + 1], MATCH - GRAM + 1) + a
         part = np.empty(len(at), _ANCHOR)
         part["rank"], part["key"], part["at"] = ranks[i], keys[i], at - a
-        part["gram"] = grams[at] >> np.uint64(32)
+        part["gram"] = _spread(grams[at])
         part["left"] = hasher(np.maximum(at - SIDE, a), at) >> np.uint64(48)
         part["right"] = hasher(at + GRAM, np.minimum(at + GRAM + SIDE, b)) >> np.uint64(48)
         part["context"] = hasher(np.maximum(at + GRAM - MATCH, a), np.minimum(at + MATCH, b))
@@ -277,7 +282,7 @@ def _compared_contexts(texts: DataFrame, marks: DataFrame) -> DataFrame:
                 places = [np.frombuffer(c, "<u4").astype(np.int64) for c in checks[a:b]]
                 doc = np.repeat(np.arange(a, b), [len(p) for p in places])
                 at = np.concatenate(places) + begins[doc - a]
-                home = (hasher(at, at + GRAM) >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+                home = _spread(hasher(at, at + GRAM)) * np.uint64(shards) >> np.uint64(32)
                 start = np.maximum(at + GRAM - MATCH, begins[doc - a])
                 end = np.minimum(at + MATCH, begins[doc - a + 1])
                 spans = np.empty(len(at), _SPAN)
