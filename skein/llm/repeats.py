@@ -47,7 +47,11 @@ SIDE = (MATCH - GRAM) // 2
 # An anchor: who (document rank and text hash), where, and hashes of the anchor, its sides and its context.
 _ANCHOR = np.dtype([("rank", "<i8"), ("key", "<i8"), ("at", "<u4"), ("gram", "<u4"), ("left", "<u2"), ("right", "<u2"), ("context", "<u8")])
 _SPAN = np.dtype([("rank", "<i8"), ("key", "<i8"), ("start", "<u4"), ("end", "<u4")])
+_PLACE = np.dtype([("rank", "<i8"), ("key", "<i8"), ("at", "<u4")])
 _MARKS = "rank long, key long, spans binary, checks binary"
+_PACKED_MARKS = "home int, spans binary, checks binary"
+# Texts are gathered again in as many groups as give each about this much text.
+TEXT_BYTES_PER_HOME = 32 << 20
 
 
 class _Hasher:
@@ -219,9 +223,24 @@ def _marks(rows: np.ndarray, spans: np.ndarray) -> pa.Table:
     })
 
 
-def _shared_anchors(texts: DataFrame) -> DataFrame:
-    """Marks of all texts that share an anchor with another: several rows per text."""
-    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+def _packed_marks(rows: np.ndarray, spans: np.ndarray, homes: int) -> pa.Table:
+    """Spans and anchors packed by the group their text belongs to."""
+    places = np.empty(len(rows), _PLACE)
+    for name in _PLACE.names:
+        places[name] = rows[name]
+    packed = []
+    for part in (spans, places):
+        home = _spread(part["key"].view(np.uint64)) * np.uint64(homes) >> np.uint64(32)
+        order = np.argsort(home, kind="stable")
+        ends = np.searchsorted(home[order], np.arange(homes + 1))
+        packed.append([_pack(part[order[a:b]]) if b > a else None for a, b in zip(ends[:-1], ends[1:])])
+    used = [i for i in range(homes) if packed[0][i] or packed[1][i]]
+    columns = [pa.array([p[i] for i in used], pa.binary()) for p in packed]
+    return pa.table([pa.array(used, pa.int32()), *columns], ["home", "spans", "checks"])
+
+
+def _shared_anchors(texts: DataFrame, size: int, homes: int) -> DataFrame:
+    """Packed marks of all texts that share an anchor with another."""
     buckets = max(1, math.ceil(2 * size / (MATCH - GRAM + 2) / ANCHORS_PER_BUCKET))
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -251,10 +270,10 @@ def _shared_anchors(texts: DataFrame) -> DataFrame:
     def compare(table: pa.Table) -> pa.Table:
         rows, spans = _settle(_gather(table["anchors"].to_pylist(), _ANCHOR))
         differ = _shares_side(rows, "left") | _shares_side(rows, "right")
-        return _marks(rows[differ], np.concatenate([spans, _gather(table["spans"].to_pylist(), _SPAN)]))
+        return _packed_marks(rows[differ], np.concatenate([spans, _gather(table["spans"].to_pylist(), _SPAN)]), homes)
 
     blobs = texts.mapInArrow(scatter, "bucket long, anchors binary, spans binary")
-    return map_buckets(blobs, buckets, compare, _MARKS)
+    return map_buckets(blobs, buckets, compare, _PACKED_MARKS)
 
 
 def _with_marks(texts: DataFrame, marks: DataFrame, column: str, how: str) -> DataFrame:
@@ -265,7 +284,7 @@ def _with_marks(texts: DataFrame, marks: DataFrame, column: str, how: str) -> Da
     return texts.join(marks, (F.col("rank") == F.col("_rank")) & (F.col("key") == F.col("_key")), how).drop("_rank", "_key")
 
 
-def _compared_contexts(texts: DataFrame, marks: DataFrame) -> DataFrame:
+def _compared_contexts(texts: DataFrame, marks: DataFrame, homes: int) -> DataFrame:
     """Spans found by suffix arrays over the contexts that differ around shared anchors."""
     n_checks = marks.agg(F.coalesce(F.sum(F.octet_length("checks")), F.lit(0))).first()[0] // 4
     shards = max(1, math.ceil(n_checks * (2 * MATCH - GRAM) / CONTEXT_BYTES_PER_SHARD))
@@ -314,33 +333,20 @@ def _compared_contexts(texts: DataFrame, marks: DataFrame) -> DataFrame:
         found = spans[owner[window]]
         found["start"] += (window - begins[owner[window]]).astype(np.uint32)
         found["end"] = found["start"] + MATCH
-        return _marks(np.empty(0, _ANCHOR), found)
+        return _packed_marks(np.empty(0, _ANCHOR), _merged(found), homes)
 
     checked = _with_marks(texts, marks.where(F.octet_length("checks") > 0), "checks", "inner")
     contexts = checked.mapInArrow(cut, "shard long, spans binary, contexts binary")
-    return map_buckets(contexts, shards, sort, _MARKS)
+    return map_buckets(contexts, shards, sort, _PACKED_MARKS)
 
 
-def _per_text(marks: DataFrame) -> DataFrame:
-    """One row per text; the lists of one text are bounded by its length."""
-    gathered = marks.groupBy("rank", "key").agg(F.collect_list("spans").alias("spans"), F.collect_list("checks").alias("checks"))
+def _per_text(packed: DataFrame, homes: int) -> DataFrame:
+    """One row per text from its packed marks."""
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            joined = []
-            for parts in batch.column("spans").to_pylist():
-                pairs = np.frombuffer(b"".join(parts), "<u4").reshape(-1, 2)
-                spans = np.zeros(len(pairs), _SPAN)
-                spans["start"], spans["end"] = pairs.T
-                spans = _merged(spans)
-                joined.append(np.stack([spans["start"], spans["end"]], axis=1).tobytes())
-            checks = [b"".join(parts) for parts in batch.column("checks").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(joined, pa.binary()), pa.array(checks, pa.binary())],
-                ["rank", "key", "spans", "checks"],
-            )
+    def merge(table: pa.Table) -> pa.Table:
+        return _marks(*[_gather(table[name].to_pylist(), kind) for name, kind in (("checks", _PLACE), ("spans", _SPAN))])
 
-    return gathered.mapInArrow(merge, _MARKS)
+    return map_buckets(packed, homes, merge, _MARKS)
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -352,9 +358,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     last = F.lit(2**63 - 1)
     texts = docs.withColumns({"rank": F.coalesce(F.col("doc_id").cast("long"), last), "key": F.xxhash64("text")})
     usable = texts.where(F.octet_length("text") >= MATCH).select("rank", "key", "text")
-    marks = written(_per_text(written(_shared_anchors(usable), "anchor-marks")), "text-marks")
-    compared = written(_compared_contexts(usable, marks), "context-marks")
-    spans = written(_per_text(marks.withColumn("checks", F.lit(b"")).union(compared)), "repeated-spans")
+    size = usable.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    homes = max(1, math.ceil(size / TEXT_BYTES_PER_HOME))
+    shared = written(_shared_anchors(usable, size, homes), "anchor-marks")
+    marks = written(_per_text(shared, homes), "text-marks")
+    compared = written(_compared_contexts(usable, marks, homes), "context-marks")
+    nothing = F.lit(None).cast("binary").alias("checks")
+    found = shared.select("home", "spans", nothing).union(compared.select("home", "spans", nothing))
+    spans = written(_per_text(found, homes), "repeated-spans")
     return _with_marks(texts, spans.where(F.octet_length("spans") > 0), "spans", "left").drop("rank", "key")
 
 
