@@ -9,28 +9,17 @@ operator filters on ``topic`` first, so the predicate reaches the Parquet scan
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.functions.sizing import broadcast_if_small
 from skein.functions.text import TOKEN_DELIMITERS, split_tokens, utf8_text
-from skein.operators.numbering import number_within
 from skein.operators.text import remove_words
 from skein.session import scratch_path
 
-# Most partitions whose offset ranges are written into the scan filter one by
-# one (so Parquet row-group statistics skip everything outside them).  Above
-# it the filter keeps only one overall offset range, which is cheap to plan,
-# and a broadcast join applies the exact per-partition ranges.
-MAX_RANGE_FILTERS = 32
-
-# A per-task top-n sends n rows from every scan task to one merging task.  It
-# is used while n times the number of scan tasks stays within this many rows;
-# beyond that the (offset, partition) keys are ranked with range-partitioned
-# numbering, so no task receives more than its slice.
-MAX_TOP_N_MERGE = 5_000_000
+# Offsets counted together in the first step of finding where n records end.
+OFFSETS_PER_BLOCK = 65_536
 
 RECORD_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp", "timestamp_type"]
 RECORD_DDL = (
@@ -67,68 +56,50 @@ def of_topic(records: DataFrame, topic: str) -> DataFrame:
     return records.where(F.col("topic") == F.lit(topic))
 
 
-def first_n(candidates: DataFrame, n: int) -> DataFrame:
-    """The ``n`` candidates with the smallest (offset, partition), in that order.
-
-    Planned as a per-task top-n and a merge of at most ``n`` rows per task, so
-    only the winners cross the network.  Taking rows in (offset, partition)
-    order yields a prefix of every partition, so ``max(offset) + 1`` per
-    partition is a safe position to commit.
-    """
-    if n < 0:
-        raise ValueError("n must be >= 0")
-    return candidates.orderBy(F.col("offset").asc(), F.col("partition").asc()).limit(n)
+def _reach(counts: DataFrame, key: str, n: int) -> tuple[int, int] | None:
+    """The first ``key`` at which the running sum of ``rows`` reaches ``n``, and the sum before it."""
+    running = F.sum("rows").over(Window.orderBy(key))
+    found = counts.select(key, "rows", running.alias("total")).where(F.col("total") >= n).orderBy(key).first()
+    return (found[key], found["total"] - found["rows"]) if found else None
 
 
 def take_first(candidates: DataFrame, n: int, starts: DataFrame | None = None) -> DataFrame:
-    """The first ``n`` records by (offset, partition), reading payloads only for them.
+    """The ``n`` records with the smallest (offset, partition), in that order.
 
     ``candidates`` are one topic's records; ``starts`` (partition, start), when
-    given, drops records before each partition's start.  Step one ranks only
-    the (partition, offset) columns and keeps, per partition, the last offset
-    taken - at most one small row per partition.  Step two reads full records
-    only inside those offset ranges, so key and value bytes outside them are
-    never read.
+    given, drops records before each partition's start and of partitions it
+    does not list.  Records per block of offsets, then per offset, tell where
+    the n-th record lies; only that offset and partition reach the driver, and
+    the result is a plain filter on them.  A prefix of every partition is
+    taken, so ``max(offset) + 1`` per partition is a safe position to commit.
     """
     if n < 0:
         raise ValueError("n must be >= 0")
-    keys = candidates.select("partition", "offset")
+    if n == 0:
+        return candidates.where(F.lit(False))
+    wanted = candidates
     if starts is not None:
-        keys = keys.join(broadcast_if_small(starts.select("partition", "start")), "partition").where(
-            F.col("offset") >= F.col("start")
+        low = starts.agg(F.min("start")).first()[0]
+        begin = starts.select(F.col("partition").alias("_partition"), F.col("start").alias("_start"))
+        wanted = (
+            candidates.where(F.col("offset") >= F.lit(low if low is not None else 0))
+            .join(broadcast_if_small(begin), F.col("partition") == F.col("_partition"))
+            .where(F.col("offset") >= F.col("_start"))
+            .drop("_partition", "_start")
         )
-    top_n = n * max(1, candidates.rdd.getNumPartitions()) <= MAX_TOP_N_MERGE
-    if top_n:
-        taken = first_n(keys, n)
-    else:
-        taken = number_within(keys, [], ["offset", "partition"], "rank").where(F.col("rank") < F.lit(n))
-    cut = taken.groupBy("partition").agg(F.max("offset").alias("last"))
-    if starts is not None:
-        cut = cut.join(starts.select("partition", "start"), "partition")
-    else:
-        cut = cut.withColumn("start", F.lit(None).cast("bigint"))
-    ranges = cut.limit(MAX_RANGE_FILTERS + 1).collect()
-    if not ranges:
-        return candidates.where(F.lit(False))
-    if len(ranges) <= MAX_RANGE_FILTERS:
-        def one(r):
-            cond = (F.col("partition") == F.lit(r["partition"])) & (F.col("offset") <= F.lit(r["last"]))
-            return cond if r["start"] is None else cond & (F.col("offset") >= F.lit(r["start"]))
-
-        chosen = candidates.where(reduce(lambda a, b: a | b, (one(r) for r in ranges)))
-    else:
-        low = min((r["start"] for r in ranges if r["start"] is not None), default=None)
-        high = max(r["last"] for r in ranges)
-        coarse = candidates.where(F.col("offset") <= F.lit(high))
-        if low is not None and all(r["start"] is not None for r in ranges):
-            coarse = coarse.where(F.col("offset") >= F.lit(low))
-        bounds = broadcast_if_small(cut)
-        chosen = coarse.join(bounds, "partition").where(
-            (F.col("offset") <= F.col("last")) & (F.col("start").isNull() | (F.col("offset") >= F.col("start")))
-        ).drop("last", "start")
-    if top_n:
-        return first_n(chosen, n)
-    return chosen.orderBy(F.col("offset").asc(), F.col("partition").asc())
+    block = F.floor(F.col("offset") / F.lit(OFFSETS_PER_BLOCK))
+    rows = F.count(F.lit(1)).alias("rows")
+    in_block = _reach(wanted.groupBy(block.alias("block")).agg(rows), "block", n)
+    if in_block is not None:
+        low, before = in_block[0] * OFFSETS_PER_BLOCK, in_block[1]
+        inside = wanted.where((F.col("offset") >= F.lit(low)) & (F.col("offset") < F.lit(low + OFFSETS_PER_BLOCK)))
+        cut, more = _reach(inside.groupBy("offset").agg(rows), "offset", n - before)
+        at_cut = inside.where(F.col("offset") == F.lit(cut)).select("partition")
+        last = at_cut.orderBy("partition").limit(n - before - more).agg(F.max("partition")).first()[0]
+        wanted = wanted.where(F.col("offset") <= F.lit(cut)).where(
+            (F.col("offset") < F.lit(cut)) | (F.col("partition") <= F.lit(last))
+        )
+    return wanted.orderBy(F.col("offset").asc(), F.col("partition").asc())
 
 
 def consume_first_n(records: DataFrame, topic: str, n: int) -> DataFrame:

@@ -142,11 +142,6 @@ def query_view(spark: SparkSession, df: DataFrame, view: str) -> DataFrame:
     return spark.sql(f"SELECT * FROM {quoted}")
 
 
-def join_on(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "inner") -> DataFrame:
-    """Equi-join on differently named keys; both key columns stay in the result."""
-    return left.join(right, left[left_key] == right[right_key], how)
-
-
 def register_increment(spark: SparkSession, name: str) -> None:
     """Register a SQL function ``name(x BIGINT) -> x + 1``; null gives null.
 

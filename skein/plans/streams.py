@@ -8,6 +8,8 @@ stream sees them as its backlog and later appends as new data.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,8 @@ from skein.operators.positions import current_positions
 from skein.operators.publish import publish
 from skein.operators.records import of_topic
 from skein.session import scratch_path
-from skein.sources.stores import TopicStore
-from skein.sources.tables import read_table
+from skein.sources.stores import StoredTopics, TopicStore
+from skein.sources.tables import read_table, table_path
 from skein.streaming import streams as st
 
 DEFAULT_TOPIC = "sms.inbound"
@@ -47,9 +49,14 @@ def topic_backlog(spark: SparkSession, root: str, topic: str) -> TopicStore:
     return store
 
 
+def stored_topics(spark: SparkSession, root: str) -> StoredTopics:
+    """The stored record table as a source of streams."""
+    return StoredTopics(spark, table_path(root, "topic_records"))
+
+
 def stream_read(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """A topic drained as a stream from its earliest offset."""
-    return st.stream_read(topic_backlog(spark, root, topic), topic)
+    return st.stream_read(stored_topics(spark, root), topic)
 
 
 def stream_collect(
@@ -60,24 +67,29 @@ def stream_collect(
     label: str = "collect",
 ) -> DataFrame:
     """A topic stream run for ``seconds`` (None: until drained), stopped, collected."""
-    return st.stream_read(topic_backlog(spark, root, topic), topic, seconds, label=label)
+    return st.stream_read(stored_topics(spark, root), topic, seconds, label=label)
 
 
-def stream_map(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """A topic stream reduced to each record's value."""
-    return st.stream_map(topic_backlog(spark, root, topic), topic)
+def stream_map(
+    spark: SparkSession,
+    root: str,
+    topic: str = DEFAULT_TOPIC,
+    fn: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """A topic stream mapped by ``fn`` on the executors (default: each record's value)."""
+    return st.stream_map(stored_topics(spark, root), topic, fn)
 
 
 def stream_start_position(
-    spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC, policy: str = "earliest"
+    spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC, policy: str = "earliest", state_path: str | None = None
 ) -> DataFrame:
-    """A new stream on a topic started by policy: earliest, latest or none."""
-    return st.stream_start_position(topic_backlog(spark, root, topic), topic, policy)
+    """A stream on a topic started by policy, or resumed if ``state_path`` holds an earlier run's state."""
+    return st.stream_start_position(stored_topics(spark, root), topic, policy, state_path)
 
 
 def stream_console(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC, seconds: float = 5.0) -> DataFrame:
     """Print a topic stream's micro-batches for a while; report the batches run."""
-    return st.stream_console(topic_backlog(spark, root, topic), topic, seconds)
+    return st.stream_console(stored_topics(spark, root), topic, seconds)
 
 
 def stream_restart_resume(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -103,5 +115,4 @@ def publish_stream_roundtrip(spark: SparkSession, root: str, topic: str = DEFAUL
 
 def stream_extract_words(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Words minus stop words of a topic read as a stream."""
-    store = topic_backlog(spark, root, topic)
-    return st.stream_extract_words(store, topic, read_table(spark, root, "stop_words"))
+    return st.stream_extract_words(stored_topics(spark, root), topic, read_table(spark, root, "stop_words"))

@@ -176,7 +176,8 @@ def sensor_line_words(spark: SparkSession, root: str, stop_list: list[str] | Non
     """The word job on the probe CSV read as text lines, minus the probe stop list."""
     sensor = read_table(spark, root, "sensor_readings").drop("core_freqs")
     export = scratch_path(spark, "sensor-csv")
-    write_csv(sensor, export)
+    # Without header lines and null marks the words depend on the rows alone, not on the number of files.
+    write_csv(sensor, export, options={"header": "false", "nullValue": ""})
     lines = read_lines(spark, export)
     stops = spark.createDataFrame([(w,) for w in (stop_list or PROBE_STOP_WORDS)], "word string")
     return tx.extract_words(lines, stops)

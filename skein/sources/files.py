@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # CSV options for a lossless round trip of typed rows: blanks are kept, a null
-# is written as \N so it differs from the empty string (written as ""), and
+# is written as a NUL character, which text does not hold, so it differs from
+# the empty string (written as "") and from any word; and
 # timestamps keep microseconds and their zone.
 LOSSLESS_CSV = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\\N",
+    "nullValue": "\u0000",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }

@@ -115,6 +115,30 @@ class TopicStore:
         return stream.select(*RECORD_COLUMNS)
 
 
+class StoredTopics:
+    """A stored record table read as streams where it lies, without a copy.
+
+    ``path`` is a Parquet folder or a single Parquet file.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def records(self) -> DataFrame:
+        return self.spark.read.schema(RECORD_DDL).parquet(self.path)
+
+    def stream(self, topic: str, max_files_per_batch: int = 1000) -> DataFrame:
+        """One topic's records; each micro-batch takes at most ``max_files_per_batch`` files."""
+        reader = self.spark.readStream.schema(RECORD_DDL).option("maxFilesPerTrigger", max_files_per_batch)
+        folder, path = self.path, self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        if path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isFile():
+            # A file stream watches folders, so the file is picked by name.
+            folder, name = self.path.rsplit("/", 1)
+            reader = reader.option("pathGlobFilter", name)
+        return reader.parquet(folder).where(F.col("topic") == F.lit(topic)).select(*RECORD_COLUMNS)
+
+
 class CommitLog:
     """Reader-group commits: a read-only base log plus appended commits."""
 

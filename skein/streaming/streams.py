@@ -148,10 +148,39 @@ def start_stream(store: TopicStore, topic: str, policy: str, state_path: str) ->
 
 
 def stream_start_position(store: TopicStore, topic: str, policy: str, state_path: str | None = None) -> DataFrame:
-    """Drain a new stream on ``topic`` started by ``policy``; return its rows."""
+    """Drain a stream on ``topic`` and return the rows of this run.
+
+    The first run starts by ``policy``.  ``state_path`` keeps the start offsets
+    and the stream's progress, so a later run with it returns only new records.
+    Each run has an output of its own with one folder per micro-batch; a batch
+    that is repeated after a failure replaces its folder.
+    """
     spark = store.spark
     state_path = state_path or scratch_path(spark, "stream-start")
-    return collect_stream(start_stream(store, topic, policy, state_path))
+    out_path = scratch_path(spark, "stream-run")
+    stream = start_stream(store, topic, policy, f"{state_path}/start")
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_path}/batch-{batch_id}")
+
+    writer = stream.writeStream.foreachBatch(keep).option("checkpointLocation", f"{state_path}/progress")
+    _run(writer.trigger(availableNow=True).start(), f"stream on {topic!r}")
+    if not path_exists(spark, out_path):
+        return spark.createDataFrame([], stream.schema)
+    return spark.read.schema(stream.schema).option("recursiveFileLookup", "true").parquet(out_path)
+
+
+def _run(query: StreamingQuery, what: str, seconds: float | None = None, done: Callable[[], bool] | None = None) -> None:
+    """Wait until ``query`` ends, ``seconds`` pass or ``done`` holds; stop it and raise its error."""
+    deadline = None if seconds is None else time.monotonic() + seconds
+    try:
+        while query.isActive and (deadline is None or time.monotonic() < deadline) and not (done and done()):
+            query.awaitTermination(0.2)
+    finally:
+        query.stop()
+    error = query.exception()
+    if error is not None:
+        raise RuntimeError(f"{what} failed: {error}")
 
 
 def stream_console(
@@ -161,36 +190,30 @@ def stream_console(
     rows: int = 50,
     stop_when_drained: bool = True,
 ) -> DataFrame:
-    """Print a topic stream's micro-batches for ``seconds``: update mode, untruncated.
+    """Print the first ``rows`` rows of each micro-batch of a topic, untruncated, for ``seconds``.
 
     With ``stop_when_drained`` the query also stops as soon as it has caught up
     with its source.  Returns one row per micro-batch that ran: its id and
-    input row count.
+    input row count.  Only the printed rows reach the driver.
     """
     spark = store.spark
+    batches: dict[int, int] = {}
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch {batch_id}")
+        batch.show(rows, truncate=False)
+        batches[batch_id] = batch.count()
+
     query = (
         decoded_stream(store, topic)
-        .writeStream.format("console")
-        .outputMode("update")
-        .option("numRows", rows)
-        .option("truncate", "false")
+        .writeStream.foreachBatch(show)
         .option("checkpointLocation", scratch_path(spark, "console-checkpoint"))
         .trigger(processingTime="0 seconds")
         .start()
     )
-    deadline = time.monotonic() + seconds
-    try:
-        while time.monotonic() < deadline and query.isActive:
-            if stop_when_drained and _caught_up(query):
-                break
-            query.awaitTermination(0.2)
-    finally:
-        query.stop()
-    error = query.exception()
-    if error is not None:
-        raise RuntimeError(f"console stream on {topic!r} failed: {error}")
-    progress = [(int(p["batchId"]), int(p["numInputRows"])) for p in query.recentProgress]
-    return spark.createDataFrame(progress, "batch_id bigint, input_rows bigint")
+    drained = (lambda: _caught_up(query)) if stop_when_drained else None
+    _run(query, f"console stream on {topic!r}", seconds, drained)
+    return spark.createDataFrame(sorted(batches.items()), "batch_id bigint, input_rows bigint")
 
 
 def _caught_up(query: StreamingQuery) -> bool:

@@ -17,19 +17,6 @@ def test_rows_under_a_non_null_schema_reject_nulls(spark):
         spark.createDataFrame([("A", None)], schema).collect()
 
 
-def test_join_on_differently_named_keys_keeps_both(spark):
-    left = spark.range(1, 11).select(
-        F.col("id").alias("col_a"), (-F.col("id")).alias("col_b"), F.lit("Hello dudes").alias("col_e")
-    )
-    right = spark.range(11, 20, 2).select(F.col("id").alias("col_c"), (F.col("id") - 7).alias("col_d"))
-    joined = tb.join_on(left, right, "col_a", "col_c")
-    assert joined.columns == ["col_a", "col_b", "col_e", "col_c", "col_d"]
-    assert joined.count() == 0
-    shifted = left.select((F.col("col_a") + 10).alias("col_a"), (-(F.col("col_a") + 10)).alias("col_b"), "col_e")
-    got = sorted(tuple(r) for r in tb.join_on(shifted, right, "col_a", "col_c").collect())
-    assert got == [(k, -k, "Hello dudes", k, k - 7) for k in (11, 13, 15, 17, 19)]
-
-
 def test_sql_function_adds_one_and_passes_null(spark):
     tb.register_increment(spark, "my_inc")
     got = spark.sql("SELECT x FROM (SELECT my_inc(id) AS x FROM range(1, 10)) WHERE x % 2 = 0 ORDER BY x").collect()

@@ -118,7 +118,7 @@ def test_sensor_line_words_drop_only_the_probe_stop_words(spark, small_root):
     words = plans.sensor_line_words(spark, small_root)
     assert words.where(F.col("word").isin("dependency", "dependencies")).count() == 0
     assert words.where(F.col("word") == "").count() == 0
-    assert words.where(F.col("word") == "uuid").count() == 1
+    assert words.where(F.col("word") == "uuid").count() == 0
 
 
 def test_exported_files_keep_line_order(spark, small_root):

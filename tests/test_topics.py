@@ -187,21 +187,20 @@ def test_consume_first_n_takes_a_prefix_of_every_partition(spark, small_root):
     assert rec.consume_first_n(records, "sms.inbound", 0).count() == 0
 
 
-@pytest.mark.parametrize("limit,merge", [(1, 5_000_000), (1000, 5_000_000), (1000, 10)])
-def test_take_first_with_and_without_range_filters(spark, small_root, monkeypatch, limit, merge):
-    monkeypatch.setattr(rec, "MAX_RANGE_FILTERS", limit)
-    monkeypatch.setattr(rec, "MAX_TOP_N_MERGE", merge)
-    records = rec.of_topic(read_table(spark, small_root, "topic_records"), "sms.inbound")
-    starts = spark.createDataFrame([(0, 5), (1, 0), (2, 10**9)], "partition int, start bigint")
-    got = [(r.offset, r.partition) for r in rec.take_first(records, 25, starts).collect()]
-    start_of = {0: 5, 1: 0, 2: 10**9}
-    want = sorted(
-        (r.offset, r.partition)
-        for r in records.select("partition", "offset").collect()
-        if r.partition in start_of and r.offset >= start_of[r.partition]
-    )[:25]
-    assert got == want
-    assert rec.take_first(records, 0).count() == 0
+@pytest.mark.parametrize("partitions", [60, 200])
+def test_take_first_over_many_partitions_equals_a_plain_model(spark, partitions):
+    """Staggered first offsets, gaps and one lagging partition."""
+    rows = [(p, p * 3 + o + (o > 4) * 7) for p in range(partitions) for o in range(10)] + [(partitions, 70_000 + i) for i in range(5)]
+    records = spark.createDataFrame(rows, "partition int, offset bigint").repartition(7)
+    starts = [(p, p * 3 + p % 4) for p in range(partitions + 1)]
+    start_of = dict(starts)
+    started = sorted((o, p) for p, o in rows if o >= start_of[p])
+    for n in (0, 1, 33, partitions * 5, len(started), len(started) + 9):
+        got = [(r.offset, r.partition) for r in rec.take_first(records, n).collect()]
+        assert got == sorted((o, p) for p, o in rows)[:n]
+        frame = spark.createDataFrame(starts, "partition int, start bigint")
+        assert [(r.offset, r.partition) for r in rec.take_first(records, n, frame).collect()] == started[:n]
+
 
 
 def test_new_commits_win_over_future_dated_ones(spark, tmp_path):
