@@ -53,7 +53,7 @@ class WordHasher:
     def __call__(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
         """(start offset, hash) of every word of ``data``, which must be lower-cased."""
         raw = np.frombuffer(data, np.uint8)
-        if len(raw) > self.size:
+        if not self.size or len(raw) > self.size:
             self.size = max(len(raw), 1 << 20)
             self.up, self.down = _powers(_BASE, self.size), _powers(_INVERSE, self.size)
         inside = np.zeros(len(raw) + 2, bool)
