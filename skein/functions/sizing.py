@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skein.session import scratch_path
+
 # Largest lookup list inlined into an expression (Catalyst turns a long IN list
 # into a hash-set lookup).  Larger lists are joined instead.
 MAX_INLINE_VALUES = 10_000
@@ -35,6 +37,17 @@ def bounded_values(df: DataFrame, column: str, limit: int | None = None) -> list
     return [r["v"] for r in rows]
 
 
+def broadcast_written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as a table, then marked for broadcast if it is small.
+
+    For a computed frame: both the size check and the join read the table, so
+    the work behind it runs once.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return broadcast_if_small(df.sparkSession.read.schema(df.schema).parquet(path))
+
+
 def broadcast_if_small(df: DataFrame, limit: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it has at most ``limit`` rows.
 

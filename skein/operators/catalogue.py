@@ -13,11 +13,12 @@ task, not one task holding all of its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
-from skein.functions.text import split_fields, strict_int
+from skein.functions.sizing import broadcast_written
+from skein.functions.text import split_fields, strict_int, utf8_text
 
 # Header of a catalogue CSV export.
 CATALOGUE_HEADER = (
@@ -42,6 +43,9 @@ GAME_SCHEMA = StructType(
 DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 YEAR_DIGITS = r"\A[0-9]+\z"
 
+# The text of a change message: a rank and what happened to it.
+CATALOGUE_CHANGE = r"\Arank=([0-9]+);op=(upsert|delete)\z"
+
 # Positions of the quote-blind split: rank, name, genre, publisher.
 RANK_FIELD, NAME_FIELD, GENRE_FIELD, PUBLISHER_FIELD = 0, 1, 4, 5
 MIN_FIELDS = 6
@@ -110,6 +114,51 @@ def genres_per_publisher(publisher_genre: DataFrame) -> DataFrame:
     return publisher_genre.groupBy("publisher").agg(F.count("genre").alias("genres"))
 
 
+def best_sellers(games: DataFrame, n: int = 10) -> DataFrame:
+    """Each genre's titles in the first ``n`` places by sales over all platforms.
+
+    Equal sales share a place, so a genre can have more than ``n`` rows.
+    Repeated rows count once; rows without a name or genre are left out.
+    """
+    named = games.where(F.col("name").isNotNull() & F.col("genre").isNotNull()).distinct()
+    titles = (
+        named.groupBy("genre", "name", "platform")
+        .agg(F.sum("global_sales").alias("sales"))
+        .groupBy("genre", "name")
+        .agg(F.round(F.sum("sales"), 2).alias("sales"), F.count("platform").alias("platforms"))
+    )
+    place = F.rank().over(Window.partitionBy("genre").orderBy(F.col("sales").desc()))
+    return (
+        titles.withColumn("position", place)
+        .where(F.col("position") <= F.lit(n))
+        .select("genre", "position", "name", "sales", "platforms")
+    )
+
+
+def split_changes(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(changes, malformed) of a change topic's records; malformed ones are unchanged.
+
+    A rank too large for a 64-bit integer is a sound change of no game: null.
+    """
+    text = utf8_text("value")
+    sound = F.coalesce(text.rlike(CATALOGUE_CHANGE), F.lit(False))
+    changes = records.where(sound).select(
+        F.regexp_extract(text, CATALOGUE_CHANGE, 1).try_cast("bigint").alias("rank"),
+        F.regexp_extract(text, CATALOGUE_CHANGE, 2).alias("op"),
+        F.struct("timestamp", "partition", "offset").alias("at"),
+    )
+    return changes, records.where(~sound)
+
+
+def apply_changes(games: DataFrame, changes: DataFrame) -> DataFrame:
+    """``games`` without the ranks whose latest change is a delete."""
+    latest = changes.groupBy("rank").agg(F.max_by("op", "at").alias("op"))
+    deleted = latest.where(F.col("op") == "delete").select(F.col("rank").alias("_rank"))
+    return games.join(
+        broadcast_written(deleted, "deleted-ranks"), games["rank"].cast("bigint") == F.col("_rank"), "left_anti"
+    )
+
+
 def line_reconciliation(lines: DataFrame, file_col: str = "file_name", value_col: str = "value") -> DataFrame:
     """Per file: lines, parsed, rejected, and whether only one line was lost."""
     kept = line_is_game(value_col)
@@ -127,14 +176,12 @@ def line_reconciliation(lines: DataFrame, file_col: str = "file_name", value_col
     )
 
 
-def line_counts(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """One row: raw lines, parsed lines and rejected lines, in one pass."""
-    kept = line_is_game(value_col)
-    return lines.agg(
-        F.count(F.lit(1)).alias("raw"),
-        F.count_if(kept).alias("parsed"),
-        F.count_if(~kept).alias("rejected"),
-    )
+def lines_by_publisher(lines: DataFrame, value_col: str = "value") -> DataFrame:
+    """(kept, publisher, games): lines per publisher; rejected lines are one group without any."""
+    fields, kept = _line_parse(F.col(value_col))
+    kept = F.coalesce(kept, F.lit(False))
+    parsed = lines.select(kept.alias("kept"), F.when(kept, F.get(fields, PUBLISHER_FIELD)).alias("publisher"))
+    return parsed.groupBy("kept", "publisher").agg(F.count(F.lit(1)).alias("games"))
 
 
 # Options for reading catalogue exports: RFC 4180 quoting ("" inside quotes is
@@ -153,17 +200,21 @@ CATALOGUE_CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "\u0000",
     "emptyValue": "",
-    "mode": "DROPMALFORMED",
     "enforceSchema": "true",
 }
 
 _RAW_SCHEMA = StructType([StructField(c, StringType()) for c in CATALOGUE_COLUMNS])
 
 
-def read_catalogue_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Raw string records of the catalogue CSV files under ``path``, headers removed."""
+def read_catalogue_csv(spark: SparkSession, path: str, malformed: bool = False) -> DataFrame:
+    """Raw string records of the catalogue CSV files under ``path``, headers removed.
+
+    With ``malformed``, records of another length are kept: missing fields are
+    null and surplus ones are ignored.
+    """
     raw = (
         spark.read.options(**CATALOGUE_CSV_OPTIONS)
+        .option("mode", "PERMISSIVE" if malformed else "DROPMALFORMED")
         .option("recursiveFileLookup", "true")
         .schema(_RAW_SCHEMA)
         .csv(path)
@@ -205,3 +256,36 @@ def validate_catalogue_records(raw: DataFrame) -> DataFrame:
 def parse_catalogue_csv(spark: SparkSession, path: str) -> DataFrame:
     """Quote-aware read of catalogue CSV files into typed game rows."""
     return validate_catalogue_records(read_catalogue_csv(spark, path))
+
+
+def infer_types(records: DataFrame) -> dict[str, str]:
+    """The narrowest of int, bigint, double and string for each column of text.
+
+    Every non-empty value must fit, blanks around a number aside.  A column
+    without values is a string.
+    """
+
+    def misfits(column: str, data_type: str) -> Column:
+        number = F.trim(F.nullif(F.col(column), F.lit("")))
+        if data_type == "double":
+            return ~number.rlike(DECIMAL_NUMBER)
+        return ~(number.rlike(r"\A[+-]?[0-9]+\z") & number.try_cast(data_type).isNotNull())
+
+    numeric = ["int", "bigint", "double"]
+    counts = records.agg(
+        *[F.count(F.nullif(F.col(c), F.lit(""))).alias(c) for c in records.columns],
+        *[F.count_if(misfits(c, t)).alias(f"{c}:{t}") for c in records.columns for t in numeric],
+    ).first()
+    return {
+        c: next((t for t in numeric if counts[c] and not counts[f"{c}:{t}"]), "string") for c in records.columns
+    }
+
+
+def with_types(records: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Columns of text as the given types; empty values are null."""
+
+    def typed(column: str, data_type: str) -> Column:
+        value = F.nullif(F.col(column), F.lit(""))
+        return (value if data_type == "string" else F.trim(value).try_cast(data_type)).alias(column)
+
+    return records.select(*[typed(c, t) for c, t in types.items()])

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skein.functions.sizing import broadcast_if_small
+from skein.functions.sizing import broadcast_written
 from skein.operators.records import decoded_messages, of_topic, take_first, topic_end_offsets
 from skein.sources.stores import CommitLog
 
@@ -73,7 +73,7 @@ def group_lag(positions: DataFrame, records: DataFrame) -> DataFrame:
     r = recs.alias("r")
     inside = (
         r.join(
-            broadcast_if_small(pos).alias("q"),
+            broadcast_written(pos, "positions").alias("q"),
             (F.col("r.topic") == F.col("q.topic"))
             & (F.col("r.partition") == F.col("q.partition"))
             & (F.col("r.block") == F.col("q.block"))
@@ -115,7 +115,7 @@ def next_records(positions: DataFrame, records: DataFrame, max_filters: int = 1_
             & F.col("offset").isin(sorted({k["next_offset"] for k in keys}))
         )
     r = recs.select("topic", "partition", "offset", "key", "value", "timestamp").alias("r")
-    p = broadcast_if_small(wanted).alias("p")
+    p = broadcast_written(wanted, "positions").alias("p")
     joined = r.join(
         p,
         (F.col("r.topic") == F.col("p.topic"))

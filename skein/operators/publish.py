@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.functions.sizing import bounded_values, broadcast_if_small
+from skein.functions.sizing import bounded_values, broadcast_written
 from skein.functions.text import utf8_bytes
 from skein.operators.numbering import number_within
 from skein.operators.records import RECORD_COLUMNS
@@ -43,7 +43,7 @@ def assign_offsets(messages: DataFrame, records: DataFrame) -> DataFrame:
     """
     ends = records.groupBy("topic", "partition").agg((F.max("offset") + F.lit(1)).alias("end_offset"))
     numbered = number_within(messages, ["topic", "partition"], "msg_id")
-    with_end = numbered.join(broadcast_if_small(ends), on=["topic", "partition"], how="left")
+    with_end = numbered.join(broadcast_written(ends, "end-offsets"), on=["topic", "partition"], how="left")
     return with_end.select(
         "topic",
         "partition",

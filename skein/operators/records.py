@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skein.functions.sizing import broadcast_if_small
+from skein.functions.sizing import broadcast_if_small, broadcast_written
 from skein.functions.text import TOKEN_DELIMITERS, split_tokens, utf8_text
 from skein.operators.text import remove_words
 from skein.session import scratch_path
@@ -142,38 +142,33 @@ def topic_end_offsets(records: DataFrame) -> DataFrame:
 
 
 def retry_duplicates(records: DataFrame) -> DataFrame:
-    """Records that repeat the key and value of the record just before them.
-
-    A producer retry writes the same key (null included) and value again at
-    the next offset of the same partition.  Each record is matched with the
-    record at ``offset - 1`` of its topic partition; offset gaps break the
-    pairing.  Only a 64-bit hash of key and value travels through the shuffle;
-    the candidate pairs are written once under the checkpoint folder, and the
-    payload bytes are compared for them alone (a size-checked broadcast that
-    the records stream past), so a hash collision never reports a false repeat.
+    """Records that repeat the key and value of the record at the previous offset.
+
+    A retried send leaves such a pair.  One shuffle brings the records of each
+    block of offsets together, as hashes of key and value; a block's last
+    record is also sent to the next block, so no pair is cut.  The payloads are
+    then read for the matches alone, so a hash collision is never reported.
     """
     key = ["topic", "partition", "offset"]
-    hashed = records.select(*key, F.xxhash64("key", "value").alias("h"))
-    following = hashed.select(*key, "h")
-    previous = hashed.select(
-        "topic", "partition", (F.col("offset") + F.lit(1)).alias("offset"), F.col("h").alias("h_prev")
+    block = F.floor(F.col("offset") / F.lit(OFFSETS_PER_BLOCK))
+    ends_block = F.pmod("offset", F.lit(OFFSETS_PER_BLOCK)) == OFFSETS_PER_BLOCK - 1
+    blocks = F.when(ends_block, F.array(block, block + 1)).otherwise(F.array(block))
+    hashed = records.select(*key, F.xxhash64("key", "value").alias("h"), F.explode(blocks).alias("block"))
+    previous = Window.partitionBy("topic", "partition", "block").orderBy("offset").rangeBetween(-1, -1)
+    repeats = hashed.withColumn("before", F.first("h").over(previous)).where(F.col("h") == F.col("before"))
+    wanted = repeats.select(*key).distinct().select(
+        "topic", "partition", F.col("offset").alias("retry"), F.explode(F.array(F.col("offset") - 1, "offset")).alias("offset")
     )
-    spark = records.sparkSession
-    pairs_path = scratch_path(spark, "retry-candidates")
-    following.join(previous, on=key).where(F.col("h") == F.col("h_prev")).select(*key).write.parquet(pairs_path)
-    candidates = broadcast_if_small(spark.read.parquet(pairs_path))
-    cur = records.select(*key, "key", "value").join(candidates, on=key)
-    prev = records.select(
-        "topic",
-        "partition",
-        (F.col("offset") + F.lit(1)).alias("offset"),
-        F.col("key").alias("prev_key"),
-        F.col("value").alias("prev_value"),
-    ).join(candidates, on=key)
-    same = cur.join(prev, on=key).where(
-        F.col("key").eqNullSafe(F.col("prev_key")) & (F.col("value") == F.col("prev_value"))
+    path = scratch_path(records.sparkSession, "retry-payloads")
+    payloads = records.select(*key, "key", "value").join(broadcast_written(wanted, "retries"), key)
+    payloads.write.parquet(path)
+    pairs = records.sparkSession.read.schema(payloads.schema).parquet(path)
+    first = pairs.where(F.col("offset") < F.col("retry")).select(
+        "topic", "partition", "retry", F.col("key").alias("first_key"), F.col("value").alias("first_value")
     )
-    return same.select(
+    same = F.col("key").eqNullSafe(F.col("first_key")) & (F.col("value") == F.col("first_value"))
+    again = pairs.where(F.col("offset") == F.col("retry")).join(first, ["topic", "partition", "retry"]).where(same)
+    return again.select(
         "topic",
         "partition",
         "offset",

@@ -97,22 +97,6 @@ def split_required(df: DataFrame, schema: StructType) -> tuple[DataFrame, DataFr
     return accepted, typed.where(~ok)
 
 
-def write_validated(df: DataFrame, schema: StructType, path: str) -> None:
-    """Write rows once, split by required-field validity into ``valid=`` partitions."""
-    ok = required_ok([f.name for f in schema.fields if not f.nullable])
-    with_declared_schema(df, schema).withColumn("valid", ok).write.partitionBy("valid").parquet(path)
-
-
-def read_validated(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
-    """(accepted, quarantined) rows of a table written by ``write_validated``.
-
-    Each side reads only its own partition directory.
-    """
-    table = spark.read.schema(StructType(schema.fields + [StructField("valid", BooleanType())])).parquet(path)
-    accepted, _ = split_required(table.where(F.col("valid")).drop("valid"), schema)
-    return accepted, table.where(~F.col("valid")).drop("valid")
-
-
 def spread_rows(df: DataFrame, n: int) -> DataFrame:
     """Lay rows out over ``n`` partitions; 1 merges without a shuffle.
 

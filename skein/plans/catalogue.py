@@ -12,9 +12,10 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skein.operators import catalogue as cat
-from skein.operators.tables import persisted
+from skein.operators.records import of_topic
 from skein.session import scratch_path
 from skein.sources.files import read_csv, read_lines, write_csv, write_grouped_lines, write_parquet
 from skein.sources.tables import read_table
@@ -77,6 +78,25 @@ FROM (SELECT file_name, {_KEPT} AS kept
 GROUP BY file_name
 """
 
+BEST_SELLERS_SQL = """
+SELECT genre, CAST("position" AS INTEGER) AS "position", name, sales, platforms FROM (
+  SELECT *, rank() OVER (PARTITION BY genre ORDER BY sales DESC) AS "position" FROM (
+    SELECT genre, name, round(sum(global_sales), 2) AS sales, count(DISTINCT platform) AS platforms
+    FROM (SELECT DISTINCT * FROM game_catalogue WHERE name IS NOT NULL AND genre IS NOT NULL)
+    GROUP BY genre, name))
+WHERE "position" <= 10
+"""
+
+CATALOGUE_AFTER_CHANGES_SQL = """
+WITH changes AS (
+  SELECT TRY_CAST(regexp_extract(decode(value), '[0-9]+') AS BIGINT) AS rank,
+         decode(value) LIKE '%delete' AS gone, "timestamp", "partition", "offset"
+  FROM topic_records
+  WHERE topic = 'catalogue.changes' AND regexp_full_match(decode(value), 'rank=[0-9]+;op=(upsert|delete)')),
+latest AS (SELECT DISTINCT ON (rank) rank, gone FROM changes ORDER BY rank, "timestamp" DESC, "partition" DESC, "offset" DESC)
+SELECT * FROM game_catalogue g WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.rank = g.rank AND l.gone)
+"""
+
 
 def genres_per_publisher(spark: SparkSession, root: str) -> DataFrame:
     """Flagship report: distinct genres per publisher, from the catalogue as CSV.
@@ -126,20 +146,20 @@ def export_catalogue_files(spark: SparkSession, root: str) -> str:
 def catalogue_line_report(spark: SparkSession, root: str) -> DataFrame:
     """Whole line job: text files to quote-blind games, counted per publisher.
 
-    Also reports raw, parsed and rejected line counts and checks that the games
-    counted equal raw lines minus rejected lines; the lines are kept in memory
-    for the two counting actions and released afterwards.
+    The text is parsed once into a small table of lines per publisher, which
+    gives the report and the parsed and rejected line counts.  Together they
+    must equal the raw lines of the exports, so none was lost on the way.
     """
-    files = export_catalogue_files(spark, root)
-    with persisted(read_lines(spark, files)) as lines:
-        counts = cat.line_counts(lines).first()
-        parsed = cat.games_by_publisher(cat.parse_game_lines(lines)).agg({"games": "sum"}).first()[0] or 0
-    log.info("catalogue lines: raw=%d parsed=%d rejected=%d", counts.raw, counts.parsed, counts.rejected)
-    if parsed != counts.raw - counts.rejected:
-        raise AssertionError(
-            f"parsed games {parsed} != raw lines {counts.raw} - rejected {counts.rejected}"
-        )
-    return cat.games_by_publisher(cat.parse_game_lines(read_lines(spark, files)))
+    raw = read_table(spark, root, "catalogue_lines").count()
+    path = scratch_path(spark, "publisher-lines")
+    cat.lines_by_publisher(read_lines(spark, export_catalogue_files(spark, root))).write.parquet(path)
+    groups = spark.read.parquet(path)
+    games = {r["kept"]: r["games"] for r in groups.groupBy("kept").agg(F.sum("games").alias("games")).collect()}
+    parsed, rejected = games.get(True, 0), games.get(False, 0)
+    log.info("catalogue lines: raw=%d parsed=%d rejected=%d", raw, parsed, rejected)
+    if parsed != raw - rejected:
+        raise AssertionError(f"parsed games {parsed} != raw lines {raw} - rejected {rejected}")
+    return groups.where("kept").select("publisher", "games")
 
 
 def catalogue_line_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -157,3 +177,42 @@ def catalogue_csv_to_parquet(spark: SparkSession, root: str, files: int = 1) ->
     dest = scratch_path(spark, "catalogue-parquet")
     write_parquet(csv_scan(spark, root), dest, files=files)
     return spark.read.parquet(dest)
+
+
+def catalogue_inferred_types(spark: SparkSession, root: str) -> DataFrame:
+    """The narrowest type that fits each column of the catalogue CSV exports.
+
+    The exports are loaded as one table with those types; ``filled`` counts its
+    values per column.
+    """
+    records = cat.read_catalogue_csv(spark, export_catalogue_files(spark, root), malformed=True)
+    types = cat.infer_types(records)
+    path = scratch_path(spark, "catalogue-typed")
+    cat.with_types(records, types).write.parquet(path)
+    table = spark.read.parquet(path)
+    filled = table.agg(*[F.count(c).alias(c) for c in table.columns]).first()
+    names = cat.CATALOGUE_HEADER.split(",")
+    rows = [(i + 1, names[i], types[c], filled[c]) for i, c in enumerate(table.columns)]
+    return spark.createDataFrame(rows, "position int, name string, type string, filled bigint")
+
+
+def best_sellers_per_genre(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The ``n`` best-selling titles of each genre over all platforms, ties included."""
+    return cat.best_sellers(read_table(spark, root, "game_catalogue"), n)
+
+
+def apply_catalogue_changes(
+    spark: SparkSession, root: str, topic: str = "catalogue.changes", quarantine: str | None = None
+) -> DataFrame:
+    """The game catalogue after the deletes and upserts of a change topic.
+
+    The new catalogue is written as a table, and messages that are no changes
+    go to the table ``quarantine``.
+    """
+    changes, malformed = cat.split_changes(of_topic(read_table(spark, root, "topic_records"), topic))
+    quarantine = quarantine or scratch_path(spark, "malformed-changes")
+    malformed.write.parquet(quarantine)
+    log.info("malformed catalogue changes: %s", quarantine)
+    path = scratch_path(spark, "changed-catalogue")
+    cat.apply_changes(read_table(spark, root, "game_catalogue"), changes).write.parquet(path)
+    return spark.read.parquet(path)

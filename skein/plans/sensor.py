@@ -3,6 +3,7 @@ views, schema reports, required-field checks, layout and user code."""
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import re
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from skein.functions.text import TOKEN_DELIMITERS
+from skein.operators import readings as rd
 from skein.operators import tables as tb
 from skein.session import scratch_path
 from skein.sources.files import (
@@ -60,6 +62,27 @@ SELECT line_id,
 FROM sms_lines
 """
 
+SCREEN_SESSIONS_SQL = """
+WITH lit AS (
+  SELECT DISTINCT ON (uuid) user_id, time_stemp, traffic_rx
+  FROM sensor_readings WHERE screen_on AND user_id IS NOT NULL),
+marked AS (
+  SELECT *, time_stemp - lag(time_stemp) OVER (PARTITION BY user_id ORDER BY time_stemp) > INTERVAL 30 MINUTE AS opens
+  FROM lit),
+numbered AS (SELECT *, count_if(opens) OVER (PARTITION BY user_id ORDER BY time_stemp) AS session FROM marked)
+SELECT user_id, min(time_stemp) AS started_at, max(time_stemp) AS ended_at, count(*) AS readings,
+       CAST(sum(traffic_rx) AS BIGINT) AS traffic_rx
+FROM numbered GROUP BY user_id, session
+"""
+
+TRAFFIC_ANOMALIES_SQL = """
+WITH r AS (SELECT DISTINCT ON (uuid) uuid, user_id, time_stemp, traffic_rx FROM sensor_readings WHERE user_id IS NOT NULL),
+u AS (SELECT user_id, median(traffic_rx) AS usual FROM r GROUP BY user_id),
+s AS (SELECT user_id, usual, median(abs(traffic_rx - usual)) AS spread FROM r JOIN u USING (user_id) GROUP BY user_id, usual)
+SELECT uuid, user_id, time_stemp, traffic_rx, usual, (traffic_rx - usual) / nullif(spread, 0) AS score
+FROM r JOIN s USING (user_id) WHERE traffic_rx > usual + 50 * spread
+"""
+
 
 def sensor(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "sensor_readings")
@@ -107,25 +130,18 @@ def declared_sensor_schema(stored: StructType, required=REQUIRED_FIELDS) -> Stru
     )
 
 
-def validate_required_fields(spark: SparkSession, root: str) -> DataFrame:
-    """Rows whose identity fields are all set; the rest go to a quarantine table.
+def validate_required_fields(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Rows whose identity fields are all set; the rest go to the table ``quarantine``.
 
-    One pass over the probe table writes both outcomes as the two partitions of
-    one Parquet table (``valid=true`` and the quarantine, ``valid=false``); the
-    two counts come from the Parquet footers, and the accepted rows are read
-    back under the declared schema.
+    Only the rejected rows are written.  The accepted ones are a filter on the
+    probe table, under a schema that declares the identity fields non-null.
     """
     rows = sensor(spark, root)
-    declared = declared_sensor_schema(rows.schema)
-    path = scratch_path(spark, "sensor-validation")
-    tb.write_validated(rows, declared, path)
-    accepted, quarantine = tb.read_validated(spark, path, declared)
-    per_outcome = spark.read.parquet(path).groupBy("valid").agg(F.count(F.lit(1)).alias("rows"))
-    counts = {r["valid"]: r["rows"] for r in per_outcome.collect()}
-    log.info(
-        "required fields: accepted=%d rejected=%d quarantine=%s/valid=false",
-        counts.get(True, 0), counts.get(False, 0), path,
-    )
+    accepted, rejected = tb.split_required(rows, declared_sensor_schema(rows.schema))
+    quarantine = quarantine or scratch_path(spark, "sensor-quarantine")
+    rejected.write.parquet(quarantine)
+    n_rejected = spark.read.parquet(quarantine).count()
+    log.info("required fields: accepted=%d rejected=%d quarantine=%s", rows.count() - n_rejected, n_rejected, quarantine)
     return accepted
 
 
@@ -167,3 +183,18 @@ def map_partitions(spark: SparkSession, root: str) -> DataFrame:
     """User code with per-partition set-up: token counts per SMS line."""
     lines = read_table(spark, root, "sms_lines").select("line_id", "value")
     return tb.map_partitions(lines, compile_delimiters, count_tokens, "line_id bigint, tokens bigint")
+
+
+def screen_sessions(spark: SparkSession, root: str, gap: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
+    """Each user's sessions of phone use: screen-on readings at most ``gap`` apart."""
+    return rd.screen_sessions(sensor(spark, root), gap)
+
+
+def traffic_anomalies(spark: SparkSession, root: str, k: float = 50) -> DataFrame:
+    """Readings with far more received traffic than is usual for their user."""
+    return rd.traffic_anomalies(sensor(spark, root), k)
+
+
+def device_clusters(spark: SparkSession, root: str, k: int = 5, seed: int = 1) -> DataFrame:
+    """Phone users in ``k`` clusters of similar load, battery and memory."""
+    return rd.device_clusters(sensor(spark, root), k, seed)

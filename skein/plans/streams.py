@@ -41,6 +41,18 @@ SELECT "partition", "offset", word FROM (
 WHERE word <> '' AND word NOT IN (SELECT word FROM stop_words)
 """
 
+HOURLY_PROBES_SQL = """
+WITH probes AS (
+  SELECT "timestamp", CASE WHEN json_valid(decode(value)) THEN decode(value) END AS j
+  FROM topic_records WHERE topic = 'probe.sensor')
+SELECT date_trunc('hour', "timestamp") AS hour, count(*) AS readings, avg(CAST(j ->> '$.cpu' AS DOUBLE)) AS avg_cpu,
+       min(CAST(j ->> '$.battery' AS BIGINT)) AS min_battery
+FROM probes
+WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.uuid') IN ('BIGINT', 'UBIGINT')
+  AND json_type(j, '$.battery') IN ('BIGINT', 'UBIGINT') AND json_type(j, '$.cpu') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+GROUP BY 1
+"""
+
 
 def topic_backlog(spark: SparkSession, root: str, topic: str) -> TopicStore:
     """A fresh topic store holding the stored records of ``topic``."""
@@ -54,9 +66,23 @@ def stored_topics(spark: SparkSession, root: str) -> StoredTopics:
     return StoredTopics(spark, table_path(root, "topic_records"))
 
 
-def stream_read(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """A topic drained as a stream from its earliest offset."""
-    return st.stream_read(stored_topics(spark, root), topic)
+def stream_read(
+    spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC, group_id: str | None = None
+) -> DataFrame:
+    """A topic drained as a stream from its earliest offset.
+
+    ``group_id`` only names the run's folders; a stream leaves the group's
+    positions alone.
+    """
+    return st.stream_read(stored_topics(spark, root), topic, label=group_id or "stream")
+
+
+def stream_probe_hourly(
+    spark: SparkSession, root: str, topic: str = "probe.sensor", quarantine: str | None = None
+) -> DataFrame:
+    """Hourly processor load and battery of a probe topic, read as a stream; late messages count."""
+    quarantine = quarantine or scratch_path(spark, "invalid-probes")
+    return st.stream_probe_hourly(stored_topics(spark, root), topic, quarantine)
 
 
 def stream_collect(

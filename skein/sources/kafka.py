@@ -23,24 +23,26 @@ def source_options(
     policy: str = "earliest",
     group_id: str | None = None,
     extra: dict[str, str] | None = None,
+    restart: bool = False,
 ) -> dict[str, str]:
     """Options for reading one topic.
 
     Spark's Kafka source keeps progress in the stream checkpoint and does not
     commit reader-group offsets, so a group id is opt-in only (for broker-side
-    quotas or ACLs).  'none' has no startingOffsets value: a stream started
-    without a checkpoint under that policy is refused here.
+    quotas or ACLs).  'none' has no startingOffsets value: only a ``restart``,
+    a stream whose checkpoint exists, may run under that policy.
     """
-    if policy == "none":
+    if policy == "none" and not restart:
         raise NoPositionError(f"a new stream on {topic!r} has no saved position and the start policy is 'none'")
-    if policy not in STARTING_OFFSETS:
+    if policy != "none" and policy not in STARTING_OFFSETS:
         raise ValueError(f"unknown start policy {policy!r}")
     options = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
-        "startingOffsets": STARTING_OFFSETS[policy],
         "failOnDataLoss": "true",
     }
+    if policy != "none":
+        options["startingOffsets"] = STARTING_OFFSETS[policy]
     if group_id:
         options["kafka.group.id"] = group_id
     options.update(extra or {})
@@ -70,8 +72,11 @@ def as_record_table(kafka_rows: DataFrame) -> DataFrame:
 
 
 def read_topic(spark: SparkSession, servers: str, topic: str, **kwargs) -> DataFrame:
-    """A batch read of a topic as a record table."""
-    return as_record_table(spark.read.format("kafka").options(**source_options(servers, topic, **kwargs)).load())
+    """A batch read of a topic, from its earliest offset, as a record table."""
+    options = source_options(servers, topic, **kwargs)
+    if options.get("startingOffsets") != "earliest":
+        raise ValueError("a batch read starts at the earliest offset; other policies are for streams")
+    return as_record_table(spark.read.format("kafka").options(**options).load())
 
 
 def stream_topic(spark: SparkSession, servers: str, topic: str, **kwargs) -> DataFrame:
@@ -80,6 +85,6 @@ def stream_topic(spark: SparkSession, servers: str, topic: str, **kwargs) -> Dat
 
 
 def write_records(records: DataFrame, servers: str, topic: str | None = None) -> None:
-    """Append ``key`` and ``value`` rows to Kafka (one topic, or each row's own)."""
-    columns = ["key", "value"] + ([] if topic else ["topic"])
+    """Append records to Kafka: to one topic, or each row's own, and to the row's partition if it names one."""
+    columns = ["key", "value"] + ([] if topic else ["topic"]) + (["partition"] if "partition" in records.columns else [])
     records.select(*columns).write.format("kafka").options(**sink_options(servers, topic)).save()

@@ -13,11 +13,12 @@ import re
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skein.functions.sizing import broadcast_if_small
+from skein.functions.text import utf8_text
 from skein.operators.positions import NoPositionError
 from skein.operators.publish import publish
 from skein.operators.records import decode_records, of_topic, record_words, topic_end_offsets
@@ -271,3 +272,65 @@ def publish_stream_roundtrip(
         if changed:
             raise AssertionError("a stream changed reader-group positions")
     return rows
+
+
+def probe_values(value: str) -> Column:
+    """(cpu, battery) of a probe message; null unless it is one JSON object with sound members.
+
+    ``uuid`` and ``battery`` must be whole numbers and ``cpu`` a number.  The
+    parser stops at the end of a value, so the text is parsed inside an array
+    and inside an object: only a lone value is sound in both.
+    """
+    text = utf8_text(value)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"probe":'), text, F.lit("}")))
+
+    def has(name: str, types: str) -> Column:
+        return F.schema_of_variant(F.try_variant_get(listed, f"$[0].{name}", "variant")).rlike(types)
+
+    whole, number = r"^(BIGINT|DECIMAL\(\d+,0\))$", "^(BIGINT|DECIMAL|DOUBLE|FLOAT)"
+    alone = member.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(
+        alone & has("uuid", whole) & has("battery", whole) & has("cpu", number),
+        F.struct(
+            F.try_variant_get(listed, "$[0].cpu", "double").alias("cpu"),
+            F.try_variant_get(listed, "$[0].battery", "bigint").alias("battery"),
+        ),
+    )
+
+
+def stream_probe_hourly(store: TopicStore, topic: str, quarantine: str) -> DataFrame:
+    """Valid probe messages per UTC hour: count, mean processor load, lowest battery.
+
+    Each micro-batch writes its own hourly sums, and the result adds them up, so
+    a message counts however late it comes and no state is kept.  Invalid
+    messages go unchanged to the table ``quarantine``.  A repeated batch
+    replaces its folders.
+    """
+    spark = store.spark
+    sums = scratch_path(spark, "probe-hours")
+    schema = "hour timestamp, readings bigint, cpu double, min_battery bigint"
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        judged = batch.withColumn("_probe", probe_values("value"))
+        hour = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / 3600) * 3600).alias("hour")
+        valid = judged.where(F.col("_probe").isNotNull()).groupBy(hour)
+        valid.agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.sum("_probe.cpu").alias("cpu"),
+            F.min("_probe.battery").alias("min_battery"),
+        ).write.mode("overwrite").parquet(f"{sums}/batch-{batch_id}")
+        invalid = judged.where(F.col("_probe").isNull()).drop("_probe")
+        invalid.write.mode("overwrite").parquet(f"{quarantine}/batch-{batch_id}")
+
+    writer = store.stream(topic).writeStream.foreachBatch(add)
+    writer = writer.option("checkpointLocation", scratch_path(spark, "probe-progress"))
+    _run(writer.trigger(availableNow=True).start(), f"probe stream on {topic!r}")
+    if not path_exists(spark, sums):
+        spark.createDataFrame([], schema).write.parquet(sums)
+    hours = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(sums)
+    return hours.groupBy("hour").agg(
+        F.sum("readings").alias("readings"),
+        (F.sum("cpu") / F.sum("readings")).alias("avg_cpu"),
+        F.min("min_battery").alias("min_battery"),
+    )

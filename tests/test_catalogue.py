@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import io
+import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from skein.operators import catalogue as cat
@@ -153,3 +156,33 @@ def test_line_reconciliation_laws(spark, odd_root):
 def test_line_parsing_has_no_shuffle(spark, small_root):
     plan = plans.parse_games(spark, small_root)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+@pytest.mark.parametrize("root", ["small_root", "odd_root"])
+def test_inferred_types_equal_a_plain_reading(spark, root, request):
+    root = request.getfixturevalue(root)
+    header = cat.CATALOGUE_HEADER.split(",")
+    lines = [r.value for r in read_table(spark, root, "catalogue_lines").select("value").collect()]
+    records = [next(csv.reader([line])) for line in lines if line and line != cat.CATALOGUE_HEADER]
+    expected = []
+    for i, name in enumerate(header):
+        values = [r[i] for r in records if len(r) > i and r[i]]
+        whole = [int(v) if re.fullmatch(r"[+-]?[0-9]+", v.strip(" ")) else None for v in values]
+        decimal = all(re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", v.strip(" ")) for v in values)
+        fits = [all(n is not None and -(2**b) <= n < 2**b for n in whole) for b in (31, 63)] + [decimal]
+        kind = next((t for t, ok in zip(["int", "bigint", "double"], fits) if ok and values), "string")
+        expected.append((i + 1, name, kind, len(values)))
+    assert [tuple(r) for r in plans.catalogue_inferred_types(spark, root).collect()] == expected
+
+
+def test_latest_change_of_a_rank_wins(spark):
+    at = dt.datetime(2025, 3, 1)
+    changes = [("rank=1;op=delete", 0), ("rank=01;op=upsert", 1), ("rank=2;op=upsert", 0), ("rank=2;op=delete", 1),
+               ("rank=3;op=delete ", 2), (f"rank={10**30};op=delete", 3)]
+    records = spark.createDataFrame(
+        [(v.encode(), at, 0, o) for v, o in changes], "value binary, timestamp timestamp, partition int, offset long"
+    )
+    sound, malformed = cat.split_changes(records)
+    games = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (3, "d")], "rank int, name string")
+    assert sorted(r.name for r in cat.apply_changes(games, sound).collect()) == ["a", "d"]
+    assert [bytes(r.value) for r in malformed.collect()] == [b"rank=3;op=delete "]

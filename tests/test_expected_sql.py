@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from helpers import assert_same_rows, data_root
 
-from skein.plans import catalogue, sensor, streams, text, topics
+from skein.plans import catalogue, sensor, sms, streams, text, topics
 
 CASES = [
     (catalogue.genres_per_publisher, catalogue.DISTINCT_GENRES_PER_PUBLISHER_SQL),
@@ -33,6 +33,13 @@ CASES = [
     (sensor.sensor_sql_view, sensor.PROBE_IDENTITY_SQL),
     (sensor.validate_required_fields, sensor.PROBE_ROWS_WITH_IDENTITY_SQL),
     (sensor.map_partitions, sensor.SMS_TOKENS_PER_LINE_SQL),
+    (sensor.screen_sessions, sensor.SCREEN_SESSIONS_SQL),
+    (sensor.traffic_anomalies, sensor.TRAFFIC_ANOMALIES_SQL),
+    (catalogue.best_sellers_per_genre, catalogue.BEST_SELLERS_SQL),
+    (catalogue.apply_catalogue_changes, catalogue.CATALOGUE_AFTER_CHANGES_SQL),
+    (sms.parse_sms_records, sms.SMS_RECORDS_SQL),
+    (sms.sms_device_context, sms.SMS_WITH_PHONE_STATE_SQL),
+    (streams.stream_probe_hourly, streams.HOURLY_PROBES_SQL),
     (text.extract_words, text.SMS_TOKENS_WITHOUT_STOP_WORDS_SQL),
     (text.text_counters, text.SMS_WORD_COUNTERS_SQL),
     (text.tokenize, text.SMS_TOKENS_SQL),

@@ -7,7 +7,7 @@ import inspect
 import pytest
 from helpers import data_root
 
-from skein.plans import catalogue, sensor, streams, text, topics
+from skein.plans import catalogue, sensor, sms, streams, text, topics
 
 USER_CODE = {"map_rows", "map_partitions"}
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -15,7 +15,7 @@ PYTHON = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "Py
 
 
 def jobs():
-    for module in (catalogue, sensor, streams, text, topics):
+    for module in (catalogue, sensor, sms, streams, text, topics):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             sig = inspect.signature(fn).parameters
             params = list(sig)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skein.operators import tables as tb
 from skein.plans import sensor as plans
-from skein.sources.files import restore_snapshot, write_snapshot
+from skein.sources.files import read_csv, restore_snapshot, write_csv, write_snapshot
 from skein.sources.tables import read_table
 
 
@@ -53,14 +53,23 @@ def test_schema_report(spark, small_root):
     assert got == [(i + 1, n, t, True) for i, (n, t) in enumerate(zip(names, types))]
 
 
-def test_required_fields_split(spark, odd_root):
+def test_required_fields_split(spark, odd_root, tmp_path):
     source = read_table(spark, odd_root, "sensor_readings")
-    accepted = plans.validate_required_fields(spark, odd_root)
+    accepted = plans.validate_required_fields(spark, odd_root, quarantine=f"{tmp_path}/rejected")
     for name in plans.REQUIRED_FIELDS:
         assert accepted.schema[name].nullable is False
-    rejected = source.where(~tb.required_ok(plans.REQUIRED_FIELDS))
-    assert accepted.count() + rejected.count() == source.count()
+    complete = tb.required_ok(plans.REQUIRED_FIELDS)
+    rejected = spark.read.parquet(f"{tmp_path}/rejected")
     assert rejected.count() > 0
+    assert rows(rejected) == rows(source.where(~complete))
+    assert rows(accepted) == rows(source.where(complete))
+
+
+def test_csv_types_are_inferred_without_a_schema(spark, tmp_path):
+    table = spark.createDataFrame([(1, 2.5, "x"), (2, None, "y")], "a int, b double, c string")
+    write_csv(table, f"{tmp_path}/csv")
+    read = read_csv(spark, f"{tmp_path}/csv")
+    assert read.dtypes == table.dtypes and rows(read) == rows(table)
 
 
 @pytest.mark.parametrize("n", [1, 3, 10])

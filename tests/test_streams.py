@@ -150,3 +150,44 @@ def test_kafka_rows_map_to_record_columns(spark):
     assert records.columns == RECORD_COLUMNS
     decoded = rec.decode_records(records).orderBy("offset").collect()
     assert [(r.key, r.value, r.timestampType) for r in decoded] == [("k", "v", 0), (None, "w", 1)]
+
+
+def test_kafka_start_policies_and_target_partition():
+    from unittest.mock import MagicMock
+
+    from skein.sources import kafka
+
+    assert "startingOffsets" not in kafka.source_options("h:9092", "t", policy="none", restart=True)
+    with pytest.raises(ValueError, match="earliest"):
+        kafka.read_topic(None, "h:9092", "t", policy="latest")
+    records = MagicMock(columns=["topic", "partition", "key", "value"])
+    kafka.write_records(records, "h:9092")
+    records.select.assert_called_once_with("key", "value", "topic", "partition")
+
+
+def test_probe_messages_must_be_one_sound_object(spark):
+    from skein.streaming.streams import probe_values
+
+    good = '{"uuid":1,"battery":7,"cpu":3.5}'
+    cases = {
+        good: (3.5, 7),
+        f" {good}\n": (3.5, 7),
+        '{"battery":7,"cpu":3,"uuid":1,"x":[{}]}': (3.0, 7),
+        **dict.fromkeys(
+            [f"{good} x", f"{good},{good}", f"{good}] }}", f"{good}}}", f"[{good}]", "", "null", "{}", good[:-1],
+             good.replace("7", "7.5"), good.replace("7", '"7"'), good.replace("3.5", "null"), good.replace("3.5", "NaN")]
+        ),
+    }
+    rows = spark.createDataFrame([(c.encode(),) for c in cases], "value binary")
+    got = rows.select(rows.value.cast("string").alias("text"), probe_values("value").alias("probe")).collect()
+    assert {r.text: r.probe and tuple(r.probe) for r in got} == cases
+
+
+def test_hourly_probes_and_set_aside_messages_add_up(spark, odd_root, tmp_path):
+    from skein.plans import streams as jobs
+    from skein.sources.tables import read_table
+
+    hours = jobs.stream_probe_hourly(spark, odd_root, quarantine=f"{tmp_path}/invalid")
+    invalid = spark.read.option("recursiveFileLookup", "true").parquet(f"{tmp_path}/invalid").count()
+    total = read_table(spark, odd_root, "topic_records").where("topic = 'probe.sensor'").count()
+    assert (hours.agg({"readings": "sum"}).first()[0] or 0) + invalid == total > 0

@@ -234,7 +234,8 @@ def test_next_records_with_and_without_literal_filters(spark, odd_root, limit):
 
 def test_retry_duplicates_need_adjacent_equal_records(spark):
     # Records made up for the test: a retry, a repeat across a gap, null keys,
-    # equal values under different keys, and a repeat in another partition.
+    # equal values under different keys, a repeat in another partition, and
+    # retries on both sides of a border between blocks of offsets.
     rows = [
         ("t", 0, 0, b"k", b"v"),
         ("t", 0, 1, b"k", b"v"),
@@ -244,8 +245,10 @@ def test_retry_duplicates_need_adjacent_equal_records(spark):
         ("t", 0, 6, b"x", b"w"),
         ("t", 1, 7, b"x", b"w"),
         ("u", 0, 2, b"k", b"v"),
+        *[("v", 0, rec.OFFSETS_PER_BLOCK + i, b"k", b"v") for i in (-2, -1, 0, 1)],
     ]
     t0 = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
     records = spark.createDataFrame([(*r[:3], r[3], r[4], t0, 0) for r in rows], rec.RECORD_DDL)
     got = sorted((r.topic, r.partition, r.offset, r.repeats_offset) for r in rec.retry_duplicates(records).collect())
-    assert got == [("t", 0, 1, 0), ("t", 0, 5, 4)]
+    border = rec.OFFSETS_PER_BLOCK
+    assert got == [("t", 0, 1, 0), ("t", 0, 5, 4), *[("v", 0, border + i, border + i - 1) for i in (-1, 0, 1)]]
