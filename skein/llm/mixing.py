@@ -112,7 +112,7 @@ def source_plan(
     )
     return weighted.join(cuts, F.col("_source").eqNullSafe(F.col("source"))).select(
         "source", "weight", "passes", F.floor("passes").alias("whole_passes"), F.coalesce("cut_block", F.lit(0)).alias("cut_block")
-    )
+    )
 
 
 def mix(docs: DataFrame, **limits) -> DataFrame:

@@ -23,7 +23,7 @@ COMMON_WORDS = [
     "le", "la", "les", "des", "et", "un", "une", "que", "dans", "pour",
     "der", "die", "und", "den", "das", "von", "zu", "mit", "ist", "nicht",
     "el", "los", "las", "del", "y", "se", "por", "con", "para", "de",
-]
+]
 
 N_CLASSES = 7
 MIN_WORDS = 50

@@ -220,7 +220,7 @@ def _marks(rows: np.ndarray, spans: np.ndarray) -> pa.Table:
     return pa.table({
         "rank": pa.array(rank[first], pa.int64()), "key": pa.array(key[first], pa.int64()),
         "spans": cut(pairs, text[: len(spans)]), "checks": cut(places, text[len(spans) :]),
-    })
+    })
 
 
 def _packed_marks(rows: np.ndarray, spans: np.ndarray, homes: int) -> pa.Table:
@@ -316,7 +316,7 @@ def _compared_contexts(texts: DataFrame, marks: DataFrame, homes: int) -> DataFr
                         pa.array([b"".join([data[i:j] for i, j in zip(start[p].tolist(), end[p].tolist())]) for p in parts], pa.binary()),
                     ],
                     ["shard", "spans", "contexts"],
-                )
+                )
 
     def sort(table: pa.Table) -> pa.Table:
         spans = _gather(table["spans"].to_pylist(), _SPAN)

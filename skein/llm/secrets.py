@@ -68,7 +68,7 @@ def find_secrets(blobs: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
             .where(F.length("value") >= rule.least)
             .select("blob_id", F.struct((F.col("end") - F.length("match")).alias("start"), F.lit(rank).alias("rank"),
                                         F.lit(rule.kind).alias("kind"), "end").alias("finding"))
-        )
+        )
         found = spans if found is None else found.union(spans)
     return found.groupBy("blob_id").agg(F.sort_array(F.collect_list("finding")).alias("findings"))
 
@@ -116,7 +116,7 @@ def scan_versions(files: DataFrame, ledger: str, rules: list[Rule] = RULES) -> D
         .select(F.col("blob_id").alias("_blob"), F.explode("findings").alias("finding"))
         .groupBy("_blob")
         .agg(F.sort_array(F.collect_set("finding")).alias("findings"))
-    )
+    )
     joined = versions.drop("text", "findings").join(hits, F.col("blob_id") == F.col("_blob"), "left").drop("_blob")
     return joined.withColumn("findings", F.coalesce("findings", F.array().cast(FINDINGS)))
 

@@ -76,7 +76,7 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
             count_tokens(F.col("text")).alias("tokens"), F.lit(1).alias("rows"),
         ).groupBy("group").agg(*sizes),
         "text-groups",
-    )
+    )
     total = groups.agg(*sizes).first()
     if not total["rows"]:
         return docs.withColumn("shard", F.lit(0))

@@ -72,7 +72,7 @@ def _record(fields: dict, block: bytes) -> bytes:
 
 
 def page_records(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None,
-                 segment_bytes: int = SEGMENT_BYTES) -> Iterator[bytes]:
+                 segment_bytes: int = SEGMENT_BYTES) -> Iterator[bytes]:
     """The records of one page, each without its last line break."""
     record_id = f"<urn:page:{'' if page_id is None else page_id}/{uuid.uuid4()}>"
     fields = {
@@ -183,7 +183,7 @@ def read_records(spark: SparkSession, path: str, segmented: bool | None = None)
                         record_id, fields.get("warc-type"), page(record_id),
                         fields.get("warc-payload-digest", "").rpartition(":")[2] or None, page(fields.get("warc-refers-to")),
                         fields.get("warc-segment-origin-id", record_id), number and int(number), total and int(total), block,
-                    ))
+                    ))
                     held += len(block)
                     if held > BATCH_BYTES:
                         yield made(out)
@@ -211,7 +211,7 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.max("page_id").alias("page_id"), F.max("digest").alias("digest"),
              F.coalesce(F.max("total_length"), F.lit(-1)).alias("total"), parts.alias("parts"))
         .select("page_id", "digest", "total", F.col("parts.block").alias("blocks"))
-    )
+    )
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

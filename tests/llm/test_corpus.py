@@ -136,7 +136,7 @@ def test_benchmark_matches_cover_windows_and_short_items(spark, docs, empty):
     rows = [(1, f"x {long_item.upper()} y"), (2, "a tiny, ITEM b"), (3, " ".join(long_item.split()[:9])), (4, None), (5, "zz tiny")]
     report = benchmarks.contamination_report(spark.createDataFrame(rows, "doc_id long, text string"), bench)
     assert {r.doc_id: (r.n_words, r.n_hit, r.n_items) for r in report.collect()} == {
-        1: (16, 14, 1), 2: (4, 2, 1), 3: (9, 0, 0), 4: (0, 0, 0), 5: (2, 1, 1)}
+        1: (16, 14, 1), 2: (4, 2, 1), 3: (9, 0, 0), 4: (0, 0, 0), 5: (2, 1, 1)}
     assert benchmarks.remove_contaminated(empty, bench).count() == 0
     assert benchmarks.remove_contaminated(docs, bench.where("false")).count() == docs.count()
 
@@ -165,8 +165,8 @@ def test_secrets_are_found_once_per_content(spark, tmp_path):
 
 def test_licences_come_from_notices_or_the_nearest_directory(spark):
     rows = [("p/LICENSE", "Released under the MIT License."), ("p/a/x.py", "code"), ("p/q/COPYING", "Licensed under CC BY 4.0."),
-            ("p/q/r/y.py", None), ("z.py", ""), ("p/q/own.py", "# Licensed under the Apache License, Version 2.0.\nx")]
+            ("p/q/r/y.py", None), ("z.py", ""), ("p/q/own.py", "# Licensed under the Apache License, Version 2.0.\nx")]
     got = {r.path: (r.licence, r.origin) for r in licenses.file_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
     assert got == {
         "p/LICENSE": ("MIT", "p/LICENSE"), "p/a/x.py": ("MIT", "p/LICENSE"), "p/q/COPYING": ("CC-BY-4.0", "p/q/COPYING"),
-        "p/q/r/y.py": ("CC-BY-4.0", "p/q/COPYING"), "z.py": (None, None), "p/q/own.py": ("Apache-2.0", "p/q/own.py")}
+        "p/q/r/y.py": ("CC-BY-4.0", "p/q/COPYING"), "z.py": (None, None), "p/q/own.py": ("Apache-2.0", "p/q/own.py")}
