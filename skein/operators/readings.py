@@ -107,7 +107,7 @@ def traffic_anomalies(readings: DataFrame, k: float = 50) -> DataFrame:
         .where(F.col("traffic_rx") > F.col("usual") + F.lit(float(k)) * F.col("spread"))
         .select("uuid", "user_id", "time_stemp", "traffic_rx", "usual",
                 (above / F.nullif("spread", F.lit(0.0))).alias("score"))
-    )
+    )
 
 
 def user_profiles(readings: DataFrame) -> DataFrame:
@@ -123,7 +123,7 @@ def user_profiles(readings: DataFrame) -> DataFrame:
     stats = profiles.agg(
         *[f(m).alias(f"{name}_{m}") for m in PROFILE_MEASURES
           for name, f in [("mean", F.avg), ("deviation", F.stddev_pop), ("low", F.min), ("high", F.max)]]
-    ).first()
+    ).first()
 
     def scaled(m: str) -> Column:
         if stats[f"low_{m}"] == stats[f"high_{m}"]:
@@ -193,4 +193,4 @@ def with_latest_reading(moments: DataFrame, readings: DataFrame) -> DataFrame:
         .where(F.col("line_id").isNotNull())
         .select("line_id", "user_id", F.col("at").alias("date"), F.col("state.uuid").alias("reading_uuid"),
                 "state.time_stemp", "state.app_label", "state.battery_level", "state.screen_on")
-    )
+    )

@@ -178,7 +178,7 @@ def test_inferred_types_equal_a_plain_reading(spark, root, request):
 def test_latest_change_of_a_rank_wins(spark):
     at = dt.datetime(2025, 3, 1)
     changes = [("rank=1;op=delete", 0), ("rank=01;op=upsert", 1), ("rank=2;op=upsert", 0), ("rank=2;op=delete", 1),
-               ("rank=3;op=delete ", 2), (f"rank={10**30};op=delete", 3)]
+               ("rank=3;op=delete ", 2), (f"rank={10**30};op=delete", 3)]
     records = spark.createDataFrame(
         [(v.encode(), at, 0, o) for v, o in changes], "value binary, timestamp timestamp, partition int, offset long"
     )

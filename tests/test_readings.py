@@ -13,7 +13,7 @@ from skein.sources.tables import read_table
 
 def test_sessions_end_after_more_than_the_gap(spark):
     at = [dt.datetime(2025, 3, 1, 5, 50), dt.datetime(2025, 3, 1, 6, 10), dt.datetime(2025, 3, 1, 6, 40),
-          dt.datetime(2025, 3, 1, 7, 10, 0, 1), dt.datetime(2025, 3, 2, 7, 0)]
+          dt.datetime(2025, 3, 1, 7, 10, 0, 1), dt.datetime(2025, 3, 2, 7, 0)]
     rows = [(i, "a", t, 10, True) for i, t in enumerate(at)]
     rows += [(0, "a", at[0], 10, True), (90, "a", dt.datetime(2025, 3, 1, 6, 55), 10, False), (91, None, at[0], 10, True)]
     readings = spark.createDataFrame(rows, "uuid long, user_id string, time_stemp timestamp, traffic_rx long, screen_on boolean")

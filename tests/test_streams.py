@@ -177,7 +177,7 @@ def test_probe_messages_must_be_one_sound_object(spark):
             [f"{good} x", f"{good},{good}", f"{good}] }}", f"{good}}}", f"[{good}]", "", "null", "{}", good[:-1],
              good.replace("7", "7.5"), good.replace("7", '"7"'), good.replace("3.5", "null"), good.replace("3.5", "NaN")]
         ),
-    }
+    }
     rows = spark.createDataFrame([(c.encode(),) for c in cases], "value binary")
     got = rows.select(rows.value.cast("string").alias("text"), probe_values("value").alias("probe")).collect()
     assert {r.text: r.probe and tuple(r.probe) for r in got} == cases
