@@ -1,10 +1,12 @@
-"""Removing blocks of lines that a document shares with an earlier one.
-
-Documents meet through the lines they share: every shared line links a document
-to the first document that has it, so even a line found everywhere gives each
-document one partner.  A pair's shared lines are aligned by patience diff (the
-longest run of lines in the same order in both), and aligned blocks go from the
-later document.  Only line hashes and positions are shuffled, never texts.
+"""Removing blocks of lines that a document shares with earlier ones.
+
+Documents meet through neighbouring lines, and through single long lines, that
+they share: each such unit links a document to the first document that has it,
+so even a unit found everywhere gives each document one partner.  A pair's
+shared units are aligned by patience diff (the longest run of units in the same
+order in both).  Aligned lines that form a block of some length go from the
+later document; a few common words, such as a menu or a greeting, stay.  Only
+hashes and positions are shuffled, never texts.
 """
 
 from __future__ import annotations
@@ -20,8 +22,12 @@ from pyspark.sql import functions as F
 
 from skein.llm.storage import written
 
-MIN_BLOCK_LINES = 2
-_LINE_TYPES = [pa.int64(), pa.int64(), pa.int64(), pa.int32()]
+# A block needs this many words, or all words of a shorter document.
+MIN_BLOCK_WORDS = 20
+_UNITS = "unit long, doc_id long, text_key long, at int, words int, next_words int, needed int"
+_UNIT_TYPES = [pa.int64()] * 3 + [pa.int32()] * 4
+_LINES = "array<struct<at:int,words:int>>"
+_LINES_TYPE = pa.list_(pa.struct([("at", pa.int32()), ("words", pa.int32())]))
 
 
 def align(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -33,7 +39,7 @@ def align(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     tops: list[int] = []
     piles: list[int] = []
     back: list[int] = []
-    pairs = sorted(pairs)
+    pairs = sorted(pairs, key=lambda pair: (pair[0], -pair[1]))  # one partner per position
     for i, (_, other) in enumerate(pairs):
         pile = bisect_left(tops, other)
         back.append(piles[pile - 1] if pile else -1)
@@ -45,87 +51,116 @@ def align(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return chain[::-1]
 
 
-def common_blocks(pairs: list[tuple[int, int]], least: int = MIN_BLOCK_LINES) -> list[int]:
-    """First-side positions of aligned lines in blocks of at least ``least`` neighbouring lines."""
+def aligned_lines(units: list[dict]) -> dict[int, int]:
+    """The words of each line covered by aligned units, by the line's position.
+
+    A unit is the line ``at`` and, unless ``next_words`` is 0, the next one; it
+    stands at ``first_at`` in the other document.
+    """
+    best: dict[tuple[int, int], dict] = {}
+    for unit in units:
+        place = unit["at"], unit["first_at"]
+        if place not in best or unit["next_words"]:
+            best[place] = unit
+    lines = {}
+    for place in align(list(best)):
+        unit = best[place]
+        lines[unit["at"]] = unit["words"]
+        if unit["next_words"]:
+            lines[unit["at"] + 1] = unit["next_words"]
+    return lines
+
+
+def long_blocks(lines: dict[int, int], needed: int) -> list[int]:
+    """Positions of the lines in blocks of neighbouring ``lines`` with at least ``needed`` words."""
     out: list[int] = []
     block: list[int] = []
-    last = None
-    for pair in align(pairs):
-        if last is None or pair != (last[0] + 1, last[1] + 1):
-            out += block if len(block) >= least else []
+    for at in sorted(lines):
+        if block and at != block[-1] + 1:
+            out += block if sum(map(lines.get, block)) >= needed else []
             block = []
-        block.append(pair[0])
-        last = pair
-    return out + (block if len(block) >= least else [])
+        block.append(at)
+    return out + (block if sum(map(lines.get, block)) >= needed else [])
 
 
-def _line_keys(docs: DataFrame) -> DataFrame:
-    """(line, doc_id, text_key, at) per non-blank line; ``at`` counts those lines.
+def _units(docs: DataFrame, min_words: int) -> DataFrame:
+    """One row per pair of neighbouring non-blank lines and per long line; ``at`` counts those lines.
 
-    A line's key holds how often it stood in the document before, so keys are
+    A unit's key holds how often it stood in the document before, so keys are
     unique within a document and repeated lines align in order.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, ids, marks, places = [], [], [], []
+            rows = []
             for doc_id, mark, text in zip(*[c.to_pylist() for c in batch.columns]):
                 seen: Counter[int] = Counter()
                 lines = [line for line in text.split(b"\n") if line.strip()]
-                for line in lines:
-                    key = xxhash.xxh64_intdigest(line)
-                    keys.append(xxhash.xxh64_intdigest(line, seen[key]) - (1 << 63))
+                words = [len(line.split()) for line in lines]
+                needed = min(min_words, sum(words))
+                units = [(line, at, words[at], 0) for at, line in enumerate(lines) if words[at] >= needed]
+                units += [(b"\n".join(lines[at : at + 2]), at, words[at], words[at + 1]) for at in range(len(lines) - 1)]
+                for unit, *place in units:
+                    key = xxhash.xxh64_intdigest(unit)
+                    rows.append((xxhash.xxh64_intdigest(unit, seen[key]) - (1 << 63), doc_id, mark, *place, needed))
                     seen[key] += 1
-                ids += [doc_id] * len(lines)
-                marks += [mark] * len(lines)
-                places += range(len(lines))
-            arrays = [pa.array(c, t) for c, t in zip((keys, ids, marks, places), _LINE_TYPES)]
-            yield pa.RecordBatch.from_arrays(arrays, ["line", "doc_id", "text_key", "at"])
+            columns = zip(*rows) if rows else [[]] * len(_UNIT_TYPES)
+            names = [column.split()[0] for column in _UNITS.split(", ")]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _UNIT_TYPES)], names)
 
     texts = docs.where("doc_id is not null and text is not null")
-    return texts.select(F.col("doc_id").cast("long"), F.xxhash64("text"), F.col("text").cast("binary")).mapInArrow(
-        split, "line long, doc_id long, text_key long, at int"
-    )
+    return texts.select(F.col("doc_id").cast("long"), F.xxhash64("text"), F.col("text").cast("binary")).mapInArrow(split, _UNITS)
 
 
-def shared_blocks(docs: DataFrame, least: int = MIN_BLOCK_LINES) -> DataFrame:
+def shared_blocks(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> DataFrame:
     """(doc_id, text_key, removed): the non-blank lines each document repeats, by position."""
-    lines = written(_line_keys(docs), "lines")
+    units = written(_units(docs, min_words), "line-units")
     firsts = (
-        lines.groupBy("line")
+        units.groupBy("unit")
         .agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last_id"))
         .where("last_id > first.doc_id")
-        .select("line", F.col("first.doc_id").alias("first_id"), F.col("first.at").alias("first_at"))
+        .select("unit", F.col("first.doc_id").alias("first_id"), F.col("first.at").alias("first_at"))
     )
     pairs = (
-        lines.join(firsts, "line")
+        units.join(firsts, "unit")
         .where("doc_id > first_id")
-        .groupBy("doc_id", "text_key", "first_id")
-        .agg(F.collect_list(F.struct("at", "first_at")).alias("pairs"))
+        .groupBy("doc_id", "text_key", "needed", "first_id")
+        .agg(F.collect_list(F.struct("at", "first_at", "words", "next_words")).alias("units"))
+        .select("doc_id", "text_key", "needed", "units")
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [common_blocks([(p["at"], p["first_at"]) for p in pairs], least) for pairs in batch.column("pairs").to_pylist()]
+            found = [
+                [{"at": at, "words": words} for at, words in aligned_lines(units).items()]
+                for units in batch.column("units").to_pylist()
+            ]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int32()))], ["doc_id", "text_key", "removed"]
+                [*batch.columns[:3], pa.array(found, _LINES_TYPE)], ["doc_id", "text_key", "needed", "lines"]
             )
 
-    aligned = pairs.select("doc_id", "text_key", "pairs").mapInArrow(compare, "doc_id long, text_key long, removed array<int>")
-    return (
-        aligned.where(F.size("removed") > 0)
-        .groupBy("doc_id", "text_key")
-        .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("removed")))).alias("removed"))
-    )
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            removed = [
+                long_blocks({line["at"]: line["words"] for line in lines}, needed)
+                for needed, lines in zip(*[c.to_pylist() for c in batch.columns[2:]])
+            ]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], pa.array(removed, pa.list_(pa.int32()))], ["doc_id", "text_key", "removed"]
+            )
+
+    aligned = pairs.mapInArrow(compare, f"doc_id long, text_key long, needed int, lines {_LINES}")
+    covered = aligned.groupBy("doc_id", "text_key", "needed").agg(F.flatten(F.collect_list("lines")).alias("lines"))
+    return covered.mapInArrow(choose, "doc_id long, text_key long, removed array<int>").where(F.size("removed") > 0)
 
 
-def line_report(docs: DataFrame, least: int = MIN_BLOCK_LINES) -> DataFrame:
+def line_report(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> DataFrame:
     """(doc_id, n_lines, n_removed, removed) per document.
 
     Null ids are never compared and null texts have no lines; rows that share an
     id are no copies of each other.  ``remove_lines`` applies ``removed``.
     """
-    blocks = shared_blocks(docs, least).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "removed")
+    blocks = shared_blocks(docs, min_words).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "removed")
     lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     counted = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.size(lines).cast("long").alias("n_lines"))
     return counted.join(blocks, (F.col("doc_id") == F.col("_id")) & (F.col("text_key") == F.col("_key")), "left").select(

@@ -143,12 +143,22 @@ def test_benchmark_matches_cover_windows_and_short_items(spark, docs, empty):
 
 def test_line_blocks_go_from_the_later_document(spark, empty):
     rows = [(1, "a\nb\nc\nd"), (2, "x\nb\nc\ny\na"), (3, "d\n\nq"), (4, None)]
-    found = {r.doc_id: r.removed for r in line_overlap.line_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.removed for r in line_overlap.line_report(frame, min_words=2).collect()}
     assert found == {1: [], 2: [1, 2], 3: [], 4: []}
     assert line_overlap.remove_lines(rows[1][1], [1, 2]) == "x\ny\na"
     assert line_overlap.line_report(empty).count() == 0
 
 
+def test_copies_go_whole_although_their_lines_come_from_several_documents(spark):
+    long_line = " ".join(f"w{i}" for i in range(25))
+    copied = f"own words\nmenu\nhome\n{long_line}\nmore own words\nbye"
+    rows = [(1, "menu\nhome\nnews"), (2, f"other\n{long_line}\nend"), (3, copied), (4, copied), (5, "menu\nhome\nfresh"),
+            (6, "short"), (7, "short"), (8, "bye\nshort"), (9, "p\nq"), (10, "p\nq")]
+    report = line_overlap.line_report(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    assert {r.doc_id: r.removed for r in report.collect() if r.removed} == {3: [1, 2, 3], 4: [0, 1, 2, 3, 4, 5], 7: [0], 10: [0, 1]}
+
+
 def test_secrets_are_found_once_per_content(spark, tmp_path):
     # Made-up credentials.
     text = "é token=token: abcdefgh password = 'abc12345' " + "AKIA" + "Z" * 16 + " " + "0a" * 16
