@@ -123,8 +123,8 @@ def language_references(measured: DataFrame) -> DataFrame:
         .select("_lang", *[F.array(*[f"{name}{i}" for i in range(n)]).alias(name) for name, n in sizes.items()])
         .select("*", _sum("class_counts").alias("_chars"), _sum("common_counts").alias("_n"))
     )
-    total = sums.agg(F.sum("_n").alias("_all"))
-    return sums.join(F.broadcast(total), F.col("_n") >= F.col("_all") * MIN_LANGUAGE_SHARE).select(
+    least = sums.agg(F.sum("_n") * MIN_LANGUAGE_SHARE).scalar()
+    return sums.where(F.col("_n") >= least).select(
         "_lang", _shares("class_counts", "_chars").alias("_class_ref"), _shares("common_counts", "_n").alias("_word_ref")
     )
 
