@@ -180,3 +180,19 @@ def test_licences_come_from_notices_or_the_nearest_directory(spark):
     assert got == {
         "p/LICENSE": ("MIT", "p/LICENSE"), "p/a/x.py": ("MIT", "p/LICENSE"), "p/q/COPYING": ("CC-BY-4.0", "p/q/COPYING"),
         "p/q/r/y.py": ("CC-BY-4.0", "p/q/COPYING"), "z.py": (None, None), "p/q/own.py": ("Apache-2.0", "p/q/own.py")}
+
+
+def test_whole_licence_files_headers_and_identifiers_are_recognised(spark):
+    known = dict(licenses.known_texts()[::-1])
+    # The holders are made up for the test.
+    mit = "The MIT License (MIT)\n\nCopyright (c) 2019 Jorun Quist\n" + known["MIT"].split("MIT License", 1)[1]
+    header = dict(licenses.NOTICES)["LGPL-3.0"]
+    rows = [(f"{name}/LICENSE", known[name]) for name in ("GPL-2.0", "GPL-3.0", "LGPL-3.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-NC-4.0")]
+    rows += [("m/COPYING.txt", mit), ("m/src/x.c", "int x;"), ("h.c", f"/* Copyright (C) 2019 Jorun Quist\n\n{header} */\nint x;"),
+             ("s.py", "# SPDX-License-Identifier: MIT\nx = 1"), ("t.c", "/* SPDX-License-Identifier: (GPL-2.0-only OR MIT) */"),
+             ("u.md", "MIT License"), ("v.md", "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007"), ("w.md", "BSD 3-Clause License"),
+             ("LICENSE-fish", "We asked for a licence to sell fish, and the answer was no.")]
+    got = {r.path: r.licence for r in licenses.file_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert got == {path: path.split("/")[0] for path, _ in rows[:6]} | {
+        "m/COPYING.txt": "MIT", "m/src/x.c": "MIT", "h.c": "LGPL-3.0", "s.py": "MIT", "t.c": "(GPL-2.0-only OR MIT)",
+        "u.md": "MIT", "v.md": "GPL-3.0", "w.md": "BSD-3-Clause", "LICENSE-fish": None}
