@@ -1,17 +1,16 @@
 """Removing blocks of lines that a document shares with earlier ones.
 
 Documents meet through neighbouring lines, and through single long lines, that
-they share: each such unit links a document to the first document that has it,
-so even a unit found everywhere gives each document one partner.  A pair's
-shared units are aligned by patience diff (the longest run of units in the same
-order in both).  Aligned lines that form a block of some length go from the
-later document; a few common words, such as a menu or a greeting, stay.  Only
-hashes and positions are shuffled, never texts.
+they share: each such unit is looked up in the first document that has it, so
+even a unit found everywhere gives each document one partner.  All lines of
+shared units count, in whatever order and documents they stood before, so a
+moved block is found and a copy goes whole.  Repeated lines that form a block of
+some length go from the later document; a few common words, such as a menu or a
+greeting, stay.  Only hashes and positions are shuffled, never texts.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -26,45 +25,15 @@ from skein.llm.storage import written
 MIN_BLOCK_WORDS = 20
 _UNITS = "unit long, doc_id long, text_key long, at int, words int, next_words int, needed int"
 _UNIT_TYPES = [pa.int64()] * 3 + [pa.int32()] * 4
-_LINES = "array<struct<at:int,words:int>>"
-_LINES_TYPE = pa.list_(pa.struct([("at", pa.int32()), ("words", pa.int32())]))
 
 
-def align(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The longest chain of (position, position) pairs that rises on both sides.
+def covered_lines(units: list[dict]) -> dict[int, int]:
+    """The words of each line covered by ``units``, by the line's position.
 
-    Patience sorting: each pair goes on the leftmost pile whose top is not
-    smaller and remembers the top of the pile before.
+    A unit is the line ``at`` and, unless ``next_words`` is 0, the next one.
     """
-    tops: list[int] = []
-    piles: list[int] = []
-    back: list[int] = []
-    pairs = sorted(pairs, key=lambda pair: (pair[0], -pair[1]))  # one partner per position
-    for i, (_, other) in enumerate(pairs):
-        pile = bisect_left(tops, other)
-        back.append(piles[pile - 1] if pile else -1)
-        tops[pile : pile + 1], piles[pile : pile + 1] = [other], [i]
-    chain, i = [], piles[-1] if piles else -1
-    while i >= 0:
-        chain.append(pairs[i])
-        i = back[i]
-    return chain[::-1]
-
-
-def aligned_lines(units: list[dict]) -> dict[int, int]:
-    """The words of each line covered by aligned units, by the line's position.
-
-    A unit is the line ``at`` and, unless ``next_words`` is 0, the next one; it
-    stands at ``first_at`` in the other document.
-    """
-    best: dict[tuple[int, int], dict] = {}
-    for unit in units:
-        place = unit["at"], unit["first_at"]
-        if place not in best or unit["next_words"]:
-            best[place] = unit
     lines = {}
-    for place in align(list(best)):
-        unit = best[place]
+    for unit in units:
         lines[unit["at"]] = unit["words"]
         if unit["next_words"]:
             lines[unit["at"] + 1] = unit["next_words"]
@@ -87,7 +56,7 @@ def _units(docs: DataFrame, min_words: int) -> DataFrame:
     """One row per pair of neighbouring non-blank lines and per long line; ``at`` counts those lines.
 
     A unit's key holds how often it stood in the document before, so keys are
-    unique within a document and repeated lines align in order.
+    unique within a document and a line repeated more often than before stays.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,41 +86,27 @@ def shared_blocks(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> DataFram
     units = written(_units(docs, min_words), "line-units")
     firsts = (
         units.groupBy("unit")
-        .agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last_id"))
-        .where("last_id > first.doc_id")
-        .select("unit", F.col("first.doc_id").alias("first_id"), F.col("first.at").alias("first_at"))
+        .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+        .where("last_id > first_id")
+        .select("unit", "first_id")
     )
-    pairs = (
+    repeated = (
         units.join(firsts, "unit")
         .where("doc_id > first_id")
-        .groupBy("doc_id", "text_key", "needed", "first_id")
-        .agg(F.collect_list(F.struct("at", "first_at", "words", "next_words")).alias("units"))
-        .select("doc_id", "text_key", "needed", "units")
+        .groupBy("doc_id", "text_key", "needed")
+        .agg(F.collect_list(F.struct("at", "words", "next_words")).alias("units"))
     )
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [
-                [{"at": at, "words": words} for at, words in aligned_lines(units).items()]
-                for units in batch.column("units").to_pylist()
-            ]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array(found, _LINES_TYPE)], ["doc_id", "text_key", "needed", "lines"]
-            )
-
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             removed = [
-                long_blocks({line["at"]: line["words"] for line in lines}, needed)
-                for needed, lines in zip(*[c.to_pylist() for c in batch.columns[2:]])
+                long_blocks(covered_lines(units), needed) for needed, units in zip(*[c.to_pylist() for c in batch.columns[2:]])
             ]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:2], pa.array(removed, pa.list_(pa.int32()))], ["doc_id", "text_key", "removed"]
             )
 
-    aligned = pairs.mapInArrow(compare, f"doc_id long, text_key long, needed int, lines {_LINES}")
-    covered = aligned.groupBy("doc_id", "text_key", "needed").agg(F.flatten(F.collect_list("lines")).alias("lines"))
-    return covered.mapInArrow(choose, "doc_id long, text_key long, removed array<int>").where(F.size("removed") > 0)
+    return repeated.mapInArrow(choose, "doc_id long, text_key long, removed array<int>").where(F.size("removed") > 0)
 
 
 def line_report(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> DataFrame:

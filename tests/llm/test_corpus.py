@@ -159,6 +159,13 @@ def test_copies_go_whole_although_their_lines_come_from_several_documents(spark)
     assert {r.doc_id: r.removed for r in report.collect() if r.removed} == {3: [1, 2, 3], 4: [0, 1, 2, 3, 4, 5], 7: [0], 10: [0, 1]}
 
 
+def test_copies_go_whole_although_their_blocks_first_stood_in_another_order(spark):
+    x, y = ("\n".join(f"line {i} of block {name}" for i in range(40)) for name in "xy")
+    rows = [(1, f"{x}\n{y}"), *[(i, f"{y}\n{x}") for i in (2, 3, 4)], (5, f"{y}\nown line\n{x}")]
+    report = line_overlap.line_report(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert {r.doc_id: r.n_lines - r.n_removed for r in report.collect()} == {1: 80, 2: 0, 3: 0, 4: 0, 5: 1}
+
+
 def test_secrets_are_found_once_per_content(spark, tmp_path):
     # Made-up credentials.
     text = "é token=token: abcdefgh password = 'abc12345' " + "AKIA" + "Z" * 16 + " " + "0a" * 16
