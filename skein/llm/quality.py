@@ -2,8 +2,9 @@
 
 A document is compared with its language as a whole: the shares of character
 classes and of common words in the document against the same shares over every
-document of that language, by Jensen-Shannon distance.  Shouted text, tables of
-symbols or number dumps lie far from ordinary prose.  Short documents have too
+document of that language, by Jensen-Shannon distance.  Without a common language
+of its own it is compared with the nearest one.  Shouted text, tables of symbols
+or number dumps lie far from ordinary prose.  Short documents have too
 few words for stable shares, so they are not judged by distance.
 """
 
@@ -124,7 +125,7 @@ def language_references(measured: DataFrame) -> DataFrame:
         .select("*", _sum("class_counts").alias("_chars"), _sum("common_counts").alias("_n"))
     )
     least = sums.agg(F.sum("_n") * MIN_LANGUAGE_SHARE).scalar()
-    return sums.where(F.col("_n") >= least).select(
+    return sums.where((F.col("_n") >= least) & F.col("_lang").isNotNull()).select(
         "_lang", _shares("class_counts", "_chars").alias("_class_ref"), _shares("common_counts", "_n").alias("_word_ref")
     )
 
@@ -149,23 +150,47 @@ def judge(docs: DataFrame) -> DataFrame:
     The counts are n_words, word_chars, n_symbols, n_dup_lines and
     n_repeat_words (long); ``base_failed`` tells whether they alone reject the
     document.  A null text counts as empty and fails.  Documents whose language
-    is null or too rare for a reference, and those under
-    MIN_WORDS_FOR_DISTANCE words, are judged by the counts alone.  Texts are
-    read once; both the references and the verdicts come from the written counts.
+    is null or too rare for a reference get the distances from the nearest
+    reference.  Common words of a rare language are not those of its neighbours,
+    so such a document is judged by character classes only.  Documents under
+    MIN_WORDS_FOR_DISTANCE words are judged by the counts alone.  Texts are read
+    once; both the references and the verdicts come from the written counts.
     """
     measured = written(measure(docs.select("doc_id", "lang", "text")).drop("text"), "document-counts")
+    references = written(language_references(measured), "language-references")
+    ref = F.struct("_class_ref", "_word_ref")
+    own = references.select("_lang", F.array(ref).alias("_own"))
+    every = references.agg(F.collect_list(ref)).scalar()
+    classes, words = F.col("_classes"), F.col("_common")
+    words_comparable = F.col("_own").isNotNull() | F.col("lang").isNull()
+
+    def distances(ref: Column) -> Column:
+        return F.struct(
+            jensen_shannon(classes, ref["_class_ref"]).alias("class_distance"),
+            jensen_shannon(words, ref["_word_ref"]).alias("word_distance"),
+        )
+
+    def with_excess(d: Column) -> Column:
+        excess = F.greatest(d["class_distance"] / MAX_CLASS_DISTANCE, F.when(words_comparable, d["word_distance"] / MAX_WORD_DISTANCE))
+        return F.struct(excess.alias("excess"), d["class_distance"].alias("class_distance"), d["word_distance"].alias("word_distance"))
+
     judged = (
-        measured.join(F.broadcast(language_references(measured)), F.col("lang") == F.col("_lang"), "left")
+        measured.join(F.broadcast(own), F.col("lang") == F.col("_lang"), "left")
         .withColumn("_chars", _sum("class_counts"))
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
-        .withColumn("class_distance", jensen_shannon(_shares("class_counts", "_chars"), F.col("_class_ref")))
-        .withColumn("word_distance", jensen_shannon(_shares("common_counts", "n_words"), F.col("_word_ref")))
+        .withColumn("_classes", _shares("class_counts", "_chars"))
+        .withColumn("_common", _shares("common_counts", "n_words"))
+        .withColumn("_refs", F.coalesce("_own", every))
+        .withColumn("_distances", F.transform("_refs", distances))
+        .withColumn("_nearest", F.array_min(F.transform("_distances", with_excess)))
+        .withColumn("class_distance", F.col("_nearest.class_distance"))
+        .withColumn("word_distance", F.col("_nearest.word_distance"))
     )
     far = (F.col("n_words") >= MIN_WORDS_FOR_DISTANCE) & (
-        (F.col("class_distance") > MAX_CLASS_DISTANCE) | (F.col("word_distance") > MAX_WORD_DISTANCE)
+        (F.col("class_distance") > MAX_CLASS_DISTANCE) | (words_comparable & (F.col("word_distance") > MAX_WORD_DISTANCE))
     )
     return judged.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False))).drop(
-        "class_counts", "common_counts", "_chars", "_lang", "_class_ref", "_word_ref"
+        "class_counts", "common_counts", "_chars", "_lang", "_own", "_classes", "_common", "_refs", "_distances", "_nearest"
     )
 
 

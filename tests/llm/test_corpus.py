@@ -101,6 +101,21 @@ def test_quality_counts_and_verdicts(spark, docs, empty):
     assert quality.judge(docs).count() == docs.count() and quality.judge(empty).count() == 0
 
 
+def test_documents_without_a_common_language_are_judged_by_the_nearest(spark):
+    rng = random.Random(3)
+
+    def prose(language: str) -> str:
+        common = {"en": ["the", "of", "and", "to"], "de": ["der", "die", "und", "das"], "fi": ["ja", "on", "ei", "se"]}[language]
+        return " ".join(rng.choice(common) if rng.random() < 0.3 else "".join(rng.choices("aeinrst", k=5)) for _ in range(120))
+
+    rows = [(i, prose(lang), lang) for i in range(2400) for lang in [("en", "de")[i % 2]]]
+    rows += [(9000, prose("de"), None), (9001, prose("fi"), "fi"), (9002, prose("fi").upper(), "fi")]
+    rows += [(i, prose("en").upper(), None) for i in range(9003, 9020)]
+    judged = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).where("doc_id >= 9000").collect()
+    assert {r.doc_id: r.kept for r in judged} == {i: i < 9002 for i in range(9000, 9020)}
+    assert all(r.class_distance is not None and r.word_distance is not None for r in judged)
+
+
 def test_mixing_repeats_scarce_sources_and_drops_nothing(spark, empty):
     rows = [(i, "a b c d", "en", "big" if i % 10 else None, 1, "k") for i in range(400)]
     docs = spark.createDataFrame(rows, SCHEMA)
