@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.llm import benchmarks, line_overlap, mixing, quality, repeats, secrets, sharding, simhash, warc
+from skein.llm import (
+    benchmarks, line_overlap, mixing, neighbours, quality, repeats, secrets, sharding, simhash, token_alignment, warc,
+)
 from skein.llm.storage import written
 from skein.session import scratch_path
 from skein.sources.tables import read_table
@@ -94,3 +98,23 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(secrets.spans_text(base), 256).alias("base_sha256"),
         secrets.spans_text(F.col("findings")).alias("spans"),
     )
+
+
+def aligned_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary lie on every document.
+
+    ``tokenizers`` is a folder with ``byte_bpe_50k.tiktoken`` and ``piece_bpe_32k.model``,
+    by default the one that the environment variable TOKENIZER_DIR names.
+    """
+    files = []
+    for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"):
+        with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+            files.append(file.read())
+    aligned = token_alignment.align_tokens(read_table(spark, root, "documents"), *files, digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth embedding."""
+    vectors = read_table(spark, root, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
