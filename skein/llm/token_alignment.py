@@ -16,10 +16,8 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
-from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -38,44 +36,69 @@ BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 BLANK = r"[\pZ\x{85}\x{1c}-\x{1f}\x09-\x0d]"
 # Texts where a space is not always such a cut.
 UNEVEN_SPACES = f"^ | $| {BLANK}|{BLANK} "
-SLICE_WORDS, SLICE_PLACES = 500_000, 16_000_000
+# A slice ends after so many different words or so many words in all.
+SLICE_WORDS, SLICE_PLACES = 250_000, 16_000_000
+DOCS_AT_ONCE = 2_000
 
 ENCODED = (
     "slice string, doc_id long, n_a long, n_b long, n_groups long, groups string, places binary, "
-    "place int, word string, uses long, pairs array<long>"
+    "pairs array<long>, uses array<long>"
 )
 COUNTED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 
 
-def shared_ends(short: list[int], long: list[int]) -> Iterator[tuple[int, int, bool]]:
-    """For each token of ``short``, the tokens of ``long`` it overlaps, first and last, and whether both end there.
+def gallop(short: np.ndarray, long: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """For each number of ``short``, the first place in the sorted ``long`` from ``start`` on that holds no less.
 
-    Tokens are given by their ends, which rise to the same last end.  Each end is
-    sought from the place of the one before, in steps that double, then by halving.
+    The steps double until one reaches far enough; halving finds the place within
+    the last step.  All numbers move at once, and those that have arrived drop out.
     """
-    first = last = 0
-    for end in short:
-        step = 1
-        while last + step < len(long) and long[last + step] < end:
-            step *= 2
-        last = bisect_left(long, end, last, min(last + step, len(long)))
-        together = last < len(long) and long[last] == end
-        yield first, last, together
-        first = last + together
+    low, high = start.copy(), start.copy()
+    open_, step = np.arange(len(short)), 1
+    while len(open_):
+        behind = long[high[open_]] < short[open_]
+        open_ = open_[behind]
+        low[open_] = high[open_] + 1
+        high[open_] = np.minimum(start[open_] + step, len(long) - 1)
+        step *= 2
+    open_ = np.flatnonzero(low < high)
+    while len(open_):
+        middle = (low[open_] + high[open_]) // 2
+        behind = long[middle] < short[open_]
+        low[open_[behind]] = middle[behind] + 1
+        high[open_[~behind]] = middle[~behind]
+        open_ = open_[low[open_] < high[open_]]
+    return low
+
+
+def align(a: np.ndarray, b: np.ndarray, a_start: np.ndarray, b_start: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Last tokens of all groups in ``a`` and in ``b``, and all linked tokens in ``a`` and in ``b``.
+
+    ``a`` and ``b`` hold the ends of the tokens in bytes, rising to the same last
+    end.  ``a_start`` has for each token of ``b`` a token of ``a`` from which to
+    seek, and ``b_start`` the other way round.  The ends of the shorter list are
+    sought in the longer one: a common end closes a group, and between two ranks
+    lie the tokens that one token overlaps.
+    """
+    if len(a) > len(b):
+        b_last, a_last, b_linked, a_linked = align(b, a, b_start, a_start)
+        return a_last, b_last, a_linked, b_linked
+    last = gallop(a, b, b_start)
+    together = b[last] == a if len(a) else np.zeros(0, bool)
+    first = np.concatenate([[0], last[:-1] + together[:-1]])[: len(a)]
+    overlaps = last - first + 1
+    linked = np.repeat(np.arange(len(a)), overlaps)
+    offset = np.arange(len(linked)) - np.repeat(np.cumsum(overlaps) - overlaps, overlaps)
+    return np.flatnonzero(together), last[together], linked, first[linked] + offset
 
 
-def align(a: list[int], b: list[int]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """Ends of the groups as (tokens of ``a``, tokens of ``b``) so far, and all linked tokens.
+def packed(numbers: np.ndarray) -> bytes:
+    """Small numbers as bytes that compress well: all lowest bytes first, the highest last."""
+    return np.ascontiguousarray(numbers, np.int32).view(np.uint8).reshape(-1, 4).T.tobytes()
 
-    ``a`` and ``b`` hold the ends of the tokens in bytes.
-    """
-    swapped = len(a) > len(b)
-    groups, links = [], []
-    for i, (first, last, together) in enumerate(shared_ends(*(b, a) if swapped else (a, b))):
-        links += [(j, i) if swapped else (i, j) for j in range(first, last + 1)]
-        if together:
-            groups.append((last + 1, i + 1) if swapped else (i + 1, last + 1))
-    return groups, links
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view(np.int32).ravel()
 
 
 class TokenPair:
@@ -85,29 +108,50 @@ class TokenPair:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, byte_ranks.splitlines())}
         self.bytes = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
-        self.byte_token = {rank: token for token, rank in ranks.items()}
         ids = range(self.pieces.get_piece_size())
         names = [self.pieces.id_to_piece(i) for i in ids]
         self.piece_token = [
             bytes([int(name[3:5], 16)]) if self.pieces.is_byte(i) else name.replace("▁", " ").encode()
             for i, name in zip(ids, names)
         ]
-
-    def describe(self, words: list[str]) -> Iterator[tuple[bool, int, int, int, str, list[int]]]:
-        """For each word and the space before it: whether both give back its bytes, counts of tokens
-        and groups, the groups as text, and the linked ids as b * 2**32 + a."""
-        for word, b in zip(words, self.pieces.encode(words, num_threads=1)):
-            a = self.bytes.encode_ordinary(" " + word)
-            a_tokens, b_tokens = [self.byte_token[t] for t in a], [self.piece_token[t] for t in b]
-            if b"".join(b_tokens) != b"".join(a_tokens) or not b:
-                yield False, 0, 0, 0, "", []
-                continue
-            groups, links = align(list(accumulate(map(len, a_tokens))), list(accumulate(map(len, b_tokens))))
-            text, i, j = [], 0, 0
-            for to_i, to_j in groups:
-                text.append(f"{','.join(map(str, a[i:to_i]))}|{','.join(map(str, b[j:to_j]))}")
-                i, j = to_i, to_j
-            yield True, len(a), len(b), len(groups), ";".join(text), [(b[j] << 32) + a[i] for i, j in links]
+        self.a_size, self.b_size = np.zeros(max(ranks.values()) + 1, np.int64), np.array([len(t) for t in self.piece_token])
+        self.a_size[list(ranks.values())] = [len(token) for token in ranks]
+        # Ids as text with what follows them inside a group, at its end and, for pieces, at the end of a word.
+        self.a_text = np.array([[f"{i}{mark}" for i in range(len(self.a_size))] for mark in ",|"], object)
+        self.b_text = np.array([[f"{i}{mark}" for i in ids] for mark in (",", ";", ";\n")], object)
+
+    def describe(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, list[str], np.ndarray]:
+        """What the tokens of each word and the space before it look like.
+
+        Returns whether both tokenizers give back its bytes; its numbers of tokens
+        in each, groups and links; its groups as text; and the linked ids of all
+        words, one after the other, as b * 2**32 + a.
+        """
+        spaced = [" " + word for word in words]
+        a_ids, b_ids = list(map(self.bytes.encode_ordinary, spaced)), self.pieces.encode(words, num_threads=1)
+        token = self.piece_token.__getitem__
+        sound = np.array([b"".join(map(token, b)) == s.encode() for b, s in zip(b_ids, spaced)], bool)
+        kept = np.flatnonzero(sound)
+        a_count, b_count = (np.array([len(ids[w]) for w in kept], np.int64) for ids in (a_ids, b_ids))
+        a, b = (np.array([i for w in kept for i in ids[w]], np.int64) for ids in (a_ids, b_ids))
+        a_first, b_first = np.cumsum(a_count) - a_count, np.cumsum(b_count) - b_count
+        a_last, b_last, a_linked, b_linked = align(
+            np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b]), np.repeat(a_first, b_count), np.repeat(b_first, a_count)
+        )
+        of_a, of_b = np.repeat(np.arange(len(kept)), a_count), np.repeat(np.arange(len(kept)), b_count)
+        counts = np.zeros((len(words), 4), np.int64)
+        counts[kept] = np.column_stack([a_count, b_count, np.bincount(of_a[a_last], minlength=len(kept)), np.bincount(of_a[a_linked], minlength=len(kept))])
+        # Groups are written one after the other, the tokens of a before those of b.
+        marks = np.empty(len(a) + len(b), object)
+        a_ends, b_ends = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        a_ends[a_last], b_ends[b_last] = 1, 1
+        a_group, b_group = np.cumsum(a_ends) - a_ends, np.cumsum(b_ends) - b_ends
+        b_ends[b_first + b_count - 1] = 2
+        marks[np.arange(len(a)) + np.concatenate([[0], b_last + 1])[a_group]] = self.a_text[a_ends, a]
+        marks[np.arange(len(b)) + (a_last + 1)[b_group]] = self.b_text[b_ends, b]
+        groups = np.full(len(words), "", object)
+        groups[kept] = "".join(marks.tolist()).split("\n")[:-1]
+        return sound, counts, groups.tolist(), (b[b_linked] << 32) + a[a_linked]
 
 
 token_pair = lru_cache(maxsize=2)(TokenPair)
@@ -119,7 +163,7 @@ class Slice:
     def __init__(self, name: str, tokens: TokenPair, digest: bool):
         self.name, self.tokens, self.digest = name, tokens, digest
         self.place: dict[str, int] = {}
-        self.sound, self.counts, self.groups, self.pairs = [], [], [], []
+        self.sound, self.counts, self.groups, self.pairs = np.zeros(0, bool), np.zeros((0, 4), np.int64), [], []
         self.uses, self.places = np.zeros(0, np.int64), 0
 
     def add(self, ids: pa.Array, texts: pa.ListArray) -> pa.RecordBatch:
@@ -127,82 +171,84 @@ class Slice:
         coded = texts.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
         new = [w for w in words if w not in self.place]
-        self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
-        for sound, *counts, groups, pairs in self.tokens.describe(new):
-            self.sound.append(sound)
-            self.counts.append(counts)
-            self.groups.append(groups)
+        if new:
+            self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
+            sound, counts, groups, pairs = self.tokens.describe(new)
+            self.sound, self.counts = np.concatenate([self.sound, sound]), np.concatenate([self.counts, counts])
+            self.groups += groups
             self.pairs.append(pairs)
-        of_word = np.array([self.place[w] for w in words], np.int32)
-        places = of_word[coded.indices.to_numpy()]
+        places = np.array([self.place[w] for w in words], np.int32)[coded.indices.to_numpy()]
         ends = np.cumsum(texts.value_lengths().to_numpy())
         starts = ends - texts.value_lengths().to_numpy()
-        sound = np.logical_and.reduceat(np.array(self.sound)[places], starts)
-        counts = np.add.reduceat(np.array(self.counts, np.int64)[places], starts) * sound[:, None]
-        used = places[np.repeat(sound, ends - starts)]
-        self.uses = np.bincount(used, minlength=len(self.place)) + np.pad(self.uses, (0, len(new)))
+        sound = np.logical_and.reduceat(self.sound[places], starts)
+        counts = np.add.reduceat(self.counts[places], starts) * sound[:, None]
+        used = np.bincount(places[np.repeat(sound, ends - starts)], minlength=len(self.place))
+        self.uses = used + np.pad(self.uses, (0, len(new)))
         self.places += len(places)
         groups, blobs = [], []
         for ok, start, end in zip(sound, starts, ends):
-            text = ";".join(map(self.groups.__getitem__, places[start:end].tolist())) if ok else ""
+            text = "".join(map(self.groups.__getitem__, places[start:end].tolist()))[:-1] if ok else ""
             groups.append(hashlib.sha256(text.encode()).hexdigest() if self.digest and ok else text)
-            blobs.append(places[start:end].tobytes() if ok else b"")
-        return self._rows(doc_id=ids, n_a=counts[:, 0], n_b=counts[:, 1], n_groups=counts[:, 2], groups=groups, places=blobs)
-
-    def words(self) -> pa.RecordBatch:
-        """Rows for the words that sound documents use."""
-        used, words = np.flatnonzero(self.uses), list(self.place)
-        return self._rows(
-            place=used, word=[words[i] for i in used], uses=self.uses[used], pairs=[self.pairs[i] for i in used]
-        )
+            blobs.append(packed(places[start:end]) if ok else b"")
+        return rows(self.name, doc_id=ids, n_a=counts[:, 0], n_b=counts[:, 1], n_groups=counts[:, 2], groups=groups, places=blobs)
+
+    def dictionary(self) -> pa.RecordBatch:
+        """One row: all id pairs with their number of links, and the pairs of each word."""
+        pairs, of_word = np.unique(np.concatenate(self.pairs), return_inverse=True)
+        links = np.bincount(of_word, np.repeat(self.uses, self.counts[:, 3]), len(pairs)).astype(np.int64)
+        # The numbers of links of all words, then their pairs.
+        places = packed(np.concatenate([[len(self.place)], self.counts[:, 3], of_word]))
+        return rows(self.name, pairs=[pairs], uses=[links], places=[places])
+
 
-    def _rows(self, **columns) -> pa.RecordBatch:
-        n = len(next(iter(columns.values())))
-        columns["slice"] = pa.array([self.name] * n, pa.string())
-        return pa.record_batch([
-            pa.nulls(n, kind) if name not in columns else pa.array(columns[name]).cast(kind) for name, kind in ENCODED_TYPES
-        ], names=[name for name, _ in ENCODED_TYPES])
+_ARROW = {"string": pa.string(), "long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
 
 
-_ARROW = {"string": pa.string(), "long": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
-ENCODED_TYPES = [(name, _ARROW[kind]) for name, kind in map(str.split, ENCODED.split(", "))]
+def rows(part: str, **columns) -> pa.RecordBatch:
+    """A batch of the encoded table; columns that are not given are null."""
+    n = len(next(iter(columns.values())))
+    kinds = [field.split() for field in ENCODED.split(", ")]
+    columns["slice"] = [part] * n
+    arrays = [pa.array(columns[c], _ARROW[kind]) if c in columns else pa.nulls(n, _ARROW[kind]) for c, kind in kinds]
+    return pa.record_batch(arrays, names=[c for c, _ in kinds])
 
 
 def _encode(batches: Iterator[pa.RecordBatch], files: tuple[bytes, bytes], digest: bool) -> Iterator[pa.RecordBatch]:
     tokens, task, part, n = token_pair(*files), TaskContext.get().partitionId(), None, 0
-    for batch in batches:
+    for batch in (b.slice(at, DOCS_AT_ONCE) for b in batches for at in range(0, b.num_rows, DOCS_AT_ONCE)):
         ids, texts = batch.column("doc_id"), batch.column("text")
         filled = pc.greater(pc.fill_null(pc.binary_length(texts), 0), 0)
         uneven = pc.fill_null(pc.match_substring_regex(texts, UNEVEN_SPACES), False)
-        for rows, cut in (
+        for chosen, cut in (
             (pc.and_(filled, pc.invert(uneven)), lambda t: pc.split_pattern(t, " ")),
             (pc.and_(filled, uneven), lambda t: pa.array([BETWEEN_WORDS.split(x) for x in t.to_pylist()])),
         ):
-            if rows.true_count:
+            if chosen.true_count:
                 if part is None:
                     part, n = Slice(f"{task}-{n}", tokens, digest), n + 1
-                yield part.add(ids.filter(rows), cut(texts.filter(rows)))
+                yield part.add(ids.filter(chosen), cut(texts.filter(chosen)))
                 if len(part.place) > SLICE_WORDS or part.places > SLICE_PLACES:
-                    yield part.words()
+                    yield part.dictionary()
                     part = None
         if without := pc.invert(filled).true_count:
-            none = np.zeros(without, np.int64)
-            empty = Slice("", tokens, digest)
-            yield empty._rows(
-                doc_id=ids.filter(pc.invert(filled)), n_a=none, n_b=none, n_groups=none, groups=[""] * without, places=[b""] * without
-            )
+            zeros = dict.fromkeys(("n_a", "n_b", "n_groups"), np.zeros(without, np.int64))
+            yield rows("", doc_id=ids.filter(pc.invert(filled)), **zeros, groups=[""] * without)
     if part is not None:
-        yield part.words()
+        yield part.dictionary()
 
 
-def _count_links(docs: pa.Table, words: pa.Table) -> pa.Table:
+def _count_links(encoded: pa.Table, known: pa.Table) -> pa.Table:
     """Adds up the figures of all words of each document of a slice."""
-    at = words.column("place").to_numpy()
-    figures = np.zeros((2, at.max(initial=-1) + 1), np.int64)
-    figures[:, at] = [words.column("n_best").to_numpy(), words.column("count_sum").to_numpy()]
-    sums = [figures[:, np.frombuffer(p, np.int32)].sum(axis=1) for p in docs.column("places").to_pylist()]
+    is_doc = pc.is_valid(encoded.column("n_a"))
+    docs, dictionary = encoded.filter(is_doc), unpacked(encoded.filter(pc.invert(is_doc)).column("places")[0].as_py())
+    links, of_word = np.split(dictionary[1:], [dictionary[0]])
+    figures = np.zeros((2, known.num_rows), np.int64)
+    figures[:, known.column("at").to_numpy()] = [known.column("best").to_numpy(), known.column("links").to_numpy()]
+    sums = np.concatenate([np.zeros((2, 1), np.int64), np.cumsum(figures[:, of_word], axis=1)], axis=1)
+    ends = np.cumsum(links, dtype=np.int64)
+    of_place = sums[:, ends] - sums[:, ends - links]
+    best, total = np.array([of_place[:, unpacked(p)].sum(axis=1) for p in docs.column("places").to_pylist()]).T
     n_a, n_b, n_groups = (docs.column(c).to_numpy() for c in ("n_a", "n_b", "n_groups"))
-    best, total = np.array(sums, np.int64).reshape(-1, 2).T
     return pa.table({
         "doc_id": docs.column("doc_id"), "n_a": n_a, "n_b": n_b, "n_groups": n_groups,
         # Each token of a group but the first starts one more overlap.
@@ -228,19 +274,17 @@ def align_tokens(docs: DataFrame, byte_ranks: bytes, piece_model: bytes, digest:
     files = (byte_ranks, piece_model)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     encoded = written(texts.mapInArrow(lambda batches: _encode(batches, files, digest), ENCODED), "encoded-texts")
-    in_slice = encoded.where("word is not null").select("slice", "place", "word", "uses", "pairs")
-    words = written(in_slice.groupBy("word").agg(F.sum("uses").alias("uses"), F.first("pairs").alias("pairs")), "words")
-    pair = F.explode("pairs").alias("pair")
-    counts = words.select(pair, "uses").groupBy("pair").agg(F.sum("uses").alias("links"))
+    in_slice = encoded.where("pairs is not null").select(
+        F.col("slice").alias("of_slice"), F.posexplode(F.arrays_zip("pairs", "uses")).alias("at", "pair")
+    ).select("of_slice", "at", "pair.*")
     # A piece id has at most as many pairs as the other vocabulary has ids.
     of_piece = Window.partitionBy(F.shiftright("pair", 32))
-    counts = counts.withColumn("best", (F.col("links") == F.max("links").over(of_piece)).cast("long"))
-    figures = (
-        words.select("word", pair).join(counts, "pair")
-        .groupBy("word").agg(F.sum("best").alias("n_best"), F.sum("links").alias("count_sum"))
+    counts = (
+        in_slice.groupBy(F.col("pairs").alias("pair")).agg(F.sum("uses").alias("links"))
+        .withColumn("best", (F.col("links") == F.max("links").over(of_piece)).cast("long"))
     )
-    known = in_slice.select(F.col("slice").alias("of_slice"), "place", "word").join(figures, "word").drop("word")
-    texts = encoded.where("word is null").select("slice", "doc_id", "n_a", "n_b", "n_groups", "groups", "places")
-    with_tokens = texts.where("n_a > 0").groupBy("slice").cogroup(known.groupBy("of_slice")).applyInArrow(_count_links, COUNTED)
+    known = in_slice.join(counts, F.col("pairs") == F.col("pair")).select("of_slice", "at", "links", "best")
+    rows_of = encoded.where("slice != ''").select("slice", "doc_id", "n_a", "n_b", "n_groups", "groups", "places")
+    with_words = rows_of.groupBy("slice").cogroup(known.groupBy("of_slice")).applyInArrow(_count_links, COUNTED)
     zeros = {c: F.lit(0).cast("long") for c in ("n_links", "n_best", "count_sum")}
-    return with_tokens.union(texts.where("n_a = 0").withColumns(zeros).select(with_tokens.columns))
+    return with_words.union(encoded.where("slice = ''").withColumns(zeros).select(with_words.columns))

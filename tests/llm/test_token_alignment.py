@@ -8,11 +8,12 @@ import random
 from collections import Counter
 from itertools import accumulate
 
+import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from skein.llm.token_alignment import align, align_tokens, shared_ends
+from skein.llm.token_alignment import align, align_tokens, packed, unpacked
 
 FOLDER = os.environ.get("TOKENIZER_DIR")
 SCHEMA = "doc_id long, text string, slice string, word int"
@@ -32,13 +33,19 @@ def test_overlaps_equal_those_of_all_pairs():
     for _ in range(200):
         size = rng.randint(1, 60)
         a, b = (sorted({*rng.sample(range(1, size + 1), rng.randint(0, size)), size}) for _ in range(2))
-        groups, links = align(a, b)
-        assert groups == [(a.index(e) + 1, b.index(e) + 1) for e in sorted({*a} & {*b})]
+        from_start = (np.zeros(len(b), int), np.zeros(len(a), int))
+        a_last, b_last, *linked = (part.tolist() for part in align(np.array(a), np.array(b), *from_start))
+        assert list(zip(a_last, b_last)) == [(a.index(e), b.index(e)) for e in sorted({*a} & {*b})]
         starts = [[0, *a], [0, *b]]
-        assert sorted(links) == [
+        assert sorted(zip(*linked)) == [
             (i, j) for i in range(len(a)) for j in range(len(b)) if max(starts[0][i], starts[1][j]) < min(a[i], b[j])
         ]
-    assert list(shared_ends([], [])) == []
+
+
+def test_packed_numbers_come_back():
+    numbers = np.array([0, 1, 255, 256, 70_000, 2**31 - 1])
+    assert unpacked(packed(numbers)).tolist() == numbers.tolist()
+    assert unpacked(packed(numbers[:0])).tolist() == []
 
 
 @pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR names no folder of vocabulary files")
