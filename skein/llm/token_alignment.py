@@ -37,7 +37,7 @@ BLANK = r"[\pZ\x{85}\x{1c}-\x{1f}\x09-\x0d]"
 # Texts where a space is not always such a cut.
 UNEVEN_SPACES = f"^ | $| {BLANK}|{BLANK} "
 # A slice ends after so many different words or so many words in all.
-SLICE_WORDS, SLICE_PLACES = 250_000, 16_000_000
+SLICE_WORDS, SLICE_PLACES = 150_000, 4_000_000
 DOCS_AT_ONCE = 2_000
 
 ENCODED = (
