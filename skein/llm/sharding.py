@@ -1,7 +1,7 @@
 """Dealing documents to shards balanced in bytes, tokens and rows at once.
 
-Documents are first gathered into a bounded number of items: equal texts always
-share an item, and most items hold many small groups.  The items are then
+Documents are first gathered into a bounded number of items: equal texts share an
+item unless they outgrow a shard, and most items hold many small groups.  The items are then
 placed one after another, largest first, each into the shard where the dot
 product of its size vector with the shard's residual capacity is highest.  Only
 the item totals reach the driver, a few thousand rows whatever the table holds.
@@ -19,8 +19,8 @@ from skein.operators.numbering import number_within
 
 BUNDLES = 8192
 # A group of equal texts above 1/HEAVY of all bytes, tokens or rows is an item
-# of its own (at most 3 * HEAVY of them); above 1/WHOLE it is cut into pieces.
-HEAVY, WHOLE = 1024, 64
+# of its own (at most 3 * HEAVY of them).
+HEAVY = 1024
 SWAPS = 200
 
 
@@ -64,9 +64,9 @@ def _swap_even(shares: np.ndarray, placed: np.ndarray, shards: int) -> np.ndarra
 def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     """``docs`` with a ``shard`` from 0 to ``shards`` - 1.
 
-    Equal texts stay together unless their group outgrows 1/64 of the table,
-    when it is spread in pieces.  Null texts are equal to each other and count
-    one byte.  An empty table gives no rows.
+    Equal texts stay together unless their group outgrows a shard; then its copies
+    are numbered and cut into as few even pieces as fit.  Null texts are equal to
+    each other and to empty ones and count one byte.  An empty table gives no rows.
     """
     group = F.xxhash64(F.coalesce("text", F.lit("")))
     sizes = [F.sum(c).alias(c) for c in ("bytes", "tokens", "rows")]
@@ -82,27 +82,33 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
         return docs.withColumn("shard", F.lit(0))
     share = F.greatest(*[F.col(c) / max(total[c], 1) for c in ("bytes", "tokens", "rows")])
     # One row cannot be cut, so a group has at most as many pieces as rows.
-    pieces = F.least(F.ceil(share * WHOLE), F.col("rows")).cast("int")
-    heavy = groups.where(share > 1 / HEAVY).select("group", *("bytes", "tokens", "rows"), pieces.alias("pieces")).collect()
-    pieces_of = {r["group"]: r["pieces"] for r in heavy}
-    firsts = dict(zip(pieces_of, BUNDLES + np.cumsum([0, *pieces_of.values()])))
-
+    pieces = F.least(F.ceil(share * shards), F.col("rows")).cast("int")
+    heavy = groups.where(share > 1 / HEAVY).select("group", "bytes", "tokens", "rows", pieces.alias("pieces")).collect()
     light = groups.where(share <= 1 / HEAVY).groupBy(F.pmod("group", F.lit(BUNDLES)).alias("item")).agg(*sizes).collect()
     keys = [r["item"] for r in light]
     vectors = [[r["bytes"], r["tokens"], r["rows"]] for r in light]
+    cut, first = [], BUNDLES
     for r in heavy:
-        keys += range(firsts[r["group"]], firsts[r["group"]] + r["pieces"])
-        vectors += [[r[c] / r["pieces"] for c in ("bytes", "tokens", "rows")]] * r["pieces"]
+        # Copy c of n goes to piece c * pieces // n, and all copies are equally large.
+        ends = -(-np.arange(r["pieces"] + 1) * r["rows"] // r["pieces"])
+        keys += range(first, first + r["pieces"])
+        vectors += [[r[c] * part / r["rows"] for c in ("bytes", "tokens", "rows")] for part in np.diff(ends)]
+        cut.append((r["group"], first, r["pieces"], r["rows"]))
+        first += r["pieces"]
     placed = pack(np.array(vectors, float), shards)
 
     spark = docs.sparkSession
     homes = spark.createDataFrame([(int(k), int(s)) for k, s in zip(keys, placed)], "_item long, shard int")
-    cut = spark.createDataFrame([(g, int(firsts[g]), p) for g, p in pieces_of.items()], "_group long, _first long, _pieces int")
-    dealt = docs.drop("shard").withColumn("_key", group).join(F.broadcast(cut), F.col("_key") == F.col("_group"), "left")
-    piece = F.col("_first") + F.pmod(F.xxhash64("doc_id"), F.col("_pieces"))
-    dealt = dealt.withColumn("_home", F.coalesce(piece, F.pmod("_key", F.lit(BUNDLES))))
-    return dealt.join(F.broadcast(homes), F.col("_home") == F.col("_item")).drop(
-        "_key", "_group", "_first", "_pieces", "_home", "_item"
+    known = spark.createDataFrame(cut, "_group long, _from long, _pieces int, _rows long")
+    dealt = docs.drop("shard").withColumn("_key", group).join(F.broadcast(known), F.col("_key") == F.col("_group"), "left")
+    split = F.coalesce("_pieces", F.lit(1)) > 1
+    copies = dealt.where(~split).withColumn("_copy", F.lit(0).cast("long"))
+    if any(pieces > 1 for _, _, pieces, _ in cut):
+        copies = copies.unionByName(number_within(dealt.where(split), ["_key"], "doc_id", "_copy"))
+    piece = F.col("_from") + F.floor(F.col("_copy") * F.col("_pieces") / F.col("_rows"))
+    homed = copies.withColumn("_home", F.coalesce(piece, F.pmod("_key", F.lit(BUNDLES))))
+    return homed.join(F.broadcast(homes), F.col("_home") == F.col("_item")).drop(
+        "_key", "_group", "_from", "_pieces", "_rows", "_copy", "_home", "_item"
     )
 
 
