@@ -13,6 +13,9 @@ task, not one task holding all of its rows.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
@@ -43,6 +46,9 @@ GAME_SCHEMA = StructType(
 DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 YEAR_DIGITS = r"\A[0-9]+\z"
 
+# A line the CSV reader takes for empty: nothing but blanks and control characters.
+BLANK_LINE = r"\A[\x00-\x20]+\z"
+
 # The text of a change message: a rank and what happened to it.
 CATALOGUE_CHANGE = r"\Arank=([0-9]+);op=(upsert|delete)\z"
 
@@ -210,7 +216,8 @@ def read_catalogue_csv(spark: SparkSession, path: str, malformed: bool = False)
     """Raw string records of the catalogue CSV files under ``path``, headers removed.
 
     With ``malformed``, records of another length are kept: missing fields are
-    null and surplus ones are ignored.
+    null and surplus ones are ignored.  A line of only blanks is then a record
+    too; the CSV reader skips such lines, so they are read as text.
     """
     raw = (
         spark.read.options(**CATALOGUE_CSV_OPTIONS)
@@ -223,7 +230,12 @@ def read_catalogue_csv(spark: SparkSession, path: str, malformed: bool = False)
     is_header = F.lit(True)
     for column, text in zip(CATALOGUE_COLUMNS, header_fields):
         is_header = is_header & (F.col(column) == F.lit(text))
-    return raw.where(~F.coalesce(is_header, F.lit(False)))
+    records = raw.where(~F.coalesce(is_header, F.lit(False)))
+    if malformed:
+        lines = spark.read.option("recursiveFileLookup", "true").text(path)
+        blank = lines.where(F.col("value").rlike(BLANK_LINE)).withColumnRenamed("value", CATALOGUE_COLUMNS[0])
+        records = records.unionByName(blank, allowMissingColumns=True)
+    return records
 
 
 def validate_catalogue_records(raw: DataFrame) -> DataFrame:
@@ -289,3 +301,42 @@ def with_types(records: DataFrame, types: dict[str, str]) -> DataFrame:
         return (value if data_type == "string" else F.trim(value).try_cast(data_type)).alias(column)
 
     return records.select(*[typed(c, t) for c, t in types.items()])
+
+
+def sales_subtotals(games: DataFrame) -> DataFrame:
+    """Games and worldwide sales by genre, platform and year, with every subtotal.
+
+    A column that is summed over is null and flagged, which tells a subtotal
+    from games whose genre or year is unknown.  Repeated rows count once.
+    """
+    by = {"genre": "all_genres", "platform": "all_platforms", "year": "all_years"}
+    totals = games.distinct().cube(*by).agg(
+        *[F.grouping(column).cast("boolean").alias(flag) for column, flag in by.items()],
+        F.count(F.lit(1)).alias("games"),
+        F.sum("global_sales").alias("sales"),
+    )
+    # An empty catalogue still has a grand total in Spark; there is nothing to report.
+    return totals.where("games > 0")
+
+
+def plain_form(names: pd.Series) -> pd.Series:
+    """Names without differences of case, width or outer blanks."""
+
+    def plain(name: str) -> str:
+        folded = unicodedata.normalize("NFKC", name).casefold()
+        return unicodedata.normalize("NFKC", folded).strip(" ")
+
+    return names.map(plain)
+
+
+def merge_publisher_names(games: DataFrame) -> DataFrame:
+    """Every spelling of a publisher with its main spelling and number of games.
+
+    Spellings of one plain form are one publisher, named as in most of its rows,
+    on a tie by the first spelling in code point order.  Rows are counted first,
+    so only distinct spellings are compared.
+    """
+    spellings = games.where(F.col("publisher").isNotNull()).groupBy("publisher").agg(F.count(F.lit(1)).alias("games"))
+    plain = spellings.withColumn("_plain", F.pandas_udf(plain_form, "string")("publisher"))
+    usual = Window.partitionBy("_plain").orderBy(F.desc("games"), "publisher")
+    return plain.select("publisher", F.first("publisher").over(usual).alias("main_name"), "games")

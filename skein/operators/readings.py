@@ -1,4 +1,4 @@
-"""Phone sensor readings per user: sessions, unusual traffic, clusters, state at a moment.
+"""Phone sensor readings: loading, and per user sessions, unusual traffic, clusters, meetings.
 
 One user may own a large share of all readings, so no step gathers a user's
 readings in one task.  They are cut into slices of time or of sorted values,
@@ -11,12 +11,13 @@ import datetime as dt
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.functions.sizing import broadcast_written
 from skein.operators.numbering import number_within
-from skein.session import scratch_path
+from skein.session import path_exists, scratch_path
 
 SLICE_MICROS = 6 * 3600 * 1_000_000
 
@@ -36,8 +37,8 @@ def _time_slice(moment: str) -> Column:
     return F.floor(F.unix_micros(F.col(moment)) / F.lit(SLICE_MICROS))
 
 
-def _join_spans(spans: DataFrame, keys: list[str], gap: dt.timedelta) -> DataFrame:
-    """Spans of each ``keys`` group with those at most ``gap`` apart made one."""
+def _join_spans(spans: DataFrame, keys: list[str], gap: dt.timedelta, *more: Column) -> DataFrame:
+    """Spans of each ``keys`` group with those at most ``gap`` apart made one; ``more`` are further aggregates."""
     in_time = Window.partitionBy(*keys).orderBy("started_at", "ended_at")
     pause = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_time))
     opens = F.when(pause > F.lit(gap // dt.timedelta(microseconds=1)), 1).otherwise(0)
@@ -51,6 +52,7 @@ def _join_spans(spans: DataFrame, keys: list[str], gap: dt.timedelta) -> DataFra
             F.max("ended_at").alias("ended_at"),
             F.sum("readings").alias("readings"),
             F.sum("traffic_rx").alias("traffic_rx"),
+            *more,
         )
         .drop("_session")
     )
@@ -62,17 +64,127 @@ def screen_sessions(readings: DataFrame, gap: dt.timedelta = dt.timedelta(minute
     Sessions form inside slices of time first; a user then has at most a few
     spans per slice left, which are joined across slice borders.
     """
-    lit = distinct_readings(readings.where(F.col("screen_on")), "user_id", "time_stemp", "traffic_rx")
-    points = lit.select(
+    return _screen_sessions(readings, gap)
+
+
+def _screen_sessions(readings: DataFrame, gap: dt.timedelta, with_apps: bool = False) -> DataFrame:
+    apps = [F.array_compact(F.array("app_label")).alias("apps")] if with_apps else []
+    more = [F.array_distinct(F.flatten(F.collect_list("apps"))).alias("apps")] if with_apps else []
+    columns = ["user_id", "time_stemp", "traffic_rx", *["app_label"] * with_apps]
+    points = distinct_readings(readings.where(F.col("screen_on")), *columns).select(
         "user_id",
         _time_slice("time_stemp").alias("slice"),
         F.col("time_stemp").alias("started_at"),
         F.col("time_stemp").alias("ended_at"),
         F.lit(1).cast("bigint").alias("readings"),
         "traffic_rx",
+        *apps,
     )
-    within = _join_spans(points, ["user_id", "slice"], gap).drop("slice")
-    return _join_spans(within, ["user_id"], gap)
+    within = _join_spans(points, ["user_id", "slice"], gap, *more).drop("slice")
+    return _join_spans(within, ["user_id"], gap, *more)
+
+
+def apps_used_together(
+    readings: DataFrame, min_share: float = 0.001, gap: dt.timedelta = dt.timedelta(minutes=30)
+) -> DataFrame:
+    """Sets of two or more apps that occur in at least ``min_share`` of the screen sessions.
+
+    ``lift`` compares a set's share of the sessions with what its apps' single
+    shares would give by chance.  Sessions without an app are left out.
+    """
+    spark = readings.sparkSession
+    path = scratch_path(spark, "session-apps")
+    _screen_sessions(readings, gap, with_apps=True).where(F.size("apps") > 0).select("apps").write.parquet(path)
+    sessions = spark.read.parquet(path)
+    n = sessions.count()
+    if not n:
+        return spark.createDataFrame([], "apps array<string>, sessions bigint, lift double")
+    # A share that falls just on a whole number of sessions must not round up.
+    growth = FPGrowth(itemsCol="apps", minSupport=min_share * (1 - 1e-9))
+    path = scratch_path(spark, "app-sets")
+    growth.fit(sessions).freqItemsets.select(F.array_sort("items").alias("apps"), F.col("freq").alias("sessions")).write.parquet(path)
+    sets = spark.read.parquet(path)
+    single = sets.where(F.size("apps") == 1).select(F.col("apps")[0].alias("app"), (F.col("sessions") / n).alias("share"))
+    return (
+        sets.where(F.size("apps") > 1)
+        .select("*", F.explode("apps").alias("app"))
+        .join(single, "app")
+        .groupBy("apps", "sessions")
+        .agg(F.product("share").alias("by_chance"))
+        .select("apps", "sessions", (F.col("sessions") / n / F.col("by_chance")).alias("lift"))
+    )
+
+
+def _start_of(seconds: int) -> Column:
+    return F.timestamp_seconds(F.floor(F.unix_seconds("start") / seconds) * seconds)
+
+
+def active_users(readings: DataFrame, precision: int = 15) -> DataFrame:
+    """Estimated number of users with a reading in each UTC hour, day and month.
+
+    Each hour is summed up once in a sketch of at most 2 ** ``precision`` small
+    registers, written as a table; days and months merge the sketches of their
+    hours.  The standard error is under 1 % at the default precision.
+    """
+    spark = readings.sparkSession
+    path = scratch_path(spark, "hourly-users")
+    named = readings.where(F.col("user_id").isNotNull()).select("user_id", F.col("time_stemp").alias("start"))
+    hourly = named.groupBy(_start_of(3600).alias("start")).agg(F.hll_sketch_agg("user_id", precision).alias("users"))
+    hourly.write.parquet(path)
+    hours = spark.read.parquet(path)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("start") / 86400).cast("int"))
+    month = F.timestamp_seconds(F.unix_date(F.trunc(day, "month")).cast("long") * 86400)
+    longer = [
+        hours.groupBy(F.lit(name).alias("period"), start.alias("start")).agg(F.hll_union_agg("users").alias("users"))
+        for name, start in [("day", _start_of(86400)), ("month", month)]
+    ]
+    periods = hours.select(F.lit("hour").alias("period"), "start", "users").union(longer[0]).union(longer[1])
+    return periods.withColumn("users", F.hll_sketch_estimate("users").cast("double"))
+
+
+def wifi_encounters(readings: DataFrame, window: dt.timedelta = dt.timedelta(minutes=10)) -> DataFrame:
+    """Pairs of users with readings on the same Wi-Fi network at most ``window`` apart.
+
+    Readings meet only inside slices of time as long as the window: each is
+    compared with those of its own and the neighbouring slices.
+    """
+    micros = window // dt.timedelta(microseconds=1)
+    seen = distinct_readings(readings, "user_id", "wifi_ssid", "time_stemp").where(F.trim("wifi_ssid") != "")
+    part = F.floor(F.unix_micros("time_stemp") / F.lit(max(micros, 1)))
+    one = seen.select("wifi_ssid", part.alias("part"), F.col("user_id").alias("user_a"), F.col("time_stemp").alias("at_a"))
+    near = F.explode(F.array(part - 1, part, part + 1)).alias("part")
+    other = seen.select("wifi_ssid", near, F.col("user_id").alias("user_b"), F.col("time_stemp").alias("at_b"))
+    apart = F.abs(F.unix_micros("at_a") - F.unix_micros("at_b"))
+    return (
+        one.join(other, ["wifi_ssid", "part"])
+        .where((F.col("user_a") < F.col("user_b")) & (apart <= micros))
+        .groupBy("user_a", "user_b")
+        .agg(
+            F.count(F.lit(1)).alias("encounters"),
+            F.count_distinct("wifi_ssid").alias("networks"),
+            F.min(F.least("at_a", "at_b")).alias("first_at"),
+            F.max(F.greatest("at_a", "at_b")).alias("last_at"),
+        )
+    )
+
+
+def load_readings(batch: DataFrame, path: str) -> None:
+    """Add a batch of readings to the table at ``path``, partitioned by UTC day of measurement.
+
+    Only readings whose uuid the table lacks are appended, so copies count once,
+    days without new readings stay untouched, and a repeated or resumed run adds
+    only what is missing.  Copies of a reading are measured on the same day, so
+    just the days of the batch are looked through.
+    """
+    spark = batch.sparkSession
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("time_stemp") / 86400).cast("int"))
+    new = batch.withColumn("measured_on", day).dropDuplicates(["uuid"])
+    if path_exists(spark, path):
+        days = [r["measured_on"] for r in new.select("measured_on").distinct().collect()]
+        known = spark.read.schema(new.schema).parquet(path).where(F.col("measured_on").isin(days))
+        new = new.join(known.select("uuid"), "uuid", "left_anti").select(new.columns)
+    # A long day is cut into several files, a short one shares its task with others.
+    new.repartitionByRange("measured_on", "uuid").write.mode("append").partitionBy("measured_on").parquet(path)
 
 
 def _medians(ranked: DataFrame, value: str, out: str) -> DataFrame:

@@ -87,6 +87,12 @@ SELECT genre, CAST("position" AS INTEGER) AS "position", name, sales, platforms
 WHERE "position" <= 10
 """
 
+SALES_SUBTOTALS_SQL = """
+SELECT genre, platform, year, grouping(genre) = 1 AS all_genres, grouping(platform) = 1 AS all_platforms,
+       grouping(year) = 1 AS all_years, count(*) AS games, round(sum(global_sales), 6) AS sales
+FROM (SELECT DISTINCT * FROM game_catalogue) GROUP BY CUBE (genre, platform, year)
+"""
+
 CATALOGUE_AFTER_CHANGES_SQL = """
 WITH changes AS (
   SELECT TRY_CAST(regexp_extract(decode(value), '[0-9]+') AS BIGINT) AS rank,
@@ -216,3 +222,14 @@ def apply_catalogue_changes(
     path = scratch_path(spark, "changed-catalogue")
     cat.apply_changes(read_table(spark, root, "game_catalogue"), changes).write.parquet(path)
     return spark.read.parquet(path)
+
+
+def sales_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    """Worldwide sales by genre, platform and year, with every subtotal and the grand total."""
+    totals = cat.sales_subtotals(read_table(spark, root, "game_catalogue"))
+    return totals.withColumn("sales", F.round("sales", 6))
+
+
+def merge_publisher_names(spark: SparkSession, root: str) -> DataFrame:
+    """Every spelling of a publisher mapped to its main one."""
+    return cat.merge_publisher_names(read_table(spark, root, "game_catalogue"))

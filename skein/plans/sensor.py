@@ -10,12 +10,12 @@ import re
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from skein.functions.text import TOKEN_DELIMITERS
 from skein.operators import readings as rd
 from skein.operators import tables as tb
-from skein.session import scratch_path
+from skein.session import path_exists, scratch_path
 from skein.sources.files import (
     read_csv,
     restore_snapshot,
@@ -75,6 +75,21 @@ SELECT user_id, min(time_stemp) AS started_at, max(time_stemp) AS ended_at, coun
 FROM numbered GROUP BY user_id, session
 """
 
+WIFI_ENCOUNTERS_SQL = """
+WITH seen AS (SELECT DISTINCT uuid, user_id, wifi_ssid, time_stemp FROM sensor_readings
+              WHERE user_id IS NOT NULL AND trim(wifi_ssid, ' ') <> '')
+SELECT a.user_id AS user_a, b.user_id AS user_b, count(*) AS encounters, count(DISTINCT a.wifi_ssid) AS networks,
+       min(least(a.time_stemp, b.time_stemp)) AS first_at, max(greatest(a.time_stemp, b.time_stemp)) AS last_at
+FROM seen a JOIN seen b ON a.wifi_ssid = b.wifi_ssid AND a.user_id < b.user_id
+ AND b.time_stemp BETWEEN a.time_stemp - INTERVAL 10 MINUTE AND a.time_stemp + INTERVAL 10 MINUTE
+GROUP BY ALL
+"""
+
+LOADED_READINGS_SQL = """
+SELECT *, CAST(time_stemp AS DATE) AS measured_on FROM sensor_readings
+QUALIFY row_number() OVER (PARTITION BY uuid) = 1
+"""
+
 TRAFFIC_ANOMALIES_SQL = """
 WITH r AS (SELECT DISTINCT ON (uuid) uuid, user_id, time_stemp, traffic_rx FROM sensor_readings WHERE user_id IS NOT NULL),
 u AS (SELECT user_id, median(traffic_rx) AS usual FROM r GROUP BY user_id),
@@ -198,3 +213,32 @@ def traffic_anomalies(spark: SparkSession, root: str, k: float = 50) -> DataFram
 def device_clusters(spark: SparkSession, root: str, k: int = 5, seed: int = 1) -> DataFrame:
     """Phone users in ``k`` clusters of similar load, battery and memory."""
     return rd.device_clusters(sensor(spark, root), k, seed)
+
+
+def apps_used_together(spark: SparkSession, root: str, min_share: float = 0.001) -> DataFrame:
+    """Sets of apps that phone users often use in one session."""
+    return rd.apps_used_together(sensor(spark, root), min_share)
+
+
+def active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Phone users active in each hour, day and month, from mergeable hourly summaries."""
+    return rd.active_users(sensor(spark, root))
+
+
+def wifi_encounters(spark: SparkSession, root: str, window: dt.timedelta = dt.timedelta(minutes=10)) -> DataFrame:
+    """Phone users who were on the same Wi-Fi network at most ``window`` apart."""
+    return rd.wifi_encounters(sensor(spark, root), window)
+
+
+def sensor_incremental_load(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Sensor uploads loaded month by month into one table without copies, partitioned by day."""
+    rows = sensor(spark, root)
+    path = path or scratch_path(spark, "readings-by-day")
+    received = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
+    month = F.trunc(received, "month")
+    for batch in sorted(r["month"] for r in rows.select(month.alias("month")).distinct().collect()):
+        rd.load_readings(rows.where(month == F.lit(batch)), path)
+    schema = StructType([*rows.schema, StructField("measured_on", DateType())])
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)

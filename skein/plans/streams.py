@@ -41,6 +41,13 @@ SELECT "partition", "offset", word FROM (
 WHERE word <> '' AND word NOT IN (SELECT word FROM stop_words)
 """
 
+LATEST_PROBE_PER_KEY_SQL = """
+SELECT decode(key) AS key, decode(value) AS value, "partition", "offset", "timestamp",
+       count(*) OVER (PARTITION BY key) AS records
+FROM topic_records WHERE topic = 'probe.sensor' AND key IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY key ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1
+"""
+
 HOURLY_PROBES_SQL = """
 WITH probes AS (
   SELECT "timestamp", CASE WHEN json_valid(decode(value)) THEN decode(value) END AS j
@@ -142,3 +149,14 @@ def publish_stream_roundtrip(spark: SparkSession, root: str, topic: str = DEFAUL
 def stream_extract_words(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Words minus stop words of a topic read as a stream."""
     return st.stream_extract_words(stored_topics(spark, root), topic, read_table(spark, root, "stop_words"))
+
+
+def stream_latest_by_key(
+    spark: SparkSession, root: str, topic: str = "probe.sensor", table: str | None = None, progress: str | None = None
+) -> DataFrame:
+    """The latest message of each key of a topic, kept as a table while the topic is streamed.
+
+    Pass the ``table`` and ``progress`` folders of an earlier run to go on from there.
+    """
+    table, progress = table or scratch_path(spark, "latest-by-key"), progress or scratch_path(spark, "latest-progress")
+    return st.stream_latest_by_key(stored_topics(spark, root), topic, table, progress)

@@ -277,26 +277,26 @@ def publish_stream_roundtrip(
 def probe_values(value: str) -> Column:
     """(cpu, battery) of a probe message; null unless it is one JSON object with sound members.
 
-    ``uuid`` and ``battery`` must be whole numbers and ``cpu`` a number.  The
-    parser stops at the end of a value, so the text is parsed inside an array
-    and inside an object: only a lone value is sound in both.
+    ``uuid`` and ``battery`` must be whole numbers and ``cpu`` a number; other
+    members do not matter.  The parser stops at the end of a value, so the text is
+    parsed inside an array and inside an object: only a lone value is sound in both.
     """
     text = utf8_text(value)
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    member = F.try_parse_json(F.concat(F.lit('{"probe":'), text, F.lit("}")))
-
-    def has(name: str, types: str) -> Column:
-        return F.schema_of_variant(F.try_variant_get(listed, f"$[0].{name}", "variant")).rlike(types)
-
-    whole, number = r"^(BIGINT|DECIMAL\(\d+,0\))$", "^(BIGINT|DECIMAL|DOUBLE|FLOAT)"
-    alone = member.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
-    return F.when(
-        alone & has("uuid", whole) & has("battery", whole) & has("cpu", number),
-        F.struct(
-            F.try_variant_get(listed, "$[0].cpu", "double").alias("cpu"),
-            F.try_variant_get(listed, "$[0].battery", "bigint").alias("battery"),
-        ),
-    )
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+    def listed(kind: str) -> Column:
+        return F.from_json(
+            F.concat(F.lit("["), text, F.lit("]")), f"array<struct<uuid {kind}, battery {kind}, cpu {kind}>>", strict
+        )
+
+    # As numbers, strings are refused; as text, whole numbers of any length can be told.
+    numbers, written = listed("double"), F.get(listed("string"), F.lit(0))
+    member = F.from_json(F.concat(F.lit('{"probe":'), text, F.lit("}")), "probe struct<uuid string>", strict)
+    number = F.get(numbers, F.lit(0))
+    sound = (F.size(numbers) == 1) & member["probe"]["uuid"].isNotNull() & number["cpu"].isNotNull()
+    for whole in ("uuid", "battery"):
+        sound = sound & number[whole].isNotNull() & written[whole].rlike(r"\A-?[0-9]+\z")
+    return F.when(sound, F.struct(number["cpu"].alias("cpu"), written["battery"].try_cast("bigint").alias("battery")))
 
 
 def stream_probe_hourly(store: TopicStore, topic: str, quarantine: str) -> DataFrame:
@@ -334,3 +334,40 @@ def stream_probe_hourly(store: TopicStore, topic: str, quarantine: str) -> DataF
         (F.sum("cpu") / F.sum("readings")).alias("avg_cpu"),
         F.min("min_battery").alias("min_battery"),
     )
+
+
+def stream_latest_by_key(
+    store: TopicStore, topic: str, table: str, progress: str, max_files_per_batch: int = 1000
+) -> DataFrame:
+    """Keep the table of each key's latest message at ``table`` up to date, and return it.
+
+    The latest message has the greatest timestamp, then partition, then offset.
+    Every micro-batch is merged with the table as the batch before left it, into
+    a version of its own: a repeated batch writes the same version again, and
+    readers never see half a table.  A later call with the same ``progress``
+    goes on where this one stopped.
+    """
+    spark = store.spark
+    schema = "key string, latest struct<timestamp timestamp, partition int, offset bigint, value string>, records bigint"
+
+    def version(n: int) -> str:
+        return f"{table}/version={n}"
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        seen = decode_records(batch).where(F.col("key").isNotNull()).select(
+            "key", F.struct("timestamp", "partition", "offset", "value").alias("latest"), F.lit(1).cast("bigint").alias("records")
+        )
+        if batch_id:
+            seen = seen.union(spark.read.schema(schema).parquet(version(batch_id - 1)))
+        kept = seen.groupBy("key").agg(F.max("latest").alias("latest"), F.sum("records").alias("records"))
+        kept.write.mode("overwrite").parquet(version(batch_id))
+
+    writer = store.stream(topic, max_files_per_batch).writeStream.foreachBatch(merge).option("checkpointLocation", progress)
+    _run(writer.trigger(availableNow=True).start(), f"latest messages of {topic!r}")
+    if path_exists(spark, table):
+        versions = spark.read.schema(f"{schema}, version int").parquet(table)
+        last = versions.agg(F.max("version")).first()[0]
+        kept = spark.read.schema(schema).parquet(version(last)) if last is not None else versions
+    else:
+        kept = spark.createDataFrame([], schema)
+    return kept.select("key", "latest.value", "latest.partition", "latest.offset", "latest.timestamp", "records")

@@ -186,3 +186,21 @@ def test_latest_change_of_a_rank_wins(spark):
     games = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (3, "d")], "rank int, name string")
     assert sorted(r.name for r in cat.apply_changes(games, sound).collect()) == ["a", "d"]
     assert [bytes(r.value) for r in malformed.collect()] == [b"rank=3;op=delete "]
+
+
+def test_a_line_of_blanks_is_a_record(spark, tmp_path):
+    (tmp_path / "export.csv").write_text(f"{cat.CATALOGUE_HEADER}\n12,a\n\n \t \n7,b\n")
+    records = cat.read_catalogue_csv(spark, str(tmp_path), malformed=True)
+    assert sorted(r.rank for r in records.collect()) == [" \t ", "12", "7"]
+    assert cat.infer_types(records)["rank"] == "string"
+    assert cat.infer_types(records.where("name is not null"))["rank"] == "int"
+
+
+def test_spellings_of_a_publisher_share_the_usual_one(spark):
+    names = ["Ubi", "ubi", "ubi", " UBI", "Ｕbi ", "Übi", "Strasse", "Straße", "A  B", "A B", "ﬁt", "FIT", None]
+    games = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "publisher string, rank int")
+    got = {r.publisher: (r.main_name, r.games) for r in cat.merge_publisher_names(games).collect()}
+    assert got == {
+        "Ubi": ("ubi", 1), "ubi": ("ubi", 2), " UBI": ("ubi", 1), "Ｕbi ": ("ubi", 1), "Übi": ("Übi", 1),
+        "Strasse": ("Strasse", 1), "Straße": ("Strasse", 1), "A  B": ("A  B", 1), "A B": ("A B", 1), "ﬁt": ("FIT", 1), "FIT": ("FIT", 1),
+    }

@@ -40,6 +40,10 @@ CASES = [
     (sms.parse_sms_records, sms.SMS_RECORDS_SQL),
     (sms.sms_device_context, sms.SMS_WITH_PHONE_STATE_SQL),
     (streams.stream_probe_hourly, streams.HOURLY_PROBES_SQL),
+    (streams.stream_latest_by_key, streams.LATEST_PROBE_PER_KEY_SQL),
+    (catalogue.sales_subtotals, catalogue.SALES_SUBTOTALS_SQL),
+    (sensor.wifi_encounters, sensor.WIFI_ENCOUNTERS_SQL),
+    (sensor.sensor_incremental_load, sensor.LOADED_READINGS_SQL),
     (text.extract_words, text.SMS_TOKENS_WITHOUT_STOP_WORDS_SQL),
     (text.text_counters, text.SMS_WORD_COUNTERS_SQL),
     (text.tokenize, text.SMS_TOKENS_SQL),

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 
@@ -41,3 +44,49 @@ def test_clusters_of_few_or_no_users(spark):
     two = rd.device_clusters(spark.createDataFrame(rows, schema)).collect()
     assert sorted(r.user_id for r in two) == ["a", "b"] and two[0].cluster != two[1].cluster
     assert rd.device_clusters(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_active_users_are_close_to_exact_counts(spark, small_root):
+    exact: dict[tuple, set] = {}
+    for r in read_table(spark, small_root, "sensor_readings").where("user_id is not null").select("user_id", "time_stemp").collect():
+        hour = r.time_stemp.replace(minute=0, second=0, microsecond=0)
+        for period, start in [("hour", hour), ("day", hour.replace(hour=0)), ("month", hour.replace(day=1, hour=0))]:
+            exact.setdefault((period, start), set()).add(r.user_id)
+    got = {(r.period, r.start): r.users for r in plans.active_users(spark, small_root).collect()}
+    assert got.keys() == exact.keys()
+    assert all(abs(users - len(exact[k])) <= 0.05 * len(exact[k]) for k, users in got.items())
+
+
+def test_app_sets_equal_a_count_of_all_subsets(spark):
+    at, apps = dt.datetime(2025, 3, 1), ["chat", "map", "mail", "Chat", None]
+    rows, sessions = [], []
+    for i in range(60):
+        used = [apps[(i * k) % 5] for k in (1, 2, 3, 7)][: 1 + i % 4]
+        sessions.append({a for a in used if a})
+        rows += [(len(rows) + j, f"user{i % 7}", at + dt.timedelta(hours=2 * i, minutes=5 * j), 1, True, a) for j, a in enumerate(used)]
+    schema = "uuid long, user_id string, time_stemp timestamp, traffic_rx long, screen_on boolean, app_label string"
+    readings = spark.createDataFrame(rows, schema).repartition(4)
+    sessions = [s for s in sessions if s]
+    counts = Counter(c for s in sessions for n in range(1, 5) for c in combinations(sorted(s), n))
+    share = 0.1
+    expected = {
+        c: (n, n / len(sessions) / math.prod(counts[(a,)] / len(sessions) for a in c))
+        for c, n in counts.items() if len(c) > 1 and n >= share * len(sessions)
+    }
+    got = {tuple(r.apps): (r.sessions, r.lift) for r in rd.apps_used_together(readings, share).collect()}
+    assert got.keys() == expected.keys() and len(got) > 2
+    for c, (n, lift) in got.items():
+        assert n == expected[c][0] and math.isclose(lift, expected[c][1])
+    assert rd.apps_used_together(readings.where("false")).count() == 0
+
+
+def test_a_batch_loaded_again_or_half_before_changes_nothing(spark, small_root, tmp_path):
+    readings = read_table(spark, small_root, "sensor_readings")
+    path = f"{tmp_path}/table"
+    rd.load_readings(readings.where("uuid % 3 = 0"), path)
+    before = {f: f.stat().st_mtime_ns for f in tmp_path.rglob("*.parquet")}
+    for _ in range(2):
+        rd.load_readings(readings, path)
+    table = spark.read.parquet(path)
+    assert table.count() == table.select("uuid").distinct().count() == readings.select("uuid").distinct().count()
+    assert {f: f.stat().st_mtime_ns for f in before} == before

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -173,6 +174,9 @@ def test_probe_messages_must_be_one_sound_object(spark):
         good: (3.5, 7),
         f" {good}\n": (3.5, 7),
         '{"battery":7,"cpu":3,"uuid":1,"x":[{}]}': (3.0, 7),
+        good[:-1] + ',"x":1,"x":2}': (3.5, 7),
+        good.replace("1", "1" * 41): (3.5, 7),
+        good.replace('"', "'"): None,
         **dict.fromkeys(
             [f"{good} x", f"{good},{good}", f"{good}] }}", f"{good}}}", f"[{good}]", "", "null", "{}", good[:-1],
              good.replace("7", "7.5"), good.replace("7", '"7"'), good.replace("3.5", "null"), good.replace("3.5", "NaN")]
@@ -191,3 +195,26 @@ def test_hourly_probes_and_set_aside_messages_add_up(spark, odd_root, tmp_path):
     invalid = spark.read.option("recursiveFileLookup", "true").parquet(f"{tmp_path}/invalid").count()
     total = read_table(spark, odd_root, "topic_records").where("topic = 'probe.sensor'").count()
     assert (hours.agg({"readings": "sum"}).first()[0] or 0) + invalid == total > 0
+
+
+def test_the_table_of_latest_messages_goes_on_after_a_stop(spark, tmp_path):
+    from skein.sources.stores import TopicStore
+    from skein.streaming.streams import stream_latest_by_key
+
+    def records(*rows):
+        schema = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp, timestamp_type int"
+        return spark.createDataFrame(
+            [("t", p, o, k, f"{p}-{o}".encode(), dt.datetime(2025, 3, 1, hour), 0) for p, o, k, hour in rows], schema
+        )
+
+    store = TopicStore(spark, f"{tmp_path}/store")
+    store.import_records(records((0, 1, b"a", 5), (1, 7, b"a", 5), (0, 2, None, 9)))
+    store.import_records(records((0, 3, b"b", 1), (0, 4, b"a", 4)))
+
+    def latest():
+        rows = stream_latest_by_key(store, "t", f"{tmp_path}/table", f"{tmp_path}/progress", max_files_per_batch=1).collect()
+        return {r.key: (r.value, r.records) for r in rows}
+
+    assert latest() == {"a": ("1-7", 3), "b": ("0-3", 1)}
+    store.import_records(records((2, 0, b"b", 1), (2, 1, b"c", 0)))
+    assert latest() == latest() == {"a": ("1-7", 3), "b": ("2-0", 2), "c": ("2-1", 1)}
