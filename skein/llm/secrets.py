@@ -24,14 +24,20 @@ class Rule(NamedTuple):
     least: int  # characters that group must have
 
 
+# A private key up to its END line or, where that is missing, to the end of its base64 text.
+KEY_BLOCK = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----|(?:\s*+[A-Za-z0-9+/]{16,}+=*+)*+(?:\s*+[A-Za-z0-9+/]++=++)?)"
+)
 RULES = [
     Rule("assign", 1, r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 8),
     Rule("access", 1, r"AKIA[A-Z0-9]{12,}", 0, 16),
     Rule("hex", 1, r"[0-9a-f]{32,}", 0, 32),
-    Rule("key_block", 1, r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
+    Rule("key_block", 2, KEY_BLOCK, 0, 1),
 ]
+# The ledger names the rule of each finding with its version; a scan returns those of its own rules.
+LEDGER = "blob_id string, rules array<string>, findings array<struct<start:bigint,end:bigint,rule:string>>"
 FINDINGS = "array<struct<start:bigint,rank:int,kind:string,end:bigint>>"
-LEDGER = f"blob_id string, rules array<string>, findings {FINDINGS}"
 
 
 def _name(rule: Rule) -> str:
@@ -45,7 +51,7 @@ def find_secrets(blobs: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     offsets count code points and matches never overlap within a rule.
     """
     found = None
-    for rank, rule in enumerate(rules):
+    for rule in rules:
         pattern = F.lit(rule.pattern)
         hits = (
             blobs.where(F.array_contains("rules", _name(rule)) & F.col("text").rlike(rule.pattern))
@@ -66,11 +72,11 @@ def find_secrets(blobs: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
         spans = (
             hits.withColumn("end", end)
             .where(F.length("value") >= rule.least)
-            .select("blob_id", F.struct((F.col("end") - F.length("match")).alias("start"), F.lit(rank).alias("rank"),
-                                        F.lit(rule.kind).alias("kind"), "end").alias("finding"))
+            .select("blob_id", F.struct((F.col("end") - F.length("match")).alias("start"), "end",
+                                        F.lit(_name(rule)).alias("rule")).alias("finding"))
         )
         found = spans if found is None else found.union(spans)
-    return found.groupBy("blob_id").agg(F.sort_array(F.collect_list("finding")).alias("findings"))
+    return found.groupBy("blob_id").agg(F.collect_list("finding").alias("findings"))
 
 
 def update_ledger(versions: DataFrame, ledger: str, rules: list[Rule] = RULES) -> None:
@@ -96,7 +102,7 @@ def update_ledger(versions: DataFrame, ledger: str, rules: list[Rule] = RULES) -
     held = written(held, "unseen-blobs")
     found = find_secrets(held.where("text is not null"), rules)
     held.drop("text").join(found, "blob_id", "left").select(
-        "blob_id", "rules", F.coalesce("findings", F.array().cast(FINDINGS)).alias("findings")
+        "blob_id", "rules", F.coalesce("findings", F.array()).alias("findings")
     ).write.mode("append").parquet(ledger)
 
 
@@ -104,16 +110,19 @@ def scan_versions(files: DataFrame, ledger: str, rules: list[Rule] = RULES) -> D
     """``files`` (any columns, with ``text``) without the text, plus blob_id and ``findings``.
 
     ``findings`` is sorted by start, then by the rules' order; it is empty for a
-    clean text.  A null text is empty.  Repeated rows each get the findings.
+    clean text.  Findings of rules or versions not in ``rules`` stay in the ledger
+    but are left out.  A null text is empty.  Repeated rows each get the findings.
     """
     spark = files.sparkSession
     versions = files.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("blob_id", F.sha2("text", 256))
     update_ledger(versions.select("blob_id", "text"), ledger, rules)
-    current = F.array(*[F.lit(_name(r)) for r in rules])
+    rank = F.array_position(F.array(*[F.lit(_name(r)) for r in rules]), F.col("found.rule")).cast("int")
+    kind = F.substring_index("found.rule", "@", 1)
     hits = (
         spark.read.schema(LEDGER).parquet(ledger)
-        .where((F.size("findings") > 0) & F.arrays_overlap("rules", current))
-        .select(F.col("blob_id").alias("_blob"), F.explode("findings").alias("finding"))
+        .select(F.col("blob_id").alias("_blob"), F.explode("findings").alias("found"))
+        .where(rank > 0)
+        .select("_blob", F.struct("found.start", rank.alias("rank"), kind.alias("kind"), "found.end").alias("finding"))
         .groupBy("_blob")
         .agg(F.sort_array(F.collect_set("finding")).alias("findings"))
     )
