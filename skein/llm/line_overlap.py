@@ -1,17 +1,18 @@
 """Removing blocks of lines that a document shares with earlier ones.
 
-Documents meet through neighbouring lines, and through single long lines, that
-they share: each such unit is looked up in the first document that has it, so
-even a unit found everywhere gives each document one partner.  All lines of
-shared units count, in whatever order and documents they stood before, so a
-moved block is found and a copy goes whole.  Repeated lines that form a block of
-some length go from the later document; a few common words, such as a menu or a
-greeting, stay.  Only hashes and positions are shuffled, never texts.
+Single lines are common, but two in a row, or a long one, are rare: documents meet
+through such units, each looked up in the first document that has it, so even a
+unit found everywhere gives each document one partner.  Every pair is aligned by
+patience diff: units that stand once in both documents are chained in the order
+of both, and each grows to the whole block around it.  What is left over is aligned
+again until nothing is, so moved blocks are found and copies go whole.  Aligned
+blocks of some length go from the later document; a few common words, such as a
+menu or a greeting, stay.  Only hashes and positions are shuffled, never texts.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,21 +24,57 @@ from skein.llm.storage import written
 
 # A block needs this many words, or all words of a shorter document.
 MIN_BLOCK_WORDS = 20
-_UNITS = "unit long, doc_id long, text_key long, at int, words int, next_words int, needed int"
-_UNIT_TYPES = [pa.int64()] * 3 + [pa.int32()] * 4
+_LINES = "doc_id long, text_key long, lines array<long>, words array<int>, needed int, units array<long>"
 
 
-def covered_lines(units: list[dict]) -> dict[int, int]:
-    """The words of each line covered by ``units``, by the line's position.
+def _rare_units(lines: list[int], words: list[int], needed: int, free: set[int]) -> dict[tuple[int, ...], list[int]]:
+    """Places of each unit of free lines: two lines in a row, or one of ``needed`` words."""
+    units: dict[tuple[int, ...], list[int]] = {}
+    for at in sorted(free):
+        if at + 1 in free:
+            units.setdefault((lines[at], lines[at + 1]), []).append(at)
+        if words[at] >= needed:
+            units.setdefault((lines[at],), []).append(at)
+    return units
 
-    A unit is the line ``at`` and, unless ``next_words`` is 0, the next one.
+
+def _chain(new: dict[tuple, list[int]], old: dict[tuple, list[int]]) -> list[tuple[int, int]]:
+    """The longest chain of units, once in ``new`` and in ``old``, that rises in both.
+
+    Where no common unit stands only once, the first ones of each kind are taken.
+    """
+    common = [(places, old[unit]) for unit, places in new.items() if unit in old]
+    once = [(i[0], j[0]) for i, j in common if len(i) == len(j) == 1]
+    ends: list[int] = []  # the lowest end in ``old`` of a chain of each length
+    tops: list[tuple] = []
+    for i, j in sorted(once or [(i[0], j[0]) for i, j in common]):
+        length = bisect_left(ends, j)
+        ends[length : length + 1] = [j]
+        tops[length : length + 1] = [(i, j, tops[length - 1] if length else None)]
+    chain, top = [], tops[-1] if tops else None
+    while top:
+        i, j, top = top
+        chain.append((i, j))
+    return chain[::-1]
+
+
+def aligned_lines(new: list[int], old: list[int], words: list[int], needed: int) -> list[int]:
+    """Positions of the lines of ``new`` in blocks that ``old`` has too, each of its lines used once.
+
+    ``words`` counts the words of the lines of ``new``; a line of ``needed`` words is a block of its own.
     """
-    lines = {}
-    for unit in units:
-        lines[unit["at"]] = unit["words"]
-        if unit["next_words"]:
-            lines[unit["at"] + 1] = unit["next_words"]
-    return lines
+    counts = dict(zip(new, words))
+    free = set(range(len(new))), set(range(len(old)))
+    old_words = [counts.get(line, 0) for line in old]
+    while chain := _chain(_rare_units(new, words, needed, free[0]), _rare_units(old, old_words, needed, free[1])):
+        for i, j in chain:
+            while i - 1 in free[0] and j - 1 in free[1] and new[i - 1] == old[j - 1]:
+                i, j = i - 1, j - 1
+            while i in free[0] and j in free[1] and new[i] == old[j]:
+                free[0].discard(i)
+                free[1].discard(j)
+                i, j = i + 1, j + 1
+    return sorted(set(range(len(new))) - free[0])
 
 
 def long_blocks(lines: dict[int, int], needed: int) -> list[int]:
@@ -52,61 +89,73 @@ def long_blocks(lines: dict[int, int], needed: int) -> list[int]:
     return out + (block if sum(map(lines.get, block)) >= needed else [])
 
 
-def _units(docs: DataFrame, min_words: int) -> DataFrame:
-    """One row per pair of neighbouring non-blank lines and per long line; ``at`` counts those lines.
+def _batch(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [[]] * len(names)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
-    A unit's key holds how often it stood in the document before, so keys are
-    unique within a document and a line repeated more often than before stays.
-    """
+
+def _hashed_lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """Hashes and word counts of each document's non-blank lines, and hashes of its units."""
+    longs, ints = pa.list_(pa.int64()), pa.list_(pa.int32())
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc_id, mark, text in zip(*[c.to_pylist() for c in batch.columns]):
-                seen: Counter[int] = Counter()
-                lines = [line for line in text.split(b"\n") if line.strip()]
-                words = [len(line.split()) for line in lines]
+                kept = [line for line in text.split(b"\n") if line.strip()]
+                words = [len(line.split()) for line in kept]
                 needed = min(min_words, sum(words))
-                units = [(line, at, words[at], 0) for at, line in enumerate(lines) if words[at] >= needed]
-                units += [(b"\n".join(lines[at : at + 2]), at, words[at], words[at + 1]) for at in range(len(lines) - 1)]
-                for unit, *place in units:
-                    key = xxhash.xxh64_intdigest(unit)
-                    rows.append((xxhash.xxh64_intdigest(unit, seen[key]) - (1 << 63), doc_id, mark, *place, needed))
-                    seen[key] += 1
-            columns = zip(*rows) if rows else [[]] * len(_UNIT_TYPES)
-            names = [column.split()[0] for column in _UNITS.split(", ")]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _UNIT_TYPES)], names)
+                lines = [xxhash.xxh64_intdigest(line) - (1 << 63) for line in kept]
+                units = _rare_units(lines, words, needed, set(range(len(lines))))
+                keys = {xxhash.xxh64_intdigest(repr(unit)) - (1 << 63) for unit in units}
+                rows.append((doc_id, mark, lines, words, needed, list(keys)))
+            names = [column.split()[0] for column in _LINES.split(", ")]
+            yield _batch(rows, names, [pa.int64(), pa.int64(), longs, ints, pa.int32(), longs])
 
     texts = docs.where("doc_id is not null and text is not null")
-    return texts.select(F.col("doc_id").cast("long"), F.xxhash64("text"), F.col("text").cast("binary")).mapInArrow(split, _UNITS)
+    return texts.select(F.col("doc_id").cast("long"), F.xxhash64("text"), F.col("text").cast("binary")).mapInArrow(split, _LINES)
 
 
 def shared_blocks(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> DataFrame:
     """(doc_id, text_key, removed): the non-blank lines each document repeats, by position."""
-    units = written(_units(docs, min_words), "line-units")
+    lines = written(_hashed_lines(docs, min_words), "hashed-lines")
+    units = lines.select("doc_id", "text_key", F.explode("units").alias("unit"))
     firsts = (
         units.groupBy("unit")
         .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
         .where("last_id > first_id")
         .select("unit", "first_id")
     )
-    repeated = (
-        units.join(firsts, "unit")
-        .where("doc_id > first_id")
-        .groupBy("doc_id", "text_key", "needed")
-        .agg(F.collect_list(F.struct("at", "words", "next_words")).alias("units"))
+    pairs = written(
+        units.join(firsts, "unit").where("doc_id > first_id").select("doc_id", "text_key", "first_id").distinct(), "line-partners"
+    )
+    earlier = lines.select(F.col("doc_id").alias("first_id"), F.col("lines").alias("old"))
+    compared = pairs.join(earlier, "first_id").join(lines.drop("units"), ["doc_id", "text_key"])
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc_id, mark, new, old, words, needed in zip(*[c.to_pylist() for c in batch.columns]):
+                shared = aligned_lines(new, old, words, needed)
+                rows.append((doc_id, mark, needed, shared, [words[at] for at in shared]))
+            names, ints = ["doc_id", "text_key", "needed", "at", "words"], pa.list_(pa.int32())
+            yield _batch(rows, names, [pa.int64(), pa.int64(), pa.int32(), ints, ints])
+
+    aligned = compared.select("doc_id", "text_key", "lines", "old", "words", "needed").mapInArrow(
+        align, "doc_id long, text_key long, needed int, at array<int>, words array<int>"
+    )
+    shared = aligned.groupBy("doc_id", "text_key", "needed").agg(
+        F.flatten(F.collect_list("at")).alias("at"), F.flatten(F.collect_list("words")).alias("words")
     )
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            removed = [
-                long_blocks(covered_lines(units), needed) for needed, units in zip(*[c.to_pylist() for c in batch.columns[2:]])
-            ]
+            removed = [long_blocks(dict(zip(at, words)), needed) for needed, at, words in zip(*[c.to_pylist() for c in batch.columns[2:]])]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:2], pa.array(removed, pa.list_(pa.int32()))], ["doc_id", "text_key", "removed"]
             )
 
-    return repeated.mapInArrow(choose, "doc_id long, text_key long, removed array<int>").where(F.size("removed") > 0)
+    return shared.mapInArrow(choose, "doc_id long, text_key long, removed array<int>").where(F.size("removed") > 0)
 
 
 def line_report(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> DataFrame:
