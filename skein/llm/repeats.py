@@ -13,6 +13,8 @@ so the work is cut down without losing a match:
    their text sent on.
 3. Those contexts form shards.  Each shard gets a suffix array by induced
    sorting, in which equal windows are neighbours and name their earliest document.
+   An anchor with more contexts than a shard holds, such as a short notice in very
+   many documents, is spread by hashes of its windows instead.
 
 Copies inside one task are settled before the shuffle, so a passage that a
 large share of all documents repeats sends one anchor per task, not one per copy.
@@ -47,7 +49,10 @@ SIDE = (MATCH - GRAM) // 2
 # An anchor: who (document rank and text hash), where, and hashes of the anchor, its sides and its context.
 _ANCHOR = np.dtype([("rank", "<i8"), ("key", "<i8"), ("at", "<u4"), ("gram", "<u4"), ("left", "<u2"), ("right", "<u2"), ("context", "<u8")])
 _SPAN = np.dtype([("rank", "<i8"), ("key", "<i8"), ("start", "<u4"), ("end", "<u4")])
-_PLACE = np.dtype([("rank", "<i8"), ("key", "<i8"), ("at", "<u4")])
+# An anchor whose context must be compared, and whether it is so frequent that its windows are spread.
+_PLACE = np.dtype([("rank", "<i8"), ("key", "<i8"), ("at", "<u4"), ("frequent", "?")])
+_CHECK = np.dtype([("at", "<u4"), ("frequent", "?")])
+_WINDOW = np.dtype([("rank", "<i8"), ("key", "<i8"), ("start", "<u4"), ("window", "<u8")])
 _MARKS = "rank long, key long, spans binary, checks binary"
 _PACKED_MARKS = "home int, spans binary, checks binary"
 # Texts are gathered again in as many groups as give each about this much text.
@@ -133,19 +138,39 @@ def _merged(spans: np.ndarray) -> np.ndarray:
     return out
 
 
+def _repeats(rows: np.ndarray, name: str) -> np.ndarray:
+    """Whether an earlier document has a row with the same value of ``name``."""
+    order = np.argsort(rows[name])
+    values, ranks = rows[name][order], rows["rank"][order]
+    first = np.flatnonzero(np.r_[True, values[1:] != values[:-1]][: len(order)])
+    later = np.zeros(len(order), bool)
+    if len(first):
+        earliest = np.repeat(np.minimum.reduceat(ranks, first), np.diff(np.r_[first, len(order)]))
+        later[order] = ranks > earliest
+    return later
+
+
 def _settle(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(anchors of the earliest document of each context, spans that repeat one)."""
-    if not len(anchors):
-        return anchors, np.empty(0, _SPAN)
-    order = np.argsort(anchors["context"])
-    context, ranks = anchors["context"][order], anchors["rank"][order]
-    first = np.flatnonzero(np.r_[True, context[1:] != context[:-1]])
-    earliest = np.repeat(np.minimum.reduceat(ranks, first), np.diff(np.r_[first, len(order)]))
-    later = np.empty(len(order), bool)
-    later[order] = ranks > earliest
+    later = _repeats(anchors, "context")
     return anchors[~later], _merged(_context_spans(anchors[later]))
 
 
+def _settle_windows(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(windows of their earliest document, spans that repeat one)."""
+    later = _repeats(windows, "window")
+    spans = np.empty(later.sum(), _SPAN)
+    for name in ("rank", "key", "start"):
+        spans[name] = windows[name][later]
+    spans["end"] = spans["start"] + MATCH
+    return windows[~later], _merged(spans)
+
+
+def _is_frequent(anchors: np.ndarray, most: int) -> np.ndarray:
+    _, kind, counts = np.unique(anchors["gram"], return_inverse=True, return_counts=True)
+    return counts[kind] > most
+
+
 def _shares_side(anchors: np.ndarray, side: str) -> np.ndarray:
     """Whether another document has the same anchor and bytes on one side, in another context."""
     name = (anchors["gram"].astype(np.uint64) << np.uint64(16)) | anchors[side]
@@ -211,7 +236,8 @@ def _marks(rows: np.ndarray, spans: np.ndarray) -> pa.Table:
     text = np.empty(len(order), np.int64)
     text[order] = np.cumsum(new) - 1
     pairs = np.stack([spans["start"], spans["end"]], axis=1).astype("<u4")
-    places = rows["at"].astype("<u4")
+    places = np.empty(len(rows), _CHECK)
+    places["at"], places["frequent"] = rows["at"], rows["frequent"]
 
     def cut(values: np.ndarray, owner: np.ndarray) -> pa.Array:
         ends = np.searchsorted(owner, np.arange(len(first) + 1))
@@ -223,11 +249,8 @@ def _marks(rows: np.ndarray, spans: np.ndarray) -> pa.Table:
     })
 
 
-def _packed_marks(rows: np.ndarray, spans: np.ndarray, homes: int) -> pa.Table:
-    """Spans and anchors packed by the group their text belongs to."""
-    places = np.empty(len(rows), _PLACE)
-    for name in _PLACE.names:
-        places[name] = rows[name]
+def _packed_marks(places: np.ndarray, spans: np.ndarray, homes: int) -> pa.Table:
+    """Spans and places of anchors packed by the group their text belongs to."""
     packed = []
     for part in (spans, places):
         home = _spread(part["key"].view(np.uint64)) * np.uint64(homes) >> np.uint64(32)
@@ -239,7 +262,7 @@ def _packed_marks(rows: np.ndarray, spans: np.ndarray, homes: int) -> pa.Table:
     return pa.table([pa.array(used, pa.int32()), *columns], ["home", "spans", "checks"])
 
 
-def _shared_anchors(texts: DataFrame, size: int, homes: int) -> DataFrame:
+def _shared_anchors(texts: DataFrame, size: int, homes: int, most: int) -> DataFrame:
     """Packed marks of all texts that share an anchor with another."""
     buckets = max(1, math.ceil(2 * size / (MATCH - GRAM + 2) / ANCHORS_PER_BUCKET))
 
@@ -270,7 +293,11 @@ def _shared_anchors(texts: DataFrame, size: int, homes: int) -> DataFrame:
     def compare(table: pa.Table) -> pa.Table:
         rows, spans = _settle(_gather(table["anchors"].to_pylist(), _ANCHOR))
         differ = _shares_side(rows, "left") | _shares_side(rows, "right")
-        return _packed_marks(rows[differ], np.concatenate([spans, _gather(table["spans"].to_pylist(), _SPAN)]), homes)
+        places = np.empty(differ.sum(), _PLACE)
+        for name in ("rank", "key", "at"):
+            places[name] = rows[name][differ]
+        places["frequent"] = _is_frequent(rows[differ], most)
+        return _packed_marks(places, np.concatenate([spans, _gather(table["spans"].to_pylist(), _SPAN)]), homes)
 
     blobs = texts.mapInArrow(scatter, "bucket long, anchors binary, spans binary")
     return map_buckets(blobs, buckets, compare, _PACKED_MARKS)
@@ -284,9 +311,26 @@ def _with_marks(texts: DataFrame, marks: DataFrame, column: str, how: str) -> Da
     return texts.join(marks, (F.col("rank") == F.col("_rank")) & (F.col("key") == F.col("_key")), how).drop("_rank", "_key")
 
 
+def _sorted_repeats(text: np.ndarray, spans: np.ndarray) -> np.ndarray:
+    """Windows of contexts, which lie one after the other in ``text``, that an earlier document has too."""
+    sizes = (spans["end"] - spans["start"]).astype(np.int64)
+    begins = np.cumsum(sizes) - sizes
+    owner = np.repeat(np.arange(len(spans)), sizes)
+    order = suffix_array(text, MATCH)
+    order = order[order + MATCH <= (begins + sizes)[owner[order]]]  # windows inside one context
+    run = np.cumsum(~repeats_previous(text, order, MATCH)) - 1
+    ranks = spans["rank"][owner[order]]
+    earliest = np.minimum.reduceat(ranks, np.flatnonzero(np.r_[True, run[1:] != run[:-1]]))
+    window = order[ranks > earliest[run]]
+    found = spans[owner[window]]
+    found["start"] += (window - begins[owner[window]]).astype(np.uint32)
+    found["end"] = found["start"] + MATCH
+    return found
+
+
 def _compared_contexts(texts: DataFrame, marks: DataFrame, homes: int) -> DataFrame:
     """Spans found by suffix arrays over the contexts that differ around shared anchors."""
-    n_checks = marks.agg(F.coalesce(F.sum(F.octet_length("checks")), F.lit(0))).first()[0] // 4
+    n_checks = marks.agg(F.coalesce(F.sum(F.octet_length("checks")), F.lit(0))).first()[0] // _CHECK.itemsize
     shards = max(1, math.ceil(n_checks * (2 * MATCH - GRAM) / CONTEXT_BYTES_PER_SHARD))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -298,45 +342,59 @@ def _compared_contexts(texts: DataFrame, marks: DataFrame, homes: int) -> DataFr
                 data = b"".join(whole[a:b])
                 hasher.load(np.frombuffer(data, np.uint8))
                 begins = np.cumsum([0, *map(len, whole[a:b])])
-                places = [np.frombuffer(c, "<u4").astype(np.int64) for c in checks[a:b]]
+                places = [np.frombuffer(c, _CHECK) for c in checks[a:b]]
                 doc = np.repeat(np.arange(a, b), [len(p) for p in places])
-                at = np.concatenate(places) + begins[doc - a]
-                home = _spread(hasher(at, at + GRAM)) * np.uint64(shards) >> np.uint64(32)
-                start = np.maximum(at + GRAM - MATCH, begins[doc - a])
-                end = np.minimum(at + MATCH, begins[doc - a + 1])
-                spans = np.empty(len(at), _SPAN)
-                spans["rank"], spans["key"] = (batch.column(c).to_numpy()[doc] for c in ("rank", "key"))
-                spans["start"], spans["end"] = start - begins[doc - a], end - begins[doc - a]
-                order = np.argsort(home, kind="stable")
-                parts = np.split(order, np.flatnonzero(np.diff(home[order])) + 1) if len(order) else []
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([int(home[p[0]]) for p in parts], pa.int64()),
-                        pa.array([_pack(spans[p]) for p in parts], pa.binary()),
-                        pa.array([b"".join([data[i:j] for i, j in zip(start[p].tolist(), end[p].tolist())]) for p in parts], pa.binary()),
-                    ],
-                    ["shard", "spans", "contexts"],
-                )
+                places = np.concatenate(places)
+                at = places["at"].astype(np.int64) + begins[doc - a]
+                owners = [batch.column(c).to_numpy()[doc] for c in ("rank", "key")]
+                usual, frequent = np.flatnonzero(~places["frequent"]), np.flatnonzero(places["frequent"])
+                if len(usual):
+                    home = _spread(hasher(at[usual], at[usual] + GRAM)) * np.uint64(shards) >> np.uint64(32)
+                    start = np.maximum(at + GRAM - MATCH, begins[doc - a])[usual]
+                    end = np.minimum(at + MATCH, begins[doc - a + 1])[usual]
+                    spans = np.empty(len(usual), _SPAN)
+                    spans["rank"], spans["key"] = (o[usual] for o in owners)
+                    spans["start"], spans["end"] = start - begins[doc - a][usual], end - begins[doc - a][usual]
+                    parts = by_home(home)
+                    yield packed(
+                        home, parts, spans=[_pack(spans[p]) for p in parts],
+                        contexts=[b"".join([data[i:j] for i, j in zip(start[p].tolist(), end[p].tolist())]) for p in parts],
+                    )
+                if len(frequent):
+                    start = (at[frequent, None] + np.arange(GRAM - MATCH, 1)).ravel()
+                    owner = np.repeat(frequent, MATCH - GRAM + 1)
+                    inside = (start >= begins[doc - a][owner]) & (start + MATCH <= begins[doc - a + 1][owner])
+                    start, owner = start[inside], owner[inside]
+                    windows = np.empty(len(start), _WINDOW)
+                    windows["rank"], windows["key"] = (o[owner] for o in owners)
+                    windows["start"], windows["window"] = start - begins[doc - a][owner], hasher(start, start + MATCH)
+                    windows, found = _settle_windows(windows)
+                    home = _spread(windows["window"]) * np.uint64(shards) >> np.uint64(32)
+                    parts = by_home(home)
+                    yield packed(
+                        home, parts, windows=[_pack(windows[p]) for p in parts], found=[_pack(found), *[None] * (len(parts) - 1)]
+                    )
+
+    def by_home(home: np.ndarray) -> list[np.ndarray]:
+        order = np.argsort(home, kind="stable")
+        return np.split(order, np.flatnonzero(np.diff(home[order])) + 1) if len(order) else []
+
+    def packed(home: np.ndarray, parts: list[np.ndarray], **columns: list[bytes | None]) -> pa.RecordBatch:
+        names = ["spans", "contexts", "windows", "found"]
+        arrays = [pa.array(columns.get(name, [None] * len(parts))[: len(parts)], pa.binary()) for name in names]
+        return pa.RecordBatch.from_arrays([pa.array([int(home[p[0]]) for p in parts], pa.int64()), *arrays], ["shard", *names])
 
     def sort(table: pa.Table) -> pa.Table:
+        _, repeated = _settle_windows(_gather(table["windows"].to_pylist(), _WINDOW))
+        found = [repeated, _gather(table["found"].to_pylist(), _SPAN)]
         spans = _gather(table["spans"].to_pylist(), _SPAN)
-        text = np.frombuffer(b"".join(table["contexts"].to_pylist()), np.uint8)
-        sizes = (spans["end"] - spans["start"]).astype(np.int64)
-        begins = np.cumsum(sizes) - sizes
-        owner = np.repeat(np.arange(len(spans)), sizes)
-        order = suffix_array(text, MATCH)
-        order = order[order + MATCH <= (begins + sizes)[owner[order]]]  # windows inside one context
-        run = np.cumsum(~repeats_previous(text, order, MATCH)) - 1
-        ranks = spans["rank"][owner[order]]
-        earliest = np.minimum.reduceat(ranks, np.flatnonzero(np.r_[True, run[1:] != run[:-1]]))
-        window = order[ranks > earliest[run]]
-        found = spans[owner[window]]
-        found["start"] += (window - begins[owner[window]]).astype(np.uint32)
-        found["end"] = found["start"] + MATCH
-        return _packed_marks(np.empty(0, _ANCHOR), _merged(found), homes)
+        if len(spans):
+            text = np.frombuffer(b"".join(c for c in table["contexts"].to_pylist() if c), np.uint8)
+            found.append(_sorted_repeats(text, spans))
+        return _packed_marks(np.empty(0, _PLACE), _merged(np.concatenate(found)), homes)
 
     checked = _with_marks(texts, marks.where(F.octet_length("checks") > 0), "checks", "inner")
-    contexts = checked.mapInArrow(cut, "shard long, spans binary, contexts binary")
+    contexts = checked.mapInArrow(cut, "shard long, spans binary, contexts binary, windows binary, found binary")
     return map_buckets(contexts, shards, sort, _PACKED_MARKS)
 
 
@@ -349,18 +407,19 @@ def _per_text(packed: DataFrame, homes: int) -> DataFrame:
     return map_buckets(packed, homes, merge, _MARKS)
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def repeated_spans(docs: DataFrame, contexts_per_shard: int = CONTEXT_BYTES_PER_SHARD // (2 * MATCH - GRAM)) -> DataFrame:
     """``docs`` with ``spans``: little-endian uint32 pairs (start, end) of repeated bytes.
 
     Ends may pass the end of the text.  A null text is empty; a document
     without an id comes after all others, and rows of one id never repeat each other.
+    Anchors with more than ``contexts_per_shard`` contexts to compare are spread.
     """
     last = F.lit(2**63 - 1)
     texts = docs.withColumns({"rank": F.coalesce(F.col("doc_id").cast("long"), last), "key": F.xxhash64("text")})
     usable = texts.where(F.octet_length("text") >= MATCH).select("rank", "key", "text")
     size = usable.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     homes = max(1, math.ceil(size / TEXT_BYTES_PER_HOME))
-    shared = written(_shared_anchors(usable, size, homes), "anchor-marks")
+    shared = written(_shared_anchors(usable, size, homes, contexts_per_shard), "anchor-marks")
     marks = written(_per_text(shared, homes), "text-marks")
     compared = written(_compared_contexts(usable, marks, homes), "context-marks")
     nothing = F.lit(None).cast("binary").alias("checks")
@@ -369,8 +428,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return _with_marks(texts, spans.where(F.octet_length("spans") > 0), "spans", "left").drop("rank", "key")
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """Per document: doc_id, n_bytes, n_removed, n_spans, kept_sha256 and the bytes ``kept``."""
+def remove_repeats(docs: DataFrame, **options: int) -> DataFrame:
+    """Per document: doc_id, n_bytes, n_removed, n_spans, kept_sha256 and the bytes ``kept``.
+
+    ``options`` are those of ``repeated_spans``.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -390,7 +452,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"],
             )
 
-    marked = repeated_spans(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    marked = repeated_spans(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), **options)
     return marked.mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )

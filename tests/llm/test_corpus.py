@@ -45,7 +45,8 @@ def test_suffix_array_sorts_all_suffixes():
         assert suffix_array(text).tolist() == sorted(range(size), key=lambda i: text[i:].tolist())
 
 
-def test_repeated_passages_equal_brute_force(docs, empty, texts):
+@pytest.mark.parametrize("options", [{}, {"contexts_per_shard": 2}], ids=["sorted", "spread"])
+def test_repeated_passages_equal_brute_force(docs, empty, texts, options):
     rows = [(i if i is not None else 2**63, (t or "").encode()) for i, t in texts]
     first: dict[bytes, int] = {}
     for i, text in sorted(rows):
@@ -56,11 +57,29 @@ def test_repeated_passages_equal_brute_force(docs, empty, texts):
         gone = {at + k for at in range(len(text) - 49) if first[text[at : at + 50]] < i for k in range(50)}
         kept = bytes(c for at, c in enumerate(text) if at not in gone)
         expected.append((len(text), len(gone), sum(at - 1 not in gone for at in gone), hashlib.sha256(kept).hexdigest()))
-    got = repeats.remove_repeats(docs).select("n_bytes", "n_removed", "n_spans", "kept_sha256").collect()
+    got = repeats.remove_repeats(docs, **options).select("n_bytes", "n_removed", "n_spans", "kept_sha256").collect()
     assert sorted(map(tuple, got)) == sorted(expected)
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_a_short_notice_in_every_document_is_no_repeat_by_itself(spark):
+    """45 bytes stand in all documents; with the bytes around them, only some documents repeat others."""
+    rng = random.Random(3)
+    notice = "All rights reserved. Contact the legal office"
+    sides = ["".join(rng.choices("abcdefgh ", k=30)) for _ in range(12)]
+    rows = [(i, f"{rng.random()}{rng.choice(sides)}{notice}{rng.choice(sides)}{rng.random()}") for i in range(400)]
+    rows += [(400 + i, f"{rng.random()}{notice}{rng.random()}") for i in range(400)]
+    first: dict[str, int] = {}
+    for i, text in rows:
+        for at in range(len(text) - 49):
+            first.setdefault(text[at : at + 50], i)
+    gone = {i: len({at + k for at in range(len(t) - 49) if first[t[at : at + 50]] < i for k in range(50)}) for i, t in rows}
+    assert any(gone.values()) and not all(gone.values())
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    for options in ({}, {"contexts_per_shard": 20}):
+        assert {r.doc_id: r.n_removed for r in repeats.remove_repeats(frame, **options).collect()} == gone
+
+
 def test_near_links_connect_all_fingerprints_within_three_bits(spark):
     rng = random.Random(2)
     prints = {rng.getrandbits(64) for _ in range(40)}
