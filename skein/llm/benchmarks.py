@@ -213,8 +213,11 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WOR
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage."""
-    return find_matches(docs, benchmark, window).where(F.size("matches") == 0).select(*docs.columns)
+    """``docs`` without the documents that hold a benchmark passage, all columns as they were."""
+    # Only positions serve as names, so columns called like those of the matches keep their values.
+    plain = docs.toDF(*["text" if c == "text" else f"_{i}" for i, c in enumerate(docs.columns)])
+    clean = find_matches(plain, benchmark, window).where(F.size("matches") == 0)
+    return clean.select(*plain.columns).toDF(*docs.columns)
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:

@@ -118,18 +118,28 @@ def source_plan(
 def mix(docs: DataFrame, **limits) -> DataFrame:
     """``docs`` repeated or thinned to the mixture's budgets.
 
-    Adds ``epoch`` (0 for a document's first use) and ``position`` (0 to 1):
-    reading the rows by position runs through every source at its weight, in a
-    new order in each pass.  Budgets are met to within one block, 1/4096 of a
-    source.  A null source is a source of its own; rows that repeat a doc_id are
-    used alike.  ``limits`` are those of ``source_plan``.
+    Adds ``epoch`` (0 for a document's first use) and ``position`` (0 to 1), in
+    place of columns of these names: reading the rows by position runs through
+    every source at its weight, in a new order in each pass.  Budgets are met to
+    within one block, 1/4096 of a source.  A null source is a source of its own;
+    rows that repeat a doc_id are used alike.  ``limits`` are those of ``source_plan``.
     """
+    kept = [F.col("_doc")[c].alias(c) for c in docs.columns if c not in ("epoch", "position")]
+    return _uses(docs, **limits).select(*kept, "epoch", "position")
+
+
+def repeat_documents(docs: DataFrame, **limits) -> DataFrame:
+    """The same rows as ``mix`` with the columns of ``docs`` only, all as they were."""
+    return _uses(docs, **limits).select("_doc.*")
+
+
+def _uses(docs: DataFrame, **limits) -> DataFrame:
+    """Each use of a document, held whole in ``_doc``, with ``epoch`` and ``position``."""
     plan = broadcast_if_small(written(source_plan(docs, **limits).withColumnRenamed("source", "_source"), "source-plan"))
-    uses = F.col("whole_passes") + F.when(_block() < F.col("cut_block"), 1).otherwise(0)
-    dealt = docs.join(plan, F.col("source").eqNullSafe(F.col("_source"))).withColumn("_uses", uses.cast("int"))
+    uses = F.col("whole_passes") + F.when(F.col("_block") < F.col("cut_block"), 1).otherwise(0)
+    dealt = docs.select(F.struct("*").alias("_doc"), "doc_id", "source", _block().alias("_block"))
+    dealt = dealt.join(plan, F.col("source").eqNullSafe(F.col("_source"))).withColumn("_uses", uses.cast("int"))
     dealt = dealt.where("_uses > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("_uses") - 1)))
     order = F.pmod(F.xxhash64("doc_id", "epoch", F.lit(SEED)), F.lit(1 << 30)) / float(1 << 30)
     length = F.least(F.lit(1.0), F.col("passes") - F.col("epoch"))
-    return dealt.withColumn("position", (F.col("epoch") + order * length) / F.col("passes")).select(
-        *[docs[c] for c in docs.columns], "epoch", "position"
-    )
+    return dealt.withColumn("position", (F.col("epoch") + order * length) / F.col("passes"))

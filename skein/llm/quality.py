@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skein.llm.storage import without_ids, written
+from skein.llm.storage import without_rows, written
 
 WHITESPACE = r"[\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
@@ -195,5 +195,11 @@ def judge(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that pass the quality rules; rows without a doc_id stay."""
-    return without_ids(docs, written(judge(docs).where("not kept").select("doc_id"), "rejected"))
+    """The documents that pass the quality rules, with all their columns.
+
+    Each row is judged by its own text and language, whether or not its doc_id
+    is null or repeated.
+    """
+    row = F.xxhash64("doc_id", "lang", "text")
+    judged = judge(docs.select(row.alias("doc_id"), "lang", "text"))
+    return without_rows(docs, written(judged.where("not kept").select("doc_id"), "rejected"), row)

@@ -113,5 +113,9 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
 
 
 def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
-    """``docs`` with ``shard`` and ``slot``, the gapless row number within its shard."""
-    return number_within(assign_shards(docs, shards), ["shard"], "doc_id", "slot")
+    """``docs`` with ``shard`` and ``slot``, the gapless row number within its shard.
+
+    They come last, in place of columns of these names.
+    """
+    docs = docs.drop("shard", "slot")
+    return number_within(assign_shards(docs, shards), ["shard"], "doc_id", "slot").select(*docs.columns, "shard", "slot")

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skein.llm.components import connected_components
-from skein.llm.storage import map_buckets, without_ids, written
+from skein.llm.storage import map_buckets, without_rows, written
 
 SEED = 42
 MAX_DISTANCE = 3
@@ -204,6 +204,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = MAX
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, distance: int = MAX_DISTANCE) -> DataFrame:
-    """``docs`` with only the smallest doc_id of each near-duplicate group."""
-    groups = near_duplicates(docs, shingle_words, distance)
-    return without_ids(docs, written(groups.where("doc_id != component_id").select("doc_id"), "near-copies"))
+    """``docs`` with only the smallest doc_id of each near-duplicate group.
+
+    Rows without an id come after all others and are told apart by their texts.
+    Rows that share an id stay or go together.
+    """
+    by_text = F.xxhash64("text").bitwiseAND(F.lit(2**62 - 1)) + F.lit(2**62)
+    row = F.coalesce(F.col("doc_id").cast("long"), by_text)
+    groups = near_duplicates(docs.select(row.alias("doc_id"), "text"), shingle_words, distance)
+    return without_rows(docs, written(groups.where("doc_id != component_id").select("doc_id"), "near-copies"), row)

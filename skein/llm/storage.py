@@ -1,11 +1,11 @@
-"""Tables written between the steps of one run, and filters by document id."""
+"""Tables written between the steps of one run, and filters by row."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skein.functions.sizing import broadcast_if_small
@@ -38,11 +38,10 @@ def map_buckets(blobs: DataFrame, buckets: int, work: Callable[[pa.Table], pa.Ta
     return blobs.repartitionById(buckets, F.col(blobs.columns[0]).cast("int")).mapInArrow(whole, schema)
 
 
-def without_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` except rows whose id is in ``ids``; rows with a null id stay.
+def without_rows(docs: DataFrame, gone: DataFrame, key: Column) -> DataFrame:
+    """``docs`` except rows whose ``key`` is in ``gone``, a table of one column; null keys stay.
 
-    The id list is broadcast only after its row count was checked, so texts are
-    shuffled only when the list is too long for that.
+    The keys are broadcast only after their number was checked, so texts are
+    shuffled only when there are too many for that.
     """
-    gone = ids.select(F.col(id_col).alias("_gone"))
-    return docs.join(broadcast_if_small(gone), docs[id_col] == F.col("_gone"), "left_anti")
+    return docs.join(broadcast_if_small(gone.toDF("_gone")), key == F.col("_gone"), "left_anti")
