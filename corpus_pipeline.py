@@ -1,7 +1,10 @@
 """From raw documents to balanced training shards.
 
 Each stage takes (spark, docs, root) and returns the documents it keeps, with
-the same columns; the last adds each document's shard and slot.
+the same columns; the last adds each document's shard and slot.  Null texts and
+languages count as empty and unknown, null sources as one source, and rows without
+a doc_id are told apart by their texts.  Other columns pass through whatever their
+names; only ``shard`` and ``slot`` are replaced.  An empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +35,7 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, root: str) -
 
 def source_mixing(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeats documents of scarce sources so that sources approach even weights."""
-    return mixing.mix(docs, max_repeats=MAX_REPEATS).select(*docs.columns)
+    return mixing.repeat_documents(docs, max_repeats=MAX_REPEATS)
 
 
 def shards(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
