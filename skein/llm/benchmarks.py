@@ -4,7 +4,8 @@ The documents of one task are the shards: their words become numbers in the
 benchmark's vocabulary, and the word positions where a quotation can begin are
 sorted into a suffix array.  Every benchmark suffix is then looked up by binary
 search, which gives all places where at least a window of its words occurs.
-Neighbouring places join to the longest verbatim passages.
+Places that advance together in document and item join to the longest verbatim
+passages.
 
 Benchmarks are looked up in blocks of bounded size, so a task never holds more
 than one block whatever the benchmark's size.
@@ -26,8 +27,10 @@ WINDOW_WORDS = 10
 BLOCK_BYTES = 16 << 20
 SHARD_BYTES = 2 << 20
 
-MATCHES = "array<struct<item_id:string,start:bigint,words:bigint>>"
-_MATCH_TYPE = pa.list_(pa.struct([("item_id", pa.string()), ("start", pa.int64()), ("words", pa.int64())]))
+MATCHES = "array<struct<item_id:string,start:bigint,words:bigint,item_start:bigint>>"
+_MATCH_TYPE = pa.list_(
+    pa.struct([("item_id", pa.string()), ("start", pa.int64()), ("words", pa.int64()), ("item_start", pa.int64())])
+)
 
 # Letters (lower-cased), digits and every byte of a non-ASCII character belong to words.
 _WORD_BYTES = np.zeros(256, bool)
@@ -75,16 +78,19 @@ class BenchmarkBlock:
         self.vocabulary = np.unique(np.concatenate([np.empty(0, np.uint64), *hashed]))
         self.window = window
         self.ids = [item for item, _ in items]
-        suffixes, owners = [], []
-        for n, words in enumerate(hashed):
-            ranks = np.searchsorted(self.vocabulary, words) + 1
-            size = min(window, len(words))
-            for at in range(len(words) - size + 1 if size else 0):
-                suffixes.append(np.r_[ranks[at : at + size], np.zeros(window - size, np.int64)])
-                owners.append(n)
-        self.suffixes = np.array(suffixes, np.uint32).reshape(-1, window)
+        sizes = np.array([len(words) for words in hashed], np.int64)
+        # Zeros behind each item fill up the only window of a short one.
+        ends = np.cumsum(sizes + window)
+        numbered = np.zeros(ends[-1] if len(ends) else 0, np.uint32)
+        inside = np.arange(sizes.sum()) + np.repeat(np.arange(len(items)) * window, sizes)
+        numbered[inside] = np.searchsorted(self.vocabulary, np.concatenate([np.empty(0, np.uint64), *hashed])) + 1
+        windows = np.where(sizes > 0, np.maximum(sizes - window, 0) + 1, 0)
+        self.owners = np.repeat(np.arange(len(items)), windows)
+        self.places = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
+        starts = (ends - sizes - window)[self.owners] + self.places
+        views = np.lib.stride_tricks.sliding_window_view(np.r_[numbered, np.zeros(window, np.uint32)], window)
+        self.suffixes = views[starts].reshape(-1, window)
         self.lengths = (self.suffixes > 0).sum(axis=1)
-        self.owners = np.array(owners, np.int64)
         self.openings = np.unique(self._opening(self.suffixes[:, 0], self.suffixes[:, min(1, window - 1)]))
         self.singles = np.unique(self.suffixes[self.lengths == 1, 0])
 
@@ -125,13 +131,21 @@ class BenchmarkBlock:
         return begins[array[np.repeat(low, counts) + offsets]], np.repeat(np.arange(len(counts)), counts)
 
 
-def _passages(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
-    """Overlapping or touching occurrences of one item, joined: (first word, words)."""
-    order = np.argsort(starts, kind="stable")
-    starts, reach = starts[order], np.maximum.accumulate(ends[order])
-    first = np.flatnonzero(np.r_[True, starts[1:] > reach[:-1]])
-    last = np.r_[first[1:], len(starts)] - 1
-    return [(int(a), int(b - a)) for a, b in zip(starts[first], reach[last])]
+def _passages(starts: np.ndarray, places: np.ndarray, lengths: np.ndarray) -> list[tuple[int, int, int]]:
+    """Longest verbatim matches with one item: (first word, words, first word in the item).
+
+    Occurrences of its windows join where they advance by as many words in the
+    document as in the item.  A match inside a longer one is left out.
+    """
+    shift = starts - places
+    order = np.lexsort((starts, shift))
+    starts, shift, ends = starts[order], shift[order], (starts + lengths)[order]
+    first = np.flatnonzero(np.r_[True, (shift[1:] != shift[:-1]) | (starts[1:] > ends[:-1])])
+    starts, shift, ends = starts[first], shift[first], ends[np.r_[first[1:], len(ends)] - 1]
+    order = np.lexsort((-shift, -ends, starts))
+    starts, shift, ends = starts[order], shift[order], ends[order]
+    longest = np.r_[True, ends[1:] > np.maximum.accumulate(ends)[:-1]]
+    return [(int(a), int(b - a), int(a - s)) for a, b, s in zip(starts[longest], ends[longest], shift[longest])]
 
 
 def match_texts(texts: list[bytes], block: BenchmarkBlock, hasher: WordHasher) -> tuple[list[int], list[list[dict]]]:
@@ -153,9 +167,9 @@ def match_texts(texts: list[bytes], block: BenchmarkBlock, hasher: WordHasher) -
         order = np.lexsort((item, doc))
         cut = np.flatnonzero(np.diff(doc[order]) | np.diff(item[order])) + 1
         for group in np.split(order, cut):
-            ends = start[group] + block.lengths[suffix[group]]
-            for first, words in _passages(start[group], ends):
-                found[doc[group[0]]].append({"item_id": block.ids[item[group[0]]], "start": first, "words": words})
+            of_item, places, lengths = block.ids[item[group[0]]], block.places[suffix[group]], block.lengths[suffix[group]]
+            for first, words, place in _passages(start[group], places, lengths):
+                found[doc[group[0]]].append({"item_id": of_item, "start": first, "words": words, "item_start": place})
     return counts.tolist(), found
 
 
@@ -175,8 +189,8 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, bytes]]]:
 def find_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` with ``n_words`` and ``matches``, the benchmark passages each text holds.
 
-    A passage is the longest run of words covered by occurrences of one item's
-    windows of ``window`` words (an item with fewer words is one window).  Null
+    A passage is a longest verbatim match of at least ``window`` words with one
+    item, with its place in both (an item with fewer words must stand there whole).  Null
     texts have no words; items without id or words match nothing.
     """
     names = [c for c in docs.columns if c not in ("n_words", "matches")]
