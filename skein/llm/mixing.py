@@ -3,7 +3,7 @@
 A source's weight is its share of all tokens raised to an exponent between 0
 (all sources alike) and 1 (as they come).  The exponent is bisected to the
 flattest mixture that stays within a target entropy and a limit on how often a
-document may repeat.  Weights then become token budgets: whole passes over a
+document may repeat; tiny sources do not hold back the others but are capped.  Weights then become token budgets: whole passes over a
 source, and for the rest as many of its hashed blocks as fill the budget.
 """
 
@@ -21,6 +21,8 @@ from skein.llm.storage import written
 BLOCKS = 4096
 SEED = 17
 MAX_REPEATS = 2.0
+# Sources with this share of all tokens together may hit the limit without stopping the others.
+TINY_SHARE = 0.01
 # Each pass over the source totals settles this many levels of the bisection.
 LEVELS_PER_PASS, PASSES = 4, 5
 
@@ -40,30 +42,34 @@ def solve_exponent(
     """The smallest exponent whose mixture is no flatter than allowed.
 
     ``totals`` has ``tokens`` (positive) per source.  ``target_entropy`` is in
-    nats; ``max_repeats`` limits how often the scarcest source is passed over
-    while the most plentiful one is passed over once.
+    nats; ``max_repeats`` limits how often a source is passed over while the most
+    plentiful one is passed over once, but for the scarcest sources that hold
+    TINY_SHARE of all tokens.
     """
-    row = totals.agg(F.sum("tokens"), F.min("tokens"), F.max("tokens")).first()
+    row = totals.agg(F.sum("tokens"), F.max("tokens")).first()
     if not row[0]:
         return 1.0
-    all_tokens, spread = row[0], math.log(row[2] / row[1])
+    all_tokens, most = row
     share = F.col("tokens") / F.lit(float(all_tokens))
     low, high, cuts = 0.0, 1.0, 2**LEVELS_PER_PASS
 
-    def too_flat(exponent: float, mass: float, log_mass: float) -> bool:
+    def repeated(exponent: float) -> Column:
+        """The share of tokens in sources that would be passed over too often."""
+        passes = F.pow(F.lit(float(most)) / F.col("tokens"), F.lit(1 - exponent))
+        return F.sum(F.when(passes > (math.inf if max_repeats is None else max_repeats * (1 + 1e-9)), share).otherwise(0.0))
+
+    def too_flat(exponent: float, mass: float, log_mass: float, over: float) -> bool:
         entropy = math.log(mass) - exponent * log_mass / mass
-        repeats = math.exp(min((1 - exponent) * spread, 700))
-        return (target_entropy is not None and entropy > target_entropy) or (
-            max_repeats is not None and repeats > max_repeats
-        )
+        return (target_entropy is not None and entropy > target_entropy) or over > TINY_SHARE
 
     for _ in range(PASSES):
         tries = [low + (high - low) * i / cuts for i in range(cuts)]
         sums = totals.agg(
             *[F.sum(F.pow(share, F.lit(a))) for a in tries],
             *[F.sum(F.pow(share, F.lit(a)) * F.log(share)) for a in tries],
+            *[repeated(a) for a in tries],
         ).first()
-        flat = [a for i, a in enumerate(tries) if too_flat(a, sums[i], sums[cuts + i])]
+        flat = [a for i, a in enumerate(tries) if too_flat(a, *sums[i::cuts])]
         if not flat:  # the flattest mixture tried is allowed
             return low
         low, high = max(flat), max(flat) + (high - low) / cuts
@@ -79,7 +85,8 @@ def source_plan(
     """(source, weight, passes, whole_passes, cut_block) per source.
 
     Without ``budget_tokens`` the mixture is as large as it takes to use every
-    document at least once.  Sources without tokens get weight 0 and one pass.
+    document at least once, and no source is passed over more than ``max_repeats``
+    times.  Sources without tokens get weight 0 and one pass.
     """
     blocks = written(
         docs.select("source", _block().alias("block"), count_tokens(F.col("text")).alias("tokens"))
@@ -99,6 +106,8 @@ def source_plan(
     weighted = totals.withColumn("weight", weight).withColumn(
         "passes", F.when(F.col("tokens") > 0, F.round(F.col("weight") * budget / F.col("tokens"), 9)).otherwise(1.0)
     )
+    if budget_tokens is None and max_repeats is not None:
+        weighted = weighted.withColumn("passes", F.least("passes", F.lit(float(max_repeats))))
     sofar = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     filled = blocks.select(
         F.col("source").alias("_source"), "block", F.coalesce(F.sum("tokens").over(sofar), F.lit(0)).alias("before")
