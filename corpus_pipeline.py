@@ -14,8 +14,6 @@ from skein.llm.storage import written
 from skein.sources.tables import read_table
 
 SHARDS = 8
-# Nothing is thinned out: plentiful sources are used once, scarce ones up to this often.
-MAX_REPEATS = 1.25
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -34,8 +32,8 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, root: str) -
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Repeats documents of scarce sources so that sources approach even weights."""
-    return mixing.repeat_documents(docs, max_repeats=MAX_REPEATS)
+    """Repeats documents of scarce sources, at most twice each, so that weights get more even; none is dropped."""
+    return mixing.repeat_documents(docs)
 
 
 def shards(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
