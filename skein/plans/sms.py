@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skein.operators.contacts import contact_ranks
 from skein.operators.readings import with_latest_reading
 from skein.operators.sms import SMS_HEADER, parse_sms_lines
 from skein.session import scratch_path
@@ -60,3 +61,9 @@ def sms_device_context(spark: SparkSession, root: str) -> DataFrame:
     """Every SMS record with the latest sensor reading of its sender's phone up to then."""
     records, _ = parse_sms_lines(read_table(spark, root, "sms_lines"))
     return with_latest_reading(records, read_table(spark, root, "sensor_readings"))
+
+
+def central_contacts(spark: SparkSession, root: str) -> DataFrame:
+    """Phone users and SMS contacts ranked by how central they are among those who write with each other."""
+    records, _ = parse_sms_lines(read_table(spark, root, "sms_lines"))
+    return contact_ranks(records)

@@ -8,6 +8,7 @@ stream sees them as its backlog and later appends as new data.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +61,26 @@ WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.uuid') IN ('BIGINT', 'UBIGINT'
 GROUP BY 1
 """
 
+BUSY_SENDERS_SQL = """
+SELECT decode(a.key) AS key, CAST(a."timestamp" AS DATE) AS day, count(*) AS messages
+FROM topic_records a LEFT JOIN topic_records b
+  ON a.topic = b.topic AND a."partition" = b."partition" AND b."offset" = a."offset" - 1 AND a.key = b.key AND a.value = b.value
+WHERE a.topic = 'sms.inbound' AND a.key IS NOT NULL AND b.topic IS NULL
+GROUP BY 1, 2 HAVING count(*) > 3
+"""
+
+SILENT_PHONES_SQL = """
+WITH probes AS (SELECT * FROM topic_records WHERE topic = 'probe.sensor'),
+     messages AS (SELECT * FROM topic_records WHERE topic = 'sms.inbound')
+SELECT decode(m.key) AS key, m."partition", m."offset", m."timestamp"
+FROM messages m
+WHERE m.key IS NOT NULL
+  AND m."timestamp" + INTERVAL 30 HOUR < (SELECT max("timestamp") FROM messages)
+  AND m."timestamp" + INTERVAL 30 HOUR < (SELECT max("timestamp") FROM probes)
+  AND NOT EXISTS (SELECT 1 FROM probes p
+                  WHERE p.key = m.key AND p."timestamp" BETWEEN m."timestamp" AND m."timestamp" + INTERVAL 24 HOUR)
+"""
+
 
 def topic_backlog(spark: SparkSession, root: str, topic: str) -> TopicStore:
     """A fresh topic store holding the stored records of ``topic``."""
@@ -160,3 +181,33 @@ def stream_latest_by_key(
     """
     table, progress = table or scratch_path(spark, "latest-by-key"), progress or scratch_path(spark, "latest-progress")
     return st.stream_latest_by_key(stored_topics(spark, root), topic, table, progress)
+
+
+def stream_busy_senders(
+    spark: SparkSession,
+    root: str,
+    topic: str = DEFAULT_TOPIC,
+    limit: int = 3,
+    alerts: str | None = None,
+    state: str | None = None,
+) -> DataFrame:
+    """Senders with more than ``limit`` messages on a topic in one day, each published as an alert.
+
+    Pass the ``alerts`` and ``state`` folders of an earlier run to go on from there.
+    """
+    known = TopicStore(spark, alerts or scratch_path(spark, "alerts"), base=read_table(spark, root, "topic_records"))
+    return st.stream_busy_senders(stored_topics(spark, root), topic, known, state or scratch_path(spark, "busy-senders"), limit)
+
+
+def stream_silent_phones(
+    spark: SparkSession,
+    root: str,
+    messages: str = DEFAULT_TOPIC,
+    probes: str = "probe.sensor",
+    limit: dt.timedelta = dt.timedelta(hours=24),
+    lateness: dt.timedelta = dt.timedelta(hours=6),
+) -> DataFrame:
+    """SMS messages after which the sender's phone sent no sensor probe in time, a sign of tampering."""
+    return st.stream_silent_phones(
+        stored_topics(spark, root), messages, probes, scratch_path(spark, "silent-phones"), limit, lateness
+    )

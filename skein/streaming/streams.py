@@ -8,6 +8,7 @@ caller passes them in to resume, and every query is stopped in ``finally``.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import re
 import time
@@ -20,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skein.functions.sizing import broadcast_if_small
 from skein.functions.text import utf8_text
 from skein.operators.positions import NoPositionError
-from skein.operators.publish import publish
+from skein.operators.publish import assign_offsets, publish
 from skein.operators.records import decode_records, of_topic, record_words, topic_end_offsets
 from skein.session import path_exists, scratch_path
 from skein.sources.stores import TopicStore
@@ -371,3 +372,98 @@ def stream_latest_by_key(
     else:
         kept = spark.createDataFrame([], schema)
     return kept.select("key", "latest.value", "latest.partition", "latest.offset", "latest.timestamp", "records")
+
+
+def _drain_to_batches(stream: DataFrame, path: str, progress: str, what: str) -> DataFrame:
+    """Drain a stream into one folder per micro-batch under ``path`` and return all rows there.
+
+    ``stream`` is a plan over single micro-batches, as its rows are written as they
+    come.  A repeated batch replaces its folder.
+    """
+    spark = stream.sparkSession
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch-{batch_id}")
+
+    _run(stream.writeStream.foreachBatch(keep).option("checkpointLocation", progress).trigger(availableNow=True).start(), what)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], stream.schema)
+    return spark.read.schema(stream.schema).option("recursiveFileLookup", "true").parquet(path)
+
+
+def stream_busy_senders(store: TopicStore, topic: str, alerts: TopicStore, state: str, limit: int = 3) -> DataFrame:
+    """(key, day, messages) of senders with more than ``limit`` messages on a UTC day.
+
+    Retries, which repeat the key and value of the record before them, do not
+    count.  The stream keeps a narrow row per record under ``state``, so a late
+    record counts on its own day and a retry is known even when the two records
+    came in different micro-batches.  Each row is published once to the topic
+    'alerts' of the store ``alerts``.  A later call with the same ``state`` and
+    ``alerts`` goes on from there.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86400).cast("int")).alias("day")
+    narrow = store.stream(topic).where(F.col("key").isNotNull()).select(
+        "partition", "offset", "key", F.sha2("value", 256).alias("digest"), day
+    )
+    records = _drain_to_batches(narrow, f"{state}/records", f"{state}/progress", f"busy senders of {topic!r}")
+    repeated = records.select("partition", (F.col("offset") + 1).alias("offset"), "key", "digest")
+    counted = records.join(repeated, ["partition", "offset", "key", "digest"], "left_anti")
+    busy = counted.groupBy(utf8_text("key").alias("key"), "day").agg(F.count(F.lit(1)).alias("messages"))
+    path = scratch_path(store.spark, "busy-senders")
+    busy.where(F.col("messages") > limit).write.parquet(path)
+    busy = store.spark.read.schema(busy.schema).parquet(path)
+
+    published = of_topic(alerts.records(), "alerts")
+    # The text leaves out the count, which may still grow.
+    text = F.to_json(F.struct(F.lit(topic).alias("busy_on"), F.col("day").cast("string").alias("day")))
+    new = busy.select(F.col("key").cast("binary").alias("key"), text.cast("binary").alias("value"))
+    new = new.join(published.select("key", "value"), ["key", "value"], "left_anti").select(
+        F.lit("alerts").alias("topic"), F.lit(0).alias("partition"), F.xxhash64("key", "value").alias("msg_id"), "key", "value"
+    )
+    alerts.import_records(assign_offsets(new, published))
+    return busy
+
+
+def stream_silent_phones(
+    store: TopicStore, messages: str, probes: str, state: str, limit: dt.timedelta, lateness: dt.timedelta
+) -> DataFrame:
+    """Messages whose sender's phone sent no probe from then until ``limit`` later.
+
+    A message is judged once both topics hold a record stamped more than ``limit``
+    plus ``lateness`` after it.  Time is cut into slices of length ``limit``: the
+    probes that can answer a message lie in its own slice or the next, so the last
+    probe of the one and the first of the other decide, and the stream keeps no more
+    than these two per key and slice.
+    """
+    allowed = limit // dt.timedelta(microseconds=1)
+    wait = allowed + lateness // dt.timedelta(microseconds=1)
+    width = max(allowed, 1)
+    moment = F.unix_micros("timestamp")
+    rows = decoded_stream(store, messages).select(
+        "key", "partition", "offset", "timestamp", (moment - F.pmod(moment, F.lit(width))).alias("slice")
+    )
+    sent = _drain_to_batches(rows, f"{state}/messages", f"{state}/messages-progress", f"messages of {messages!r}")
+
+    ends = "key string, slice bigint, first bigint, last bigint"
+    spark = store.spark
+
+    def shrink(batch: DataFrame, batch_id: int) -> None:
+        at = decode_records(batch).select("key", moment.alias("at")).withColumn("slice", F.col("at") - F.pmod("at", F.lit(width)))
+        ends_of = at.groupBy("key", "slice").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+        ends_of.write.mode("overwrite").parquet(f"{state}/probes/batch-{batch_id}")
+
+    writer = store.stream(probes).writeStream.foreachBatch(shrink).option("checkpointLocation", f"{state}/probes-progress")
+    _run(writer.trigger(availableNow=True).start(), f"probes of {probes!r}")
+    seen = spark.createDataFrame([], ends)
+    if path_exists(spark, f"{state}/probes"):
+        seen = spark.read.schema(ends).option("recursiveFileLookup", "true").parquet(f"{state}/probes")
+
+    latest = [sent.agg(F.max(moment)).first()[0], seen.agg(F.max("last")).first()[0]]
+    judged = sent.where(F.col("key").isNotNull() & (moment + wait < (F.lit(None) if None in latest else min(latest))))
+    nothing = F.lit(None).cast("bigint")
+    own = seen.select("key", "slice", "last", nothing.alias("next"))
+    after = seen.select("key", F.col("slice") - width, nothing, "first")
+    near = own.union(after).groupBy("key", "slice").agg(F.max("last").alias("last"), F.min("next").alias("next"))
+    answered = (F.col("last") >= moment) | (F.col("next") <= moment + allowed)
+    silent = judged.join(near, ["key", "slice"], "left").where(~F.coalesce(answered, F.lit(False)))
+    return silent.select("key", "partition", "offset", "timestamp")

@@ -41,6 +41,8 @@ CASES = [
     (sms.sms_device_context, sms.SMS_WITH_PHONE_STATE_SQL),
     (streams.stream_probe_hourly, streams.HOURLY_PROBES_SQL),
     (streams.stream_latest_by_key, streams.LATEST_PROBE_PER_KEY_SQL),
+    (streams.stream_busy_senders, streams.BUSY_SENDERS_SQL),
+    (streams.stream_silent_phones, streams.SILENT_PHONES_SQL),
     (catalogue.sales_subtotals, catalogue.SALES_SUBTOTALS_SQL),
     (sensor.wifi_encounters, sensor.WIFI_ENCOUNTERS_SQL),
     (sensor.sensor_incremental_load, sensor.LOADED_READINGS_SQL),

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
+from skein.operators.contacts import contact_ranks
 from skein.operators.sms import SMS_HEADER, csv_fields
 from skein.plans import sms as plans
 from skein.sources.tables import read_table
@@ -38,3 +40,26 @@ def test_every_line_is_a_record_a_header_or_set_aside(spark, root, request, tmp_
     assert records.count() + rejected.count() + headers.count() == lines.count()
     assert rejected.exceptAll(lines).count() == 0 and rejected.columns == lines.columns
     assert plans.sms_device_context(spark, root).count() == records.count()
+
+
+@pytest.mark.parametrize("root", ["small_root", "odd_root"])
+def test_contact_ranks_solve_their_equations(spark, root, request):
+    root = request.getfixturevalue(root)
+    records = plans.parse_sms_records(spark, root).where("contact_id is not null").drop("line_id").distinct()
+    pairs = [(("user", r.user_id), ("contact", r.contact_id)) for r in records.collect()]
+    persons = sorted({p for pair in pairs for p in pair})
+    place = {p: i for i, p in enumerate(persons)}
+    links = np.zeros((len(persons), len(persons)))
+    for a, b in pairs:
+        links[place[a], place[b]] += 1
+        links[place[b], place[a]] += 1
+    messages = links.sum(axis=0)
+    exact = np.linalg.solve(np.eye(len(persons)) - 0.85 * links / messages, np.full(len(persons), 0.15 / len(persons)))
+    got = {(r.kind, r.id): r for r in plans.central_contacts(spark, root).collect()}
+    assert sorted(got) == persons and [got[p].messages for p in persons] == messages.tolist()
+    assert np.allclose([got[p]["rank"] for p in persons], exact, rtol=0.005, atol=0)
+
+
+def test_contact_ranks_of_no_records(spark, odd_root):
+    records = plans.parse_sms_records(spark, odd_root).where("false")
+    assert contact_ranks(records).count() == 0

@@ -218,3 +218,49 @@ def test_the_table_of_latest_messages_goes_on_after_a_stop(spark, tmp_path):
     assert latest() == {"a": ("1-7", 3), "b": ("0-3", 1)}
     store.import_records(records((2, 0, b"b", 1), (2, 1, b"c", 0)))
     assert latest() == latest() == {"a": ("1-7", 3), "b": ("2-0", 2), "c": ("2-1", 1)}
+
+
+RECORDS = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp, timestamp_type int"
+
+
+def test_busy_senders_are_alerted_once_whatever_the_batches(spark, tmp_path):
+    from skein.sources.stores import TopicStore
+
+    def records(*rows):
+        return spark.createDataFrame([("t", 0, o, k, v, dt.datetime(2025, 3, day, 23, 59), 0) for o, k, v, day in rows], RECORDS)
+
+    store, alerts = TopicStore(spark, f"{tmp_path}/store"), TopicStore(spark, f"{tmp_path}/alerts")
+    store.import_records(records((0, b"a", b"x", 1), (2, b"a", b"y", 1), (3, b"a", b"x", 2), (4, None, b"x", 1), (5, None, b"z", 1)))
+
+    def busy():
+        rows = st.stream_busy_senders(store, "t", alerts, f"{tmp_path}/state", limit=1).collect()
+        return {(r.key, r.day.day): r.messages for r in rows}
+
+    assert busy() == {("a", 1): 2}
+    # A retry of the first record, and late records for both days.
+    store.import_records(records((1, b"a", b"x", 1), (6, b"a", b"w", 1), (7, b"a", b"v", 2)))
+    assert busy() == busy() == {("a", 1): 3, ("a", 2): 2}
+    sent = alerts.records().orderBy("offset").collect()
+    assert [(r.topic, r.offset, bytes(r.key)) for r in sent] == [("alerts", 0, b"a"), ("alerts", 1, b"a")]
+
+
+def test_silent_phones_at_the_ends_of_the_time_limit(spark, tmp_path):
+    from skein.sources.stores import TopicStore
+
+    start, hour = dt.datetime(2025, 3, 1, 5), dt.timedelta(hours=1)
+    tick = dt.timedelta(microseconds=1)
+    sent = [(b"a", start), (b"b", start), (b"c", start), (b"d", start), (None, start), (b"e", start + 8 * hour), (b"a", start + 9 * hour)]
+    seen = [(b"a", start), (b"b", start + 2 * hour), (b"c", start + 2 * hour + tick), (b"d", start - tick), (b"x", start + 11 * hour)]
+    rows = [(topic, 0, i, k, b"", at, 0) for topic, side in (("m", sent), ("p", seen)) for i, (k, at) in enumerate(side)]
+    store = TopicStore(spark, f"{tmp_path}/store")
+    for row in rows[::-1]:
+        store.import_records(spark.createDataFrame([row], RECORDS))
+
+    def silent(name, limit, lateness):
+        found = st.stream_silent_phones(store, "m", "p", f"{tmp_path}/{name}", limit, lateness)
+        return {r.key for r in found.collect()}
+
+    assert silent("two hours", 2 * hour, hour) == {"c", "d"}
+    assert silent("at once", 0 * hour, hour) == {"b", "c", "d"}
+    assert silent("too early", 2 * hour, 7 * hour) == set()
+    assert st.stream_silent_phones(store, "m", "none", f"{tmp_path}/none", hour, hour).count() == 0
