@@ -58,7 +58,9 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
         "archived-responses",
     )
     revisits = warc.read_revisits(spark, path).join(
-        responses.select(F.col("page_id").alias("refers_to"), "payload_bytes").distinct(), "refers_to", "left"
+        responses.select(F.col("page_id").alias("refers_to"), "payload_digest", "payload_bytes").distinct(),
+        ["refers_to", "payload_digest"],
+        "left",
     )
     return responses.select("*", F.lit("response").alias("record_type"), F.lit(None).cast("long").alias("refers_to")).union(
         revisits.select("page_id", "payload_bytes", "payload_digest", F.lit("revisit"), "refers_to")

@@ -4,11 +4,13 @@ Long records are split into segments: the first keeps its type, the others are
 continuation records that name the first one's id and their own number, and the
 last one states the total length.  Page bodies use chunked transfer framing.
 Pages whose content equals an earlier one's are written as revisits of it.
+Every record is a gzip member of its own, so readers can start at any record.
 """
 
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import gzip
 import hashlib
 import io
@@ -28,6 +30,7 @@ CHUNK_BYTES = 8 * 1024
 # Keeps an archive file, which a reading task holds in memory, to some tens of megabytes.
 RECORDS_PER_FILE = 8192
 BATCH_BYTES = 16 << 20
+GZIP_LEVEL = 6
 
 RECORD_SCHEMA = (
     "record_id string, record_type string, page_id long, digest string, refers_to long, "
@@ -35,6 +38,8 @@ RECORD_SCHEMA = (
 )
 PAGE_SCHEMA = "page_id long, payload_digest string, intact boolean, payload binary"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
+# The revisit profile of the WARC 1.1 standard for equal payloads.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _PAGE_URN = re.compile(r"<urn:page:(-?\d+)")
 
 
@@ -68,22 +73,27 @@ def unchunked(body: bytes) -> bytes | None:
 
 def _record(fields: dict, block: bytes) -> bytes:
     head = "".join(f"{k}: {v}\r\n" for k, v in fields.items() if v is not None)
-    return f"WARC/1.1\r\n{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n"
+    return f"WARC/1.1\r\n{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 
 def page_records(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None,
-                 segment_bytes: int = SEGMENT_BYTES) -> Iterator[bytes]:
-    """The records of one page, each without its last line break."""
-    record_id = f"<urn:page:{'' if page_id is None else page_id}/{uuid.uuid4()}>"
+                 segment_bytes: int = SEGMENT_BYTES, date: str = "1970-01-01T00:00:00Z") -> Iterator[bytes]:
+    """The records of one page.
+
+    A response is named by page and content, so that revisits can name it without
+    looking it up; other records get random names.
+    """
+    digest = base32_sha1(payload)
+    named = page_id is not None and refers_to is None
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": record_id,
-        "WARC-Date": "2025-01-01T00:00:00Z",
+        "WARC-Record-ID": f"<urn:page:{'' if page_id is None else page_id}/{digest if named else uuid.uuid4()}>",
+        "WARC-Date": date,
         "WARC-Target-URI": re.sub(r"[\x00-\x20]", "", url) if url else None,
-        "WARC-Payload-Digest": f"sha1:{base32_sha1(payload)}",
+        "WARC-Payload-Digest": f"sha1:{digest}",
     }
     if refers_to is not None:
-        yield _record(fields | {"WARC-Refers-To": f"<urn:page:{refers_to}>"}, b"")
+        yield _record(fields | {"WARC-Profile": SAME_PAYLOAD, "WARC-Refers-To": f"<urn:page:{refers_to}/{digest}>"}, b"")
         return
     block = _HTTP_HEAD + chunked(payload)
     fields["Content-Type"] = "application/http;msgtype=response"
@@ -96,8 +106,8 @@ def page_records(page_id: int | None, url: str | None, payload: bytes, refers_to
             {
                 "WARC-Type": "continuation",
                 "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>",
-                "WARC-Date": fields["WARC-Date"],
-                "WARC-Segment-Origin-ID": record_id,
+                "WARC-Date": date,
+                "WARC-Segment-Origin-ID": fields["WARC-Record-ID"],
                 "WARC-Segment-Number": number,
                 "WARC-Segment-Total-Length": len(block) if number == len(pieces) else None,
             },
@@ -110,34 +120,41 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYT
 
     Of pages with equal content the one with the smallest page_id is written in
     full and the others refer to it; a page without an id is always written in
-    full, and so are repeated rows of the smallest id.  A null html is empty.
+    full, and so are repeated rows of the smallest id, under one record name.  A
+    null html is empty.
     """
+    if not 0 < segment_bytes <= 8 << 20:
+        raise ValueError("segment_bytes must be positive and at most 8 MB")
     html = F.coalesce("html", F.lit(""))
     digests = written(pages.select("page_id", F.sha1(html.cast("binary")).alias("digest")), "page-digests")
     firsts = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"))
     repeats = digests.join(firsts, "digest").where("page_id != refers_to")
-    repeats = written(repeats.select(F.col("page_id").alias("_page"), "refers_to").distinct(), "revisits")
+    repeats = written(repeats.select(F.col("page_id").alias("_page"), "refers_to", "digest").distinct(), "revisits")
+    date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out, held = [], 0
             for row in zip(*[column.to_pylist() for column in batch.columns]):
-                for record in page_records(*row, segment_bytes):
-                    out.append(record)
-                    held += len(record)
+                for record in page_records(*row, segment_bytes, date):
+                    # The text writer ends each row with a separator.  A member ends with its
+                    # length in four bytes, of which the last is zero below 16 MB: that one.
+                    out.append(gzip.compress(record, GZIP_LEVEL)[:-1])
+                    held += len(out[-1])
                 if held > BATCH_BYTES:
                     yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["record"])
                     out, held = [], 0
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["record"])
 
-    plan = pages.join(broadcast_if_small(repeats), pages["page_id"] == F.col("_page"), "left")
+    same = (pages["page_id"] == F.col("_page")) & (F.sha1(html.cast("binary")) == F.col("digest"))
     (
-        plan.select(F.col("page_id").cast("long"), "url", html.cast("binary"), "refers_to")
+        pages.join(broadcast_if_small(repeats), same, "left")
+        .select(F.col("page_id").cast("long"), "url", html.cast("binary"), "refers_to")
         .mapInArrow(records, "record binary")
         .select(F.col("record").cast("string"))  # the bytes as they are
-        .write.option("lineSep", "\r\n")
+        .write.option("lineSep", "\0")
         .option("maxRecordsPerFile", RECORDS_PER_FILE)
-        .text(path, compression="gzip")
+        .text(path)
     )
 
 
@@ -204,12 +221,15 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """
     whole = read_records(spark, path, segmented=False).where("record_type = 'response'")
     whole = whole.select("page_id", "digest", F.lit(None).cast("long").alias("total"), F.array("block").alias("blocks"))
-    parts = F.sort_array(F.collect_list(F.struct("segment", "block")))
+    # Repeated rows share a record name, so equal segments are gathered once and their pages counted.
+    parts = F.sort_array(F.collect_set(F.struct("segment", "block")))
     joined = (
         read_records(spark, path, segmented=True)
         .groupBy("origin_id")
         .agg(F.max("page_id").alias("page_id"), F.max("digest").alias("digest"),
-             F.coalesce(F.max("total_length"), F.lit(-1)).alias("total"), parts.alias("parts"))
+             F.coalesce(F.max("total_length"), F.lit(-1)).alias("total"), parts.alias("parts"),
+             F.count_if(F.col("segment") == 1).cast("int").alias("copies"))
+        .withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.greatest("copies", F.lit(1)))))
         .select("page_id", "digest", "total", F.col("parts.block").alias("blocks"))
     )
 
