@@ -19,6 +19,7 @@ from importlib.resources import files as package_files
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skein.functions.sizing import broadcast_if_small
 from skein.llm.storage import written
 
 _GNU_HEADER = """This {what} is free software: you can redistribute it and/or modify it under the terms of the
@@ -86,11 +87,30 @@ SPDX = rf"SPDX-License-Identifier:[ \t]*({_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_ID
 MIN_COSINE = 0.7
 
 
+def _derived_texts(full: dict[str, str]) -> list[tuple[str, str]]:
+    """Stand-ins for licences that differ from a known one in names and a few clauses.
+
+    They serve for comparison only and are not the licences' wording.
+    """
+    gpl, attribution = (" ".join(full[name].lower().split()) for name in ("GPL-3.0", "CC-BY-4.0"))
+    # Each of the two GNU licences names the other in one section.
+    names = {"gnu general public": "gnu affero general public", "gnu affero general public": "gnu general public"}
+    affero = re.sub("|".join(names), lambda found: names[found[0]], gpl)
+    limits = {
+        "attribution 4.0": "attribution-noncommercial 4.0",
+        "in whole or in part": "in whole or in part, for noncommercial purposes only",
+        "share adapted material.": "share adapted material for noncommercial purposes only.",
+    }
+    noncommercial = re.sub("|".join(map(re.escape, limits)), lambda found: limits[found[0]], attribution)
+    return [("AGPL-3.0", f"{affero} remote network interaction"), ("CC-BY-NC-4.0", noncommercial)]
+
+
 def known_texts() -> list[tuple[str, str]]:
-    """(licence, text) of all templates: full licence texts and ``NOTICES``."""
+    """(licence, text) of all templates: full licence texts, two derived ones and ``NOTICES``."""
     folder = package_files("skein.llm") / "licence_texts"
     full = [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in folder.iterdir() if f.name.endswith(".txt")]
-    return [(licence, re.sub(COPYRIGHT_LINE, "", text)) for licence, text in sorted(full)] + NOTICES
+    full = [(licence, re.sub(COPYRIGHT_LINE, "", text)) for licence, text in sorted(full)]
+    return full + _derived_texts(dict(full)) + NOTICES
 
 
 def _terms(text: Column) -> Column:
@@ -165,6 +185,8 @@ def own_licences(files: DataFrame, templates: list[tuple[str, str]] | None = Non
     found = written(found.select("path", "found.*", F.md5("found.part").alias("key")).distinct(), "licence-notices")
     compared = found.where("kind > 0")
     best = _closest(compared.select("key", "part").dropDuplicates(["key"]), templates or known_texts())
+    # Few notices match, however many files hold them, so a very common one does not meet in one task.
+    best = broadcast_if_small(written(best, "known-notices"))
     matches = compared.select("path", "kind", "key").join(best, "key").select("path", "kind", "score", "licence")
     named = found.where("kind = 0").select("path", "kind", F.lit(1.0).alias("score"), F.col("part").alias("licence"))
     return (
