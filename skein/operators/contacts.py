@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skein.functions.sizing import MAX_BROADCAST_ROWS
 from skein.session import scratch_path
 
 PASSED_ON = 0.85
@@ -24,6 +25,15 @@ def _written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _lookup(persons: DataFrame, n: int) -> DataFrame:
+    """``persons``, a table of ``n`` persons, marked as the side of a join that may be broadcast.
+
+    Left to itself, the planner may broadcast the links instead: their files are
+    small for their number of rows.  Too many persons are joined by a shuffle.
+    """
+    return F.broadcast(persons) if n <= MAX_BROADCAST_ROWS else persons.hint("merge")
+
+
 def contact_ranks(records: DataFrame) -> DataFrame:
     """(kind, id, messages, rank) of every user and contact in ``records``.
 
@@ -34,19 +44,21 @@ def contact_ranks(records: DataFrame) -> DataFrame:
     pairs = _written(messages.groupBy("user_id", "contact_id").agg(F.count(F.lit(1)).alias("messages")), "contact-pairs")
     of_user = pairs.groupBy("user_id").agg(F.sum("messages").alias("sent"))
     of_contact = pairs.groupBy("contact_id").agg(F.sum("messages").alias("received"))
-    links = _written(pairs.join(of_user, "user_id").join(of_contact, "contact_id"), "contact-links")
+    n_users, n_contacts = of_user.count(), of_contact.count()
+    links = pairs.join(_lookup(of_user, n_users), "user_id").join(_lookup(of_contact, n_contacts), "contact_id")
+    links = _written(links, "contact-links")
     total = links.agg(F.sum("messages")).first()[0] or 1
-    own_part = (1 - PASSED_ON) / max(of_user.count() + of_contact.count(), 1)
+    own_part = (1 - PASSED_ON) / max(n_users + n_contacts, 1)
 
     def contacts_from(users: DataFrame) -> DataFrame:
         passed = F.sum(F.col("rank") * F.col("messages") / F.col("sent"))
-        return links.join(users.select("user_id", "rank"), "user_id").groupBy("contact_id").agg(
+        return links.join(_lookup(users.select("user_id", "rank"), n_users), "user_id").groupBy("contact_id").agg(
             F.sum("messages").alias("messages"), (own_part + PASSED_ON * passed).alias("rank")
         )
 
     def users_from(contacts: DataFrame) -> DataFrame:
         passed = F.sum(F.col("rank") * F.col("messages") / F.col("received"))
-        return links.join(contacts.select("contact_id", "rank"), "contact_id").groupBy("user_id").agg(
+        return links.join(_lookup(contacts.select("contact_id", "rank"), n_contacts), "contact_id").groupBy("user_id").agg(
             (own_part + PASSED_ON * passed).alias("next")
         )
 
@@ -57,7 +69,8 @@ def contact_ranks(records: DataFrame) -> DataFrame:
     start = (F.col("sent") / (2 * total)).alias("rank")
     users = _written(of_user.select("user_id", F.col("sent").alias("messages"), start, start.alias("before")), "user-ranks")
     while True:
-        step = users.join(users_from(contacts_from(users)), "user_id").withColumn("change", F.col("next") - F.col("rank"))
+        step = users_from(contacts_from(users)).join(_lookup(users, n_users), "user_id")
+        step = step.withColumn("change", F.col("next") - F.col("rank"))
         moved = weight * (stretch * F.col("change") + F.col("rank") - F.col("before")) + F.col("before")
         step = step.select("user_id", "messages", moved.alias("moved"), F.col("rank").alias("before"), F.abs("change").alias("change"))
         step = _written(step.withColumnRenamed("moved", "rank"), "user-ranks")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from skein.operators import contacts
 from skein.operators.contacts import contact_ranks
 from skein.operators.sms import SMS_HEADER, csv_fields
 from skein.plans import sms as plans
@@ -63,3 +64,23 @@ def test_contact_ranks_solve_their_equations(spark, root, request):
 def test_contact_ranks_of_no_records(spark, odd_root):
     records = plans.parse_sms_records(spark, odd_root).where("false")
     assert contact_ranks(records).count() == 0
+
+
+@pytest.mark.parametrize("most", [contacts.MAX_BROADCAST_ROWS, 0])
+def test_links_between_contacts_are_never_broadcast(spark, small_root, monkeypatch, most):
+    plans_written, write = [], contacts._written
+
+    def written(df, label):
+        plans_written.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, label)
+
+    records = plans.parse_sms_records(spark, small_root)
+    want = {(r.kind, r.id): r["rank"] for r in contact_ranks(records).collect()}
+    monkeypatch.setattr(contacts, "_written", written)
+    monkeypatch.setattr(contacts, "MAX_BROADCAST_ROWS", most)
+    ranks = contact_ranks(records)
+    plans_written.append(ranks._jdf.queryExecution().executedPlan().toString())
+    # The links, or what was summed from them, are the left side of every join.
+    joins = "\n".join(plans_written)
+    assert "BuildLeft" not in joins and ("BroadcastHashJoin" in joins) == (most > 0)
+    assert {(r.kind, r.id): r["rank"] for r in ranks.collect()} == pytest.approx(want, rel=1e-9)
