@@ -154,7 +154,10 @@ class TokenPair:
         return sound, counts, groups.tolist(), (b[b_linked] << 32) + a[a_linked]
 
 
-token_pair = lru_cache(maxsize=2)(TokenPair)
+@lru_cache(maxsize=2)
+def token_pair(byte_ranks: bytes, piece_model: bytes) -> TokenPair:
+    """The tokenizers of two vocabulary files, made once per process."""
+    return TokenPair(byte_ranks, piece_model)
 
 
 class Slice:

@@ -11,9 +11,10 @@ from itertools import accumulate
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
-from skein.llm.token_alignment import align, align_tokens, packed, unpacked
+from skein.llm.token_alignment import align, align_tokens, packed, token_pair, unpacked
 
 FOLDER = os.environ.get("TOKENIZER_DIR")
 SCHEMA = "doc_id long, text string, slice string, word int"
@@ -93,3 +94,7 @@ def test_documents_equal_a_plain_alignment(spark):
     docs = spark.createDataFrame([(i, t, "s", 1) for i, t in enumerate(texts)], SCHEMA).repartition(3)
     assert sorted(map(tuple, align_tokens(docs, *files()).collect())) == expected
     assert align_tokens(docs.where("false"), *files()).count() == 0
+
+
+def test_tokenizers_are_sent_to_tasks_by_name():
+    assert cloudpickle.loads(cloudpickle.dumps(token_pair)) is token_pair
