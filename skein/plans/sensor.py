sensor_incremental_load: select each month by a range of the stored upload time

Symptom: sensor_incremental_load read the whole readings table again for each month, and twice for each month after the first.
Evidence: 11,579,368 rows read for 1,250,000 stored ones; the month was computed from received_at, so the scan could not use it to skip anything.
Fix: a month is now a range of received_at itself, which Spark hands to the Parquet scan; files and row groups of other months are skipped when uploads are stored roughly in order.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 722 -> 587 s, shuffle 2.87 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 1.61 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2458 -> 2038 s, shuffle 17.25 -> 17.24 GB, spill 0.00 -> 0.00 GB, read 20.13 -> 9.66 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 696 -> 585 s, shuffle 2.83 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 1.61 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -8,7 +8,7 @@ import logging
 import re
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -230,6 +230,11 @@ def wifi_encounters(spark: SparkSession, root: str, window: dt.timedelta = dt.ti
     return rd.wifi_encounters(sensor(spark, root), window)
 
 
+def _midnight(day: Column) -> Column:
+    """The moment at which a UTC day begins."""
+    return F.timestamp_seconds(F.unix_date(day).cast("long") * 86400)
+
+
 def sensor_incremental_load(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Sensor uploads loaded month by month into one table without copies, partitioned by day."""
     rows = sensor(spark, root)
@@ -237,7 +242,10 @@ def sensor_incremental_load(spark: SparkSession, root: str, path: str | None = N
     received = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
     month = F.trunc(received, "month")
     for batch in sorted(r["month"] for r in rows.select(month.alias("month")).distinct().collect()):
-        rd.load_readings(rows.where(month == F.lit(batch)), path)
+        # A range of the stored column lets the scan skip the files and row groups of other months.
+        in_month = F.col("received_at") >= _midnight(F.lit(batch))
+        in_month &= F.col("received_at") < _midnight(F.add_months(F.lit(batch), 1))
+        rd.load_readings(rows.where(in_month), path)
     schema = StructType([*rows.schema, StructField("measured_on", DateType())])
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)

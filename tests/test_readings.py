@@ -8,6 +8,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from skein.operators import readings as rd
 from skein.plans import sensor as plans
@@ -90,3 +91,19 @@ def test_a_batch_loaded_again_or_half_before_changes_nothing(spark, small_root,
     table = spark.read.parquet(path)
     assert table.count() == table.select("uuid").distinct().count() == readings.select("uuid").distinct().count()
     assert {f: f.stat().st_mtime_ns for f in before} == before
+
+
+def test_each_month_is_read_by_a_range_of_the_upload_time(spark, tmp_path, monkeypatch):
+    received = ["2025-03-31 23:59:59.999999", "2025-04-01", "2025-04-30 12:00", "2025-12-31 23:59", "2026-01-01", "2026-01-01"]
+    rows = spark.createDataFrame(list(enumerate(received)), "uuid long, received_at string")
+    rows.withColumn("received_at", F.col("received_at").cast("timestamp")).write.parquet(f"{tmp_path}/sensor_readings.parquet")
+    batches, scans = [], []
+
+    def load(batch, path):
+        batches.append(sorted(r.uuid for r in batch.collect()))
+        scans.append(batch._jdf.queryExecution().executedPlan().toString())
+
+    monkeypatch.setattr(rd, "load_readings", load)
+    plans.sensor_incremental_load(spark, str(tmp_path))
+    assert batches == [[0], [1, 2], [3], [4, 5]]
+    assert all("GreaterThanOrEqual(received_at," in scan.partition("PushedFilters")[2] for scan in scans)
