sensor_incremental_load: write each month in one pass, without sampling it first

Symptom: sensor_incremental_load removed copies and looked up known readings twice for each month it loaded.
Evidence: the rows were range-partitioned before the write; Spark samples its input to find the ranges, so the sort, the removal of copies and the join ran once for the sample and again for the write, and the shuffle in front of them was read twice.
Fix: the rows are rebalanced by day instead. Adaptive execution still cuts a long day into several files and lets short days share a task, from the sizes it has already measured.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 722 -> 587 s, shuffle 2.87 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 1.61 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2458 -> 2038 s, shuffle 17.25 -> 17.24 GB, spill 0.00 -> 0.00 GB, read 20.13 -> 9.66 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 696 -> 585 s, shuffle 2.83 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 1.61 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -184,7 +184,7 @@ def load_readings(batch: DataFrame, path: str) -> None:
         known = spark.read.schema(new.schema).parquet(path).where(F.col("measured_on").isin(days))
         new = new.join(known.select("uuid"), "uuid", "left_anti").select(new.columns)
     # A long day is cut into several files, a short one shares its task with others.
-    new.repartitionByRange("measured_on", "uuid").write.mode("append").partitionBy("measured_on").parquet(path)
+    new.hint("rebalance", F.col("measured_on")).write.mode("append").partitionBy("measured_on").parquet(path)
 
 
 def _medians(ranked: DataFrame, value: str, out: str) -> DataFrame:

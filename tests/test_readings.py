@@ -107,3 +107,29 @@ def test_each_month_is_read_by_a_range_of_the_upload_time(spark, tmp_path, monke
     plans.sensor_incremental_load(spark, str(tmp_path))
     assert batches == [[0], [1, 2], [3], [4, 5]]
     assert all("GreaterThanOrEqual(received_at," in scan.partition("PushedFilters")[2] for scan in scans)
+
+
+def test_a_long_day_is_cut_into_files_without_a_pass_to_sample_it(spark, tmp_path, monkeypatch):
+    schema = "uuid long, time_stemp timestamp, note string"
+    rows = spark.range(40_000, numPartitions=4).selectExpr(
+        "id as uuid", "timestamp'2025-03-01' + make_dt_interval(greatest(0, id - 39970)) as time_stemp", "sha2(string(id), 256) as note"
+    )
+    written, write = [], type(rows).write
+
+    def noted(df):
+        written.append(df._jdf.queryExecution().executedPlan().toString())
+        return write.fget(df)
+
+    monkeypatch.setattr(type(rows), "write", property(noted))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
+    try:
+        for part in ["uuid % 2 = 0", "true"]:
+            rd.load_readings(rows.where(part), f"{tmp_path}/table")
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
+    assert len(written) == 2 and not any("rangepartitioning" in plan for plan in written)
+    assert len([*tmp_path.glob("table/measured_on=2025-03-01/*.parquet")]) > 4
+    assert len([*tmp_path.rglob("*.parquet")]) < 100
+    table = spark.read.schema(f"{schema}, measured_on date").parquet(f"{tmp_path}/table")
+    assert table.count() == table.select("uuid").distinct().count() == 40_000
+    assert table.select("measured_on").distinct().count() == 30
