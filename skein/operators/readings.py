wifi_encounters: leave out readings without a network before looking for copies

Symptom: wifi_encounters shuffled every reading of a named user, also those that were on no network.
Evidence: copies were removed first and readings without a network afterwards, so the shuffle by uuid carried rows that could not meet anyone.
Fix: the check for a network now stands in front of the removal of copies and runs in the scan. Copies of a reading agree in their network, so the result is the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 377 -> 285 s, shuffle 1.53 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 321 -> 256 MB; at 6 GB of input CPU 1243 -> 828 s, shuffle 9.75 -> 6.73 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1403 -> 1512 s, shuffle 7.86 -> 7.06 GB, spill 4.99 -> 5.11 GB, read 0.18 -> 0.18 GB, longest task 63 -> 87 s, peak JVM execution memory of a task 2164 -> 1309 MB.

@@ -149,7 +149,7 @@ def wifi_encounters(readings: DataFrame, window: dt.timedelta = dt.timedelta(min
     compared with those of its own and the neighbouring slices.
     """
     micros = window // dt.timedelta(microseconds=1)
-    seen = distinct_readings(readings, "user_id", "wifi_ssid", "time_stemp").where(F.trim("wifi_ssid") != "")
+    seen = distinct_readings(readings.where(F.trim("wifi_ssid") != ""), "user_id", "wifi_ssid", "time_stemp")
     part = F.floor(F.unix_micros("time_stemp") / F.lit(max(micros, 1)))
     one = seen.select("wifi_ssid", part.alias("part"), F.col("user_id").alias("user_a"), F.col("time_stemp").alias("at_a"))
     near = F.explode(F.array(part - 1, part, part + 1)).alias("part")

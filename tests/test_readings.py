@@ -133,3 +133,9 @@ def test_a_long_day_is_cut_into_files_without_a_pass_to_sample_it(spark, tmp_pat
     table = spark.read.schema(f"{schema}, measured_on date").parquet(f"{tmp_path}/table")
     assert table.count() == table.select("uuid").distinct().count() == 40_000
     assert table.select("measured_on").distinct().count() == 30
+
+
+def test_readings_without_a_network_are_left_out_in_the_scan(spark, small_root):
+    plan = plans.wifi_encounters(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    filters = [line.partition("DataFilters")[2] for line in plan.splitlines() if "FileScan" in line]
+    assert filters and all("trim(wifi_ssid" in f for f in filters)
