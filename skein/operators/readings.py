wifi_encounters: send a reading to one or two slices of time instead of three

Symptom: wifi_encounters shuffled more than twice the size of its input to bring readings on one network together.
Evidence: one side of the join held each reading three times, for its own slice of time and both neighbours, so 3,392,672 rows reached the join.
Fix: slices are now twice as long as the window, and only the earlier reading of a pair is sent on, to the slices that the window after it touches: half of the readings need one slice and half need two. As many readings share a slice as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 377 -> 285 s, shuffle 1.53 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 321 -> 256 MB; at 6 GB of input CPU 1243 -> 828 s, shuffle 9.75 -> 6.73 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1403 -> 1512 s, shuffle 7.86 -> 7.06 GB, spill 4.99 -> 5.11 GB, read 0.18 -> 0.18 GB, longest task 63 -> 87 s, peak JVM execution memory of a task 2164 -> 1309 MB.

@@ -145,25 +145,36 @@ def active_users(readings: DataFrame, precision: int = 15) -> DataFrame:
 def wifi_encounters(readings: DataFrame, window: dt.timedelta = dt.timedelta(minutes=10)) -> DataFrame:
     """Pairs of users with readings on the same Wi-Fi network at most ``window`` apart.
 
-    Readings meet only inside slices of time as long as the window: each is
-    compared with those of its own and the neighbouring slices.
+    Readings meet only inside slices of time twice as long as the window.  Each
+    later reading of a pair waits in its own slice; the earlier one goes to every
+    slice that the window after it touches, which is one or two.
     """
     micros = window // dt.timedelta(microseconds=1)
     seen = distinct_readings(readings.where(F.trim("wifi_ssid") != ""), "user_id", "wifi_ssid", "time_stemp")
-    part = F.floor(F.unix_micros("time_stemp") / F.lit(max(micros, 1)))
-    one = seen.select("wifi_ssid", part.alias("part"), F.col("user_id").alias("user_a"), F.col("time_stemp").alias("at_a"))
-    near = F.explode(F.array(part - 1, part, part + 1)).alias("part")
-    other = seen.select("wifi_ssid", near, F.col("user_id").alias("user_b"), F.col("time_stemp").alias("at_b"))
-    apart = F.abs(F.unix_micros("at_a") - F.unix_micros("at_b"))
+    at, length = F.unix_micros("time_stemp"), F.lit(max(2 * micros, 1))
+    own, last = F.floor(at / length), F.floor((at + micros) / length)
+    later = seen.select("wifi_ssid", own.alias("part"), F.col("user_id").alias("later_user"), F.col("time_stemp").alias("later_at"))
+    earlier = seen.select(
+        "wifi_ssid",
+        F.explode(F.sequence(own, last)).alias("part"),
+        F.col("user_id").alias("earlier_user"),
+        F.col("time_stemp").alias("earlier_at"),
+    )
+    apart = F.unix_micros("later_at") - F.unix_micros("earlier_at")
+    # Of two readings at the same moment, the one of the smaller user id counts as the earlier.
+    in_order = (apart > 0) | (F.col("earlier_user") < F.col("later_user"))
     return (
-        one.join(other, ["wifi_ssid", "part"])
-        .where((F.col("user_a") < F.col("user_b")) & (apart <= micros))
-        .groupBy("user_a", "user_b")
+        later.join(earlier, ["wifi_ssid", "part"])
+        .where(apart.between(0, micros) & (F.col("earlier_user") != F.col("later_user")) & in_order)
+        .groupBy(
+            F.least("earlier_user", "later_user").alias("user_a"),
+            F.greatest("earlier_user", "later_user").alias("user_b"),
+        )
         .agg(
             F.count(F.lit(1)).alias("encounters"),
             F.count_distinct("wifi_ssid").alias("networks"),
-            F.min(F.least("at_a", "at_b")).alias("first_at"),
-            F.max(F.greatest("at_a", "at_b")).alias("last_at"),
+            F.min("earlier_at").alias("first_at"),
+            F.max("later_at").alias("last_at"),
         )
     )
 

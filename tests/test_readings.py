@@ -139,3 +139,41 @@ def test_readings_without_a_network_are_left_out_in_the_scan(spark, small_root):
     plan = plans.wifi_encounters(spark, small_root)._jdf.queryExecution().executedPlan().toString()
     filters = [line.partition("DataFilters")[2] for line in plan.splitlines() if "FileScan" in line]
     assert filters and all("trim(wifi_ssid" in f for f in filters)
+
+
+def generated_rows(df) -> int:
+    """Rows that the explode steps of ``df`` made when it was last collected."""
+    rows, nodes = 0, [df._jdf.queryExecution().executedPlan().finalPhysicalPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Generate":
+            rows += node.metrics().apply("numOutputRows").value()
+        nodes += [node.plan()] if node.nodeName().endswith("QueryStage") else []
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return rows
+
+
+def test_encounters_equal_a_comparison_of_all_pairs(spark):
+    start, rng = dt.datetime(2025, 3, 1), np.random.default_rng(5)
+    minute, window = dt.timedelta(minutes=1), dt.timedelta(minutes=10)
+    rows = [
+        (i, f"user{rng.integers(6)}", f"net{rng.integers(2)}", start + int(m) * minute) for i, m in enumerate(rng.integers(2000, size=400))
+    ]
+    # Just the window apart and one microsecond more, at a moment on a slice's border and before it.
+    for i, at in enumerate([start, start + window, start + 2 * window - dt.timedelta(microseconds=1), start - window]):
+        rows += [(1000 + 3 * i, "é", f"x{i}", at), (1001 + 3 * i, "z", f"x{i}", at + window),
+                 (1002 + 3 * i, "Z", f"x{i}", at + window + dt.timedelta(microseconds=1))]
+    odd = [rows[0], (2000, None, "net0", start), (2001, "user0", None, start), (2002, "user0", "", start), (2003, "user1", "  ", start), (2004, "user1", "net0", None)]
+    readings = spark.createDataFrame(rows + odd, "uuid long, user_id string, wifi_ssid string, time_stemp timestamp")
+    for most in [window, dt.timedelta(0)]:
+        met: dict[tuple, list] = {}
+        for (_, a, net, at), (_, b, other, then) in combinations(rows, 2):
+            if a != b and net == other and abs(at - then) <= most:
+                met.setdefault((min(a, b), max(a, b)), []).append((net, min(at, then), max(at, then)))
+        expected = {
+            pair: (len(m), len({net for net, _, _ in m}), min(first for _, first, _ in m), max(last for _, _, last in m)) for pair, m in met.items()
+        }
+        found = rd.wifi_encounters(readings, most)
+        assert {(r.user_a, r.user_b): tuple(r)[2:] for r in found.collect()} == expected and expected
+        assert generated_rows(found) < 1.8 * len(rows)
+    assert rd.wifi_encounters(readings.where("false")).count() == 0
