op13_nearest_neighbours: compare the rows that a query met in single precision first

Symptom: the nearest-neighbour search spent most of its CPU time in Python, 929 seconds per input GB.
Evidence: each query copied all vectors it met in the trees in double precision, to keep the best 20 of some thousands; at 100,000 vectors in a shard this copy was the largest part of a search.
Fix: the first comparison reads a single-precision copy of the vectors, with room for the largest rounding error. Only the few rows it leaves are compared in double precision, by the same rule as before, so ids, scores and order stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 245 -> 230 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5137 -> 3319 s, shuffle 5.48 -> 5.48 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 29 -> 21 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 0.6 GB of input CPU 234 -> 207 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 92 -> 92 MB.

@@ -37,13 +37,17 @@ class Forest:
         self.ids, self.starts = ids[order], np.searchsorted(copy_of.ravel()[order], np.arange(len(self.vectors) + 1))
         # One more coordinate makes all vectors equally long, so the largest product is the smallest angle.
         size = np.linalg.norm(self.vectors, axis=1)
-        size = size / size.max()
+        longest = size.max()
+        size = size / longest
         rest = np.sqrt(np.maximum(0, 1 - size**2))
         places = np.column_stack([self.vectors / np.linalg.norm(self.vectors, axis=1)[:, None] * size[:, None], rest])
         rng = np.random.default_rng(seed)
         self.planes, self.cuts, self.branches, self.leaves = [], [], [], []
         self.roots = [self._grow(places, np.arange(len(places)), rng) for _ in range(TREES)]
         self.planes = np.array(self.planes).reshape(-1, places.shape[1])
+        # At most 1 long, in single precision: half the memory to read for a first comparison.
+        self.rough = np.empty(self.vectors.shape, np.float32)
+        np.divide(self.vectors, longest, out=self.rough, casting="same_kind")
 
     def _grow(self, places: np.ndarray, rows: np.ndarray, rng: np.random.Generator) -> int:
         """The number of a new node over ``rows``; leaves count down from -1."""
@@ -78,18 +82,25 @@ class Forest:
         found[np.concatenate(met)] = True
         return np.flatnonzero(found)
 
+    def _nearest(self, scores: np.ndarray, error: float) -> np.ndarray:
+        """Which scores can be among the k + 1 largest if they are off by up to half of ``error``."""
+        if len(scores) <= self.k:
+            return np.ones(len(scores), bool)
+        return scores >= np.partition(scores, -self.k - 1)[-self.k - 1] - error
+
     def search(self, query_ids: np.ndarray, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids and inner products of each query's nearest rows found, without its own id."""
-        lengths = np.linalg.norm(queries, axis=1)[:, None]
-        beyond = queries / lengths @ self.planes[:, :-1].T - np.array(self.cuts)
-        for own, query, distances in zip(query_ids, queries, beyond):
+        directions = queries / np.linalg.norm(queries, axis=1)[:, None]
+        beyond = directions @ self.planes[:, :-1].T - np.array(self.cuts)
+        # Twice the largest error of a product of two rows at most 1 long in single precision.
+        error = (queries.shape[1] + 4) * np.finfo(np.float32).eps
+        for own, query, direction, distances in zip(query_ids, queries, directions.astype(np.float32), beyond):
             rows = self._met(distances.tolist())
-            rough = self.vectors[rows] @ query
-            if len(rows) > self.k:
-                least = np.partition(rough, -self.k - 1)[-self.k - 1]
-                rows = rows[rough >= least - 1e-9 * np.abs(rough).max()]
+            rows = rows[self._nearest(self.rough.take(rows, axis=0) @ direction, error)]
             # Row-wise sums give equal vectors equal products, whatever their place.
             scores = (self.vectors[rows] * query).sum(axis=1)
+            nearest = self._nearest(scores, 1e-9 * np.abs(scores).max())
+            rows, scores = rows[nearest], scores[nearest]
             # Of equal vectors, only those with the smallest ids can be among the nearest.
             copies = [self.ids[self.starts[r] : min(self.starts[r + 1], self.starts[r] + self.k + 1)] for r in rows]
             scores, ids = np.repeat(scores, [len(c) for c in copies]), np.concatenate(copies)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from skein.llm.neighbours import nearest_neighbours
+from skein.llm.neighbours import Forest, nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, rank int, score string"
 K = 20
@@ -57,3 +57,17 @@ def test_odd_vectors_take_no_part(spark):
     assert [tuple(r) for r in got] == [(0, 1, 1, 3.0), (0, 2, 2, 0.0)]
     none = table.where("false")
     assert nearest_neighbours(none, table).count() == nearest_neighbours(table, none).count() == 0
+
+
+@pytest.mark.parametrize("length", [1e-6, 1.0, 1e6])
+def test_rows_too_close_for_single_precision_are_told_apart(length):
+    """A small forest meets every row; the best k + 1 vectors count, and then a query's own id is left out."""
+    rng, k = np.random.default_rng(8), 5
+    vectors = length * np.concatenate([rng.standard_normal((30, 16)), 1 + 2e-8 * np.arange(40)[:, None] * np.ones(16)])
+    ids = rng.permutation(np.repeat(np.arange(35), 2))
+    forest = Forest(ids, vectors, k)
+    assert 2 * forest.rough.nbytes == vectors.nbytes
+    for own, query, (found, scores) in zip(ids[30:], vectors[30:], forest.search(ids[30:], vectors[30:])):
+        exact = (vectors * query).sum(axis=1)
+        best = [i for i in np.argsort(-exact)[: k + 1] if ids[i] != own][:k]
+        assert found.tolist() == ids[best].tolist() and scores.tolist() == exact[best].tolist()
