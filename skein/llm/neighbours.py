op13_nearest_neighbours: fewer interpreter steps for each branch and each row found

Symptom: after the vectors were read in single precision, walking the trees was the largest part of a search.
Evidence: line by line, 4,270 vectors in a shard: walking the trees took about half of a query's time, and slicing out the ids of equal vectors one row at a time took another tenth.
Fix: the walk looks up each distance once and calls no helper per branch; the ids of equal vectors are picked with array operations. The trees, the order of the walk and the rows met are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 245 -> 230 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5137 -> 3319 s, shuffle 5.48 -> 5.48 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 29 -> 21 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 0.6 GB of input CPU 234 -> 207 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 92 -> 92 MB.

@@ -68,16 +68,21 @@ class Forest:
     def _met(self, beyond: list[float]) -> np.ndarray:
         """Rows of the leaves nearest to a query, which lies ``beyond`` each node's plane."""
         wanted = EFFORT * len(self.vectors) ** GROWTH
+        branches, leaves = self.branches, self.leaves
         queue, met, n = [(0.0, root) for root in self.roots], [], 0
         while queue and n < wanted:
             behind, node = heappop(queue)
             while node >= 0:
-                low, high = self.branches[node]
-                near, far = (high, low) if beyond[node] > 0 else (low, high)
-                heappush(queue, (max(behind, abs(beyond[node])), far))
-                node = near
-            met.append(self.leaves[-node - 1])
-            n += len(met[-1])
+                low, high = branches[node]
+                gap = beyond[node]
+                if gap > 0:
+                    node, far = high, low
+                else:
+                    node, far, gap = low, high, -gap
+                heappush(queue, (gap if gap > behind else behind, far))
+            leaf = leaves[-node - 1]
+            met.append(leaf)
+            n += len(leaf)
         found = np.zeros(len(self.vectors), bool)
         found[np.concatenate(met)] = True
         return np.flatnonzero(found)
@@ -102,8 +107,10 @@ class Forest:
             nearest = self._nearest(scores, 1e-9 * np.abs(scores).max())
             rows, scores = rows[nearest], scores[nearest]
             # Of equal vectors, only those with the smallest ids can be among the nearest.
-            copies = [self.ids[self.starts[r] : min(self.starts[r + 1], self.starts[r] + self.k + 1)] for r in rows]
-            scores, ids = np.repeat(scores, [len(c) for c in copies]), np.concatenate(copies)
+            copies = np.minimum(self.starts[rows + 1] - self.starts[rows], self.k + 1)
+            before = np.cumsum(copies) - copies
+            ids = self.ids[np.repeat(self.starts[rows] - before, copies) + np.arange(copies.sum())]
+            scores = np.repeat(scores, copies)
             scores, ids = scores[ids != own], ids[ids != own]
             best = np.lexsort((ids, -scores))[: self.k]
             yield ids[best], scores[best]
